@@ -1,0 +1,189 @@
+"""Output tables on plain files: every write goes to a new, numbered folder.
+
+A folder counts once Spark has marked it complete. So a job that dies halfway leaves the table as it
+was, a micro-batch that is delivered again replaces its first attempt, and a job can read a table
+as it stood before the batch it is working on. No earlier run's files are ever changed or removed.
+"""
+
+import re
+import time
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from chatpulse.sources.files import Folder
+
+COMPACT_AFTER_WRITES = 24
+
+_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_FOLDER_NAME = re.compile(rf"v(-?\d+)_(\d+)_({_SNAPSHOT}|{_CHANGES})")
+
+
+class _Write(NamedTuple):
+    version: int
+    attempt: int
+    kind: str
+
+    @property
+    def name(self) -> str:
+        return f"v{self.version:08d}_{self.attempt}_{self.kind}"
+
+
+class VersionedFolder:
+    """A folder of numbered writes: its contents are the last snapshot and all changes since."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+        self._own_writes: list[_Write] = []
+
+    def write(self, writer: DataFrameWriter, *, snapshot: bool, version: int | None = None) -> str:
+        """Save `writer` as `version`, by default the next one, and return the new folder."""
+        if version is None:
+            version = self.last_version() + 1
+        write = _Write(version, time.time_ns(), _SNAPSHOT if snapshot else _CHANGES)
+        writer.save(self._path(write))
+        if snapshot:
+            self._remove_own_superseded_writes(version)
+        self._own_writes.append(write)
+        return self._path(write)
+
+    def current(self, before: int | None = None) -> list[str]:
+        """The folders that make up the contents, oldest first, optionally as of a version."""
+        paths: dict[int, str] = {}
+        for write in sorted(self._writes(), reverse=True):
+            wanted = write.version not in paths and (before is None or write.version < before)
+            if wanted and self._folder.is_complete(write.name):
+                paths[write.version] = self._path(write)
+                if write.kind == _SNAPSHOT:
+                    break
+        return list(reversed(paths.values()))
+
+    def last_version(self) -> int:
+        """The greatest version that was begun; -1 if none was."""
+        return max((write.version for write in self._writes()), default=-1)
+
+    def _writes(self) -> list[_Write]:
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names()))
+        return [_Write(int(match[1]), int(match[2]), match[3]) for match in matches]
+
+    def _path(self, write: _Write) -> str:
+        return f"{self._folder.path}/{write.name}"
+
+    def _remove_own_superseded_writes(self, version: int) -> None:
+        """Free this object's writes, except those that a second attempt at `version` would read."""
+        snapshots = [write.version for write in self._own_writes if write.kind == _SNAPSHOT]
+        earlier = [snapshot for snapshot in snapshots if snapshot < version]
+        while earlier and self._own_writes[0].version < earlier[-1]:
+            self._folder.remove(self._own_writes.pop(0).name)
+
+
+def written_version() -> Column:
+    """The version of the write that a row was read from."""
+    return F.regexp_extract("_metadata.file_path", r".*/v(-?\d+)_\d+_", 1).cast("bigint")
+
+
+class Table:
+    """A Parquet table that is appended to or replaced as a whole.
+
+    Streaming jobs pass their batch id as `version`, which makes each write idempotent.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        self.spark = spark
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._versions = VersionedFolder(spark, path)
+
+    def exists(self, before: int | None = None) -> bool:
+        """Whether anything has been written, optionally before a version."""
+        return bool(self._versions.current(before))
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Make `rows` the whole table, and return them as read back."""
+        return self._write(rows.select(*self.schema.names), snapshot=True, version=version)
+
+    def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Add `rows` to the table, and return them as read back."""
+        return self._write(rows.select(*self.schema.names), snapshot=False, version=version)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table, optionally as it stood before a version."""
+        return self._scan(self._versions.current(before), self.schema)
+
+    def _write(self, rows: DataFrame, *, snapshot: bool, version: int | None) -> DataFrame:
+        writer = rows.write.format("parquet")
+        path = self._versions.write(writer, snapshot=snapshot, version=version)
+        return self._scan([path], self.schema)
+
+    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        if paths:
+            return self.spark.read.schema(schema).parquet(*paths)
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+        return self.spark.range(0).select(*nulls).limit(0)
+
+
+class KeyedTable(Table):
+    """A table with one row per key, changed by upserts.
+
+    An upsert writes only the rows that changed; reading picks each key's newest row. That is the
+    one written last, or with `newest_by` the one with the greatest value in that column. Filters
+    on key columns reach the Parquet scan.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        newest_by: str | None = None,
+    ):
+        super().__init__(spark, path, schema)
+        self.key = list(key)
+        self._newest_by = newest_by
+
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, delete: Column | None = None
+    ) -> DataFrame:
+        """Insert or update `rows`, at most one per key; delete the keys where `delete` holds."""
+        deleted = F.lit(False) if delete is None else delete
+        changes = rows.select(*self.schema.names, deleted.alias("_deleted"))
+        return self._write(changes, snapshot=False, version=version)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest row of each key, optionally as of before a version."""
+        paths = self._versions.current(before)
+        rows = self._scan(paths, StructType(list(self.schema)).add("_deleted", "boolean"))
+        if len(paths) > 1:
+            values = [name for name in rows.columns if name not in self.key]
+            age = F.col(self._newest_by) if self._newest_by else written_version()
+            newest = [F.max_by(name, "_age").alias(name) for name in values]
+            rows = rows.withColumn("_age", age).groupBy(*self.key).agg(*newest)
+        return rows.where(~F.col("_deleted").eqNullSafe(True)).select(*self.schema.names)
+
+    def compact_if_due(self, keep: Column | None = None) -> None:
+        """Fold the upserts into one snapshot once there are many, with only the rows to `keep`."""
+        if len(self._versions.current()) > COMPACT_AFTER_WRITES:
+            rows = self.read() if keep is None else self.read().where(keep)
+            self.replace(rows, version=self._versions.last_version())
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as the table at `path`, in place of any earlier contents, and read it back."""
+    return Table(rows.sparkSession, path, rows.schema).replace(rows)
+
+
+def load(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table that `store` or `Table` wrote."""
+    paths = VersionedFolder(spark, path).current()
+    if not paths:
+        raise FileNotFoundError(f"no table has been written to {path}")
+    return spark.read.parquet(*paths)
+
+
+def store_lines(lines: DataFrame, path: str) -> str:
+    """Write one string column as UTF-8 lines, in place of earlier ones; return their folder."""
+    folder = VersionedFolder(lines.sparkSession, path)
+    return folder.write(lines.write.format("text"), snapshot=True)
