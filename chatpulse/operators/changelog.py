@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatpulse.functions.windows import Windows
-from chatpulse.operators.ordered import with_sum_before
+from chatpulse.operators.ordered import with_total_before
 from chatpulse.operators.windowed import in_windows, sum_windows
 
 MAX_EVENTS_PER_SORT = 100_000
@@ -25,10 +25,10 @@ def count_changelog(
     While no window holds more than `max_events_per_sort` events, each is numbered in one sort.
     Beyond that, windows are cut into ranges of arrival numbers, which takes more stages.
     """
-    updates, window = in_windows(events, windows), [*by, "window_start_ms"]
+    updates, window = in_windows(events, windows), ["window_start_ms", *by]
     sizes = sum_windows(events, windows, {"events": F.lit(1)})
     if sizes.where(F.col("events") > max_events_per_sort).isEmpty():
         number = F.row_number().over(Window.partitionBy(*window).orderBy(*order_by))
         return updates.withColumn("count", number.cast("bigint"))
-    numbered = with_sum_before(updates, "count", F.lit(1), order_by, window)
+    numbered = with_total_before(updates, "count", "sum", F.lit(1), order_by, window)
     return numbered.withColumn("count", F.col("count") + 1)

@@ -7,7 +7,9 @@ values or nulls. `timestamp` takes a number, cut toward zero, or quoted digits;
 and defaults to 0.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import lru_cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.functions import payloads
@@ -24,28 +26,10 @@ def decode_records(records: DataFrame) -> DataFrame:
     with an error, the other new columns are null. `time_form` says how the timestamp was given:
     `number`, `quoted` or `absent`.
     """
-    staged = (
-        records.withColumn("_text", payloads.utf8_text(F.col("payload")))
-        .withColumn("_is_plain", payloads.is_plain(F.col("_text")))
-        .withColumns(
-            {
-                "_plain": payloads.parse_plain(F.when(F.col("_is_plain"), F.col("_text"))),
-                "_tagged": payloads.tag_scalars(F.when(~F.col("_is_plain"), F.col("_text"))),
-            }
-        )
-        .withColumn("_parsed", payloads.parse_tagged(F.col("_tagged")))
-        .withColumn("_topics", payloads.as_list(_field("topics")))
-        .withColumn("_time", payloads.as_bigint(_field("timestamp")))
-        .withColumn("_error", F.when(~F.col("_is_plain"), _error()))
-    )
-    plain, converted = _plain_columns(), _converted_columns()
-    decoded = [
-        F.when(F.col("_is_plain"), plain[name]).when(F.isnull("_error"), value).alias(name)
-        for name, value in converted.items()
-    ]
     # Filters are not pushed through a generator, so later ones cannot repeat the parsing.
-    once = F.inline(F.array(F.struct(F.col("_error").alias("error"), *decoded)))
-    return staged.select(*records.columns, once)
+    decoded = F.inline(_decoded_text(records.sparkSession))
+    text = payloads.utf8_text(F.col("payload"))
+    return records.withColumn("_text", text).select(*records.columns, decoded)
 
 
 def valid_messages(records: DataFrame) -> DataFrame:
@@ -54,6 +38,17 @@ def valid_messages(records: DataFrame) -> DataFrame:
     return valid.drop("payload", "error", "time_form")
 
 
+def messages_or_fail(records: DataFrame) -> DataFrame:
+    """Like `valid_messages`, but an invalid record fails the query, which names its position."""
+    problem = F.format_string(
+        "%s payload in partition %d at offset %d", "error", "partition_id", "record_offset"
+    )
+    # The check is part of the event time, because no metric can skip a row without reading that.
+    checked_time = F.when(F.isnull("error"), F.col("timestamp_ms")).otherwise(F.raise_error(problem))
+    checked = decode_records(records).withColumn("timestamp_ms", checked_time)
+    return checked.where(F.isnotnull("timestamp_ms")).drop("payload", "error", "time_form")
+
+
 def invalid_records(records: DataFrame) -> DataFrame:
     """The records with an invalid payload, unchanged, and their `error`.
 
@@ -71,44 +66,74 @@ def encode_messages(messages: DataFrame) -> DataFrame:
     return messages.withColumn("payload", payload).drop(*MESSAGE_COLUMNS)
 
 
-def _field(name: str) -> Column:
-    return payloads.field(F.col("_parsed"), name)
+@lru_cache(maxsize=1)
+def _decoded_text(_spark: SparkSession) -> Column:
+    """The decoding of `_text` as an array of one struct; large, so it is built once per session.
 
+    Each `transform` over that one element names an intermediate result, which is then computed
+    once, and only for the payloads that take its branch.
+    """
+    text = F.col("_text")
+    plain = F.transform(F.array(payloads.parse_plain(text)), _plain_message)
+    checked = F.array(payloads.tag_scalars(text))
+    for step in (_parse, _convert, _checked_message):
+        checked = F.transform(checked, step)
+    return (
+        F.when(payloads.is_plain(text), plain)
+        .when(F.isnull("payload") | (text == ""), F.array(_message(error="empty")))
+        .otherwise(checked)
+    )
 
-def _error() -> Column:
-    wrong_type = (
-        F.exists(F.array(*map(_field, _TEXT_FIELDS)), payloads.is_nested)
-        | F.exists("_topics", payloads.is_nested)
-        | (_field("topics").isNotNull() & F.isnull("_topics"))
-        | (_field("timestamp").isNotNull() & F.isnull("_time"))
+
+def _message(error: str | None = None, **values: Column) -> Column:
+    columns = [values.get(name, F.lit(None)).alias(name) for name in (*MESSAGE_COLUMNS, "time_form")]
+    return F.struct(F.lit(error).alias("error"), *columns)
+
+
+def _plain_message(fields: Column) -> Column:
+    return _message(
+        **{name: fields[name] for name in (*_TEXT_FIELDS, "topics")},
+        timestamp_ms=F.coalesce(fields["timestamp"], F.lit(0)),
+        time_form=F.when(fields["timestamp"].isNull(), "absent").otherwise("number"),
     )
-    return (
-        F.when(F.isnull("payload") | (F.octet_length("payload") == 0), "empty")
-        .when(~payloads.is_one_object(F.col("_parsed")), "malformed")
-        .when(payloads.has_unknown_field(F.col("_tagged")), "unknown_field")
-        .when(wrong_type, "wrong_type")
+
+
+def _parse(tagged: Column) -> Column:
+    return F.struct(
+        payloads.parse_tagged(tagged).alias("parsed"),
+        payloads.has_unknown_field(tagged).alias("has_unknown_field"),
     )
 
 
-def _plain_columns() -> dict[str, Column]:
-    return {
-        "sender": F.col("_plain.sender"),
-        "content": F.col("_plain.content"),
-        "timestamp_ms": F.coalesce("_plain.timestamp", F.lit(0)),
-        "topics": F.col("_plain.topics"),
-        "topic": F.col("_plain.topic"),
-        "time_form": F.when(F.isnull("_plain.timestamp"), "absent").otherwise("number"),
-    }
+def _convert(payload: Column) -> Column:
+    fields = {name: payloads.field(payload["parsed"], name) for name in payloads.FIELDS}
+    return F.struct(
+        *(value.alias(name) for name, value in fields.items()),
+        payloads.as_list(fields["topics"]).alias("elements"),
+        payloads.as_bigint(fields["timestamp"]).alias("timestamp_ms"),
+        payloads.is_one_object(payload["parsed"]).alias("is_one_object"),
+        payload["has_unknown_field"].alias("has_unknown_field"),
+    )
 
 
-def _converted_columns() -> dict[str, Column]:
-    time = _field("timestamp")
+def _checked_message(fields: Column) -> Column:
+    time = fields["timestamp"]
+    wrong_type = (
+        F.exists(F.array(*(fields[name] for name in _TEXT_FIELDS)), payloads.is_nested)
+        | F.exists(fields["elements"], payloads.is_nested)
+        | (fields["topics"].isNotNull() & fields["elements"].isNull())
+        | (time.isNotNull() & fields["timestamp_ms"].isNull())
+    )
     time_form = F.when(time.isNull(), "absent").when(payloads.is_string(time), "quoted")
-    return {
-        "sender": payloads.as_text(_field("sender")),
-        "content": payloads.as_text(_field("content")),
-        "timestamp_ms": F.coalesce("_time", F.lit(0)),
-        "topics": F.transform("_topics", payloads.as_text),
-        "topic": payloads.as_text(_field("topic")),
-        "time_form": time_form.otherwise("number"),
-    }
+    message = _message(
+        **{name: payloads.as_text(fields[name]) for name in _TEXT_FIELDS},
+        topics=F.transform(fields["elements"], payloads.as_text),
+        timestamp_ms=F.coalesce(fields["timestamp_ms"], F.lit(0)),
+        time_form=time_form.otherwise("number"),
+    )
+    return (
+        F.when(~fields["is_one_object"], _message(error="malformed"))
+        .when(fields["has_unknown_field"], _message(error="unknown_field"))
+        .when(wrong_type, _message(error="wrong_type"))
+        .otherwise(message)
+    )

@@ -10,6 +10,7 @@ Those are first reduced to one *sighting* per millisecond, so a group's size is
 horizon, whatever the traffic.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,10 +19,11 @@ from pyspark.sql import functions as F
 
 from chatpulse.definitions import SENDER_HORIZON_MS, SENDER_RETENTION_MS
 from chatpulse.functions.epoch import LONG_MIN, as_column, later_by, whole_steps
+from chatpulse.operators.lateness import with_stream_time
 from chatpulse.operators.messages import countable
 from chatpulse.operators.ranking import top_rows
 
-_SLOT_BITS = 6
+_HORIZONS_PER_STRETCH = 4
 
 
 @dataclass(frozen=True, eq=False)
@@ -64,9 +66,9 @@ class Dedup:
         rows = self._identified(messages)
         last_times = (
             rows.where(F.col("_identity").isNotNull())
+            .withColumn("_cell", F.col("_cell") + 1)
             .groupBy(*self._cell_key)
             .agg(F.max("timestamp_ms").alias("_seen_ms"))
-            .withColumn("_cell", F.col("_cell") + 1)
         )
         openers = top_rows(rows, 1, self._cell_key, ["timestamp_ms", self.order_by])
         return self._uncontradicted(openers, last_times, F.lit(True)).select(*messages.columns)
@@ -86,36 +88,45 @@ class Dedup:
     def mark_repeats(self, messages: DataFrame) -> DataFrame:
         """Add `is_repeat`: whether `drop_repeats` drops the message."""
         firsts = self.drop_repeats(messages).select(*self._row_key, F.lit(False).alias("is_repeat"))
-        return countable(messages).join(firsts, self._row_key, "left").fillna(True, "is_repeat")
+        marked = countable(messages).join(firsts.hint("merge"), self._row_key, "left")
+        return marked.fillna(True, "is_repeat")
 
-    def judge_with_expiry(
+    def drop_recent_repeats(
         self,
         messages: DataFrame,
         retention_ms: int = SENDER_RETENTION_MS,
         remembered: DataFrame | None = None,
+        timed: DataFrame | None = None,
     ) -> DataFrame:
-        """Add a `verdict` to messages that have a `stream_time_ms`, forgetting old sightings.
+        """Like `drop_repeats`, but forget sightings more than `retention_ms` behind stream time.
 
-        A sighting is forgotten once it lies more than `retention_ms` behind stream time. The
-        verdict is `first` without any sighting in reach, `repeat` with one that is still
-        remembered, and `expired` if all those in reach are forgotten. `messages` is read several
-        times, so materialize it if it is costly.
+        Where stream time does not start with `messages`, pass them with it as `timed`.
         """
-        time, oldest = F.col("timestamp_ms"), F.col("stream_time_ms") - retention_ms
-        nothing_forgotten = time - self.back_ms >= oldest
-        partly_forgotten = (
-            self._identified(messages)
-            .withColumns({"_from_ms": oldest, "_to_ms": later_by(time, self.ahead_ms)})
-            .where(~nothing_forgotten & (F.col("_from_ms") <= F.col("_to_ms")))
+        if timed is None:
+            timed = with_stream_time(messages, self.order_by, self.within)
+        searches = timed.withColumn("_from_ms", self._oldest_in_reach(retention_ms))
+        sightings = self._sightings(messages, remembered)
+        return self._unmatched(searches, sightings).select(*messages.columns)
+
+    def judge_with_expiry(
+        self, messages: DataFrame, retention_ms: int = SENDER_RETENTION_MS
+    ) -> DataFrame:
+        """Add a `verdict` under a memory of `retention_ms`.
+
+        It is `first` without any earlier sighting in reach, `repeat` with one that is still
+        remembered, and `expired` if all those in reach are forgotten.
+        """
+        starts = F.array(self._oldest_in_reach(None), self._oldest_in_reach(retention_ms))
+        searches = with_stream_time(messages, self.order_by, self.within).select(
+            "*", F.posexplode(F.array_distinct(starts)).alias("_search", "_from_ms")
         )
-        confirmed = self._seen_in_range(partly_forgotten, self._sightings(messages, remembered))
-        firsts = self.drop_repeats(messages, remembered).select(*self._row_key)
-        settled = firsts.withColumn("verdict", F.lit("first")).unionByName(
-            confirmed.withColumn("verdict", F.lit("repeat"))
+        passes = (
+            self._unmatched(searches, self._sightings(messages, None))
+            .groupBy(*self._row_key)
+            .agg(F.when(F.min("_search") == 0, "first").otherwise("expired").alias("verdict"))
         )
-        otherwise = F.when(nothing_forgotten, "repeat").otherwise("expired")
-        judged = countable(messages).join(settled, self._row_key, "left")
-        return judged.withColumn("verdict", F.coalesce("verdict", otherwise))
+        judged = countable(messages).join(passes.hint("merge"), self._row_key, "left")
+        return judged.fillna("repeat", "verdict")
 
     def cell(self, ms: Column | str) -> Column:
         """The number of the cell that holds `ms`. Any two times of a cell repeat each other."""
@@ -131,7 +142,7 @@ class Dedup:
 
     @property
     def _cell_key(self) -> list[str]:
-        return [*self._identity_key, "_cell"]
+        return ["_cell", *self._identity_key]
 
     def _identified(self, messages: DataFrame) -> DataFrame:
         """Add identity and cell. A row without identity is alone in its cell, which spreads them."""
@@ -156,51 +167,57 @@ class Dedup:
         """The openers with no row of `seen` for their cell that `counts` and is within reach."""
         distance = F.col("_seen_ms") - F.col("timestamp_ms")
         in_reach = distance.between(-self.back_ms, self.ahead_ms)
-        return _filter_join(openers, seen, self._cell_key, counts & in_reach, "left_anti")
+        return _anti_join(openers, seen, self._cell_key, counts & in_reach)
 
-    def _seen_in_range(self, probes: DataFrame, sightings: DataFrame) -> DataFrame:
-        """The row keys of the probes with an earlier sighting between `_from_ms` and `_to_ms`.
+    def _oldest_in_reach(self, retention_ms: int | None) -> Column:
+        bounds = [F.col("timestamp_ms") - self.back_ms, F.lit(0)]
+        if retention_ms is not None:
+            bounds.append(F.col("stream_time_ms") - retention_ms)
+        return F.greatest(*bounds)
 
-        Sightings are summarised in slots of 1, 64, 4096, ... ms. Any range is covered by slots
-        that share their block of 64 with one of its two ends. So a probe looks up two blocks per
-        slot width and meets at most 64 rows in each, however dense the identity's traffic is.
-        """
+    def _unmatched(self, searches: DataFrame, sightings: DataFrame) -> DataFrame:
+        """The messages with no earlier sighting between their `_from_ms` and the end of their reach.
 
-        def slot(ms: str, extra_bits: int = 0) -> Column:
-            return F.call_function("shiftright", F.col(ms), F.col("_bits") + extra_bits)
+        With expiry any message can be new, so each one searches. Sightings are packed into slots
+        about as wide as the root of the horizon. A search settles most slots by their summary, reads
+        the times of only the two at its ends, and stops at the first match. So its cost is bounded
+        however dense the traffic, and adaptive execution can split a crowd of searches among tasks.
+        """
+        stretch_ms = _HORIZONS_PER_STRETCH * self.horizon_ms
+        start, end = F.col("_from_ms"), later_by("timestamp_ms", self.ahead_ms)
 
-        widths = F.explode(F.lit(list(range(0, self.horizon_ms.bit_length(), _SLOT_BITS))))
-        probed_cells = F.explode(F.sequence(self.cell("_from_ms"), self.cell("_to_ms")))
-        probed = probes.withColumn("_cell", probed_cells).select(*self._cell_key).distinct()
+        # A slot goes to each stretch of time in which a search for it can start.
+        first_stretch = whole_steps(F.col("_first_ms") - self.horizon_ms, stretch_ms)
+        stretches = F.sequence(first_stretch, whole_steps("_last_ms", stretch_ms))
         slots = (
-            sightings.withColumn("_cell", self.cell("_seen_ms"))
-            .join(probed, self._cell_key, "left_semi")
-            .withColumn("_bits", widths)
-            .groupBy(*self._identity_key, "_bits", slot("_seen_ms").alias("_slot"))
+            sightings.groupBy(whole_steps("_seen_ms", math.isqrt(stretch_ms)), *self._identity_key)
             .agg(
                 F.min("_seen_ms").alias("_first_ms"),
                 F.max("_seen_ms").alias("_last_ms"),
                 F.min("_seen_at").alias("_seen_at"),
+                F.collect_list(F.struct("_seen_ms", "_seen_at")).alias("_times"),
             )
-            .withColumn("_block", F.shiftright("_slot", _SLOT_BITS))
-        )
-        end_blocks = F.array(slot("_from_ms", _SLOT_BITS), slot("_to_ms", _SLOT_BITS))
-        lookups = probes.withColumn("_bits", widths).withColumn(
-            "_block", F.explode(F.array_distinct(end_blocks))
+            .withColumn("_stretch", F.explode(stretches))
         )
-        hit = (
-            (F.col("_first_ms") >= F.col("_from_ms"))
-            & (F.col("_last_ms") <= F.col("_to_ms"))
-            & (F.col("_seen_at") < F.col(self.order_by))
-        )
-        block_key = [*self._identity_key, "_bits", "_block"]
-        hits = _filter_join(lookups, slots, block_key, hit, "left_semi")
-        return hits.select(*self._row_key).distinct()
+        # A message with nothing to search gets a stretch of its own, far below all real ones.
+        stretch = F.when(F.isnotnull("_identity") & (start <= end), whole_steps(start, stretch_ms))
+        nowhere = F.xxhash64(self.order_by).bitwiseOR(LONG_MIN)
+        searches = self._identified(searches).withColumn("_stretch", stretch.otherwise(nowhere))
 
+        def matches(seen: Column) -> Column:
+            return seen["_seen_ms"].between(start, end) & (seen["_seen_at"] < F.col(self.order_by))
 
-def _filter_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column, how: str
-) -> DataFrame:
-    """A semi or anti join on equal `keys` and a further `condition`."""
+        overlaps = (F.col("_last_ms") >= start) & (F.col("_first_ms") <= end)
+        inside = (F.col("_first_ms") >= start) & (F.col("_last_ms") <= end)
+        earlier = F.col("_seen_at") < F.col(self.order_by)
+        holds_match = overlaps & earlier & (inside | F.exists("_times", matches))
+        return _anti_join(searches, slots, ["_stretch", *self._identity_key], holds_match)
+
+
+def _anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str], test: Column) -> DataFrame:
+    """The rows of `left` without a partner with equal `keys` that passes `test`.
+
+    Both sides grow with the input, so a low size estimate must not get one of them broadcast.
+    """
     equal = [F.col(f"left.{key}") == F.col(f"right.{key}") for key in keys]
-    return left.alias("left").join(right.alias("right"), [*equal, condition], how)
+    return left.alias("left").join(right.alias("right").hint("merge"), [*equal, test], "left_anti")

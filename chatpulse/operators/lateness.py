@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from chatpulse.functions.epoch import floor_to, long_literal
 from chatpulse.functions.windows import Windows
 from chatpulse.operators.messages import countable
-from chatpulse.operators.ordered import with_max_before
+from chatpulse.operators.ordered import LEVELS_FOR_ANY_BIGINT, with_total_before
 from chatpulse.operators.windowed import WINDOW_BOUNDS, in_windows
-from chatpulse.sources.workspace import lookup_table
+from chatpulse.sources.workspace import MAX_BROADCAST_ROWS, materialize_counted
 
 
 def with_stream_time(
-    events: DataFrame, order_by: str = "seq", within: Sequence[str] = ()
+    events: DataFrame,
+    order_by: str = "seq",
+    within: Sequence[str] = (),
+    levels: int = LEVELS_FOR_ANY_BIGINT,
 ) -> DataFrame:
     """Add `stream_time_ms` as of each event's arrival, and `advance_ms`, by which it moved it.
 
@@ -28,57 +31,60 @@ def with_stream_time(
     time = F.col("timestamp_ms")
     stream_time = F.greatest("_before", time)
     return (
-        with_max_before(countable(events), "_before", time, [order_by], within)
+        with_total_before(countable(events), "_before", "max", time, [order_by], within, levels)
         .withColumns({"stream_time_ms": stream_time, "advance_ms": stream_time - F.col("_before")})
         .drop("_before")
     )
 
 
 def replay_counts(
-    events: DataFrame, windows: Windows, grace_ms: int, by: Sequence[str] = ()
+    events: DataFrame,
+    windows: Windows,
+    grace_ms: int,
+    by: Sequence[str] = (),
+    max_broadcast_windows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Per window, the events that a live count fed in `seq` order accepts (`count`) and drops.
 
-    Events are neither sorted nor shuffled: each is compared with the arrival that closes its
-    window, looked up in a table of one row per window.
+    Events are never sorted: each is compared with the arrival that closes its window. That table
+    has one row per window, so it grows with the period covered and not with the traffic. It is
+    broadcast up to `max_broadcast_windows` rows, and joined by a shuffle beyond.
     """
     if grace_ms < 0:
         raise ValueError(f"the grace period must not be negative, got {grace_ms} ms")
-    closings = lookup_table(_closing_arrivals(events, windows, grace_ms))
+    closers, size = materialize_counted(_first_closers(events, windows, grace_ms))
+    is_small = size <= max_broadcast_windows
+
+    # An event that closes a window closes all earlier ones too.
+    closings = with_total_before(
+        closers.withColumn("backwards", -F.col("window_start_ms")),
+        "later_closer",
+        "min",
+        F.col("closer"),
+        order_by=["backwards"],
+        levels=1 if is_small else LEVELS_FOR_ANY_BIGINT,
+    ).select("window_start_ms", F.least("closer", "later_closer").alias("closed_by"))
     dropped = F.count_if(F.col("seq") >= F.col("closed_by"))
     return (
         in_windows(events, windows)
-        .join(closings, "window_start_ms", "left")
+        .join(F.broadcast(closings) if is_small else closings, "window_start_ms", "left")
         .groupBy(*by, *WINDOW_BOUNDS)
         .agg((F.count("*") - dropped).alias("count"), dropped.alias("dropped"))
     )
 
 
-def _closing_arrivals(events: DataFrame, windows: Windows, grace_ms: int) -> DataFrame:
-    """Per window that gets closed, `closed_by`: the `seq` of the first event that closes it.
-
-    An event that closes a window closes all earlier ones too, so this is a running minimum from
-    the last window backwards. Complementing both numbers turns it into a running maximum.
-    """
+def _first_closers(events: DataFrame, windows: Windows, grace_ms: int) -> DataFrame:
+    """Per window, `closer`: the first `seq`, if any, whose time closes it but no later window."""
     last_closed = floor_to(F.col("timestamp_ms") - windows.size_ms - grace_ms, windows.slide_ms)
-    panes = (
+    starts = F.concat(F.coalesce(windows.starts("pane"), F.array()), F.array("last_closed"))
+    closer = F.min(F.when(F.col("window_start_ms") == F.col("last_closed"), F.col("seq")))
+    return (
         countable(events)
         .groupBy(windows.pane("timestamp_ms").alias("pane"), last_closed.alias("last_closed"))
         .agg(F.min("seq").alias("seq"))
-    )
-    own_windows = F.coalesce(windows.starts("pane"), F.array())
-    closer = F.min(F.when(F.col("window_start_ms") == F.col("last_closed"), F.col("seq")))
-    marks = (
-        panes.withColumn("window_start_ms", F.explode(F.concat(own_windows, F.array("last_closed"))))
+        .withColumn("window_start_ms", F.explode(starts))
         .groupBy("window_start_ms")
-        .agg(F.bitwise_not(closer).alias("closer"))
-        .withColumn("backwards", F.bitwise_not("window_start_ms"))
-    )
-    closed_by = F.bitwise_not(F.greatest("closer", "later_closer"))
-    return (
-        with_max_before(marks, "later_closer", F.col("closer"), ["backwards"])
-        .select("window_start_ms", closed_by.alias("closed_by"))
-        .dropna()
+        .agg(closer.alias("closer"))
     )
 
 

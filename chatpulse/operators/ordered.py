@@ -7,7 +7,8 @@ A block is a range of 2**22 order values; as those are unique, it has at most th
 they are spread, and three levels cover every bigint.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,8 +17,7 @@ from pyspark.sql import functions as F
 from chatpulse.functions.epoch import as_column
 
 BLOCK_BITS = 22
-
-_LEVELS = 3
+LEVELS_FOR_ANY_BIGINT = 3
 
 
 def block_of(order: Column | str, level: int = 1) -> Column:
@@ -25,58 +25,55 @@ def block_of(order: Column | str, level: int = 1) -> Column:
     return F.shiftright(as_column(order).cast("bigint"), level * BLOCK_BITS)
 
 
-def with_max_before(
-    rows: DataFrame, name: str, value: Column, order_by: Sequence[str], within: Sequence[str] = ()
-) -> DataFrame:
-    """Add the greatest `value` of all earlier rows, null for the first.
-
-    Rows are compared `within` the given columns, which are never null. The first `order_by` column
-    is an integer arrival number; further ones order the few rows that share it.
-    """
-    return _with_total_before(rows, name, value, order_by, within, F.max, F.greatest)
-
-
-def with_sum_before(
-    rows: DataFrame, name: str, value: Column, order_by: Sequence[str], within: Sequence[str] = ()
-) -> DataFrame:
-    """Like `with_max_before`, for the sum of `value` over all earlier rows; 0 for the first."""
-
-    def add(left: Column, right: Column) -> Column:
-        return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
-
-    return _with_total_before(rows, name, value, order_by, within, F.sum, add)
+def levels_needed(rows: DataFrame, order_by: str, within: Sequence[str] = ()) -> int:
+    """Measure how many levels it takes to cover the widest range of order values in a group."""
+    span = F.max(order_by).cast("decimal(20, 0)") - F.min(order_by)
+    widest = rows.groupBy(*within).agg(span.alias("span")).agg(F.max("span")).first()[0]
+    return max(math.ceil(int(widest or 0).bit_length() / BLOCK_BITS), 1)
 
 
-def _with_total_before(
+def with_total_before(
     rows: DataFrame,
     name: str,
+    function: str,
     value: Column,
     order_by: Sequence[str],
-    within: Sequence[str],
-    aggregate: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
-    level: int = 1,
+    within: Sequence[str] = (),
+    levels: int = LEVELS_FOR_ANY_BIGINT,
 ) -> DataFrame:
+    """Add the `min`, `max` or `sum` of `value` over all earlier rows; for none, null or a sum of 0.
+
+    Rows are compared `within` the given columns, which are never null. The first `order_by` column
+    is an integer such as an arrival number; further ones order the few rows that share it. Fewer
+    `levels` give the same result in fewer stages.
+    """
+    aggregate, combine = _FUNCTIONS[function]
+
     def total_before(*partition: str) -> Column:
         earlier = Window.partitionBy(*partition).orderBy(*order_by)
         return aggregate(value).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
 
-    if level == _LEVELS:
-        return rows.withColumn(name, total_before(*within))
+    if levels == 1:
+        return rows.withColumn(name, combine(F.lit(None), total_before(*within)))
 
-    block, carry = f"_block{level}", f"_carry{level}"
+    block, carry = f"_block{levels}", f"_carry{levels}"
     blocked = rows.withColumn(block, block_of(order_by[0]))
-    totals = blocked.groupBy(*within, block).agg(aggregate(value).alias("_total"))
-    carries = _with_total_before(
-        totals, carry, F.col("_total"), [block], within, aggregate, combine, level + 1
-    )
+    totals = blocked.groupBy(block, *within).agg(aggregate(value).alias("_total"))
+    carries = with_total_before(totals, carry, function, F.col("_total"), [block], within, levels - 1)
     return (
-        blocked.withColumn(name, total_before(*within, block))
-        .join(carries.drop("_total"), [*within, block], "left")
+        blocked.withColumn(name, total_before(block, *within))
+        .join(carries.drop("_total"), [block, *within], "left")
         .select(*rows.columns, combine(F.col(carry), F.col(name)).alias(name))
     )
 
 
+def _add(left: Column, right: Column) -> Column:
+    return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
+
+
+_FUNCTIONS = {"min": (F.min, F.least), "max": (F.max, F.greatest), "sum": (F.sum, _add)}
+
+
 def with_previous(
     rows: DataFrame,
     name: str,
@@ -92,7 +89,7 @@ def with_previous(
     """
     pending, linked = rows.withColumn("_last", F.col(value)), []
     for block in blocks:
-        run = Window.partitionBy(*within, *block).orderBy(*order_by)
+        run = Window.partitionBy(*block, *within).orderBy(*order_by)
         whole_run = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         level = pending.withColumns(
             {name: F.lag("_last").over(run), "_last": F.last("_last").over(whole_run)}

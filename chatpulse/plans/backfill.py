@@ -11,7 +11,7 @@ from chatpulse.operators import backfill
 from chatpulse.operators.metrics import METRIC_KEY, METRIC_SCHEMA, active_users, additive_metrics
 from chatpulse.operators.windowed import WINDOW_BOUNDS
 from chatpulse.sources.inputs import ARCHIVE, BACKFILL, MESSAGE_SCHEMA
-from chatpulse.sources.tables import KeyedTable, Table
+from chatpulse.sources.outputs import KeyedTable, Table
 from chatpulse.sources.workspace import job_folder, materialize
 
 WINDOW_COUNT_SCHEMA = "window_start_ms bigint, window_end_ms bigint, count bigint"

@@ -8,7 +8,7 @@ from chatpulse.operators import positions, updates
 from chatpulse.operators.metrics import to_records
 from chatpulse.sources.inputs import METRIC_UPDATES, OFFSET_COMMITS, RAW_LOG
 from chatpulse.sources.logs import FileSink, MetricSink
-from chatpulse.sources.tables import Table, store
+from chatpulse.sources.outputs import Table, store
 from chatpulse.sources.workspace import job_folder
 
 

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from chatpulse.definitions import SENDER_RETENTION_MS
 from chatpulse.operators import bursts
 from chatpulse.operators.dedup import Dedup
-from chatpulse.operators.lateness import with_stream_time
 from chatpulse.sources.inputs import ARCHIVE
-from chatpulse.sources.workspace import materialize
 
 SAME_SENDER_AND_TEXT = "IF(sender IS NULL OR content IS NULL, NULL, struct(sender, content))"
 CANDIDATE_HORIZONS_MS = (2_000, 10_000, 60_000, 300_000, 3_600_000)
@@ -32,8 +30,7 @@ def dedup_with_expiry(
     spark: SparkSession, data_dir: str, retention_ms: int = SENDER_RETENTION_MS
 ) -> DataFrame:
     """Replay the sender dedup with a live job's short memory, to see what only passes by expiry."""
-    timed = with_stream_time(ARCHIVE.read(spark, data_dir)).select(*_SIGHTING, "stream_time_ms")
-    return Dedup().judge_with_expiry(materialize(timed), retention_ms).drop("stream_time_ms")
+    return Dedup().judge_with_expiry(ARCHIVE.read(spark, data_dir).select(*_SIGHTING), retention_ms)
 
 
 def dedup_custom_key(

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from chatpulse.definitions import ACTIVE_USERS, GROUP_TRENDS, MESSAGE_RATE, SENDER_RETENTION_MS
 from chatpulse.operators import lateness
+from chatpulse.operators.dedup import Dedup
 from chatpulse.operators.messages import mentions
-from chatpulse.plans.dedup import dedup_with_expiry
 from chatpulse.sources.inputs import ARCHIVE
 from chatpulse.sources.workspace import materialize
 
@@ -43,8 +43,8 @@ def late_replay_active_users(
 
     Only messages that pass the dedup reach the count, so only they move its stream time.
     """
-    judged = dedup_with_expiry(spark, data_dir, retention_ms)
-    survivors = materialize(judged.where(F.col("verdict") != "repeat").select("seq", "timestamp_ms"))
+    kept = Dedup().drop_recent_repeats(ARCHIVE.read(spark, data_dir), retention_ms)
+    survivors = materialize(kept.select("seq", "timestamp_ms"))
     return lateness.replay_counts(survivors, ACTIVE_USERS.windows, grace_ms)
 
 

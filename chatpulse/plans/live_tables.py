@@ -15,7 +15,8 @@ from chatpulse.operators.sketches import estimated_senders
 from chatpulse.operators.windowed import WINDOW_BOUNDS
 from chatpulse.sources.inputs import ARCHIVE, METRIC_UPDATES, RAW_LOG
 from chatpulse.sources.logs import stream_json_lines
-from chatpulse.sources.tables import KeyedTable, Table, VersionedFolder, store_lines
+from chatpulse.sources.outputs import KeyedTable, Table, store_lines
+from chatpulse.sources.versions import VersionedFolder
 from chatpulse.sources.workspace import job_folder
 from chatpulse.streaming import aggregates, ingest
 from chatpulse.streaming.dedup import start_dedup

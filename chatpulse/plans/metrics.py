@@ -15,7 +15,7 @@ from chatpulse.operators.messages import fan_out, has_calendar_time, mentions, w
 from chatpulse.operators.windowed import WINDOW_BOUNDS, windowed_count
 from chatpulse.sources.inputs import ARCHIVE
 from chatpulse.sources.logs import FileSink, MetricSink
-from chatpulse.sources.tables import store, store_lines
+from chatpulse.sources.outputs import store, store_lines
 from chatpulse.sources.workspace import job_folder
 
 logger = logging.getLogger(__name__)

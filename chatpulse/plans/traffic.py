@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chatpulse.definitions import ACTIVE_USERS, SENDER_RETENTION_MS
 from chatpulse.operators import senders, traffic
 from chatpulse.sources.inputs import ARCHIVE
-from chatpulse.sources.tables import store
+from chatpulse.sources.outputs import store
 from chatpulse.sources.workspace import job_folder
 
 

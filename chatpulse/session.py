@@ -1,13 +1,22 @@
-"""A Spark session for the command line and for tests. Every job also runs in the caller's own."""
+"""A Spark session for the command line. Every job also runs in a session of the caller's own."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Recording the Python call site of each column costs several calls into the JVM, and batch handlers
+# build their columns anew for every micro-batch.
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create the session. Without `master`, spark-submit or Spark's defaults decide."""
-    builder = SparkSession.builder.appName("chatpulse").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("chatpulse")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()

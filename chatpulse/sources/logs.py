@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from chatpulse.definitions import INPUT_TOPIC
 from chatpulse.functions.payloads import PAYLOAD_SCHEMA
 from chatpulse.sources.inputs import RECORD_SCHEMA, batch_bytes
-from chatpulse.sources.tables import Table, written_version
+from chatpulse.sources.outputs import Table
+from chatpulse.sources.versions import written_version
 
+KAFKA_CONNECTOR = "kafka"
 METRIC_RECORD_SCHEMA = "record_key string, record_value string"
 
 _TOPIC_OPTIONS = {"subscribe", "subscribepattern", "assign"}
@@ -34,11 +36,10 @@ class LogSource:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records as a stream. A job without a saved position starts at the earliest."""
-        reader = spark.readStream.format(self.format)
         if self.format != "kafka":
-            return reader.schema(RECORD_SCHEMA).options(**self.options).load()
+            return spark.readStream.load(format=self.format, schema=RECORD_SCHEMA, **self.options)
 
-        reader = reader.option("startingOffsets", "earliest")
+        reader = spark.readStream.format(KAFKA_CONNECTOR).option("startingOffsets", "earliest")
         if not _TOPIC_OPTIONS & {name.lower() for name in self.options}:
             reader = reader.option("subscribe", INPUT_TOPIC)
         records = reader.options(**self.options).load()
@@ -86,12 +87,12 @@ class KafkaSink(MetricSink):
 
     def publish(self, topic: str, records: DataFrame) -> None:
         pairs = records.select("record_key", "record_value").toDF("key", "value")
-        writer = pairs.write.format("kafka").mode("append").options(**self.options)
+        writer = pairs.write.format(KAFKA_CONNECTOR).mode("append").options(**self.options)
         writer.option("topic", topic).save()
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
-        reader = spark.read.format("kafka").options(**self.options).option("subscribe", topic)
-        return reader.load().select(
+        reader = spark.read.format(KAFKA_CONNECTOR).options(**self.options)
+        return reader.load(subscribe=topic).select(
             F.col("key").cast("string").alias("record_key"),
             F.col("value").cast("string").alias("record_value"),
             F.col("offset").alias("log_position"),
@@ -111,9 +112,8 @@ class FileSink(MetricSink):
         self._table(records.sparkSession, topic).replace(records)
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
-        table = self._table(spark, topic)
         position = F.shiftleft(written_version(), _ROW_INDEX_BITS) + F.col("_metadata.row_index")
-        return table.read().withColumn("log_position", position if table.exists() else F.lit(0))
+        return self._table(spark, topic).read().withColumn("log_position", position)
 
     def _table(self, spark: SparkSession, topic: str) -> Table:
         return Table(spark, f"{self.path}/{topic}", METRIC_RECORD_SCHEMA)

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from chatpulse.functions.epoch import long_literal
 from chatpulse.operators.windowed import WINDOW_BOUNDS
-from chatpulse.sources.tables import KeyedTable
-from chatpulse.streaming.runtime import cached
-from chatpulse.streaming.touched import TouchedTimes
+from chatpulse.sources.outputs import KeyedTable
 
 UPDATES_PER_RUN = 100_000
 
@@ -29,24 +27,26 @@ class RunningCounts:
     def __init__(self, spark: SparkSession, path: str, grace_ms: int | None):
         self._table = KeyedTable(spark, path, _SCHEMA, _KEY)
         self._grace_ms = grace_ms
-        self._newest_start_ms: int | None = None
+        self._newest_start_ms = 0
 
     def add(self, counts: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch's metric frame; return the new `count` of its windows, and what was `added`."""
         stored, is_open = self._table.read(before=batch_id), F.lit(True)
         if self._grace_ms is not None:
-            if self._newest_start_ms is None:
-                self._newest_start_ms = stored.agg(F.max("window_start_ms")).first()[0] or 0
+            # Only windows past the newest known one are read, which is none or few.
+            newer = stored.where(F.col("window_start_ms") > self._newest_start_ms)
+            newest = newer.agg(F.max("window_start_ms")).first()[0]
+            self._newest_start_ms = newest or self._newest_start_ms
             is_open = F.col("window_end_ms") > self._newest_start_ms - self._grace_ms
 
-        with cached(counts.withColumnRenamed("count", "added").where(is_open)) as added:
-            touched = TouchedTimes.of(added, "window_start_ms")
-            earlier = stored.where(touched.meet("window_start_ms")).drop("added")
-            total = F.col("added") + F.coalesce("count", F.lit(0))
-            totals = added.join(earlier, _KEY, "left").withColumn("count", total)
-            changed = self._table.upsert(totals, batch_id)
+        totals = (
+            counts.withColumnRenamed("count", "added")
+            .join(stored.drop("added"), _KEY, "left")
+            .where(is_open)
+            .withColumn("count", F.col("added") + F.coalesce("count", F.lit(0)))
+        )
+        changed = self._table.upsert(totals, batch_id)
         self._table.compact_if_due(keep=is_open)
-        self._newest_start_ms = max(self._newest_start_ms or 0, touched.newest_ms)
         return changed
 
 

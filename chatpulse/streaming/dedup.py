@@ -14,7 +14,8 @@ from chatpulse.functions.epoch import as_column
 from chatpulse.operators.dedup import Dedup
 from chatpulse.operators.lateness import with_stream_time
 from chatpulse.operators.messages import countable
-from chatpulse.sources.tables import Table
+from chatpulse.operators.ordered import levels_needed
+from chatpulse.sources.outputs import Table
 from chatpulse.streaming.runtime import BatchHandler, Runtime, cached
 from chatpulse.streaming.touched import TouchedTimes
 
@@ -80,29 +81,26 @@ class ExpiringMemory:
             raise ValueError(f"the retention must not be negative, got {retention_ms} ms")
         self._rule, self._retention_ms = rule, retention_ms
         spark = messages.sparkSession
-        timed = messages.withColumn("stream_time_ms", F.col("timestamp_ms"))
         self._sightings = Table(spark, f"{path}/sightings", _sightings(messages, rule).schema)
         self._clocks = Table(spark, f"{path}/clocks", self._readings(messages).schema)
-        self._timed_batch = Table(spark, f"{path}/batch", timed.schema)
 
     def first_sightings(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Remember `batch`, forget what has expired, and return its messages that are no repeats."""
         rule = self._rule
         remembered = self._sightings.read(before=batch_id)
-        clocks = self._clocks.read(before=batch_id)
+        old_clocks = self._clocks.read(before=batch_id)
 
-        timed = self._with_clock(with_stream_time(batch, rule.order_by, rule.within), clocks)
-        timed = timed.withColumn("stream_time_ms", F.greatest("stream_time_ms", "clock_ms"))
-        timed = self._timed_batch.replace(timed, batch_id)
-
-        readings = clocks.unionByName(self._readings(batch)).groupBy(*rule.within)
+        readings = old_clocks.unionByName(self._readings(batch)).groupBy(*rule.within)
         clocks = self._clocks.replace(readings.agg(F.max("clock_ms").alias("clock_ms")), batch_id)
         seen = self._with_clock(remembered.unionByName(_sightings(batch, rule)), clocks)
         fresh = seen.where(F.col("timestamp_ms") >= F.col("clock_ms") - self._retention_ms)
         self._sightings.replace(fresh.distinct(), batch_id)
 
-        judged = rule.judge_with_expiry(timed, self._retention_ms, remembered)
-        return judged.where(F.col("verdict") != "repeat").select(*batch.columns)
+        levels = levels_needed(batch, rule.order_by, rule.within)
+        timed = with_stream_time(batch, rule.order_by, rule.within, levels)
+        timed = self._with_clock(timed, old_clocks)
+        timed = timed.withColumn("stream_time_ms", F.greatest("stream_time_ms", "clock_ms"))
+        return rule.drop_recent_repeats(batch, self._retention_ms, remembered, timed)
 
     def _readings(self, messages: DataFrame) -> DataFrame:
         return messages.select(*self._rule.within, F.col("timestamp_ms").alias("clock_ms"))

@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatpulse.definitions import ACTIVE_USERS, GROUP_TRENDS, METRICS, SENDER_RETENTION_MS, Metric
-from chatpulse.operators.codec import valid_messages
+from chatpulse.operators.codec import messages_or_fail, valid_messages
 from chatpulse.operators.dedup import Dedup
 from chatpulse.operators.metrics import group_trends, to_records, to_tap_lines
 from chatpulse.operators.windowed import windowed_count
 from chatpulse.sources.logs import MetricSink
-from chatpulse.sources.tables import VersionedFolder
+from chatpulse.sources.outputs import store_lines
 from chatpulse.streaming.counts import RunningCounts, every_update
 from chatpulse.streaming.dedup import start_dedup
 from chatpulse.streaming.ingest import start_quarantine
 from chatpulse.streaming.runtime import BatchHandler, Runtime, cached
 
-Tap = Callable[[DataFrame], None]
+Tap = Callable[[DataFrame], object]
 
 DEFAULT_GRACES_MS = {metric.topic: metric.default_grace_ms for metric in METRICS}
 
@@ -29,12 +29,7 @@ PER_PARTITION = Dedup(order_by="record_offset", within=("partition_id",))
 
 def text_tap(path: str) -> Tap:
     """A tap that has the executors log each record to `path` as a `key->value` line."""
-
-    def write_lines(records: DataFrame) -> None:
-        writer = to_tap_lines(records).write.format("text")
-        VersionedFolder(records.sparkSession, path).write(writer, snapshot=False)
-
-    return write_lines
+    return lambda records: store_lines(to_tap_lines(records), path, append=True)
 
 
 @dataclass(frozen=True)
@@ -64,12 +59,17 @@ class LiveMetrics:
     retention_ms: int | None = SENDER_RETENTION_MS
 
     def start_on_log(
-        self, records: DataFrame, quarantine_dir: str, metrics: Sequence[Metric] = METRICS
+        self, records: DataFrame, quarantine_dir: str | None, metrics: Sequence[Metric] = METRICS
     ) -> list[StreamingQuery]:
-        """Start `metrics` on a stream of raw records, and a job that sets invalid ones aside."""
-        messages = valid_messages(records)
+        """Start `metrics` on a stream of raw records, and a job that sets invalid ones aside.
+
+        Without a `quarantine_dir`, an invalid record fails each job that meets it.
+        """
+        messages = valid_messages(records) if quarantine_dir else messages_or_fail(records)
         jobs = [self.start(metric, messages) for metric in metrics]
-        return [*jobs, start_quarantine(records, quarantine_dir, self.runtime)]
+        if quarantine_dir:
+            jobs.append(start_quarantine(records, quarantine_dir, self.runtime))
+        return jobs
 
     def start(self, metric: Metric, messages: DataFrame) -> StreamingQuery:
         """Start one metric on a stream of decoded messages."""

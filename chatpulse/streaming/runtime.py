@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from chatpulse.sources.tables import KeyedTable
+from chatpulse.sources.outputs import KeyedTable
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -23,6 +24,7 @@ STATE_STORE_DEFAULTS = {
 }
 
 logger = logging.getLogger(__name__)
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ class Runtime:
             writer = writer.trigger(processingTime=self.trigger_interval)
         deployment = hashlib.sha256(self.state_dir.encode()).hexdigest()[:8]
         writer = writer.queryName(f"{job}-{deployment}")
-        with _state_defaults(spark):
+        with _starting, _state_defaults(spark):
             return writer.option("checkpointLocation", self.folder(job, "checkpoint")).start()
 
     def for_each_batch(self, job: str, stream: DataFrame, handler: BatchHandler) -> StreamingQuery:

@@ -22,7 +22,7 @@ from chatpulse.operators.metrics import (
 from chatpulse.operators.ranking import top_rows
 from chatpulse.operators.updates import UPDATE_KEY, latest_updates, malformed_updates
 from chatpulse.sources.inputs import UPDATE_SCHEMA
-from chatpulse.sources.tables import KeyedTable, Table
+from chatpulse.sources.outputs import KeyedTable, Table
 from chatpulse.streaming.runtime import Runtime, cached
 from chatpulse.streaming.touched import TouchedTimes
 
