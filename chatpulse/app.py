@@ -55,7 +55,7 @@ def start(spark: SparkSession, config: AppConfig) -> list[StreamingQuery]:
         runtime=Runtime(state_dir, config.trigger_interval),
         graces_ms=DEFAULT_GRACES_MS | config.grace_ms,
         every_update=config.every_update,
-        tap=text_tap(config.tap_dir) if config.tap_dir else None,
+        tap=text_tap(spark, config.tap_dir) if config.tap_dir else None,
     )
     metrics = [metric for metric in METRICS if metric.topic in config.metrics]
     return live.start_on_log(config.source.stream(spark), config.quarantine_dir, metrics)

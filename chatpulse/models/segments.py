@@ -9,15 +9,12 @@ from pyspark.sql import functions as F
 
 from chatpulse.sources.workspace import materialize, materialize_counted
 
-_SEEDS = (1, 2, 3)
-
 
 def with_segments(profiles: DataFrame, counts: Sequence[str], segments: int) -> DataFrame:
     """Add a `segment` from 0, learned from the `counts` columns; higher ones are more active.
 
     Counts are heavy-tailed, so each is taken as ln(1 + x) and scaled to variance 1. Most rows share
-    their counts with others, so the model is fitted on the different combinations, weighted. The
-    best of several starts is kept.
+    their counts with others, so the model is fitted on the different combinations, weighted.
     """
     profiles = materialize(profiles)
     logs = [F.log1p(name) for name in counts]
@@ -29,8 +26,7 @@ def with_segments(profiles: DataFrame, counts: Sequence[str], segments: int) ->
     if point_count < 2:
         return profiles.withColumn("segment", F.lit(0))
 
-    fits = [KMeans(k=segments, weightCol="weight", maxIter=100, seed=seed) for seed in _SEEDS]
-    model = min((fit.fit(points) for fit in fits), key=lambda fitted: fitted.summary.trainingCost)
+    model = KMeans(k=segments, weightCol="weight", maxIter=100, tol=5e-3, seed=1).fit(points)
     levels = [float(center.sum()) for center in model.clusterCenters()]
     by_level = sorted(range(len(levels)), key=levels.__getitem__)
     segment = (F.array_position(F.lit(by_level), F.col("prediction")) - 1).cast("int")

@@ -88,24 +88,21 @@ def join_pieces(pieces: DataFrame, gap_ms: int = BURST_GAP_MS) -> DataFrame:
 
 def sender_bursts(messages: DataFrame, gap_ms: int = BURST_GAP_MS) -> DataFrame:
     """One row per burst of a named sender: its span, size, different groups and preceding pause."""
-    pieces = join_pieces(burst_pieces(messages, gap_ms), gap_ms)
-    burst = ["sender", F.col("burst_start_ms").alias("start_ms")]
-    bursts = pieces.groupBy(*burst).agg(
-        F.max("end_ms").alias("end_ms"),
-        F.sum("messages").alias("messages"),
-        F.min_by("pause_ms", "cell").alias("pause_ms"),
-    )
-    group_counts = (
-        mentions(named(messages))
-        .select("sender", _cell(gap_ms), "group_name")
-        .distinct()
-        .join(pieces, ["sender", "cell"])
-        .groupBy(*burst)
-        .agg(F.count_distinct("group_name").alias("group_count"))
+    burst = Window.partitionBy("sender", "burst_start_ms")
+    opening_pause = F.when(F.col("start_ms") == F.col("burst_start_ms"), F.col("pause_ms"))
+    burst_of_cell = join_pieces(burst_pieces(messages, gap_ms), gap_ms).select(
+        "cell",
+        "sender",
+        F.col("burst_start_ms").alias("start_ms"),
+        F.max("end_ms").over(burst).alias("end_ms"),
+        F.sum("messages").over(burst).alias("messages"),
+        F.max(opening_pause).over(burst).alias("pause_ms"),
     )
+    groups_of_cell = mentions(named(messages)).select(_cell(gap_ms), "sender", "group_name")
     return (
-        bursts.join(group_counts, ["sender", "start_ms"], "left")
-        .fillna(0, "group_count")
+        burst_of_cell.join(groups_of_cell.distinct().hint("merge"), ["cell", "sender"], "left")
+        .groupBy("sender", "start_ms", "end_ms", "messages", "pause_ms")
+        .agg(F.count_distinct("group_name").alias("group_count"))
         .select("sender", "start_ms", "end_ms", "messages", "group_count", "pause_ms")
     )
 

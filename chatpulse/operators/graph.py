@@ -1,17 +1,20 @@
 """Iterative graph algorithms as joins and aggregations, checkpointed as they go."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from chatpulse.sources.workspace import MAX_BROADCAST_ROWS, materialize, materialize_counted
+from chatpulse.sources.workspace import MAX_BROADCAST_ROWS, cached, materialize, materialize_counted
 
-_STEPS_PER_CHECKPOINT = 5
+_HOPS_PER_PASS = 3
+_STEPS_PER_CHECKPOINT = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of the undirected edges `a`-`b` a `component`: any one of its nodes.
 
-    Every node merges into the neighbour with the lowest hash until no edges are left, with a new
+    Every node merges into the nearby node with the lowest hash until no edges are left, with a new
     hash each time. The graph is expected to shrink by a constant factor per pass, so even a long
     chain takes logarithmically many ("randomised contraction", Bögeholz et al., ICDE 2020).
     """
@@ -30,14 +33,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str) -> Column:
+    """Each node's `target`: the node with the lowest hash within a few hops, itself included."""
+
+    def ranked(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
 
-    return (
-        edges.withColumn("node", F.explode(F.array("a", "b")))
-        .groupBy("node")
-        .agg(F.min(F.least(priority("a"), priority("b")))["node"].alias("target"))
-    )
+    neighbours = edges.union(edges.select("b", "a")).toDF("node", "peer")
+    offers = neighbours.withColumn("best", ranked("peer"))
+    for _ in range(_HOPS_PER_PASS):
+        best = offers.groupBy("node").agg(F.least(F.min("best"), ranked("node")).alias("best"))
+        offers = neighbours.join(best.toDF("peer", "best"), "peer")
+    return best.select("node", F.col("best.node").alias("target"))
 
 
 def _edges_after_merge(edges: DataFrame, targets: DataFrame) -> DataFrame:
@@ -61,31 +67,28 @@ def page_rank(
     Scores sum to 1, and a node without outgoing edges spreads its score over all nodes. Iterates
     until a step changes the scores by less than `tolerance` in total.
     """
-    if not 0 <= damping < 1 or tolerance <= 0:
-        raise ValueError("damping must lie in [0, 1) and the tolerance must be positive")
+    if not 0 <= damping < 1 or not 0 < tolerance < 1:
+        raise ValueError("damping and tolerance must lie between 0 and 1")
     edges = materialize(edges)
     nodes, node_count = materialize_counted(_nodes(edges))
-    scores = nodes.select("node", F.lit(1 / max(node_count, 1)).alias("score"))
+    scores = nodes.select("node", F.lit(1.0).alias("score"))
     if node_count == 0:
         return scores
-    links = materialize(_links(edges, nodes))
-
-    # What every node gets regardless of its links only scales the result. So it need not be
-    # known at each step, and several steps can run as one query.
-    even_share, change = (1 - damping) / node_count, 1.0
-    while change >= tolerance:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            senders = F.broadcast(scores) if node_count <= max_broadcast_nodes else scores
-            scores = _spread(senders, links, damping, even_share)
-        scores = materialize(scores)
-        total, in_sinks, change = scores.agg(
-            F.sum("score"),
-            F.sum(F.when(F.col("is_sink"), F.col("score")).otherwise(0)),
-            F.sum(F.abs(F.col("score") - F.col("previous"))),
-        ).first()
-        scores = scores.select("node", (F.col("score") / total).alias("score"))
-        even_share = (1 - damping + damping * in_sinks / total) / node_count
-    return scores
+
+    # The part of its score that each node gets regardless of links only scales the result. Taking
+    # it to be 1 frees a step from knowing any total, so that several run as one query. Between
+    # queries, `scale` brings the scores to the total that fits that choice.
+    is_small, scale, change = node_count <= max_broadcast_nodes, 1 / (1 - damping), 1.0
+    with cached(_links(edges, nodes).repartition("target" if is_small else "node")) as links:
+        step = _step(links, damping, broadcast_scores=is_small)
+        while change >= tolerance:
+            scores = scores.withColumn("score", F.col("score") * scale)
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                scores = step(scores)
+            scores = materialize(scores)
+            total, sink_share, change = _totals(scores)
+            scale = node_count / (1 - damping + damping * sink_share) / total
+    return scores.select("node", (F.col("score") / total).alias("score"))
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
@@ -95,12 +98,12 @@ def _nodes(edges: DataFrame) -> DataFrame:
 
 
 def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Edges with their `share` of the source's score, plus an empty loop that keeps each node."""
-    shares = edges.join(nodes.toDF("source", "outgoing"), "source").select(
-        "source", "target", (F.col("weight") / F.col("outgoing")).alias("share")
+    """Each `node`'s targets and their `share` of its score, plus an empty loop that keeps it."""
+    shares = edges.join(nodes, F.col("source") == F.col("node")).select(
+        "node", "target", (F.col("weight") / F.col("outgoing")).alias("share")
     )
     loops = nodes.select(
-        F.col("node").alias("source"),
+        "node",
         F.col("node").alias("target"),
         F.lit(0.0).alias("share"),
         F.isnull("outgoing").alias("is_sink"),
@@ -108,14 +111,28 @@ def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return shares.unionByName(loops, allowMissingColumns=True)
 
 
-def _spread(scores: DataFrame, links: DataFrame, damping: float, even_share: float) -> DataFrame:
-    is_loop = F.col("is_sink").isNotNull()
-    return (
-        links.join(scores.select(F.col("node").alias("source"), "score"), "source")
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            (even_share + damping * F.sum(F.col("score") * F.col("share"))).alias("score"),
-            F.max(F.when(is_loop, F.col("score"))).alias("previous"),
-            F.max("is_sink").alias("is_sink"),
-        )
-    )
+def _step(
+    links: DataFrame, damping: float, broadcast_scores: bool
+) -> Callable[[DataFrame], DataFrame]:
+    """One step from scores to scores. Only scores move; the links stay in their partitions."""
+    target = F.col("target").alias("node")
+    aggregates = [
+        (1 + damping * F.sum(F.col("score") * F.col("share"))).alias("score"),
+        F.max(F.when(F.isnotnull("is_sink"), F.col("score"))).alias("previous"),
+        F.max("is_sink").alias("is_sink"),
+    ]
+
+    def step(scores: DataFrame) -> DataFrame:
+        sources = scores.select("node", "score")
+        sources = sources.hint("broadcast" if broadcast_scores else "shuffle_hash")
+        return links.join(sources, "node").groupBy(target).agg(*aggregates)
+
+    return step
+
+
+def _totals(scores: DataFrame) -> Row:
+    """The sum of the scores, the share of it in sinks, and the share that the last step changed."""
+    total = F.sum("score")
+    in_sinks = F.sum(F.when(F.col("is_sink"), F.col("score")).otherwise(0))
+    change = F.sum(F.abs(F.col("score") - F.col("previous")))
+    return scores.agg(total, in_sinks / total, change / total).first()

@@ -11,6 +11,7 @@ from chatpulse.operators.groups import mention_counts
 from chatpulse.operators.messages import countable, mention_count
 from chatpulse.operators.metrics import active_users
 from chatpulse.operators.windowed import WINDOW_BOUNDS, aggregate_windows, sum_windows
+from chatpulse.sources.workspace import materialize
 
 GRAINS_MS = {"minute": MINUTE_MS, "hour": HOUR_MS, "day": DAY_MS}
 
@@ -69,7 +70,7 @@ def dense_rate(messages: DataFrame, windows: Windows = MESSAGE_RATE.windows) ->
     """
     if DAY_MS % windows.slide_ms or windows.slide_ms > windows.size_ms:
         raise ValueError(f"windows must leave no gaps and fit evenly into a day, got {windows}")
-    panes = (
+    panes = materialize(
         countable(messages)
         .groupBy(windows.pane("timestamp_ms").alias("pane"))
         .agg(F.count("*").alias("count"), F.max("timestamp_ms").alias("timestamp_ms"))

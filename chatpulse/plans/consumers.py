@@ -30,7 +30,7 @@ def resume_from_commits(
     folder = job_folder(spark, "resume_from_commits", output_dir)
     sink = sink or FileSink(f"{folder}/logs")
     jobs = [MESSAGE_RATE.topic, GROUP_TRENDS.topic]
-    records = RAW_LOG.read(spark, data_dir)
+    records = RAW_LOG.read(spark, data_dir, spread=True)
     saved = Table(spark, f"{folder}/positions", positions.POSITION_SCHEMA)
     committed = positions.committed_positions(OFFSET_COMMITS.read(spark, data_dir), jobs)
     start = saved.read() if saved.exists() else committed

@@ -36,7 +36,7 @@ def approx_heavy_groups(spark: SparkSession, data_dir: str, min_share: float = 0
 
 def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate hourly percentiles of the time that messages take to reach the log."""
-    messages = valid_messages(RAW_LOG.read_in_parallel(spark, data_dir))
+    messages = valid_messages(RAW_LOG.read(spark, data_dir, spread=True))
     levels = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     return sketches.hourly_delay_percentiles(messages, levels)
 

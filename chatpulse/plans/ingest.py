@@ -18,7 +18,7 @@ def ingest_messages(spark: SparkSession, data_dir: str, output_dir: str | None =
     one row per record, read back from the two.
     """
     folder = job_folder(spark, "ingest_messages", output_dir)
-    records = RAW_LOG.read_in_parallel(spark, data_dir)
+    records = RAW_LOG.read(spark, data_dir, spread=True)
     messages = store(valid_messages(records.select(*_POSITION, "payload")), f"{folder}/messages")
     quarantine = store(invalid_records(records), f"{folder}/quarantine")
     return quarantine.select(*_POSITION, "error").unionByName(messages, allowMissingColumns=True)
@@ -31,7 +31,7 @@ def ingest_until_first_error(
 
     With `fail_on_error`, a bad record raises `BadRecordError` instead, and nothing is written.
     """
-    records = RAW_LOG.read_in_parallel(spark, data_dir).select(*_POSITION, "payload")
+    records = RAW_LOG.read(spark, data_dir, spread=True).select(*_POSITION, "payload")
     stops = lookup_table(log_quality.first_errors(records))
     if fail_on_error:
         log_quality.raise_first_error(stops)
@@ -55,9 +55,9 @@ def export_messages_json(
 
 def payload_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per hour the records that are invalid, or valid but likely to distort the metrics."""
-    return log_quality.hourly_payload_quality(RAW_LOG.read_in_parallel(spark, data_dir))
+    return log_quality.hourly_payload_quality(RAW_LOG.read(spark, data_dir, spread=True))
 
 
 def partition_dedup_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far active users are overstated when each log partition has its own memory."""
-    return log_quality.partition_overcount(RAW_LOG.read_in_parallel(spark, data_dir))
+    return log_quality.partition_overcount(RAW_LOG.read(spark, data_dir, spread=True))

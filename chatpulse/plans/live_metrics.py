@@ -36,7 +36,7 @@ def stream_message_rate(
     """Count the raw log's messages per sliding minute as a stream; return the last values."""
     folder = job_folder(spark, "stream_message_rate", output_dir)
     live = _live_metrics(folder, sink, {MESSAGE_RATE.topic: grace_ms})
-    records = source.stream(spark) if source else RAW_LOG.stream(spark, data_dir)
+    records = source.stream(spark) if source else RAW_LOG.stream(spark, data_dir, spread=True)
     await_all(*live.start_on_log(records, f"{folder}/quarantine", [MESSAGE_RATE]))
     return live.sink.last_values(spark, MESSAGE_RATE.topic)
 
@@ -54,8 +54,8 @@ def stream_group_trends(
     Every published record is also logged as a line in the folder `tap`.
     """
     folder = job_folder(spark, "stream_group_trends", output_dir)
-    live = _live_metrics(folder, sink, {GROUP_TRENDS.topic: grace_ms}, tap=text_tap(f"{folder}/tap"))
-    records = source.stream(spark) if source else RAW_LOG.stream(spark, data_dir)
+    live = _live_metrics(folder, sink, {GROUP_TRENDS.topic: grace_ms}, tap=text_tap(spark, f"{folder}/tap"))
+    records = source.stream(spark) if source else RAW_LOG.stream(spark, data_dir, spread=True)
     await_all(*live.start_on_log(records, f"{folder}/quarantine", [GROUP_TRENDS]))
     return live.sink.last_values(spark, GROUP_TRENDS.topic)
 
@@ -168,8 +168,9 @@ def _log_in_order(
     """The caller's log, or else the stored one with each partition in the order of its offsets."""
     if source:
         return iter([source.stream(spark)])
-    path = f"{folder}/replay"
-    return replay_table(spark, RAW_LOG, data_dir, path, "record_offset", within=["partition_id"])
+    return replay_table(
+        spark, RAW_LOG, data_dir, f"{folder}/replay", "record_offset", ["partition_id"], spread=True
+    )
 
 
 def _last_values(spark: SparkSession, sink: MetricSink, metrics: Sequence[Metric]) -> DataFrame:

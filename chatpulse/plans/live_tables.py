@@ -31,7 +31,7 @@ def stream_ingest_messages(
 ) -> DataFrame:
     """Land each raw record once, as a typed message or in quarantine; summarise what was written."""
     folder, runtime = _workspace(spark, "stream_ingest_messages", output_dir)
-    await_all(ingest.start_ingest(RAW_LOG.stream(spark, data_dir), f"{folder}/landed", runtime))
+    await_all(ingest.start_ingest(RAW_LOG.stream(spark, data_dir, spread=True), f"{folder}/landed", runtime))
     return ingest.landing_summary(ingest.read_landed(spark, f"{folder}/landed"))
 
 
@@ -40,7 +40,7 @@ def stream_bootstrap_from_archive(
 ) -> DataFrame:
     """Start the live message and group counts from the archive's, so no window is split in two."""
     folder, runtime = _workspace(spark, "stream_bootstrap_from_archive", output_dir)
-    records, counts = RAW_LOG.stream(spark, data_dir), AllTimeCounts(spark, f"{folder}/metrics")
+    records, counts = RAW_LOG.stream(spark, data_dir, spread=True), AllTimeCounts(spark, f"{folder}/metrics")
     await_all(
         counts.start(ARCHIVE.read(spark, data_dir), valid_messages(records), runtime),
         ingest.start_quarantine(records, f"{folder}/quarantine", runtime),
@@ -159,7 +159,7 @@ def replay_json_files(
     folder, runtime = _workspace(spark, "replay_json_files", output_dir)
     exports = VersionedFolder(spark, f"{folder}/export")
     if not exports.current():
-        lines = encode_messages(ARCHIVE.read_in_parallel(spark, data_dir)).select("payload")
+        lines = encode_messages(ARCHIVE.read(spark, data_dir, spread=True)).select("payload")
         store_lines(lines, f"{folder}/export")
     messages = stream_json_lines(spark, exports.current()[0])
     return _catch_up(aggregates.volumes(messages, MESSAGE_RATE.windows), runtime, folder, "volumes")

@@ -1,6 +1,5 @@
 """The chat service's input tables, with their declared schemas."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,22 +47,27 @@ class InputTable:
         """The table's size on disk."""
         return Folder(spark, self.path(data_dir)).size_bytes()
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The whole table as a batch DataFrame."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+    def read(self, spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+        """The whole table as a batch DataFrame.
 
-    def read_in_parallel(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """`read`, for costly work per row: a table too small to occupy all cores is spread out."""
-        rows, cores = self.read(spark, data_dir), spark.sparkContext.defaultParallelism
-        is_small = self.size_bytes(spark, data_dir) < cores * _SMALL_TABLE_BYTES_PER_CORE
-        return rows.repartition(cores) if is_small else rows
+        For costly work per row, `spread` deals out a table that is too small to occupy all cores.
+        """
+        rows = spark.read.schema(self.schema).parquet(self.path(data_dir))
+        return self._spread(rows, data_dir) if spread else rows
 
-    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def stream(self, spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
         """The table as a stream, read in place, its rows in no particular order."""
-        # A file stream refuses the path of a single file, but takes a pattern that matches one.
-        pattern = re.sub(r"[^/]+$", r"{\g<0>}", self.path(data_dir))
         reader = spark.readStream.schema(self.schema)
-        return reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(pattern)
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
+        # A file stream refuses the path of a single file, but takes a pattern that matches one.
+        rows = reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
+        return self._spread(rows, data_dir) if spread else rows
+
+    def _spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
+        spark = rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        is_small = self.size_bytes(spark, data_dir) < cores * _SMALL_TABLE_BYTES_PER_CORE
+        return rows.repartition(cores) if is_small else rows
 
 
 ARCHIVE = InputTable("chat_messages", MESSAGE_SCHEMA)

@@ -99,21 +99,27 @@ class KafkaSink(MetricSink):
         )
 
 
-@dataclass(frozen=True)
 class FileSink(MetricSink):
-    """A Parquet table per topic below `path`."""
+    """A Parquet table per topic below `path`. Each topic has one writer at a time."""
 
-    path: str
+    def __init__(self, path: str):
+        self.path = path
+        self._written: dict[str, Table] = {}
 
     def publish(self, topic: str, records: DataFrame) -> None:
-        self._table(records.sparkSession, topic).append(records)
+        self._writer(records.sparkSession, topic).append(records)
 
     def replace(self, topic: str, records: DataFrame) -> None:
-        self._table(records.sparkSession, topic).replace(records)
+        self._writer(records.sparkSession, topic).replace(records)
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         position = F.shiftleft(written_version(), _ROW_INDEX_BITS) + F.col("_metadata.row_index")
         return self._table(spark, topic).read().withColumn("log_position", position)
 
+    def _writer(self, spark: SparkSession, topic: str) -> Table:
+        if topic not in self._written:
+            self._written[topic] = self._table(spark, topic)
+        return self._written[topic]
+
     def _table(self, spark: SparkSession, topic: str) -> Table:
         return Table(spark, f"{self.path}/{topic}", METRIC_RECORD_SCHEMA)

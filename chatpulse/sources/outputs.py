@@ -120,10 +120,10 @@ def load(spark: SparkSession, path: str) -> DataFrame:
     return KeyedTable(spark, path, schema, **schema[0].metadata["keyed_table"]).read()
 
 
-def store_lines(lines: DataFrame, path: str, append: bool = False) -> str:
-    """Write a string column as UTF-8 lines, after or in place of earlier ones; return the folder."""
+def store_lines(lines: DataFrame, path: str) -> str:
+    """Write a string column as UTF-8 lines, in place of earlier ones, and return their folder."""
     folder = VersionedFolder(lines.sparkSession, path)
-    return folder.write(lines.write.format("text"), snapshot=not append)
+    return folder.write(lines.write.format("text"), snapshot=True)
 
 
 def load_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -58,8 +58,9 @@ class VersionedFolder:
         return list(reversed(paths.values()))
 
     def last_version(self) -> int:
-        """The greatest version that was begun; -1 if none was."""
-        return max((write.version for write in self._writes()), default=-1)
+        """The newest version, or -1. A writer knows it, and need not list a long history."""
+        writes = self._own_writes[-1:] or self._writes()
+        return max((write.version for write in writes), default=-1)
 
     def _writes(self) -> list[_Write]:
         matches = filter(None, map(_NAME.fullmatch, self._folder.names()))

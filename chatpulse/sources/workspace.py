@@ -6,6 +6,8 @@ Everything that must outlive an executor goes below the folder named by `spark.c
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +41,16 @@ def job_folder(spark: SparkSession, job: str, output_dir: str | None = None) ->
     return folder.rstrip("/")
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors while they are used more than once. Lost parts are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, which survives the loss of executors."""
     spark = rows.sparkSession

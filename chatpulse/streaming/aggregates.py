@@ -6,11 +6,12 @@ All take a `grace_ms` that closes old windows and frees their state; without it
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatpulse.functions.epoch import long_literal
 from chatpulse.functions.windows import Windows
 from chatpulse.operators.bursts import named
 from chatpulse.operators.codec import MESSAGE_COLUMNS
 from chatpulse.operators.messages import countable, mention_count, with_event_time
-from chatpulse.operators.windowed import sum_windows
+from chatpulse.operators.windowed import WINDOW_BOUNDS, aggregate_windows, sum_windows
 
 
 def message_counts(messages: DataFrame, windows: Windows, grace_ms: int | None = None) -> DataFrame:
@@ -33,9 +34,24 @@ def volumes(messages: DataFrame, windows: Windows, grace_ms: int | None = None)
 def floods(
     messages: DataFrame, windows: Windows, threshold: int, grace_ms: int | None = None
 ) -> DataFrame:
-    """The senders and windows whose `count` of messages has reached `threshold`."""
-    counts = sum_windows(named(messages), windows, {"count": F.lit(1)}, ["sender"], grace_ms)
-    return counts.where(F.col("count") >= threshold)
+    """The senders and windows whose `count` of messages has reached `threshold`.
+
+    Nearly all of this job's state is for senders who never flood. To keep it small, one state row
+    holds the counts of a run of consecutive windows, and a message touches at most two rows. When
+    one window of a run changes, the run's other floods are reported again.
+    """
+    offsets = range(0, windows.size_ms, windows.slide_ms)
+    runs = Windows(offsets[-1] + windows.size_ms, len(offsets) * windows.slide_ms)
+    into_run = F.col("timestamp_ms") - F.col("window_start_ms")
+    counts = F.array(*(F.count_if(into_run.between(ms, ms + windows.size_ms - 1)) for ms in offsets))
+    start = F.col("window_start_ms") + F.col("place") * long_literal(windows.slide_ms)
+    return (
+        aggregate_windows(named(messages), runs, [counts.alias("counts")], ["sender"], grace_ms)
+        .select("*", F.posexplode("counts").alias("place", "count"))
+        .where(F.col("count") >= max(threshold, 1))
+        .withColumns({"window_start_ms": start, "window_end_ms": windows.end(start)})
+        .select("sender", *WINDOW_BOUNDS, "count")
+    )
 
 
 def counts_without_resends(

@@ -16,7 +16,8 @@ from chatpulse.operators.lateness import with_stream_time
 from chatpulse.operators.messages import countable
 from chatpulse.operators.ordered import levels_needed
 from chatpulse.sources.outputs import Table
-from chatpulse.streaming.runtime import BatchHandler, Runtime, cached
+from chatpulse.sources.workspace import cached
+from chatpulse.streaming.runtime import BatchHandler, Runtime
 from chatpulse.streaming.touched import TouchedTimes
 
 

@@ -13,11 +13,12 @@ from chatpulse.operators.dedup import Dedup
 from chatpulse.operators.metrics import group_trends, to_records, to_tap_lines
 from chatpulse.operators.windowed import windowed_count
 from chatpulse.sources.logs import MetricSink
-from chatpulse.sources.outputs import store_lines
+from chatpulse.sources.versions import VersionedFolder
+from chatpulse.sources.workspace import cached
 from chatpulse.streaming.counts import RunningCounts, every_update
 from chatpulse.streaming.dedup import start_dedup
 from chatpulse.streaming.ingest import start_quarantine
-from chatpulse.streaming.runtime import BatchHandler, Runtime, cached
+from chatpulse.streaming.runtime import BatchHandler, Runtime
 
 Tap = Callable[[DataFrame], object]
 
@@ -27,9 +28,10 @@ DEFAULT_GRACES_MS = {metric.topic: metric.default_grace_ms for metric in METRICS
 PER_PARTITION = Dedup(order_by="record_offset", within=("partition_id",))
 
 
-def text_tap(path: str) -> Tap:
+def text_tap(spark: SparkSession, path: str) -> Tap:
     """A tap that has the executors log each record to `path` as a `key->value` line."""
-    return lambda records: store_lines(to_tap_lines(records), path, append=True)
+    folder = VersionedFolder(spark, path)
+    return lambda records: folder.write(to_tap_lines(records).write.format("text"), snapshot=False)
 
 
 @dataclass(frozen=True)

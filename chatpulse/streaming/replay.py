@@ -25,10 +25,11 @@ def replay_table(
     path: str,
     order_by: str,
     within: Sequence[str] = (),
+    spread: bool = False,
 ) -> Iterator[DataFrame]:
     """`replay` an input table, in slices of a size that suits the cluster."""
     slices = max(math.ceil(table.size_bytes(spark, data_dir) / batch_bytes(spark)), _MIN_SLICES)
-    return replay(table.read(spark, data_dir), path, slices, order_by, within)
+    return replay(table.read(spark, data_dir, spread), path, slices, order_by, within)
 
 
 def replay(

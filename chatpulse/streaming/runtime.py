@@ -102,16 +102,6 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch while it is used more than once; each use would compute it again."""
-    batch.persist()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
-
-
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended, then raise the first failure if there was one.
 

@@ -23,7 +23,8 @@ from chatpulse.operators.ranking import top_rows
 from chatpulse.operators.updates import UPDATE_KEY, latest_updates, malformed_updates
 from chatpulse.sources.inputs import UPDATE_SCHEMA
 from chatpulse.sources.outputs import KeyedTable, Table
-from chatpulse.streaming.runtime import Runtime, cached
+from chatpulse.sources.workspace import cached
+from chatpulse.streaming.runtime import Runtime
 from chatpulse.streaming.touched import TouchedTimes
 
 

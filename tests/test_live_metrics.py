@@ -124,7 +124,7 @@ def test_a_failing_job_leaves_the_others_running_and_catches_up_later(spark, fee
 
 def test_a_running_job_publishes_and_taps_only_changed_counts(spark, tmp_path, feed, live):
     runtime = replace(live.runtime, trigger_interval="100 milliseconds")
-    live = replace(live, runtime=runtime, tap=text_tap(f"{tmp_path}/tap"))
+    live = replace(live, runtime=runtime, tap=text_tap(spark, f"{tmp_path}/tap"))
     feed.add([message(1, "ann", 0, ["a", "b"])])
     query = live.start(GROUP_TRENDS, feed.stream)
     try:
