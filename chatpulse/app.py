@@ -28,6 +28,7 @@ class AppConfig:
     sink: MetricSink
     state_dir: str | None = None
     quarantine_dir: str | None = None
+    landed_dir: str | None = None
     tap_dir: str | None = None
     trigger_interval: str | None = None
     every_update: bool = False
@@ -58,7 +59,10 @@ def start(spark: SparkSession, config: AppConfig) -> list[StreamingQuery]:
         tap=text_tap(spark, config.tap_dir) if config.tap_dir else None,
     )
     metrics = [metric for metric in METRICS if metric.topic in config.metrics]
-    return live.start_on_log(config.source.stream(spark), config.quarantine_dir, metrics)
+    records = config.source.stream(spark)
+    if config.landed_dir:
+        return live.start_on_landed_log(records, config.landed_dir, metrics)
+    return live.start_on_log(records, config.quarantine_dir, metrics)
 
 
 def _sink(section: Mapping) -> MetricSink:

@@ -26,6 +26,7 @@ MESSAGE_RATE = Metric("messages-per-60s", "message", Windows(size_ms=60_000, sli
 GROUP_TRENDS = Metric("groups-messages-per-10s", None, Windows.tumbling(10_000))
 ACTIVE_USERS = Metric("active-users-10s", "user", Windows(size_ms=60_000, slide_ms=10_000))
 METRICS = (MESSAGE_RATE, GROUP_TRENDS, ACTIVE_USERS)
+RATE_WITHOUT_RESENDS = Metric("distinct-messages-per-60s", "message", MESSAGE_RATE.windows)
 
 # A sender's messages repeat each other within half the horizon either way, so a longer pause
 # starts a new burst. A live job remembers a message for the retention.

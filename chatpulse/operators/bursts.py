@@ -121,7 +121,7 @@ def horizon_sweep(messages: DataFrame, horizons_ms: Sequence[int]) -> DataFrame:
     )
     return (
         _cell_pauses(messages, min(horizons_ms) // 2, max(horizons_ms) // 2)
-        .withColumn("horizon_ms", F.explode(F.lit(list(horizons_ms)).cast("array<bigint>")))
+        .withColumn("horizon_ms", F.explode(F.lit(sorted(set(horizons_ms))).cast("array<bigint>")))
         .groupBy("horizon_ms", "day_start_ms")
         .agg(F.sum(kept).alias("kept"), F.sum(F.col("messages") - kept).alias("dropped"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chatpulse.definitions import ACTIVE_USERS
 from chatpulse.functions.epoch import HOUR_MS, MINUTE_MS, floor_to, long_literal
 from chatpulse.functions.windows import Windows
-from chatpulse.operators.bursts import burst_starts
+from chatpulse.operators.bursts import burst_starts, named
 from chatpulse.operators.codec import decode_records, invalid_records, valid_messages
 from chatpulse.operators.windowed import sum_windows
 
@@ -76,6 +76,25 @@ def hourly_payload_quality(records: DataFrame, max_clock_lead_ms: int = MINUTE_M
     return hours.agg(F.count("*").alias("records"), *counts)
 
 
+def faulty_clocks(records: DataFrame, max_lead_ms: int, max_delay_ms: int) -> DataFrame:
+    """The named senders with a message stamped too far `ahead` of, or `behind`, its broker time.
+
+    `max_lead_ms` in the result is the most by which one of their times exceeded the broker's.
+    """
+    broker_ms, time = F.unix_millis("broker_time"), F.col("timestamp_ms")
+    return (
+        named(valid_messages(records))
+        .groupBy("sender")
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(time > broker_ms + max_lead_ms).alias("ahead"),
+            F.count_if(time < broker_ms - max_delay_ms).alias("behind"),
+            F.max(time - broker_ms).alias("max_lead_ms"),
+        )
+        .where(F.col("ahead") + F.col("behind") > 0)
+    )
+
+
 def partition_overcount(records: DataFrame, windows: Windows = ACTIVE_USERS.windows) -> DataFrame:
     """Active users per window with bursts judged per log partition, and over all partitions.
 

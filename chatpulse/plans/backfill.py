@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chatpulse.operators import backfill
 from chatpulse.operators.metrics import METRIC_KEY, METRIC_SCHEMA, active_users, additive_metrics
-from chatpulse.operators.windowed import WINDOW_BOUNDS
+from chatpulse.operators.windowed import WINDOW_BOUNDS, count_differences
 from chatpulse.sources.inputs import ARCHIVE, BACKFILL, MESSAGE_SCHEMA
 from chatpulse.sources.outputs import KeyedTable, Table
 from chatpulse.sources.workspace import job_folder, materialize
@@ -62,7 +62,7 @@ def repair_active_users(
 
     corrections = backfill.active_user_corrections(archive, _all_missed(spark, data_dir, folder))
     repaired = table.read(before=1).unionByName(corrections)
-    changes = materialize(backfill.count_differences(table.read(), repaired))
+    changes = materialize(count_differences(table.read(), repaired))
     table.upsert(changes.withColumn("count", F.col("new_count")), delete=F.col("count") == 0)
     return changes
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatpulse.functions.epoch import DAY_MS, MINUTE_MS
 from chatpulse.operators import log_quality
 from chatpulse.operators.codec import encode_messages, invalid_records, valid_messages
 from chatpulse.sources.inputs import ARCHIVE, RAW_LOG
@@ -58,6 +59,14 @@ def payload_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_quality.hourly_payload_quality(RAW_LOG.read(spark, data_dir, spread=True))
 
 
+def sender_clock_faults(
+    spark: SparkSession, data_dir: str, max_lead_ms: int = MINUTE_MS, max_delay_ms: int = DAY_MS
+) -> DataFrame:
+    """List the senders whose clocks run ahead, or whose messages come too late to be counted."""
+    records = RAW_LOG.read(spark, data_dir, spread=True)
+    return log_quality.faulty_clocks(records, max_lead_ms, max_delay_ms)
+
+
 def partition_dedup_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far active users are overstated when each log partition has its own memory."""
     return log_quality.partition_overcount(RAW_LOG.read(spark, data_dir, spread=True))

@@ -37,6 +37,14 @@ SELECT broker_ms // 3600000 * 3600000 AS hour_start_ms, count(*) AS records, cou
 FROM decoded GROUP BY ALL
 """
 
+SENDER_CLOCK_FAULTS = f"""
+WITH {sql.LOGGED}
+SELECT sender, count(*) AS messages, count(*) FILTER (timestamp_ms - broker_ms > 60000) AS ahead,
+    count(*) FILTER (broker_ms - timestamp_ms > 86400000) AS behind,
+    max(timestamp_ms - broker_ms) AS max_lead_ms
+FROM logged WHERE sender IS NOT NULL GROUP BY ALL HAVING ahead + behind > 0
+"""
+
 PARTITION_DEDUP_OVERCOUNT = f"""
 WITH {sql.LOGGED},
 apart AS ({sql.counts(sql.burst_starts("logged", "partition_id, sender"), "'user'")}),

@@ -9,6 +9,8 @@ from chatpulse.definitions import ACTIVE_USERS, GROUP_TRENDS, MESSAGE_RATE, SEND
 from chatpulse.operators import lateness
 from chatpulse.operators.dedup import Dedup
 from chatpulse.operators.messages import mentions
+from chatpulse.operators.metrics import active_users
+from chatpulse.operators.windowed import count_differences
 from chatpulse.sources.inputs import ARCHIVE
 from chatpulse.sources.workspace import materialize
 
@@ -48,6 +50,16 @@ def late_replay_active_users(
     return lateness.replay_counts(survivors, ACTIVE_USERS.windows, grace_ms)
 
 
+def live_active_user_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the windows in which live active users differ from a recount, to know what to republish.
+
+    A live count is too high where sightings had expired, and too low where windows had closed.
+    """
+    recount = active_users(ARCHIVE.read(spark, data_dir))
+    differences = count_differences(late_replay_active_users(spark, data_dir), recount)
+    return differences.withColumnsRenamed({"old_count": "live_count", "new_count": "recount"})
+
+
 def late_message_audit(spark: SparkSession, data_dir: str, grace_ms: int = 30_000) -> DataFrame:
     """List the messages that a short grace period keeps out of some message-rate windows."""
     messages = ARCHIVE.read(spark, data_dir).select("seq", "sender", "timestamp_ms")

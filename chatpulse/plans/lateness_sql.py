@@ -1,6 +1,7 @@
 """DuckDB statements of what the jobs in `lateness` return."""
 
 from chatpulse.plans import common_sql as sql
+from chatpulse.plans import metrics_sql
 
 _ACCEPTED_AND_DROPPED = """window_start_ms, window_end_ms,
     count(*) FILTER (window_start_ms + 86400000 > stream_time_ms) AS count,
@@ -25,6 +26,14 @@ survivors AS (
 SELECT {_ACCEPTED_AND_DROPPED} FROM {sql.windows(sql.with_stream_time("survivors"))} GROUP BY ALL
 """
 
+LIVE_ACTIVE_USER_DRIFT = f"""
+SELECT window_start_ms, window_end_ms, coalesce(live.count, 0) AS live_count,
+    coalesce(batch.count, 0) AS recount
+FROM ({LATE_REPLAY_ACTIVE_USERS}) AS live
+FULL JOIN ({metrics_sql.ACTIVE_USERS}) AS batch USING (window_start_ms, window_end_ms)
+WHERE live_count <> recount
+"""
+
 LATE_MESSAGE_AUDIT = f"""
 WITH {sql.MESSAGES}
 SELECT seq, sender, timestamp_ms, stream_time_ms - timestamp_ms AS lag_ms,

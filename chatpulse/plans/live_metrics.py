@@ -11,7 +11,14 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatpulse.definitions import ACTIVE_USERS, GROUP_TRENDS, MESSAGE_RATE, METRICS, Metric
+from chatpulse.definitions import (
+    ACTIVE_USERS,
+    GROUP_TRENDS,
+    MESSAGE_RATE,
+    METRICS,
+    RATE_WITHOUT_RESENDS,
+    Metric,
+)
 from chatpulse.operators.dedup import Dedup
 from chatpulse.operators.messages import countable
 from chatpulse.operators.metrics import from_records, stack_metrics
@@ -94,6 +101,21 @@ def stream_all_metrics(
     return _last_values(spark, live.sink, METRICS)
 
 
+def stream_metrics_from_landed(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    source: LogSource | None = None,
+    sink: MetricSink | None = None,
+) -> DataFrame:
+    """Run all three metrics on a shared typed table, so that the raw log is decoded only once."""
+    folder = job_folder(spark, "stream_metrics_from_landed", output_dir)
+    live = _live_metrics(folder, sink, graces_ms={})
+    for records in _log_in_order(spark, data_dir, folder, source):
+        await_all(*live.start_on_landed_log(records, f"{folder}/landed"))
+    return _last_values(spark, live.sink, METRICS)
+
+
 def stream_broker_changelogs(
     spark: SparkSession,
     data_dir: str,
@@ -155,6 +177,16 @@ def stream_message_rate_with_grace(
     return counts
 
 
+def stream_rate_without_resends(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grace_ms: int | None = None
+) -> DataFrame:
+    """Run the message rate over the archive without the messages that a producer sent again."""
+    folder = job_folder(spark, "stream_rate_without_resends", output_dir)
+    live = _live_metrics(folder, None, {RATE_WITHOUT_RESENDS.topic: grace_ms})
+    await_all(live.start_rate_without_resends(ARCHIVE.stream(spark, data_dir)))
+    return from_records(live.sink.last_values(spark, RATE_WITHOUT_RESENDS.topic)).drop("series")
+
+
 def _live_metrics(
     folder: str, sink: MetricSink | None, graces_ms: Mapping[str, int | None], **settings
 ) -> LiveMetrics:

@@ -24,8 +24,15 @@ WITH {sql.LOGGED}
 SELECT metric_topic, {sql.RECORD} FROM {sql.metric_counts("logged", users=_SURVIVORS)}
 """
 
+STREAM_METRICS_FROM_LANDED = STREAM_ALL_METRICS
+
 STREAM_RESTART_RECOVERY = f"""
 WITH {sql.MESSAGES},
 firsts AS (SELECT * FROM {sql.with_match("messages")} WHERE is_remembered IS NULL)
 SELECT * FROM {sql.metric_counts("messages", users="firsts")}
 """
+
+STREAM_RATE_WITHOUT_RESENDS = f"""
+WITH {sql.MESSAGES}, different AS (SELECT DISTINCT * EXCLUDE (seq) FROM messages)
+SELECT * EXCLUDE (series) FROM ({sql.counts("different", "'message'")})
+"""

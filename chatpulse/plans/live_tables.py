@@ -131,15 +131,6 @@ def stream_flood_alerts(
     return _catch_up(alerts, runtime, folder, "alerts", by=["sender"])
 
 
-def stream_rate_without_resends(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Count messages per sliding minute as a stream, without those that a producer sent again."""
-    folder, runtime = _workspace(spark, "stream_rate_without_resends", output_dir)
-    counts = aggregates.counts_without_resends(ARCHIVE.stream(spark, data_dir), MESSAGE_RATE.windows)
-    return _catch_up(counts, runtime, folder, "counts")
-
-
 def stream_approx_distinct_senders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -150,19 +141,20 @@ def stream_approx_distinct_senders(
 
 
 def replay_json_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, json_dir: str | None = None
 ) -> DataFrame:
-    """Export the archive as JSON-lines files and stream those through a count, without a broker.
+    """Stream history kept as JSON-lines files through a windowed count, without a broker.
 
-    The export is made on the first run only, so that a restart takes no line twice.
+    The files are those in `json_dir`, or else an export of the archive. That export is made on the
+    first run only, so that a restart takes no line twice.
     """
     folder, runtime = _workspace(spark, "replay_json_files", output_dir)
-    exports = VersionedFolder(spark, f"{folder}/export")
-    if not exports.current():
+    if json_dir is None:
+        exports = VersionedFolder(spark, f"{folder}/export").current()
         lines = encode_messages(ARCHIVE.read(spark, data_dir, spread=True)).select("payload")
-        store_lines(lines, f"{folder}/export")
-    messages = stream_json_lines(spark, exports.current()[0])
-    return _catch_up(aggregates.volumes(messages, MESSAGE_RATE.windows), runtime, folder, "volumes")
+        json_dir = exports[0] if exports else store_lines(lines, f"{folder}/export")
+    volumes = aggregates.volumes(stream_json_lines(spark, json_dir), MESSAGE_RATE.windows)
+    return _catch_up(volumes, runtime, folder, "volumes")
 
 
 def _workspace(spark: SparkSession, job: str, output_dir: str | None) -> tuple[str, Runtime]:

@@ -55,11 +55,6 @@ SELECT series AS sender, * EXCLUDE (series) FROM ({sql.counts("messages", "sende
 WHERE series IS NOT NULL AND count >= 20
 """
 
-STREAM_RATE_WITHOUT_RESENDS = f"""
-WITH {sql.MESSAGES}, different AS (SELECT DISTINCT * EXCLUDE (seq) FROM messages)
-SELECT * EXCLUDE (series) FROM ({sql.counts("different", "'message'")})
-"""
-
 REPLAY_JSON_FILES = f"""
 WITH {sql.MESSAGES}
 SELECT window_start_ms, window_end_ms, count(*) AS messages,

@@ -1,24 +1,19 @@
 """Streaming aggregates beyond the three metrics. Each returns a stream for `Runtime` to run.
 
-All take a `grace_ms` that closes old windows and frees their state; without it nothing is late.
+All take a `grace_ms` after which messages are too late and state is freed; by default none is.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatpulse.functions.epoch import long_literal
+from chatpulse.functions.epoch import later_by, long_literal, to_instant
 from chatpulse.functions.windows import Windows
 from chatpulse.operators.bursts import named
 from chatpulse.operators.codec import MESSAGE_COLUMNS
-from chatpulse.operators.messages import countable, mention_count, with_event_time
+from chatpulse.operators.messages import countable, mention_count
 from chatpulse.operators.windowed import WINDOW_BOUNDS, aggregate_windows, sum_windows
 
 
-def message_counts(messages: DataFrame, windows: Windows, grace_ms: int | None = None) -> DataFrame:
-    """The `count` of messages per window."""
-    return sum_windows(messages, windows, {"count": F.lit(1)}, grace_ms=grace_ms)
-
-
 def volumes(messages: DataFrame, windows: Windows, grace_ms: int | None = None) -> DataFrame:
     """Per window: `messages`, the `anonymous` ones, their `mentions` and UTF-8 `content_bytes`."""
     measures = {
@@ -54,31 +49,24 @@ def floods(
     )
 
 
-def counts_without_resends(
-    messages: DataFrame, windows: Windows, grace_ms: int | None = None
-) -> DataFrame:
-    """The `count` of different messages per window; a resend equals one in all five fields.
+def without_resends(messages: DataFrame, grace_ms: int | None = None) -> DataFrame:
+    """The `timestamp_ms` of each different message, once; a resend equals one in all five fields.
 
-    A message is remembered by its SHA-256 digest, so its length does not matter to the state.
+    A message is remembered by its SHA-256 digest, so its length does not matter to the state. This
+    is an aggregation and not `dropDuplicates`, which would send all copies of a message to one
+    task. A digest is new if every batch that has seen it is the current one.
     """
     as_json = F.to_json(F.struct(*MESSAGE_COLUMNS), {"ignoreNullFields": "false"})
-    digests = countable(messages).select("timestamp_ms", F.unhex(F.sha2(as_json, 256)).alias("id"))
-    if grace_ms is None:
-        return message_counts(digests.distinct(), windows)
-
-    # Both steps must follow the one watermark that a query has, which Spark's `window` passes on.
-    # A message is remembered until its last window has had its grace.
-    size, slide = f"{windows.size_ms} milliseconds", f"{windows.slide_ms} milliseconds"
+    digests = countable(messages).select(F.unhex(F.sha2(as_json, 256)).alias("id"), "timestamp_ms")
+    if grace_ms is not None:
+        # The first watermark is the epoch itself, and would refuse a message at time 0.
+        seen_by = to_instant(later_by("timestamp_ms", 1))
+        digests = digests.withColumn("seen_by", seen_by)
+        digests = digests.withWatermark("seen_by", f"{grace_ms} milliseconds")
     return (
-        with_event_time(digests)
-        .withWatermark("event_time", f"{windows.size_ms + grace_ms} milliseconds")
-        .dropDuplicates(["event_time", "id"])
-        .groupBy(F.window("event_time", size, slide))
-        .count()
-        .select(
-            F.unix_millis("window.start").alias("window_start_ms"),
-            F.unix_millis("window.end").alias("window_end_ms"),
-            "count",
-        )
-        .where(F.col("window_start_ms") >= 0)
+        digests.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*digests.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select("timestamp_ms")
     )

@@ -61,6 +61,8 @@ def every_update(changed: DataFrame, run_length: int = UPDATES_PER_RUN) -> list[
     first = F.col("count") - F.col("added") + 1
     runs = changed.withColumn("run_end", F.explode(F.sequence("count", first, -length)))
     values = F.sequence(F.greatest(first, F.col("run_end") - length + 1), "run_end")
+    # The runs are few rows but much work, so adaptive execution must not merge their partitions.
+    runs = runs.repartition(changed.sparkSession.sparkContext.defaultParallelism, *_KEY, "run_end")
     is_last = F.col("run_end") == F.col("count")
-    parts = [runs.where(~is_last).repartition(*_KEY, "run_end"), runs.where(is_last)]
+    parts = [runs.where(~is_last), runs.where(is_last)]
     return [part.select(*_KEY, F.explode(values).alias("count")) for part in parts]

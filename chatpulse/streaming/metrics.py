@@ -1,13 +1,21 @@
 """The three chat metrics as continuous jobs that publish their changing counts."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chatpulse.definitions import ACTIVE_USERS, GROUP_TRENDS, METRICS, SENDER_RETENTION_MS, Metric
+from chatpulse.definitions import (
+    ACTIVE_USERS,
+    GROUP_TRENDS,
+    METRICS,
+    RATE_WITHOUT_RESENDS,
+    SENDER_RETENTION_MS,
+    Metric,
+)
+from chatpulse.functions.epoch import as_column
 from chatpulse.operators.codec import messages_or_fail, valid_messages
 from chatpulse.operators.dedup import Dedup
 from chatpulse.operators.metrics import group_trends, to_records, to_tap_lines
@@ -15,10 +23,11 @@ from chatpulse.operators.windowed import windowed_count
 from chatpulse.sources.logs import MetricSink
 from chatpulse.sources.versions import VersionedFolder
 from chatpulse.sources.workspace import cached
+from chatpulse.streaming.aggregates import without_resends
 from chatpulse.streaming.counts import RunningCounts, every_update
 from chatpulse.streaming.dedup import start_dedup
-from chatpulse.streaming.ingest import start_quarantine
-from chatpulse.streaming.runtime import BatchHandler, Runtime
+from chatpulse.streaming.ingest import start_ingest, start_quarantine, stream_landed_messages
+from chatpulse.streaming.runtime import BatchHandler, Runtime, await_all
 
 Tap = Callable[[DataFrame], object]
 
@@ -73,18 +82,46 @@ class LiveMetrics:
             jobs.append(start_quarantine(records, quarantine_dir, self.runtime))
         return jobs
 
+    def start_on_landed_log(
+        self, records: DataFrame, landed_dir: str, metrics: Sequence[Metric] = METRICS
+    ) -> list[StreamingQuery]:
+        """Start a job that decodes raw records into a table, and `metrics` on that table.
+
+        The log is then read and decoded once instead of once per job, for one trigger more delay.
+        """
+        ingest = start_ingest(records, landed_dir, self.runtime)
+        if self.runtime.trigger_interval is None:
+            await_all(ingest)
+        messages = stream_landed_messages(records.sparkSession, landed_dir)
+        return [ingest, *(self.start(metric, messages) for metric in metrics)]
+
     def start(self, metric: Metric, messages: DataFrame) -> StreamingQuery:
         """Start one metric on a stream of decoded messages."""
-        job, spark = metric.topic, messages.sparkSession
         if metric.topic == ACTIVE_USERS.topic:
-            rule, count = self.dedup, self._count_in_table(metric, spark)
-            senders = messages.select(*rule.within, rule.order_by, "sender", "timestamp_ms")
-            return start_dedup(job, senders, self.runtime, count, rule, self.retention_ms)
+            return self._start_active_users(metric, messages)
         if self.every_update:
-            counted = messages.select("timestamp_ms", "topics")
-            return self.runtime.for_each_batch(job, counted, self._count_in_table(metric, spark))
+            count = self._count_in_table(metric, messages.sparkSession)
+            events = messages.select("timestamp_ms", "topics")
+            return self.runtime.for_each_batch(metric.topic, events, count)
         counts = _count(metric, messages, self.graces_ms.get(metric.topic))
-        return self.runtime.for_each_batch(job, counts, lambda rows, _: self._publish(metric, rows))
+        return self.runtime.for_each_batch(
+            metric.topic, counts, lambda changed, _batch_id: self._publish(metric, changed)
+        )
+
+    def start_rate_without_resends(self, messages: DataFrame) -> StreamingQuery:
+        """Start a variant of the message rate that counts a message sent again only once."""
+        metric = RATE_WITHOUT_RESENDS
+        grace_ms = self.graces_ms.get(metric.topic)
+        memory_ms = None if grace_ms is None else metric.windows.size_ms + grace_ms
+        count = self._count_in_table(metric, messages.sparkSession)
+        return self.runtime.for_each_batch(metric.topic, without_resends(messages, memory_ms), count)
+
+    def _start_active_users(self, metric: Metric, messages: DataFrame) -> StreamingQuery:
+        identity = as_column(self.dedup.identity).alias("identity")
+        rule = replace(self.dedup, identity="identity")
+        senders = messages.select(*rule.within, rule.order_by, identity, "timestamp_ms")
+        count = self._count_in_table(metric, messages.sparkSession)
+        return start_dedup(metric.topic, senders, self.runtime, count, rule, self.retention_ms)
 
     def _count_in_table(self, metric: Metric, spark: SparkSession) -> BatchHandler:
         path = self.runtime.folder(metric.topic, "counts")

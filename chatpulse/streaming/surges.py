@@ -4,6 +4,7 @@ Each group keeps its recent window counts as streaming state. What is normal for
 from the hours before it, so a late or future-dated message affects only its own time.
 """
 
+import itertools
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,6 +27,8 @@ ALERT_SCHEMA = (
     "expected double, score double"
 )
 
+_BATCHES_PER_COUNT = 200
+
 # Send this module's code along with the tasks, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -77,10 +80,10 @@ def surge_alerts(messages: DataFrame, rule: SurgeRule = SurgeRule()) -> DataFram
 
 def _count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count before the shuffle, so that a popular group's task gets counts and not mentions."""
-    for batch in batches:
-        groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-        counts = groups.aggregate([([], "count_all")]).rename_columns({"count_all": "count"})
-        yield from counts.select([*batch.schema.names, "count"]).to_batches()
+    while chunk := list(itertools.islice(batches, _BATCHES_PER_COUNT)):
+        table = pa.Table.from_batches(chunk)
+        counts = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")])
+        yield from counts.rename_columns({"count_all": "count"}).to_batches()
 
 
 def _update_group(

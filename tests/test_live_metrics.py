@@ -8,7 +8,13 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from chatpulse.definitions import ACTIVE_USERS, GROUP_TRENDS, MESSAGE_RATE, METRICS
+from chatpulse.definitions import (
+    ACTIVE_USERS,
+    GROUP_TRENDS,
+    MESSAGE_RATE,
+    METRICS,
+    RATE_WITHOUT_RESENDS,
+)
 from chatpulse.functions.epoch import DAY_MS
 from chatpulse.operators.dedup import Dedup
 from chatpulse.operators.metrics import from_records, group_trends, message_rate
@@ -154,6 +160,34 @@ def test_streamed_dedup_forwards_each_first_sighting_once(spark, tmp_path, feed,
     assert all(row.identity is not None and row.timestamp_ms >= oldest for row in sightings)
 
 
+@pytest.mark.parametrize("grace_ms", [None, 0])
+def test_resends_are_recognised_across_restarts(spark, feed, live, grace_ms):
+    live = replace(live, graces_ms={RATE_WITHOUT_RESENDS.topic: grace_ms})
+    variants = [(None, None), (None, ""), ([], None), ([None], None), ("ab", None), ("ba", None)]
+    rows = [message(seq, "ann", -T0, *variant) for seq, variant in enumerate(variants)]
+    resends = [row._replace(seq=row.seq + 10) for row in rows]
+    feed.run(live.start_rate_without_resends, rows[:2], rows[2:4] + resends[:3])
+    forget_last_commit(live.runtime, RATE_WITHOUT_RESENDS.topic)
+    feed.run(live.start_rate_without_resends, rows[4:] + resends)
+    assert column(published(spark, live, RATE_WITHOUT_RESENDS), "count") == [6]
+
+
+def test_running_jobs_can_share_a_landed_table(spark, tmp_path, live):
+    runtime = replace(live.runtime, trigger_interval="100 milliseconds")
+    log = Feed(spark, tmp_path / "log", RECORD_SCHEMA)
+    queries = replace(live, runtime=runtime).start_on_landed_log(
+        log.stream, f"{tmp_path}/landed", [GROUP_TRENDS]
+    )
+    try:
+        log.add([record(1, message(0, "ann", 0)), record(2, b"?")])
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert published(spark, live, GROUP_TRENDS).collect() == [("news", T0, T0 + 10_000, 1)]
+
+
 def test_changelogs_hold_every_value_of_every_count(spark, tmp_path):
     rows = [row for row in odd_tables.messages(60, seed=12) if abs(row.timestamp_ms - T0) < 10**6]
     log = [record(offset, row) for offset, row in enumerate([*rows, message(0, "old", -2 * DAY_MS)])]

@@ -126,15 +126,6 @@ def test_a_flood_alert_comes_at_the_threshold_and_is_then_updated(feed, keep_cur
     assert bag(keep_current(floods, posts)[0].select("sender", "count")) == {("ann", 4): 6}
 
 
-@pytest.mark.parametrize("grace_ms", [None, 0])
-def test_resends_are_recognised_after_a_restart(feed, keep_current, grace_ms):
-    variants = [(None, None), (None, ""), ([], None), ([None], None), ("ab", None), ("ba", None)]
-    rows = [message(seq, "ann", 0, *variant) for seq, variant in enumerate(variants)]
-    resends = [row._replace(seq=row.seq + 10) for row in rows]
-    counts = aggregates.counts_without_resends(feed.stream, WINDOWS, grace_ms)
-    assert column(keep_current(counts, rows[:4], rows[4:] + resends)[0], "count") == [6] * 6
-
-
 def test_sender_sketches_merge_across_restarts(feed, keep_current):
     first, second = ([message(1, name, 0) for name in names] for names in (["a", ""], ["a", "b"]))
     estimates, _ = keep_current(estimated_senders(feed.stream, WINDOWS), first, second)
