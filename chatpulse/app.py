@@ -74,5 +74,8 @@ def _sink(section: Mapping) -> MetricSink:
 
 
 def _options(section: Mapping) -> dict[str, str]:
-    options = section.get("options", {})
-    return {name: Template(str(value)).substitute(os.environ) for name, value in options.items()}
+    templates = {name: Template(str(value)) for name, value in section.get("options", {}).items()}
+    try:
+        return {name: template.substitute(os.environ) for name, template in templates.items()}
+    except KeyError as missing:
+        raise ValueError(f"the settings need the environment variable {missing}") from None

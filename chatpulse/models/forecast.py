@@ -25,7 +25,7 @@ def hourly_mentions(messages: DataFrame) -> DataFrame:
 
 
 def forecast_day(hourly: DataFrame, day_ms: int) -> DataFrame:
-    """`predicted` mentions per known group and `hour` of a day, from the hourly counts before it."""
+    """`predicted` mentions per known group and `hour` of a day, from the counts before it."""
     history = hourly.where(F.col("day_ms") < day_ms)
     days = training_days(history, day_ms)
     typical = _typical_counts(history, days)
@@ -58,7 +58,10 @@ def _typical_counts(history: DataFrame, days: list[int]) -> DataFrame:
     total = F.coalesce("total", F.lit(0)) - (surge if len(days) > 1 else 0)
     return (
         history.groupBy("group_name", "hour")
-        .agg(F.sum(count).alias("total"), F.sort_array(F.collect_list(count), False).alias("counts"))
+        .agg(
+            F.sum(count).alias("total"),
+            F.sort_array(F.collect_list(count), asc=False).alias("counts"),
+        )
         .select("group_name", "hour", (total / max(len(days), 1)).alias("typical"))
     )
 

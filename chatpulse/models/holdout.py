@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatpulse.functions.epoch import DAY_MS, floor_to
+from chatpulse.functions.epoch import DAY_MS, END_OF_YEAR_9999_MS, floor_to
 from chatpulse.operators.messages import countable
 
 LOOKBACK_DAYS = 14
@@ -26,7 +26,7 @@ def held_out_day(messages: DataFrame) -> int:
     """
     days = countable(messages).groupBy(floor_to("timestamp_ms", DAY_MS).alias("day_ms")).count()
     busy = days.where(F.col("count") * 100 >= days.agg(F.sum("count")).scalar())
-    return busy.agg(F.max("day_ms")).first()[0] or 0
+    return busy.where(F.col("day_ms") <= END_OF_YEAR_9999_MS).agg(F.max("day_ms")).first()[0] or 0
 
 
 def training_days(activity: DataFrame, before_ms: int) -> list[int]:
@@ -35,6 +35,7 @@ def training_days(activity: DataFrame, before_ms: int) -> list[int]:
     A day with under a tenth of the busiest one's traffic holds only strays or was mostly lost, and
     would pull every average down.
     """
-    recent = activity.where(F.col("day_ms").between(before_ms - LOOKBACK_DAYS * DAY_MS, before_ms - 1))
+    since_ms = before_ms - LOOKBACK_DAYS * DAY_MS
+    recent = activity.where(F.col("day_ms").between(since_ms, before_ms - 1))
     totals = dict(recent.groupBy("day_ms").agg(F.sum("count")).collect())
     return sorted(day for day, total in totals.items() if total * 10 >= max(totals.values()))

@@ -76,7 +76,8 @@ def evaluate_returns(messages: DataFrame) -> Evaluation:
     """Predict the held-out day, and score that by the area under the ROC curve and Brier score."""
     day_ms = held_out_day(messages)
     activity = materialize(daily_activity(messages))
-    active = activity.where(F.col("day_ms") == day_ms).select("sender", F.lit(True).alias("returned"))
+    that_day = activity.where(F.col("day_ms") == day_ms)
+    active = that_day.select("sender", F.lit(True).alias("returned"))
     predictions = materialize(
         predict_returns(activity, day_ms)
         .join(active, "sender", "left")

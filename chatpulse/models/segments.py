@@ -19,7 +19,8 @@ def with_segments(profiles: DataFrame, counts: Sequence[str], segments: int) ->
     profiles = materialize(profiles)
     logs = [F.log1p(name) for name in counts]
     spreads = profiles.agg(*map(F.stddev_pop, logs)).first()
-    features = array_to_vector(F.array(*(log / (spread or 1.0) for log, spread in zip(logs, spreads))))
+    scaled = [log / (spread or 1.0) for log, spread in zip(logs, spreads)]
+    features = array_to_vector(F.array(*scaled))
     points, point_count = materialize_counted(
         profiles.groupBy(*counts).agg(F.count("*").alias("weight")).withColumn("features", features)
     )

@@ -41,11 +41,13 @@ def active_user_corrections(archive: DataFrame, missed: DataFrame) -> DataFrame:
     wrong place both times, which cancels out.
     """
     cell = whole_steps("timestamp_ms", BURST_GAP_MS)
-    reached = named(missed).select("sender", F.explode(F.sequence(cell - 1, cell + 1)).alias("cell"))
+    around = F.explode(F.sequence(cell - 1, cell + 1)).alias("cell")
+    reached = named(missed).select("sender", around)
     nearby = named(archive).withColumn("cell", cell)
     nearby = nearby.join(reached.distinct(), ["sender", "cell"], "left_semi")
 
-    before_and_after = nearby.select("sender", "timestamp_ms", F.explode(F.lit([-1, 1])).alias("sign"))
+    both_signs = F.explode(F.lit([-1, 1])).alias("sign")
+    before_and_after = nearby.select("sender", "timestamp_ms", both_signs)
     after = missed.select("sender", "timestamp_ms", F.lit(1).alias("sign"))
     starts = burst_starts(before_and_after.unionByName(after), by=["sign"])
     return sum_windows(starts, ACTIVE_USERS.windows, {"count": F.col("sign") * F.col("starts")})

@@ -44,7 +44,9 @@ def messages_or_fail(records: DataFrame) -> DataFrame:
         "%s payload in partition %d at offset %d", "error", "partition_id", "record_offset"
     )
     # The check is part of the event time, because no metric can skip a row without reading that.
-    checked_time = F.when(F.isnull("error"), F.col("timestamp_ms")).otherwise(F.raise_error(problem))
+    checked_time = F.when(F.isnotnull("error"), F.raise_error(problem)).otherwise(
+        F.col("timestamp_ms")
+    )
     checked = decode_records(records).withColumn("timestamp_ms", checked_time)
     return checked.where(F.isnotnull("timestamp_ms")).drop("payload", "error", "time_form")
 
@@ -86,7 +88,8 @@ def _decoded_text(_spark: SparkSession) -> Column:
 
 
 def _message(error: str | None = None, **values: Column) -> Column:
-    columns = [values.get(name, F.lit(None)).alias(name) for name in (*MESSAGE_COLUMNS, "time_form")]
+    names = (*MESSAGE_COLUMNS, "time_form")
+    columns = [values.get(name, F.lit(None)).alias(name) for name in names]
     return F.struct(F.lit(error).alias("error"), *columns)
 
 

@@ -108,7 +108,7 @@ class Dedup:
         sightings = self._sightings(messages, remembered)
         return self._unmatched(searches, sightings).select(*messages.columns)
 
-    def judge_with_expiry(
+    def with_verdicts(
         self, messages: DataFrame, retention_ms: int = SENDER_RETENTION_MS
     ) -> DataFrame:
         """Add a `verdict` under a memory of `retention_ms`.
@@ -145,7 +145,7 @@ class Dedup:
         return ["_cell", *self._identity_key]
 
     def _identified(self, messages: DataFrame) -> DataFrame:
-        """Add identity and cell. A row without identity is alone in its cell, which spreads them."""
+        """Add identity and cell. Rows without identity get a cell each, which spreads them."""
         alone = F.when(F.col("_identity").isNull(), F.col(self.order_by))
         rows = countable(messages).withColumn("_identity", as_column(self.identity))
         return rows.withColumn("_cell", alone.otherwise(self.cell("timestamp_ms")))
@@ -176,12 +176,13 @@ class Dedup:
         return F.greatest(*bounds)
 
     def _unmatched(self, searches: DataFrame, sightings: DataFrame) -> DataFrame:
-        """The messages with no earlier sighting between their `_from_ms` and the end of their reach.
+        """The messages with no earlier sighting from their `_from_ms` to the end of their reach.
 
-        With expiry any message can be new, so each one searches. Sightings are packed into slots
-        about as wide as the root of the horizon. A search settles most slots by their summary, reads
-        the times of only the two at its ends, and stops at the first match. So its cost is bounded
-        however dense the traffic, and adaptive execution can split a crowd of searches among tasks.
+        With expiry any message can be new, so each one searches. Time is cut into stretches of a
+        few horizons, and a stretch into about 500 slots for the default horizon. A search settles
+        most slots by their summary, reads the times of only the two at its ends, and stops at the
+        first match. So its cost is bounded however dense the traffic, and adaptive execution can
+        split a crowd of searches among tasks.
         """
         stretch_ms = _HORIZONS_PER_STRETCH * self.horizon_ms
         start, end = F.col("_from_ms"), later_by("timestamp_ms", self.ahead_ms)

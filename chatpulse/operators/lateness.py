@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chatpulse.functions.epoch import floor_to, long_literal
 from chatpulse.functions.windows import Windows
 from chatpulse.operators.messages import countable
-from chatpulse.operators.ordered import LEVELS_FOR_ANY_BIGINT, with_total_before
+from chatpulse.operators.ordered import LEVELS_FOR_ANY_BIGINT, levels_for, with_total_before
 from chatpulse.operators.windowed import WINDOW_BOUNDS, in_windows
 from chatpulse.sources.workspace import MAX_BROADCAST_ROWS, materialize_counted
 
@@ -62,7 +62,7 @@ def replay_counts(
         "min",
         F.col("closer"),
         order_by=["backwards"],
-        levels=1 if is_small else LEVELS_FOR_ANY_BIGINT,
+        levels=levels_for(size),
     ).select("window_start_ms", F.least("closer", "later_closer").alias("closed_by"))
     dropped = F.count_if(F.col("seq") >= F.col("closed_by"))
     return (

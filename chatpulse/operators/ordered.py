@@ -7,7 +7,6 @@ A block is a range of 2**22 order values; as those are unique, it has at most th
 they are spread, and three levels cover every bigint.
 """
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -25,11 +24,9 @@ def block_of(order: Column | str, level: int = 1) -> Column:
     return F.shiftright(as_column(order).cast("bigint"), level * BLOCK_BITS)
 
 
-def levels_needed(rows: DataFrame, order_by: str, within: Sequence[str] = ()) -> int:
-    """Measure how many levels it takes to cover the widest range of order values in a group."""
-    span = F.max(order_by).cast("decimal(20, 0)") - F.min(order_by)
-    widest = rows.groupBy(*within).agg(span.alias("span")).agg(F.max("span")).first()[0]
-    return max(math.ceil(int(widest or 0).bit_length() / BLOCK_BITS), 1)
+def levels_for(row_count: int) -> int:
+    """How many levels to use when the number of rows is known: one if they would fit a block."""
+    return 1 if row_count <= 2**BLOCK_BITS else LEVELS_FOR_ANY_BIGINT
 
 
 def with_total_before(
@@ -59,7 +56,9 @@ def with_total_before(
     block, carry = f"_block{levels}", f"_carry{levels}"
     blocked = rows.withColumn(block, block_of(order_by[0]))
     totals = blocked.groupBy(block, *within).agg(aggregate(value).alias("_total"))
-    carries = with_total_before(totals, carry, function, F.col("_total"), [block], within, levels - 1)
+    carries = with_total_before(
+        totals, carry, function, F.col("_total"), [block], within, levels - 1
+    )
     return (
         blocked.withColumn(name, total_before(block, *within))
         .join(carries.drop("_total"), [block, *within], "left")

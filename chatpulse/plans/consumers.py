@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chatpulse.definitions import GROUP_TRENDS, MESSAGE_RATE, METRICS
 from chatpulse.operators import positions, updates
 from chatpulse.operators.metrics import to_records
+from chatpulse.sources.concurrency import run_together
 from chatpulse.sources.inputs import METRIC_UPDATES, OFFSET_COMMITS, RAW_LOG
 from chatpulse.sources.logs import FileSink, MetricSink
 from chatpulse.sources.outputs import Table, store
@@ -20,7 +21,10 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_from_commits(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, sink: MetricSink | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sink: MetricSink | None = None,
 ) -> DataFrame:
     """Take over the message and group counts where stopped jobs left off; publish what changes.
 
@@ -48,8 +52,12 @@ def compact_metric_updates(
     """Reduce the published updates to a typed table of last values; quarantine malformed ones."""
     folder = job_folder(spark, "compact_metric_updates", output_dir)
     published = METRIC_UPDATES.read(spark, data_dir)
-    store(updates.malformed_updates(published).distinct(), f"{folder}/quarantine")
-    return store(updates.compact_updates(published), f"{folder}/metrics")
+    compacted, _ = run_together(
+        spark,
+        lambda: store(updates.compact_updates(published), f"{folder}/metrics"),
+        lambda: store(updates.malformed_updates(published).distinct(), f"{folder}/quarantine"),
+    )
+    return compacted
 
 
 def metric_update_audit(spark: SparkSession, data_dir: str) -> DataFrame:

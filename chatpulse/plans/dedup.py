@@ -30,11 +30,14 @@ def dedup_with_expiry(
     spark: SparkSession, data_dir: str, retention_ms: int = SENDER_RETENTION_MS
 ) -> DataFrame:
     """Replay the sender dedup with a live job's short memory, to see what only passes by expiry."""
-    return Dedup().judge_with_expiry(ARCHIVE.read(spark, data_dir).select(*_SIGHTING), retention_ms)
+    return Dedup().with_verdicts(ARCHIVE.read(spark, data_dir).select(*_SIGHTING), retention_ms)
 
 
 def dedup_custom_key(
-    spark: SparkSession, data_dir: str, identity: str = SAME_SENDER_AND_TEXT, horizon_ms: int = 5_001
+    spark: SparkSession,
+    data_dir: str,
+    identity: str = SAME_SENDER_AND_TEXT,
+    horizon_ms: int = 5_001,
 ) -> DataFrame:
     """Drop repeats by any identity and horizon; by default double posts of the same text.
 

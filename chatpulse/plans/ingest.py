@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chatpulse.functions.epoch import DAY_MS, MINUTE_MS
 from chatpulse.operators import log_quality
 from chatpulse.operators.codec import encode_messages, invalid_records, valid_messages
+from chatpulse.sources.concurrency import run_together
 from chatpulse.sources.inputs import ARCHIVE, RAW_LOG
 from chatpulse.sources.outputs import store, store_lines
 from chatpulse.sources.workspace import job_folder, lookup_table
@@ -20,8 +21,11 @@ def ingest_messages(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     folder = job_folder(spark, "ingest_messages", output_dir)
     records = RAW_LOG.read(spark, data_dir, spread=True)
-    messages = store(valid_messages(records.select(*_POSITION, "payload")), f"{folder}/messages")
-    quarantine = store(invalid_records(records), f"{folder}/quarantine")
+    messages, quarantine = run_together(
+        spark,
+        lambda: store(valid_messages(records.select(*_POSITION, "payload")), f"{folder}/messages"),
+        lambda: store(invalid_records(records), f"{folder}/quarantine"),
+    )
     return quarantine.select(*_POSITION, "error").unionByName(messages, allowMissingColumns=True)
 
 

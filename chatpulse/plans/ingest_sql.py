@@ -20,14 +20,16 @@ FROM stopped GROUP BY ALL
 
 EXPORT_MESSAGES_JSON = """
 SELECT seq, json_object(
-    'sender', sender, 'content', content, 'timestamp', timestamp_ms, 'topics', topics, 'topic', topic
+    'sender', sender, 'content', content, 'timestamp', timestamp_ms,
+    'topics', topics, 'topic', topic
 )::VARCHAR AS payload
 FROM chat_messages
 """
 
 PAYLOAD_QUALITY_REPORT = f"""
 WITH {sql.DECODED}
-SELECT broker_ms // 3600000 * 3600000 AS hour_start_ms, count(*) AS records, count(error) AS invalid,
+SELECT broker_ms // 3600000 * 3600000 AS hour_start_ms, count(*) AS records,
+    count(error) AS invalid,
     count(*) FILTER (time_type = 'NULL') AS default_time,
     count(*) FILTER (time_type = 'VARCHAR') AS quoted_time,
     count(*) FILTER (timestamp_ms < 0) AS negative_time,

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chatpulse.definitions import ACTIVE_USERS, GROUP_TRENDS, MESSAGE_RATE, SENDER_RETENTION_MS
 from chatpulse.operators import lateness

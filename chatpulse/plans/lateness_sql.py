@@ -45,7 +45,7 @@ GROUP BY ALL HAVING windows_missed > 0
 
 GRACE_PERIOD_SWEEP = f"""
 WITH {sql.MESSAGES},
-graces AS (SELECT unnest([0, 10000, 30000, 60000, 600000, 3600000, 86340000]::BIGINT[]) AS grace_ms),
+graces(grace_ms) AS (SELECT unnest([0, 10000, 30000, 60000, 600000, 3600000, 86340000]::BIGINT[])),
 misses AS (
     SELECT grace_ms, seq, count(seq) AS held,
         count(*) FILTER (window_end_ms <= stream_time_ms - grace_ms) AS missed

@@ -61,7 +61,8 @@ def stream_group_trends(
     Every published record is also logged as a line in the folder `tap`.
     """
     folder = job_folder(spark, "stream_group_trends", output_dir)
-    live = _live_metrics(folder, sink, {GROUP_TRENDS.topic: grace_ms}, tap=text_tap(spark, f"{folder}/tap"))
+    tap = text_tap(spark, f"{folder}/tap")
+    live = _live_metrics(folder, sink, {GROUP_TRENDS.topic: grace_ms}, tap=tap)
     records = source.stream(spark) if source else RAW_LOG.stream(spark, data_dir, spread=True)
     await_all(*live.start_on_log(records, f"{folder}/quarantine", [GROUP_TRENDS]))
     return live.sink.last_values(spark, GROUP_TRENDS.topic)

@@ -29,9 +29,10 @@ from chatpulse.streaming.surges import ALERT_SCHEMA, SurgeRule, surge_alerts
 def stream_ingest_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Land each raw record once, as a typed message or in quarantine; summarise what was written."""
+    """Land each raw record once, as a typed message or in quarantine, and summarise the two."""
     folder, runtime = _workspace(spark, "stream_ingest_messages", output_dir)
-    await_all(ingest.start_ingest(RAW_LOG.stream(spark, data_dir, spread=True), f"{folder}/landed", runtime))
+    records = RAW_LOG.stream(spark, data_dir, spread=True)
+    await_all(ingest.start_ingest(records, f"{folder}/landed", runtime))
     return ingest.landing_summary(ingest.read_landed(spark, f"{folder}/landed"))
 
 
@@ -40,7 +41,8 @@ def stream_bootstrap_from_archive(
 ) -> DataFrame:
     """Start the live message and group counts from the archive's, so no window is split in two."""
     folder, runtime = _workspace(spark, "stream_bootstrap_from_archive", output_dir)
-    records, counts = RAW_LOG.stream(spark, data_dir, spread=True), AllTimeCounts(spark, f"{folder}/metrics")
+    records = RAW_LOG.stream(spark, data_dir, spread=True)
+    counts = AllTimeCounts(spark, f"{folder}/metrics")
     await_all(
         counts.start(ARCHIVE.read(spark, data_dir), valid_messages(records), runtime),
         ingest.start_quarantine(records, f"{folder}/quarantine", runtime),
@@ -125,7 +127,7 @@ def stream_learned_trend_alerts(
 def stream_flood_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: int = 20
 ) -> DataFrame:
-    """Report senders as they reach many messages in a sliding minute, and keep the count current."""
+    """Report senders as they reach many messages in a sliding minute, and update their count."""
     folder, runtime = _workspace(spark, "stream_flood_alerts", output_dir)
     alerts = aggregates.floods(ARCHIVE.stream(spark, data_dir), MESSAGE_RATE.windows, threshold)
     return _catch_up(alerts, runtime, folder, "alerts", by=["sender"])

@@ -1,6 +1,7 @@
 """The three metrics and their building blocks, over the message archive."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from chatpulse.operators import metrics
 from chatpulse.operators.changelog import count_changelog
 from chatpulse.operators.messages import fan_out, has_calendar_time, mentions, with_event_time
 from chatpulse.operators.windowed import WINDOW_BOUNDS, windowed_count
+from chatpulse.sources.concurrency import run_together
 from chatpulse.sources.inputs import ARCHIVE
 from chatpulse.sources.logs import FileSink, MetricSink
 from chatpulse.sources.outputs import store, store_lines
@@ -37,7 +39,10 @@ def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_all_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, sink: MetricSink | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sink: MetricSink | None = None,
 ) -> DataFrame:
     """Recount all three metrics from the archive, store them, and publish each to its own log.
 
@@ -47,9 +52,11 @@ def backfill_all_metrics(
     folder = job_folder(spark, "backfill_all_metrics", output_dir)
     sink = sink or FileSink(f"{folder}/logs")
     counts = store(metrics.all_metrics(ARCHIVE.read(spark, data_dir)), f"{folder}/metrics")
-    for metric in METRICS:
-        own_counts = counts.where(F.col("metric_topic") == metric.topic)
-        sink.replace(metric.topic, metrics.to_records(own_counts))
+
+    def publish(topic: str) -> None:
+        sink.replace(topic, metrics.to_records(counts.where(F.col("metric_topic") == topic)))
+
+    run_together(spark, *(partial(publish, metric.topic) for metric in METRICS))
     return counts.withColumn("record_key", format_key("series", *WINDOW_BOUNDS))
 
 

@@ -4,7 +4,9 @@ from chatpulse.plans import common_sql as sql
 
 MESSAGE_RATE = f"""WITH {sql.MESSAGES} {sql.counts("messages", "'message'")}"""
 
-GROUP_TRENDS = f"""WITH {sql.MESSAGES} {sql.counts(sql.mentions("messages"), "group_name", 10_000)}"""
+GROUP_TRENDS = f"""
+WITH {sql.MESSAGES} {sql.counts(sql.mentions("messages"), "group_name", 10_000)}
+"""
 
 ACTIVE_USERS = f"""WITH {sql.MESSAGES} {sql.counts(sql.burst_starts("messages"), "'user'")}"""
 

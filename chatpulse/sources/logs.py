@@ -54,7 +54,8 @@ class LogSource:
 
 def stream_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Stream the messages of an export, each file once. A damaged line fails the job."""
-    reader = spark.readStream.schema(PAYLOAD_SCHEMA).option("maxBytesPerTrigger", batch_bytes(spark))
+    reader = spark.readStream.schema(PAYLOAD_SCHEMA)
+    reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     return reader.json(path, mode="FAILFAST").withColumnRenamed("timestamp", "timestamp_ms")
 
 

@@ -43,7 +43,7 @@ def job_folder(spark: SparkSession, job: str, output_dir: str | None = None) ->
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors while they are used more than once. Lost parts are recomputed."""
+    """Keep `rows` on the executors while they are used repeatedly. Lost parts are recomputed."""
     rows.persist()
     try:
         yield rows

@@ -38,7 +38,8 @@ def floods(
     offsets = range(0, windows.size_ms, windows.slide_ms)
     runs = Windows(offsets[-1] + windows.size_ms, len(offsets) * windows.slide_ms)
     into_run = F.col("timestamp_ms") - F.col("window_start_ms")
-    counts = F.array(*(F.count_if(into_run.between(ms, ms + windows.size_ms - 1)) for ms in offsets))
+    in_window = [into_run.between(offset, offset + windows.size_ms - 1) for offset in offsets]
+    counts = F.array(*map(F.count_if, in_window))
     start = F.col("window_start_ms") + F.col("place") * long_literal(windows.slide_ms)
     return (
         aggregate_windows(named(messages), runs, [counts.alias("counts")], ["sender"], grace_ms)

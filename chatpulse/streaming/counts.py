@@ -30,7 +30,7 @@ class RunningCounts:
         self._newest_start_ms = 0
 
     def add(self, counts: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch's metric frame; return the new `count` of its windows, and what was `added`."""
+        """Add a batch's metric frame; return its windows' new `count`, and what was `added`."""
         stored, is_open = self._table.read(before=batch_id), F.lit(True)
         if self._grace_ms is not None:
             # Only windows past the newest known one are read, which is none or few.

@@ -14,7 +14,8 @@ from chatpulse.functions.epoch import as_column
 from chatpulse.operators.dedup import Dedup
 from chatpulse.operators.lateness import with_stream_time
 from chatpulse.operators.messages import countable
-from chatpulse.operators.ordered import levels_needed
+from chatpulse.operators.ordered import levels_for
+from chatpulse.sources.concurrency import run_together
 from chatpulse.sources.outputs import Table
 from chatpulse.sources.workspace import cached
 from chatpulse.streaming.runtime import BatchHandler, Runtime
@@ -40,11 +41,16 @@ def start_dedup(
     else:
         memory = ExpiringMemory(messages, path, rule, retention_ms)
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            forward(memory.first_sightings(batch, batch_id), batch_id)
+            size = batch.count()
+            run_together(
+                batch.sparkSession,
+                lambda: forward(memory.first_sightings(batch, batch_id, size), batch_id),
+                lambda: memory.remember(batch, batch_id),
+            )
 
-    return runtime.for_each_batch(job, messages, judge)
+    return runtime.for_each_batch(job, messages, handle)
 
 
 class LastingMemory:
@@ -59,19 +65,21 @@ class LastingMemory:
         schema = _sightings(messages, rule).schema
         self._sightings = Table(messages.sparkSession, f"{path}/sightings", schema)
 
-    def first_sightings(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Remember `batch`, and return its messages that are no repeats."""
-        rule, remembered = self._rule, None
-        if self._sightings.exists(before=batch_id):
-            touched = TouchedTimes.of(batch, "timestamp_ms")
-            in_reach = touched.meet("timestamp_ms", margin_ms=rule.ahead_ms)
-            remembered = self._sightings.read(before=batch_id).where(in_reach)
+    def first_sightings(self, batch: DataFrame, batch_id: int, _size: int) -> DataFrame:
+        """The messages of `batch` that repeat none in it or in an earlier batch."""
+        if not self._sightings.exists(before=batch_id):
+            return self._rule.drop_repeats(batch)
+        touched = TouchedTimes.of(batch, "timestamp_ms")
+        in_reach = touched.meet("timestamp_ms", margin_ms=self._rule.ahead_ms)
+        return self._rule.drop_repeats(batch, self._sightings.read(before=batch_id).where(in_reach))
 
+    def remember(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the sightings of `batch`, for later batches."""
+        rule = self._rule
         cells = _sightings(batch, rule).groupBy(*rule.within, "identity", rule.cell("timestamp_ms"))
         ends = cells.agg(F.array(F.min("timestamp_ms"), F.max("timestamp_ms")).alias("ends"))
         times = ends.withColumn("timestamp_ms", F.explode(F.array_distinct("ends")))
         self._sightings.append(times, batch_id)
-        return rule.drop_repeats(batch, remembered)
 
 
 class ExpiringMemory:
@@ -85,23 +93,24 @@ class ExpiringMemory:
         self._sightings = Table(spark, f"{path}/sightings", _sightings(messages, rule).schema)
         self._clocks = Table(spark, f"{path}/clocks", self._readings(messages).schema)
 
-    def first_sightings(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Remember `batch`, forget what has expired, and return its messages that are no repeats."""
+    def first_sightings(self, batch: DataFrame, batch_id: int, size: int) -> DataFrame:
+        """Of the `size` messages in `batch`, those that repeat none that is still remembered."""
         rule = self._rule
+        timed = with_stream_time(batch, rule.order_by, rule.within, levels_for(size))
+        timed = self._with_clock(timed, self._clocks.read(before=batch_id))
+        timed = timed.withColumn("stream_time_ms", F.greatest("stream_time_ms", "clock_ms"))
         remembered = self._sightings.read(before=batch_id)
-        old_clocks = self._clocks.read(before=batch_id)
+        return rule.drop_recent_repeats(batch, self._retention_ms, remembered, timed)
 
-        readings = old_clocks.unionByName(self._readings(batch)).groupBy(*rule.within)
-        clocks = self._clocks.replace(readings.agg(F.max("clock_ms").alias("clock_ms")), batch_id)
-        seen = self._with_clock(remembered.unionByName(_sightings(batch, rule)), clocks)
-        fresh = seen.where(F.col("timestamp_ms") >= F.col("clock_ms") - self._retention_ms)
-        self._sightings.replace(fresh.distinct(), batch_id)
+    def remember(self, batch: DataFrame, batch_id: int) -> None:
+        """Store stream time as of the end of `batch`, and the sightings that have not expired."""
+        readings = self._clocks.read(before=batch_id).unionByName(self._readings(batch))
+        clocks = readings.groupBy(*self._rule.within).agg(F.max("clock_ms").alias("clock_ms"))
+        clocks = self._clocks.replace(clocks, batch_id)
 
-        levels = levels_needed(batch, rule.order_by, rule.within)
-        timed = with_stream_time(batch, rule.order_by, rule.within, levels)
-        timed = self._with_clock(timed, old_clocks)
-        timed = timed.withColumn("stream_time_ms", F.greatest("stream_time_ms", "clock_ms"))
-        return rule.drop_recent_repeats(batch, self._retention_ms, remembered, timed)
+        seen = self._sightings.read(before=batch_id).unionByName(_sightings(batch, self._rule))
+        is_fresh = F.col("timestamp_ms") >= F.col("clock_ms") - self._retention_ms
+        self._sightings.replace(self._with_clock(seen, clocks).where(is_fresh).distinct(), batch_id)
 
     def _readings(self, messages: DataFrame) -> DataFrame:
         return messages.select(*self._rule.within, F.col("timestamp_ms").alias("clock_ms"))

@@ -114,7 +114,8 @@ class LiveMetrics:
         grace_ms = self.graces_ms.get(metric.topic)
         memory_ms = None if grace_ms is None else metric.windows.size_ms + grace_ms
         count = self._count_in_table(metric, messages.sparkSession)
-        return self.runtime.for_each_batch(metric.topic, without_resends(messages, memory_ms), count)
+        different = without_resends(messages, memory_ms)
+        return self.runtime.for_each_batch(metric.topic, different, count)
 
     def _start_active_users(self, metric: Metric, messages: DataFrame) -> StreamingQuery:
         identity = as_column(self.dedup.identity).alias("identity")

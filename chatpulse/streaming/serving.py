@@ -41,7 +41,7 @@ class Leaderboard:
     ) -> StreamingQuery:
         """Count all groups in the state store, and revise the boards of the hours that change."""
         counts = mention_counts(messages, Windows.tumbling(HOUR_MS), grace_ms)
-        hourly = counts.select(F.col("window_start_ms").alias("hour_start_ms"), "group_name", "count")
+        hourly = counts.withColumnRenamed("window_start_ms", "hour_start_ms").drop("window_end_ms")
         return runtime.for_each_batch("leaderboard", hourly, self.apply)
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
@@ -80,7 +80,8 @@ class BurstTable:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Write the bursts that the batch adds to, and delete the stored ones they swallow."""
         with cached(batch):
-            pieces = burst_pieces(batch, self._gap_ms).drop("cell").withColumn("is_new", F.lit(True))
+            pieces = burst_pieces(batch, self._gap_ms).drop("cell")
+            pieces = pieces.withColumn("is_new", F.lit(True))
             if self._table.exists(before=batch_id):
                 stored = self._stored_near(batch, batch_id)
                 pieces = pieces.unionByName(stored.withColumn("is_new", F.lit(False)))
@@ -97,7 +98,7 @@ class BurstTable:
         return stored.join(batch.select("sender").distinct(), "sender", "left_semi")
 
     def _changes(self, pieces: DataFrame) -> DataFrame:
-        """Each piece gives its messages to its burst; a stored one leaves none under its old key."""
+        """Each piece gives its messages to its burst; a stored one leaves 0 under its old key."""
         burst = Window.partitionBy("sender", "burst_start_ms")
         given = F.struct(
             F.col("burst_start_ms").alias("start_ms"),
@@ -126,7 +127,9 @@ class MetricValues:
             "metric_topic string, record_key string, count bigint, "
             "update_seq bigint, updated_ms bigint"
         )
-        self._table = KeyedTable(spark, f"{path}/values", schema, UPDATE_KEY, newest_by="update_seq")
+        self._table = KeyedTable(
+            spark, f"{path}/values", schema, UPDATE_KEY, newest_by="update_seq"
+        )
         self.quarantine = Table(spark, f"{path}/quarantine", UPDATE_SCHEMA)
 
     def start(self, updates: DataFrame, runtime: Runtime) -> StreamingQuery:

@@ -82,7 +82,8 @@ def _count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Count before the shuffle, so that a popular group's task gets counts and not mentions."""
     while chunk := list(itertools.islice(batches, _BATCHES_PER_COUNT)):
         table = pa.Table.from_batches(chunk)
-        counts = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")])
+        groups = table.group_by(table.column_names, use_threads=False)
+        counts = groups.aggregate([([], "count_all")])
         yield from counts.rename_columns({"count_all": "count"}).to_batches()
 
 

@@ -28,11 +28,6 @@ class TouchedTimes:
             ranges[-1] = (0, ranges[-1][1])
         return cls(ranges)
 
-    @property
-    def newest_ms(self) -> int:
-        """The greatest time covered, or 0."""
-        return self.ranges[0][1] if self.ranges else 0
-
     def meet(self, start_column: str, end_column: str | None = None, margin_ms: int = 0) -> Column:
         """A filter, which Parquet can apply, for times or spans within `margin_ms` of a range."""
         start, end = F.col(start_column), F.col(end_column or start_column)

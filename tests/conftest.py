@@ -33,7 +33,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def larger_sample_dir():
-    """A provided data set with enough traffic to judge estimates on."""
+    """A provided data set with enough traffic to score estimates on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

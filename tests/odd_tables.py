@@ -7,9 +7,9 @@ from chatpulse.definitions import METRICS
 from chatpulse.functions.epoch import DAY_MS, HOUR_MS
 from tests.support import T0, Message, instant, payload_of, record, write_tables
 
-SENDERS = ["bot"] * 5 + [None, None, "", "ann", "Ann", "ann ", "null", "é", "é"]
-GROUPS = [None, "", "news", "News", "a@1->2", "x\ny", "message", "user", "～", "\U0001f642"]
-TEXTS = [None, "", "hi", "hi", 'a "quote" \\ /', "\x00\x1f\x7f\b\t\r\n ", "\U0001f680"]
+SENDERS = ["bot"] * 5 + [None, None, "", "ann", "Ann", "ann ", "null", "\u00e9", "e\u0301"]
+GROUPS = [None, "", "news", "News", "a@1->2", "x\ny", "message", "user", "\uff5e", "\U0001f642"]
+TEXTS = [None, "", "hi", "hi", 'a "quote" \\ /', "\x00\x1f\x7f\b\t\r\n\u2028", "\U0001f680"]
 
 # Deliberately damaged or unusual payloads.
 ODD_PAYLOADS = [
@@ -43,7 +43,8 @@ def messages(count: int, seed: int) -> list[Message]:
             now += chance.choice([HOUR_MS - now % HOUR_MS, DAY_MS - now % DAY_MS]) - 20_000
         stray = chance.choice([-1, 0, 0, 25_000, 59_999, now + 61_000])
         time = chance.choices([now, now - chance.choice(_DELAYS_MS), stray], [70, 25, 5])[0]
-        topics = chance.choices(GROUPS + [f"room{now // HOUR_MS}"] * 5, k=chance.choice([0, 1, 1, 3]))
+        groups = GROUPS + [f"room{now // HOUR_MS}"] * 5
+        topics = chance.choices(groups, k=chance.choice([0, 1, 1, 3]))
         row = Message(
             seq,
             chance.choice(SENDERS),
@@ -74,7 +75,7 @@ def updates(count: int, seed: int) -> list[tuple]:
     chance, rows, seq = random.Random(seed), [], -(2**50)
     keys = [f"{group}@{T0}->{T0 + 10_000}" for group in GROUPS[1:]]
     keys += [None, "ping", "a@1", "a@-1->2", "a@1->2\n", "a@01->2", "a@1->2", f"a@1->{'9' * 19}"]
-    values = ["1", "2", "2", "3", "007", "0", "9" * 18, "9" * 19, "", None, "-1", "4\n", "٣"]
+    values = ["1", "2", "2", "3", "007", "0", "9" * 18, "9" * 19, "", None, "-1", "4\n", "\u0663"]
     for number in range(count):
         seq += chance.choice([1, 1, 2**21, 2**43])
         topic = chance.choice(METRICS[:2]).topic

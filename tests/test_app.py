@@ -47,7 +47,7 @@ def test_the_example_runs_from_broker_to_broker_with_credentials(spark, tmp_path
 def test_a_missing_credential_is_named(monkeypatch):
     monkeypatch.setenv("CHAT_BROKERS", "somewhere")
     monkeypatch.delenv("CHAT_JAAS_CONFIG", raising=False)
-    with pytest.raises(KeyError, match="CHAT_JAAS_CONFIG"):
+    with pytest.raises(ValueError, match="environment variable 'CHAT_JAAS_CONFIG'"):
         app.AppConfig.load(EXAMPLE)
 
 

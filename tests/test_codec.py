@@ -29,20 +29,22 @@ TEXTS = [
     *("[]", '{"a":[1,{"b":2.0}]}', '["a",7,1.50,null,false]', '[["a"]]', "[{}]", '["a",]', '[,]'),
 ]
 WHOLE = [
-    *("{}", " {\n}\t\r\n", "{}{}", "{},{}", "{}]", "{},", "{} x", "[{}]", '"a"', "5", " ", "﻿{}"),
-    *("{1:2}", '{"sender"}', '{"sender":"a",}', '{sender:"a"}', '{"Sender":"a"}', '{"":1}', "{}\x00"),
-    *('{"\\u0073ender":"a"}', '{"sender":{},"sender":"b"}', '{"sender":"a","sender":null}', "{}\f"),
-    *('{"sender":"a","sender":[]}', '{"topics":"x","other":1}', '{"other":[1,]}', '{"_sender":"a"}'),
-    *('{"marker":true}', '{},{"marker":true}]}', '{}],"items":[{}', '{"corrupt":1}', "{/**/}"),
+    *("{}", " {\n}\t\r\n", "{}{}", "{},{}", "{}]", "{},", "{} x", "[{}]", '"a"', "5", " "),
+    *("﻿{}", "{}\x00", "{}\f", "{/**/}", "{1:2}", '{"sender"}', '{"sender":"a",}'),
+    *('{sender:"a"}', '{"Sender":"a"}', '{"":1}', '{"\\u0073ender":"a"}', '{"_sender":"a"}'),
+    *('{"sender":{},"sender":"b"}', '{"sender":"a","sender":null}', '{"sender":"a","sender":[]}'),
+    *('{"topics":"x","other":1}', '{"other":[1,]}', '{"corrupt":1}'),
+    *('{"marker":true}', '{},{"marker":true}]}', '{}],"items":[{}'),
 ]
 
 
 def assert_decodes_like_brute_force(spark, payloads):
-    records = frame(spark, [record(n, payload) for n, payload in enumerate(payloads)], RECORD_SCHEMA)
+    records = frame(spark, [record(*numbered) for numbered in enumerate(payloads)], RECORD_SCHEMA)
     decoded = codec.decode_records(records).orderBy("record_offset")
     actual = decoded.select("error", *codec.MESSAGE_COLUMNS).collect()
     expected = [brute_force.decode(payload) for payload in payloads]
-    assert [case for case in zip(payloads, map(tuple, actual), expected) if case[1] != case[2]] == []
+    for payload, row, fields in zip(payloads, actual, expected, strict=True):
+        assert tuple(row) == fields, payload
 
     invalid = [number for number, fields in enumerate(expected) if fields[0]]
     assert column(codec.invalid_records(records), "record_offset") == invalid
@@ -66,7 +68,8 @@ def test_each_error_and_conversion(spark):
 def test_unusual_payloads(spark):
     texts = WHOLE + [f'{{"timestamp":{value}}}' for value in TIMES]
     texts += [f'{{"{name}" : {value} }}' for name in ("content", "topics") for value in TEXTS]
-    not_utf8 = [b'{"sender":"%s"}' % raw for raw in (b"\xc0\x80", b"\xed\xa0\x80", b"\xf4\x90\x80\x80")]
+    bad_bytes = (b"\xc0\x80", b"\xed\xa0\x80", b"\xf4\x90\x80\x80")
+    not_utf8 = [b'{"sender":"%s"}' % raw for raw in bad_bytes]
     payloads = [text.encode() for text in texts] + not_utf8 + ["{}".encode("utf-16-le")]
     assert_decodes_like_brute_force(spark, payloads + odd_tables.ODD_PAYLOADS)
 
@@ -139,7 +142,8 @@ def test_strict_ingest_stops_each_partition_or_fails(spark, tmp_path):
 
 def test_a_second_export_replaces_the_first(spark, tmp_path):
     for name in ("ann", "bob"):
-        data_dir = write_tables(tmp_path / name, chat_messages=[message(1, name, 0, content="a\nb")])
+        rows = [message(1, name, 0, content="a\nb")]
+        data_dir = write_tables(tmp_path / name, chat_messages=rows)
         ingest.export_messages_json(spark, data_dir, f"{tmp_path}/out")
     lines = load_lines(spark, f"{tmp_path}/out/export")
     assert column(lines, "value") == [

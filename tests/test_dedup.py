@@ -43,7 +43,8 @@ def test_a_gap_of_30000_repeats_and_30001_does_not(spark):
     [(1, [10, 10, 11], [0, 2]), (5, [10, 13], [0, 1]), (5, [13, 10], [0])],
 )
 def test_an_odd_horizon_reaches_further_ahead_than_back(spark, horizon_ms, times, kept):
-    assert column(Dedup(horizon_ms=horizon_ms).drop_repeats(one_sender(spark, *times)), "seq") == kept
+    rule = Dedup(horizon_ms=horizon_ms)
+    assert column(rule.drop_repeats(one_sender(spark, *times)), "seq") == kept
 
 
 def test_a_horizon_below_one_millisecond_is_rejected():
@@ -59,7 +60,7 @@ def test_a_sighting_expires_just_after_the_retention(spark):
         message(3, None, 60_001),
         message(4, "ann", 10_000),
     ]
-    judged = Dedup().judge_with_expiry(frame(spark, rows)).orderBy("seq").collect()
+    judged = Dedup().with_verdicts(frame(spark, rows)).orderBy("seq").collect()
     assert [row.verdict for row in judged] == ["first", "first", "repeat", "first", "expired"]
 
 
@@ -72,7 +73,7 @@ def test_verdicts_equal_the_one_by_one_version(spark, horizon_ms, retention_ms):
     expected = brute_force.verdicts(rows, horizon_ms, retention_ms)
     assert set(expected.values()) == {"first", "repeat", "expired"}
 
-    judged = rule.judge_with_expiry(messages, retention_ms)
+    judged = rule.with_verdicts(messages, retention_ms)
     assert dict(judged.select("seq", "verdict").collect()) == expected
     marked = dict(rule.mark_repeats(messages).select("seq", "is_repeat").collect())
     assert marked == {seq: verdict != "first" for seq, verdict in expected.items()}
@@ -90,7 +91,8 @@ def test_time_order_equals_arrival_order_of_sorted_input(spark, horizon_ms):
     kept = rule.drop_repeats_in_time_order(frame(spark, rows))
     assert bag(kept) == bag(expected) == bag(rule.drop_repeats_in_time_order(kept))
     starts = burst_starts(frame(spark, rows), rule.back_ms).collect()
-    assert {row[:2]: row.starts for row in starts} == bag((r.sender, r.timestamp_ms) for r in expected)
+    expected_starts = bag((row.sender, row.timestamp_ms) for row in expected)
+    assert {row[:2]: row.starts for row in starts} == expected_starts
 
 
 def test_any_expression_can_be_the_identity(spark):

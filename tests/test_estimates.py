@@ -44,7 +44,8 @@ def test_group_reach(spark, data_dir):
 
 def test_streamed_distinct_senders(spark, data_dir):
     exact = connect(data_dir).sql(traffic_sql.DISTINCT_SENDERS).filter("senders > 0").fetchall()
-    estimated = {row[0]: row[2] for row in stream_approx_distinct_senders(spark, data_dir).collect()}
+    rows = stream_approx_distinct_senders(spark, data_dir).collect()
+    estimated = {row.window_start_ms: row.senders for row in rows}
     assert estimated == close_counts({row[0]: row[2] for row in exact})
     assert min(estimated.values()) >= 1
 
@@ -84,8 +85,8 @@ def test_sketches_beyond_the_size_at_which_they_are_exact(spark):
         "string(id) AS sender",
         f"{T0} + id % 10000 AS timestamp_ms",
         f"timestamp_millis({T0} + id % 10000 + id) AS broker_time",
-        "array(CASE WHEN id % 100 = 0 THEN 'big' WHEN id % 250 = 1 THEN 'small' ELSE string(id) END)"
-        " AS topics",
+        "array(CASE WHEN id % 100 = 0 THEN 'big' WHEN id % 250 = 1 THEN 'small'"
+        " ELSE string(id) END) AS topics",
     )
     senders = sketches.estimated_senders(crowd, ACTIVE_USERS.windows)
     assert senders.first().senders == pytest.approx(size, rel=0.05)
@@ -135,7 +136,8 @@ def test_return_model_ranks_returners_higher(spark, larger_sample_dir):
 
     table = evaluation.predictions.toPandas()
     assert table.probability.between(0, 1).all()
-    leads = np.subtract.outer(*(table.probability[table.returned == side].values for side in (1, 0)))
+    chances = table.probability.to_numpy()
+    leads = np.subtract.outer(chances[table.returned], chances[~table.returned])
     area = (np.sign(leads).mean() + 1) / 2
     assert area >= 0.75
     assert evaluation.scores["roc_area"] == pytest.approx(area, abs=0.01)

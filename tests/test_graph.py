@@ -31,7 +31,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     edges = [*itertools.pairwise(chain), *((star[0], leaf) for leaf in star[1:]), tuple(pair)]
 
     found = {}
-    for node, component in connected_components(frame(spark, edges, "a string, b string")).collect():
+    components = connected_components(frame(spark, edges, "a string, b string"))
+    for node, component in components.collect():
         found.setdefault(component, []).append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, star, pair]))
 

@@ -20,14 +20,16 @@ def delivery(tmp_path, name, *rows):
 
 
 def test_merging_deliveries_adds_each_message_once(spark, tmp_path):
-    first, second = delivery(tmp_path, "a", JOINS_TWO_BURSTS), delivery(tmp_path, "b", MOVES_A_START)
+    first = delivery(tmp_path, "a", JOINS_TWO_BURSTS)
+    second = delivery(tmp_path, "b", MOVES_A_START)
     for data_dir in (first, first, second):
         merged = backfill.merge_backfill(spark, data_dir, f"{tmp_path}/out")
     assert bag(merged.drop("origin")) == bag([*ARCHIVED, JOINS_TWO_BURSTS, MOVES_A_START])
 
 
 def test_merged_counts_equal_a_recount_and_only_touched_windows_are_written(spark, tmp_path):
-    first, second = delivery(tmp_path, "a", JOINS_TWO_BURSTS), delivery(tmp_path, "b", MOVES_A_START)
+    first = delivery(tmp_path, "a", JOINS_TWO_BURSTS)
+    second = delivery(tmp_path, "b", MOVES_A_START)
     for data_dir in (first, first, second):
         merged = backfill.merge_backfill_counts(spark, data_dir, f"{tmp_path}/out")
 
@@ -50,12 +52,14 @@ def test_repaired_active_users_equal_a_recount(spark, tmp_path):
 
 def test_resuming_publishes_unread_windows_once(spark, tmp_path):
     log = [record(10, message(0, "ann", 0)), record(20, message(0, "bob", 1_000))]
-    commits = [(1, GROUP_TRENDS.topic, 0, 21, instant(T0)), (2, GROUP_TRENDS.topic, 0, 15, instant(T0))]
+    set_back = enumerate([21, 15])
+    commits = [(seq, GROUP_TRENDS.topic, 0, offset, instant(T0)) for seq, offset in set_back]
     data_dir = write_tables(tmp_path / "a", chat_records=log, offset_commits=commits)
     output, sink = f"{tmp_path}/out", FileSink(f"{tmp_path}/logs")
 
     first = consumers.resume_from_commits(spark, data_dir, output, sink)
-    assert bag(first.select("series", "count", "added")) == {("message", 2, 2): 6, ("news", 2, 1): 1}
+    changes = bag(first.select("series", "count", "added"))
+    assert changes == {("message", 2, 2): 6, ("news", 2, 1): 1}
     assert consumers.resume_from_commits(spark, data_dir, output, sink).collect() == []
     assert sink.read(spark, MESSAGE_RATE.topic).count() == 6
 

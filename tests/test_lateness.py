@@ -18,15 +18,22 @@ def arrivals(spark, *times):
 def test_a_late_message_counts_only_in_its_open_windows(spark):
     messages = arrivals(spark, 100_000, 65_000, 5_000)
     counts = lateness.replay_counts(messages, MESSAGE_RATE.windows, grace_ms=0)
-    assert counts_by_second(counts.where("count > 0")) == {50: 2, 60: 2, 70: 1, 80: 1, 90: 1, 100: 1}
+    accepted = counts_by_second(counts.where("count > 0"))
+    assert accepted == {50: 2, 60: 2, 70: 1, 80: 1, 90: 1, 100: 1}
 
     late = lateness.late_messages(messages, MESSAGE_RATE.windows, grace_ms=0)
-    assert bag(late.select("seq", "lag_ms", "windows_missed")) == bag([(1, 35_000, 4), (2, 95_000, 6)])
+    misses = late.select("seq", "lag_ms", "windows_missed")
+    assert bag(misses) == bag([(1, 35_000, 4), (2, 95_000, 6)])
 
 
 @pytest.mark.parametrize(
     ("size", "slide", "grace", "max_broadcast_windows"),
-    [(60_000, 10_000, 0, 0), (60_000, 10_000, 12_345, 10**6), (50_000, 20_000, 1, 0), (700, 900, 0, 10**6)],
+    [
+        (60_000, 10_000, 0, 0),
+        (60_000, 10_000, 12_345, 10**6),
+        (50_000, 20_000, 1, 0),
+        (700, 900, 0, 10**6),
+    ],
 )
 def test_replay_equals_counting_one_by_one(spark, size, slide, grace, max_broadcast_windows):
     rows, clock, accepted, total = odd_tables.messages(500, seed=6), 0, Counter(), Counter()

@@ -142,14 +142,17 @@ def test_a_running_job_publishes_and_taps_only_changed_counts(spark, tmp_path, f
 
     a, b = (f"{name}@{T0}->{T0 + 10_000}" for name in "ab")
     assert values_by_key(live.sink.read(spark, GROUP_TRENDS.topic)) == {a: [1, 2], b: [1]}
-    assert column(load_lines(spark, f"{tmp_path}/tap"), "value") == [f"{a}->1", f"{a}->2", f"{b}->1"]
+    tapped = load_lines(spark, f"{tmp_path}/tap")
+    assert column(tapped, "value") == [f"{a}->1", f"{a}->2", f"{b}->1"]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 @pytest.mark.parametrize("retention_ms", [None, 60_000])
-def test_streamed_dedup_forwards_each_first_sighting_once(spark, tmp_path, feed, runtime, retention_ms):
+def test_dedup_forwards_each_first_sighting_once(spark, tmp_path, feed, runtime, retention_ms):
     rows, table = odd_tables.messages(300, seed=10), Table(spark, f"{tmp_path}/out", MESSAGE_SCHEMA)
-    start = partial(start_dedup, "job", runtime=runtime, forward=table.append, retention_ms=retention_ms)
+    start = partial(
+        start_dedup, "job", runtime=runtime, forward=table.append, retention_ms=retention_ms
+    )
     feed.run(start, rows[:150], rows[150:155])
     forget_last_commit(runtime, "job")
     feed.run(start, rows[155:])
@@ -190,7 +193,8 @@ def test_running_jobs_can_share_a_landed_table(spark, tmp_path, live):
 
 def test_changelogs_hold_every_value_of_every_count(spark, tmp_path):
     rows = [row for row in odd_tables.messages(60, seed=12) if abs(row.timestamp_ms - T0) < 10**6]
-    log = [record(offset, row) for offset, row in enumerate([*rows, message(0, "old", -2 * DAY_MS)])]
+    too_late = message(0, "old", -2 * DAY_MS)
+    log = [record(offset, row) for offset, row in enumerate([*rows, too_late])]
     updates = live_metrics.stream_broker_changelogs(spark, write_tables(tmp_path, chat_records=log))
 
     users = message_rate(frame(spark, brute_force.survivors(rows, retention=60_000)))
@@ -202,7 +206,8 @@ def test_changelogs_hold_every_value_of_every_count(spark, tmp_path):
 
 
 def test_a_large_rise_is_spelled_out_in_runs_that_end_with_the_total(spark):
-    schema = "series string, window_start_ms bigint, window_end_ms bigint, count bigint, added bigint"
+    bounds = "window_start_ms bigint, window_end_ms bigint"
+    schema = f"series string, {bounds}, count bigint, added bigint"
     earlier, last = every_update(frame(spark, [("a", 0, 1, 30, 23)], schema), run_length=10)
     assert column(earlier, "count") == list(range(8, 21))
     assert [row["count"] for row in last.collect()] == list(range(21, 31))

@@ -45,7 +45,8 @@ def test_replay_keeps_each_partitions_order_and_can_be_broken_off(spark, tmp_pat
     records = frame(spark, random.Random(1).sample(rows, len(rows)), RECORD_SCHEMA)
     slices = partial(replay, records, f"{tmp_path}/replay", 3, "record_offset", ["partition_id"])
     for stream in itertools.chain(itertools.islice(slices(), 1), slices(), slices()):
-        await_all(runtime.for_each_batch("job", stream, lambda rows, _: batches.append(rows.collect())))
+        query = runtime.for_each_batch("job", stream, lambda new, _: batches.append(new.collect()))
+        await_all(query)
 
     assert len(batches) == 3
     arrivals = sorted((*row[:2], number) for number, batch in enumerate(batches) for row in batch)
@@ -60,9 +61,13 @@ def test_ingest_lands_each_record_once_and_can_be_streamed_on(spark, tmp_path, r
     forget_last_commit(runtime, "ingest")
     log.run(start, [record(3, negative), record(4, message(0, "bob", 0))])
 
-    assert bag(ingest.read_landed(spark, path).select("record_offset", "outcome", "payload")) == bag(
-        [(1, "stored", None), (2, "invalid", b"?"), (3, "negative_time", negative), (4, "stored", None)]
-    )
+    landed = ingest.read_landed(spark, path).orderBy("record_offset")
+    assert landed.select("record_offset", "outcome", "payload").collect() == [
+        (1, "stored", None),
+        (2, "invalid", b"?"),
+        (3, "negative_time", negative),
+        (4, "stored", None),
+    ]
     shared = ingest.stream_landed_messages(spark, path)
     await_all(runtime.append_to_files("reader", shared, f"{tmp_path}/copy"))
     assert column(spark.read.parquet(f"{tmp_path}/copy"), "sender") == ["ann", "bob"]
@@ -92,7 +97,8 @@ def test_an_older_update_never_replaces_a_newer_one(spark, tmp_path, runtime):
     def update(seq, value):
         return (seq, "topic", instant(T0 + seq), "a@0->10", value)
 
-    feed, values = Feed(spark, tmp_path / "updates", UPDATE_SCHEMA), MetricValues(spark, str(tmp_path))
+    feed = Feed(spark, tmp_path / "updates", UPDATE_SCHEMA)
+    values = MetricValues(spark, str(tmp_path))
     feed.run(partial(values.start, runtime=runtime), [update(5, "2"), update(6, None)])
     forget_last_commit(runtime, "metric-values")
     feed.run(partial(values.start, runtime=runtime), [update(4, "9")])
@@ -120,7 +126,8 @@ def test_a_final_count_is_appended_when_its_window_closes(spark, tmp_path, feed,
 
 
 def test_a_flood_alert_comes_at_the_threshold_and_is_then_updated(feed, keep_current):
-    floods, posts = aggregates.floods(feed.stream, WINDOWS, 3), [message(1, "ann", 0), message(1, None, 0)]
+    floods = aggregates.floods(feed.stream, WINDOWS, threshold=3)
+    posts = [message(1, "ann", 0), message(1, None, 0)]
     assert keep_current(floods, posts * 2)[0].collect() == []
     assert bag(keep_current(floods, posts)[0].select("sender", "count")) == {("ann", 3): 6}
     assert bag(keep_current(floods, posts)[0].select("sender", "count")) == {("ann", 4): 6}

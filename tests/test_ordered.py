@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chatpulse.functions.epoch import LONG_MAX, LONG_MIN
-from chatpulse.operators.ordered import block_of, levels_needed, with_previous, with_total_before
+from chatpulse.operators.ordered import block_of, with_previous, with_total_before
 from tests.support import bag, frame
 
 SCHEMA = "key string, seq bigint, value bigint"
@@ -37,10 +37,3 @@ def test_previous(rows):
     actual = with_previous(rows, "previous", "value", ["seq"], ["key"], blocks)
     previous = F.lag("value").over(Window.partitionBy("key").orderBy("seq"))
     assert bag(actual) == bag(rows.withColumn("previous", previous))
-
-
-def test_levels_follow_the_widest_group(spark, rows):
-    far_apart = frame(spark, [("a", 0, 0), ("a", 9, 0), ("b", 2**40, 0)], SCHEMA)
-    assert levels_needed(far_apart, "seq", ["key"]) == 1
-    assert levels_needed(far_apart, "seq") == 2
-    assert levels_needed(rows, "seq") == 3

@@ -30,7 +30,10 @@ def final_plan(capsys):
 def crowd(spark):
     """One sender with three messages in every millisecond of 100 seconds."""
     return spark.range(CROWD_SIZE).selectExpr(
-        "id AS seq", "'bot' AS sender", f"{T0} + id div 3 AS timestamp_ms", "array('news') AS topics"
+        "id AS seq",
+        "'bot' AS sender",
+        f"{T0} + id div 3 AS timestamp_ms",
+        "array('news') AS topics",
     )
 
 
@@ -65,13 +68,29 @@ def test_the_dedup_thins_out_a_cell_before_the_shuffle(crowd, final_plan):
     assert re.search(r"WindowGroupLimit .* 1, Partial", final_plan(Dedup().drop_repeats(crowd)))
 
 
+def test_a_crowd_of_searches_is_split_among_tasks(spark, final_plan):
+    session = spark.newSession()
+    for setting in (
+        "advisoryPartitionSizeInBytes",
+        "coalescePartitions.minPartitionSize",
+        "skewJoin.skewedPartitionThresholdInBytes",
+    ):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "64k")
+    copies = session.range(CROWD_SIZE).selectExpr(
+        "id * 1000 AS seq", "'bot' AS sender", f"{T0} AS timestamp_ms"
+    )
+    assert "SortMergeJoin(skew=true)" in final_plan(Dedup().drop_recent_repeats(copies))
+
+
 def test_a_crowded_sender_takes_no_quadratic_time(crowd):
     assert metrics.active_users(crowd).count() == 6
     assert bursts.sender_bursts(crowd).collect() == [("bot", T0, T0 + 99_999, CROWD_SIZE, 1, None)]
-    assert bag(senders.distinct_senders(crowd, MESSAGE_RATE.windows).select("senders")) == {(1,): 15}
+    different = senders.distinct_senders(crowd, MESSAGE_RATE.windows)
+    assert bag(different.select("senders")) == {(1,): 15}
 
     delay_ms = F.when(F.col("seq") % 3 == 2, 90_001).otherwise(0)
-    judged = Dedup().judge_with_expiry(crowd.withColumn("timestamp_ms", crowd.timestamp_ms - delay_ms))
+    partly_late = crowd.withColumn("timestamp_ms", crowd.timestamp_ms - delay_ms)
+    judged = Dedup().with_verdicts(partly_late)
     assert dict(judged.groupBy("verdict").count().collect()) == {
         "first": 2,
         "repeat": CROWD_SIZE * 2 // 3 - 1,
