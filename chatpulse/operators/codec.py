@@ -19,38 +19,28 @@ MESSAGE_COLUMNS = ("sender", "content", "timestamp_ms", "topics", "topic")
 _TEXT_FIELDS = ("sender", "content", "topic")
 
 
-def decode_records(records: DataFrame) -> DataFrame:
+def decode_records(records: DataFrame, fail_on_error: bool = False) -> DataFrame:
     """Decode the binary `payload` column, adding `error`, the message columns and `time_form`.
 
     `error` is the first that applies of `empty`, `malformed`, `unknown_field` and `wrong_type`;
     with an error, the other new columns are null. `time_form` says how the timestamp was given:
-    `number`, `quoted` or `absent`.
+    `number`, `quoted` or `absent`. With `fail_on_error`, an invalid record fails the query instead,
+    naming its `partition_id` and `record_offset`.
     """
-    # Filters are not pushed through a generator, so later ones cannot repeat the parsing.
-    decoded = F.inline(_decoded_text(records.sparkSession))
+    decoded = _decoded_text(records.sparkSession)
+    if fail_on_error:
+        decoded = F.transform(decoded, _valid_or_fail)
+    # Filters are not pushed through a generator, so later ones cannot repeat or skip the parsing.
     text = payloads.utf8_text(F.col("payload"))
-    return records.withColumn("_text", text).select(*records.columns, decoded)
+    return records.withColumn("_text", text).select(*records.columns, F.inline(decoded))
 
 
-def valid_messages(records: DataFrame) -> DataFrame:
+def valid_messages(records: DataFrame, fail_on_error: bool = False) -> DataFrame:
     """The records with a valid payload, with the message columns in its place."""
-    valid = decode_records(records).where(F.col("error").isNull())
+    valid = decode_records(records, fail_on_error).where(F.col("error").isNull())
     return valid.drop("payload", "error", "time_form")
 
 
-def messages_or_fail(records: DataFrame) -> DataFrame:
-    """Like `valid_messages`, but an invalid record fails the query, which names its position."""
-    problem = F.format_string(
-        "%s payload in partition %d at offset %d", "error", "partition_id", "record_offset"
-    )
-    # The check is part of the event time, because no metric can skip a row without reading that.
-    checked_time = F.when(F.isnotnull("error"), F.raise_error(problem)).otherwise(
-        F.col("timestamp_ms")
-    )
-    checked = decode_records(records).withColumn("timestamp_ms", checked_time)
-    return checked.where(F.isnotnull("timestamp_ms")).drop("payload", "error", "time_form")
-
-
 def invalid_records(records: DataFrame) -> DataFrame:
     """The records with an invalid payload, unchanged, and their `error`.
 
@@ -87,6 +77,14 @@ def _decoded_text(_spark: SparkSession) -> Column:
     )
 
 
+def _valid_or_fail(decoded: Column) -> Column:
+    error = decoded["error"]
+    problem = F.format_string(
+        "%s payload in partition %d at offset %d", error, "partition_id", "record_offset"
+    )
+    return F.when(error.isNull(), decoded).otherwise(F.raise_error(problem))
+
+
 def _message(error: str | None = None, **values: Column) -> Column:
     names = (*MESSAGE_COLUMNS, "time_form")
     columns = [values.get(name, F.lit(None)).alias(name) for name in names]

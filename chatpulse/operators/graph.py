@@ -9,6 +9,7 @@ from chatpulse.sources.workspace import MAX_BROADCAST_ROWS, cached, materialize,
 
 _HOPS_PER_PASS = 3
 _STEPS_PER_CHECKPOINT = 6
+_LINKS_PER_PART = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -71,15 +72,18 @@ def page_rank(
         raise ValueError("damping and tolerance must lie between 0 and 1")
     edges = materialize(edges)
     nodes, node_count = materialize_counted(_nodes(edges))
-    scores = nodes.select("node", F.lit(1.0).alias("score"))
+    scores = nodes.select("node", "parts", F.lit(1.0).alias("score"))
     if node_count == 0:
         return scores
 
-    # The part of its score that each node gets regardless of links only scales the result. Taking
-    # it to be 1 frees a step from knowing any total, so that several run as one query. Between
-    # queries, `scale` brings the scores to the total that fits that choice.
-    is_small, scale, change = node_count <= max_broadcast_nodes, 1 / (1 - damping), 1.0
-    with cached(_links(edges, nodes).repartition("target" if is_small else "node")) as links:
+    is_small = node_count <= max_broadcast_nodes
+    placement = ["target"] if is_small else ["node", "part"]
+
+    # What each node gets regardless of its links only scales the result. Taking it to be 1 frees a
+    # step from knowing any total, so that several run as one query. Between queries, `scale` brings
+    # the scores to the total that fits that choice.
+    scale, change = 1 / (1 - damping), 1.0
+    with cached(_links(edges, nodes).repartition(*placement)) as links:
         step = _step(links, damping, broadcast_scores=is_small)
         while change >= tolerance:
             scores = scores.withColumn("score", F.col("score") * scale)
@@ -92,21 +96,26 @@ def page_rank(
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
+    """Each node's `outgoing` weight, and into how many `parts` its links are split."""
     ends = edges.select(F.posexplode(F.array("source", "target")).alias("end", "node"), "weight")
-    outgoing = F.sum(F.when(F.col("end") == 0, F.col("weight")))
-    return ends.groupBy("node").agg(outgoing.alias("outgoing"))
+    outgoing = F.when(F.col("end") == 0, F.col("weight"))
+    parts = F.floor(F.count(outgoing) / _LINKS_PER_PART) + 1
+    return ends.groupBy("node").agg(F.sum(outgoing).alias("outgoing"), parts.alias("parts"))
 
 
 def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each `node`'s targets and their `share` of its score, plus an empty loop that keeps it."""
+    """Each `node`'s targets and their `share` of its score.
+
+    An empty loop keeps every node in the result of a step, and hands its attributes on.
+    """
     shares = edges.join(nodes, F.col("source") == F.col("node")).select(
-        "node", "target", (F.col("weight") / F.col("outgoing")).alias("share")
-    )
-    loops = nodes.select(
         "node",
-        F.col("node").alias("target"),
-        F.lit(0.0).alias("share"),
-        F.isnull("outgoing").alias("is_sink"),
+        F.pmod(F.xxhash64("target"), "parts").alias("part"),
+        "target",
+        (F.col("weight") / F.col("outgoing")).alias("share"),
+    )
+    loops = nodes.selectExpr(
+        "node", "0 AS part", "node AS target", "0 AS share", "outgoing IS NULL AS is_sink", "parts"
     )
     return shares.unionByName(loops, allowMissingColumns=True)
 
@@ -115,17 +124,19 @@ def _step(
     links: DataFrame, damping: float, broadcast_scores: bool
 ) -> Callable[[DataFrame], DataFrame]:
     """One step from scores to scores. Only scores move; the links stay in their partitions."""
+    part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     target = F.col("target").alias("node")
     aggregates = [
         (1 + damping * F.sum(F.col("score") * F.col("share"))).alias("score"),
         F.max(F.when(F.isnotnull("is_sink"), F.col("score"))).alias("previous"),
         F.max("is_sink").alias("is_sink"),
+        F.max("parts").alias("parts"),
     ]
 
     def step(scores: DataFrame) -> DataFrame:
-        sources = scores.select("node", "score")
+        sources = scores.select("node", part, "score")
         sources = sources.hint("broadcast" if broadcast_scores else "shuffle_hash")
-        return links.join(sources, "node").groupBy(target).agg(*aggregates)
+        return links.join(sources, ["node", "part"]).groupBy(target).agg(*aggregates)
 
     return step
 

@@ -57,13 +57,15 @@ def repair_active_users(
     folder = job_folder(spark, "repair_active_users", output_dir)
     archive = ARCHIVE.read(spark, data_dir)
     table = KeyedTable(spark, f"{folder}/active_users", WINDOW_COUNT_SCHEMA, WINDOW_BOUNDS)
+    archived = Table(spark, f"{folder}/archived", WINDOW_COUNT_SCHEMA)
     if not table.exists():
-        table.replace(active_users(archive), version=0)
+        table.replace(archived.replace(active_users(archive)))
 
     corrections = backfill.active_user_corrections(archive, _all_missed(spark, data_dir, folder))
-    repaired = table.read(before=1).unionByName(corrections)
+    repaired = archived.read().unionByName(corrections)
     changes = materialize(count_differences(table.read(), repaired))
     table.upsert(changes.withColumn("count", F.col("new_count")), delete=F.col("count") == 0)
+    table.compact_if_due()
     return changes
 
 

@@ -42,10 +42,10 @@ def stream_bootstrap_from_archive(
     """Start the live message and group counts from the archive's, so no window is split in two."""
     folder, runtime = _workspace(spark, "stream_bootstrap_from_archive", output_dir)
     records = RAW_LOG.stream(spark, data_dir, spread=True)
-    counts = AllTimeCounts(spark, f"{folder}/metrics")
+    counts = AllTimeCounts(spark, folder)
     await_all(
-        counts.start(ARCHIVE.read(spark, data_dir), valid_messages(records), runtime),
         ingest.start_quarantine(records, f"{folder}/quarantine", runtime),
+        counts.start(ARCHIVE.read(spark, data_dir), valid_messages(records), runtime),
     )
     return counts.read()
 

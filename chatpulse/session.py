@@ -4,10 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Recording the Python call site of each column costs several calls into the JVM, and batch handlers
-# build their columns anew for every micro-batch.
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Iterative jobs checkpoint often; let Spark free the checkpoints that nothing refers to.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording each column's call site costs several calls into the JVM, and batch handlers build
+    # their columns anew for every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -13,6 +13,14 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     Returns their results in order once all have ended, or raises the first one's failure. They
     belong to the caller's job group, and so are cancelled with it.
     """
+
+    def in_session(action: Callable[[], object]) -> object:
+        # Connectors find their settings through the thread's active session.
+        spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(inheritable_thread_target(spark)(in_session), action) for action in actions
+        ]
     return [future.result() for future in futures]

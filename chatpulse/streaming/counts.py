@@ -1,18 +1,16 @@
 """Running counts kept in a table, for jobs that count inside a batch handler.
 
-Spark's own streaming aggregation cannot follow a batch handler, and does not tell by how much a
-batch raised a count. Where neither is needed, jobs use that aggregation instead.
+Spark's own streaming aggregation cannot follow a batch handler or, in update mode, another
+aggregation. The table is read in every batch, which suits a metric with one series: it has one row
+per window, whatever the traffic.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatpulse.functions.epoch import long_literal
 from chatpulse.operators.windowed import WINDOW_BOUNDS
 from chatpulse.sources.outputs import KeyedTable
 
-UPDATES_PER_RUN = 100_000
-
 _KEY = ["series", *WINDOW_BOUNDS]
 _SCHEMA = "series string, window_start_ms bigint, window_end_ms bigint, count bigint, added bigint"
 
@@ -48,21 +46,3 @@ class RunningCounts:
         changed = self._table.upsert(totals, batch_id)
         self._table.compact_if_due(keep=is_open)
         return changed
-
-
-def every_update(changed: DataFrame, run_length: int = UPDATES_PER_RUN) -> list[DataFrame]:
-    """Spell out each value that the `changed` counts passed through, as frames to publish in turn.
-
-    A key's values are published in rising order by one task, as long as a batch adds no more than
-    `run_length` to it. Beyond that, the earlier runs are spread over tasks and go first, so the
-    total is still the last value.
-    """
-    length = long_literal(run_length)
-    first = F.col("count") - F.col("added") + 1
-    runs = changed.withColumn("run_end", F.explode(F.sequence("count", first, -length)))
-    values = F.sequence(F.greatest(first, F.col("run_end") - length + 1), "run_end")
-    # The runs are few rows but much work, so adaptive execution must not merge their partitions.
-    runs = runs.repartition(changed.sparkSession.sparkContext.defaultParallelism, *_KEY, "run_end")
-    is_last = F.col("run_end") == F.col("count")
-    parts = [runs.where(~is_last), runs.where(is_last)]
-    return [part.select(*_KEY, F.explode(values).alias("count")) for part in parts]

@@ -16,15 +16,17 @@ from chatpulse.definitions import (
     Metric,
 )
 from chatpulse.functions.epoch import as_column
-from chatpulse.operators.codec import messages_or_fail, valid_messages
+from chatpulse.operators.codec import valid_messages
 from chatpulse.operators.dedup import Dedup
-from chatpulse.operators.metrics import group_trends, to_records, to_tap_lines
+from chatpulse.operators.messages import mentions
+from chatpulse.operators.metrics import to_records, to_tap_lines
 from chatpulse.operators.windowed import windowed_count
 from chatpulse.sources.logs import MetricSink
 from chatpulse.sources.versions import VersionedFolder
 from chatpulse.sources.workspace import cached
 from chatpulse.streaming.aggregates import without_resends
-from chatpulse.streaming.counts import RunningCounts, every_update
+from chatpulse.streaming.changelog import every_update, totals_and_batch_counts, with_added
+from chatpulse.streaming.counts import RunningCounts
 from chatpulse.streaming.dedup import start_dedup
 from chatpulse.streaming.ingest import start_ingest, start_quarantine, stream_landed_messages
 from chatpulse.streaming.runtime import BatchHandler, Runtime, await_all
@@ -76,7 +78,7 @@ class LiveMetrics:
 
         Without a `quarantine_dir`, an invalid record fails each job that meets it.
         """
-        messages = valid_messages(records) if quarantine_dir else messages_or_fail(records)
+        messages = valid_messages(records, fail_on_error=not quarantine_dir)
         jobs = [self.start(metric, messages) for metric in metrics]
         if quarantine_dir:
             jobs.append(start_quarantine(records, quarantine_dir, self.runtime))
@@ -99,14 +101,16 @@ class LiveMetrics:
         """Start one metric on a stream of decoded messages."""
         if metric.topic == ACTIVE_USERS.topic:
             return self._start_active_users(metric, messages)
+        events, grace_ms = _events(metric, messages), self.graces_ms.get(metric.topic)
         if self.every_update:
-            count = self._count_in_table(metric, messages.sparkSession)
-            events = messages.select("timestamp_ms", "topics")
-            return self.runtime.for_each_batch(metric.topic, events, count)
-        counts = _count(metric, messages, self.graces_ms.get(metric.topic))
-        return self.runtime.for_each_batch(
-            metric.topic, counts, lambda changed, _batch_id: self._publish(metric, changed)
-        )
+            counts = totals_and_batch_counts(events, metric.windows, grace_ms)
+        else:
+            counts = windowed_count(events, "series", metric.windows, grace_ms)
+
+        def publish(changed: DataFrame, _batch_id: int) -> None:
+            self._publish(metric, with_added(changed) if self.every_update else changed)
+
+        return self.runtime.for_each_batch(metric.topic, counts, publish)
 
     def start_rate_without_resends(self, messages: DataFrame) -> StreamingQuery:
         """Start a variant of the message rate that counts a message sent again only once."""
@@ -129,14 +133,20 @@ class LiveMetrics:
         totals = RunningCounts(spark, path, self.graces_ms.get(metric.topic))
 
         def count_and_publish(batch: DataFrame, batch_id: int) -> None:
-            changed = totals.add(_count(metric, batch), batch_id)
-            for counts in every_update(changed) if self.every_update else [changed]:
-                self._publish(metric, counts)
+            counts = windowed_count(_events(metric, batch), "series", metric.windows)
+            self._publish(metric, totals.add(counts, batch_id))
 
         return count_and_publish
 
-    def _publish(self, metric: Metric, counts: DataFrame) -> None:
-        records = to_records(counts)
+    def _publish(self, metric: Metric, changed: DataFrame) -> None:
+        if not self.every_update:
+            self._send(metric, to_records(changed))
+            return
+        with cached(changed):
+            for counts in every_update(changed):
+                self._send(metric, to_records(counts))
+
+    def _send(self, metric: Metric, records: DataFrame) -> None:
         if self.tap is None or metric.topic != GROUP_TRENDS.topic:
             self.sink.publish(metric.topic, records)
             return
@@ -145,7 +155,8 @@ class LiveMetrics:
             self.tap(records)
 
 
-def _count(metric: Metric, messages: DataFrame, grace_ms: int | None = None) -> DataFrame:
+def _events(metric: Metric, messages: DataFrame) -> DataFrame:
+    """What a metric counts, with its `series`: mentions by group, or else the messages."""
     if metric.series is None:
-        return group_trends(messages, metric.windows, grace_ms)
-    return windowed_count(messages, F.lit(metric.series), metric.windows, grace_ms)
+        return mentions(messages).withColumnRenamed("group_name", "series")
+    return messages.withColumn("series", F.lit(metric.series))

@@ -151,29 +151,30 @@ class MetricValues:
 class AllTimeCounts:
     """Message and group counts over an archive and the live messages that follow it."""
 
-    _BEFORE_FIRST_BATCH = -1
-
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, f"{METRIC_SCHEMA}, archived bigint", METRIC_KEY)
+        self._archived = Table(spark, f"{path}/archived", METRIC_SCHEMA)
+        self._table = KeyedTable(spark, f"{path}/metrics", METRIC_SCHEMA, METRIC_KEY)
 
     def start(self, archive: DataFrame, messages: DataFrame, runtime: Runtime) -> StreamingQuery:
         """Load the archive's counts, unless an earlier run has, and add the stream's to them."""
         if not self._table.exists():
-            counts = additive_metrics(archive).withColumn("archived", F.col("count"))
-            self._table.replace(counts, self._BEFORE_FIRST_BATCH)
+            counts = additive_metrics(archive).sortWithinPartitions("window_start_ms")
+            self._table.replace(self._archived.replace(counts))
         live = additive_updates(messages).groupBy(*METRIC_KEY).agg(F.count("*").alias("live"))
         return runtime.for_each_batch("all-time-counts", live, self.apply)
 
-    def apply(self, changed: DataFrame, batch_id: int) -> None:
-        """Set each changed window to its archived count plus its `live` total."""
+    def apply(self, changed: DataFrame, _batch_id: int) -> None:
+        """Set each changed window to its archived count plus its `live` total.
+
+        Only the archived counts of touched times are read: hardly any, once the handover is past.
+        """
         with cached(changed):
             touched = TouchedTimes.of(changed, "window_start_ms").meet("window_start_ms")
-            stored = self._table.read(before=batch_id).where(touched)
-            merged = changed.join(stored, list(METRIC_KEY), "left").fillna(0, "archived")
-            total = F.col("archived") + F.col("live")
-            self._table.upsert(merged.withColumn("count", total), batch_id)
+            merged = changed.join(self._archived.read().where(touched), list(METRIC_KEY), "left")
+            total = F.coalesce("count", F.lit(0)) + F.col("live")
+            self._table.upsert(merged.withColumn("count", total))
         self._table.compact_if_due()
 
     def read(self) -> DataFrame:
         """`metric_topic`, `series`, the window's bounds and `count`."""
-        return self._table.read().drop("archived")
+        return self._table.read()

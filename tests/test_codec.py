@@ -116,9 +116,10 @@ LOG = [
 
 
 def test_strict_decoding_names_the_bad_record(spark):
-    assert codec.messages_or_fail(frame(spark, LOG[2:], RECORD_SCHEMA)).count() == 2
+    messages = codec.valid_messages(frame(spark, LOG, RECORD_SCHEMA), fail_on_error=True)
+    assert messages.where("partition_id = 1").count() == 1
     with pytest.raises(SparkRuntimeException, match="malformed payload in partition 0 at offset 2"):
-        codec.messages_or_fail(frame(spark, LOG, RECORD_SCHEMA)).count()
+        messages.where("sender = 'cy'").count()
 
 
 def test_ingest_twice_leaves_each_record_once(spark, tmp_path):

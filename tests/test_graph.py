@@ -38,7 +38,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
 
 
 @pytest.mark.parametrize("max_broadcast_nodes", [0, 100])
-def test_page_rank_with_a_sink_and_a_source(spark, max_broadcast_nodes):
+def test_page_rank_with_a_sink_and_split_hubs(spark, monkeypatch, max_broadcast_nodes):
+    monkeypatch.setattr("chatpulse.operators.graph._LINKS_PER_PART", 1)
     weights = {("a", "b"): 3, ("b", "a"): 1, ("a", "sink"): 2, ("b", "sink"): 4, ("source", "a"): 1}
     rows = [(*edge, weight) for edge, weight in weights.items()]
     edges = frame(spark, rows, "source string, target string, weight bigint")

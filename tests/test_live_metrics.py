@@ -23,7 +23,7 @@ from chatpulse.sources import outputs
 from chatpulse.sources.inputs import MESSAGE_SCHEMA, RECORD_SCHEMA
 from chatpulse.sources.logs import FileSink
 from chatpulse.sources.outputs import Table, load, load_lines
-from chatpulse.streaming.counts import every_update
+from chatpulse.streaming.changelog import every_update
 from chatpulse.streaming.dedup import start_dedup
 from chatpulse.streaming.metrics import PER_PARTITION, LiveMetrics, text_tap
 from chatpulse.streaming.runtime import await_all, state_report
