@@ -12,6 +12,11 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def is_local(self) -> bool:
+        """Whether the folder is reached through the operating system's own file system."""
+        return self._fs.getUri().getScheme() == "file"
+
     def create(self) -> None:
         """Create the folder and its parents if they are missing."""
         self._fs.mkdirs(self._root)

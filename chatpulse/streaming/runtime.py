@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from chatpulse.sources.files import Folder
 from chatpulse.sources.outputs import KeyedTable
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -23,6 +24,14 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local or mounted file system, Spark's default starts several processes per checkpoint file.
+LOCAL_CHECKPOINT_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 logger = logging.getLogger(__name__)
 _starting = threading.Lock()
 
@@ -53,7 +62,7 @@ class Runtime:
             writer = writer.trigger(processingTime=self.trigger_interval)
         deployment = hashlib.sha256(self.state_dir.encode()).hexdigest()[:8]
         writer = writer.queryName(f"{job}-{deployment}")
-        with _starting, _state_defaults(spark):
+        with _starting, _state_defaults(spark, self.state_dir):
             return writer.option("checkpointLocation", self.folder(job, "checkpoint")).start()
 
     def for_each_batch(self, job: str, stream: DataFrame, handler: BatchHandler) -> StreamingQuery:
@@ -84,7 +93,7 @@ class Runtime:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession, state_dir: str) -> Iterator[None]:
     """Fill in settings that the session leaves open, for as long as a query takes to copy them.
 
     Adaptive execution does not merge a stateful query's partitions, so their number follows the
@@ -92,6 +101,8 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """
     partitions = str(spark.sparkContext.defaultParallelism)
     defaults = {**STATE_STORE_DEFAULTS, "spark.sql.shuffle.partitions": partitions}
+    if Folder(spark, state_dir).is_local:
+        defaults |= LOCAL_CHECKPOINT_DEFAULTS
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
         for name in unset:

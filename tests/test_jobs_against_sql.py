@@ -2,10 +2,12 @@
 
 import importlib
 import importlib.util
+from functools import partial
 
 import pytest
 
 from chatpulse.plans.catalog import JOBS
+from chatpulse.sources.concurrency import run_together
 from tests.support import connect, write_tables
 
 
@@ -16,8 +18,8 @@ def statement_for(name):
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
-def assert_matches_statement(result, name, data_dir):
-    database = connect(data_dir)
+def assert_matches_statement(spark, name, data_dir):
+    result, database = JOBS[name](spark, data_dir), connect(data_dir)
     database.register("actual", result.toArrow())
     database.execute(f"CREATE TABLE expected AS {statement_for(name)}")
     assert result.columns == database.table("expected").columns
@@ -28,7 +30,7 @@ def assert_matches_statement(result, name, data_dir):
     )
     for one, other in (("actual", "expected"), ("expected", "actual")):
         extra = database.sql(f"SELECT {values} FROM {one} EXCEPT ALL SELECT {values} FROM {other}")
-        assert extra.fetchall() == [], f"rows only in {one}"
+        assert extra.fetchall() == [], f"rows only in {one}, on {data_dir}"
 
 
 @pytest.fixture(scope="module")
@@ -36,17 +38,12 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 @pytest.mark.parametrize("name", [name for name in JOBS if statement_for(name)])
-def test_job_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_statement(JOBS[name](spark, data_dir), name, data_dir)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_takes_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if statement_for(name):
-        assert_matches_statement(result, name, empty_dir)
-    else:
-        assert result.collect() == []
+def test_job_matches_its_statement(spark, name, sample_dir, odd_dir, empty_dir):
+    folders = (sample_dir, odd_dir, empty_dir)
+    run_together(spark, *(partial(assert_matches_statement, spark, name, path) for path in folders))
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if not statement_for(name)])
+def test_job_without_a_statement_takes_empty_tables(spark, name, empty_dir):
+    assert JOBS[name](spark, empty_dir).collect() == []
