@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatpulse.models.forecast import evaluate_forecast
 from chatpulse.models.returns import evaluate_returns
@@ -41,17 +42,21 @@ def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.hourly_delay_percentiles(messages, levels)
 
 
-def group_activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each group's hourly mentions for a held-out day; log the error beside a baseline."""
+def group_activity_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Forecast each group's hourly mentions for a held-out day, and score it beside a baseline."""
     evaluation = evaluate_forecast(ARCHIVE.read(spark, data_dir))
-    logger.info("group forecast on the held-out day: %s", evaluation.scores)
+    _report(spark, "group_activity_forecast", evaluation.scores, output_dir)
     return evaluation.predictions
 
 
-def sender_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict which known senders are active on a held-out day, and log how well that went."""
+def sender_return_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Predict which known senders are active on a held-out day, and score that prediction."""
     evaluation = evaluate_returns(ARCHIVE.read(spark, data_dir))
-    logger.info("return model on the held-out day: %s", evaluation.scores)
+    _report(spark, "sender_return_model", evaluation.scores, output_dir)
     return evaluation.predictions
 
 
@@ -59,3 +64,13 @@ def sender_segments(spark: SparkSession, data_dir: str, segments: int = 4) -> Da
     """Sort senders into kinds by how they are active, to see who makes up the active users."""
     profiles = activity_profiles(ARCHIVE.read(spark, data_dir))
     return with_segments(profiles, ["messages", "bursts", "active_days", "group_count"], segments)
+
+
+def _report(
+    spark: SparkSession, job: str, scores: dict[str, float | None], output_dir: str | None
+) -> None:
+    """Log a model's held-out scores, and store them as the one-row table `scores`."""
+    logger.info("%s on the held-out day: %s", job, scores)
+    columns = [F.lit(value).cast("double").alias(name) for name, value in scores.items()]
+    row = spark.range(1, numPartitions=1).select(*columns)
+    store(row, f"{job_folder(spark, job, output_dir)}/scores")

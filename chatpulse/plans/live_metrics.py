@@ -134,7 +134,8 @@ def stream_broker_changelogs(
     live = _live_metrics(folder, sink, DEFAULT_GRACES_MS, every_update=True)
     for records in _log_in_order(spark, data_dir, folder, source):
         await_all(*live.start_on_log(records, f"{folder}/quarantine"))
-    return stack_metrics({metric: live.sink.read(spark, metric.topic) for metric in METRICS})
+    logs = {metric: live.sink.read(spark, metric.topic) for metric in METRICS}
+    return stack_metrics(logs).drop("log_position")
 
 
 def stream_restart_recovery(

@@ -13,6 +13,7 @@ from chatpulse.plans import common_sql as sql
 from chatpulse.plans import estimates, traffic_sql
 from chatpulse.plans.live_tables import stream_approx_distinct_senders
 from chatpulse.sources.inputs import ARCHIVE
+from chatpulse.sources.outputs import load
 from tests.support import T0, bag, connect, frame, message, write_tables
 
 MENTIONS = f"""WITH {sql.MESSAGES}, mentions AS (
@@ -178,5 +179,6 @@ def test_models_cope_with_almost_no_history(spark, tmp_path):
     data_dir = write_tables(tmp_path, chat_messages=[message(1, "", 0), message(2, "", DAY_MS)])
     assert estimates.sender_return_model(spark, data_dir).collect() == [("", True, 0.5)]
     assert estimates.sender_segments(spark, data_dir).collect() == [("", 2, 2, 2, 1, 0)]
-    predicted = estimates.group_activity_forecast(spark, data_dir).orderBy("hour_start_ms")
-    assert [row.predicted for row in predicted.collect()] == pytest.approx([1] + [0] * 23)
+    hours = estimates.group_activity_forecast(spark, data_dir, f"{tmp_path}/out")
+    assert [row.predicted for row in sorted(hours.collect())] == pytest.approx([1] + [0] * 23)
+    assert tuple(load(spark, f"{tmp_path}/out/scores").first()) == pytest.approx((0, 23 / 24**2))

@@ -17,7 +17,7 @@ from chatpulse.definitions import (
 )
 from chatpulse.functions.epoch import DAY_MS
 from chatpulse.operators.dedup import Dedup
-from chatpulse.operators.metrics import from_records, group_trends, message_rate
+from chatpulse.operators.metrics import from_records, group_trends, message_rate, stack_metrics
 from chatpulse.plans import lateness_sql, live_metrics
 from chatpulse.sources import outputs
 from chatpulse.sources.inputs import MESSAGE_SCHEMA, RECORD_SCHEMA
@@ -195,7 +195,10 @@ def test_changelogs_hold_every_value_of_every_count(spark, tmp_path):
     rows = [row for row in odd_tables.messages(60, seed=12) if abs(row.timestamp_ms - T0) < 10**6]
     too_late = message(0, "old", -2 * DAY_MS)
     log = [record(offset, row) for offset, row in enumerate([*rows, too_late])]
-    updates = live_metrics.stream_broker_changelogs(spark, write_tables(tmp_path, chat_records=log))
+    data_dir, sink = write_tables(tmp_path, chat_records=log), FileSink(f"{tmp_path}/logs")
+    result = live_metrics.stream_broker_changelogs(spark, data_dir, sink=sink)
+    updates = stack_metrics({metric: sink.read(spark, metric.topic) for metric in METRICS})
+    assert bag(result) == bag(updates.drop("log_position"))
 
     users = message_rate(frame(spark, brute_force.survivors(rows, retention=60_000)))
     totals = message_rate(frame(spark, rows)).union(group_trends(frame(spark, rows)))
