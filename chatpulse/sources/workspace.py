@@ -9,11 +9,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 logger = logging.getLogger(__name__)
 
@@ -65,7 +67,32 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
-def lookup_table(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Prepare narrow rows as a join side: broadcast if there are few enough, else shuffled."""
-    stored, count = materialize_counted(rows)
-    return F.broadcast(stored) if count <= max_rows else stored
+def size_bytes(rows: DataFrame) -> int:
+    """Measure how much memory `rows` take: eight bytes a value, plus text and nested values."""
+    whole_row = _value_bytes(F.struct("*"), rows.schema)
+    return rows.agg(F.sum(whole_row)).first()[0] or 0
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(8).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, MapType):
+        keys = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _value_bytes(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, slot, lambda n, item: n + _value_bytes(item, kind.elementType))
+        return F.coalesce(total, slot)
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(slot + F.octet_length(value), slot)
+    return slot
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Have a join broadcast `rows` if their measured size allows; else it shuffles them."""
+    return F.broadcast(rows) if size_bytes(rows) <= max_bytes else rows
+
+
+def lookup_table(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute `rows` once as a join side: broadcast if they are small enough, else shuffled."""
+    return broadcast_if_small(materialize(rows), max_bytes)

@@ -72,7 +72,7 @@ def test_a_cluster_must_name_a_shared_folder():
         workspace.shared_folder(cluster)
 
 
-@pytest.mark.parametrize(("max_rows", "is_hinted"), [(2, True), (1, False)])
-def test_a_lookup_table_is_broadcast_only_when_small(spark, capsys, max_rows, is_hinted):
-    workspace.lookup_table(pairs(spark, a=1, b=2), max_rows).explain(extended=True)
+@pytest.mark.parametrize(("name", "is_hinted"), [("short", True), ("long" * 100, False)])
+def test_a_lookup_table_is_broadcast_only_when_small(spark, capsys, name, is_hinted):
+    workspace.lookup_table(pairs(spark, **{name: 1}), max_bytes=100).explain(extended=True)
     assert ("strategy=broadcast" in capsys.readouterr().out) == is_hinted
