@@ -31,8 +31,8 @@ _NODES_PER_FOREST = 2**18
 def hamming_links(fingerprints: DataFrame, radius: int, shard_size: int = SHARD_SIZE) -> DataFrame:
     """Edges `a`-`b` that connect the distinct values of `fingerprint` as all links together would.
 
-    Each task reduces the links that it finds to a spanning forest, so a group of mutually close
-    fingerprints gives about one edge per member, not all pairs. The input is read more than once.
+    Each task joins the fingerprints that it finds connected to the smallest of them, so a group of
+    close ones gives a few edges per member, not all pairs. The input is read more than once.
     """
     if not 0 <= radius < 64 or shard_size < 1:
         raise ValueError("the radius must lie between 0 and 63, and shards cannot be empty")
