@@ -4,11 +4,11 @@ A busy group gets its own typical count for each hour. A quiet one has too few m
 rhythm, so its daily total is spread like everyone's traffic. Groups in between get a blend.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatpulse.functions.epoch import DAY_MS, HOUR_MS, floor_to, long_literal, whole_steps
-from chatpulse.models.holdout import Evaluation, held_out_day, training_days
+from chatpulse.models.holdout import HALF_LIFE_DAYS, Evaluation, day_weights, held_out_day
 from chatpulse.operators.messages import mentions
 from chatpulse.sources.workspace import materialize
 
@@ -24,15 +24,17 @@ def hourly_mentions(messages: DataFrame) -> DataFrame:
     return mentions(messages).groupBy("group_name", day, hour).count()
 
 
-def forecast_day(hourly: DataFrame, day_ms: int) -> DataFrame:
-    """`predicted` mentions per known group and `hour` of a day, from the counts before it."""
+def forecast_day(
+    hourly: DataFrame, day_ms: int, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
+    """`predicted` mentions per known group and `hour` of a day, from all counts before it."""
     history = hourly.where(F.col("day_ms") < day_ms)
-    days = training_days(history, day_ms)
-    typical = _typical_counts(history, days)
+    weight, days = day_weights(history, half_life_days)
+    typical = materialize(_typical_counts(history, weight, clip_surges=days > 1))
 
     totals = dict(typical.groupBy("hour").agg(F.sum("typical")).collect())
     shares = [totals.get(hour, 0.0) / (sum(totals.values()) or 1.0) for hour in _HOURS]
-    seen = F.col("daily") * len(days)
+    seen = F.col("daily") * days
     trust = seen / (seen + _MENTIONS_FOR_EQUAL_WEIGHT)
     own = F.coalesce(F.try_element_at("by_hour", "hour"), F.lit(0.0))
     predicted = trust * own + (1 - trust) * F.col("daily") * F.col("share")
@@ -47,26 +49,23 @@ def forecast_day(hourly: DataFrame, day_ms: int) -> DataFrame:
     )
 
 
-def _typical_counts(history: DataFrame, days: list[int]) -> DataFrame:
-    """Per group and hour, the mean count over `days`, with a one-off surge taken out.
+def _typical_counts(history: DataFrame, weight: Column, clip_surges: bool) -> DataFrame:
+    """Per group and hour, the weighted mean count over the days, with a one-off surge taken out.
 
     The highest day counts no further than chance would put it above the second highest.
     """
-    count = F.when(F.col("day_ms").isin(days), F.col("count"))
-    highest, second = (F.coalesce(F.get("counts", rank), F.lit(0)) for rank in (0, 1))
-    surge = F.greatest(highest - (second + 2 * F.sqrt(second) + 1), F.lit(0.0))
-    total = F.coalesce("total", F.lit(0)) - (surge if len(days) > 1 else 0)
+    by_size = Window.partitionBy("group_name", "hour").orderBy(F.desc("count"), "day_ms")
+    second = F.lead("count", default=0).over(by_size)
+    is_clipped = (F.row_number().over(by_size) == 1) & F.lit(clip_surges)
+    clipped = F.least("count", F.when(is_clipped, second + 2 * F.sqrt(second) + 1))
     return (
-        history.groupBy("group_name", "hour")
-        .agg(
-            F.sum(count).alias("total"),
-            F.sort_array(F.collect_list(count), asc=False).alias("counts"),
-        )
-        .select("group_name", "hour", (total / max(len(days), 1)).alias("typical"))
+        history.withColumn("clipped", clipped)
+        .groupBy("group_name", "hour")
+        .agg(F.sum(weight * F.col("clipped")).alias("typical"))
     )
 
 
-def evaluate_forecast(messages: DataFrame) -> Evaluation:
+def evaluate_forecast(messages: DataFrame, half_life_days: float = HALF_LIFE_DAYS) -> Evaluation:
     """Forecast the held-out day. The baseline predicts the hourly mean of the day before."""
 
     def mean_squared_error(column: str) -> Column:
@@ -78,7 +77,7 @@ def evaluate_forecast(messages: DataFrame) -> Evaluation:
     day_before = hourly.where(F.col("day_ms") == day_ms - DAY_MS).groupBy("group_name")
     baseline = day_before.agg((F.sum("count") / len(_HOURS)).alias("baseline"))
     compared = materialize(
-        forecast_day(hourly, day_ms)
+        forecast_day(hourly, day_ms, half_life_days)
         .join(actual.drop("day_ms"), ["group_name", "hour"], "left")
         .join(baseline, "group_name", "left")
         .fillna(0, ["actual", "baseline"])

@@ -1,14 +1,14 @@
-"""Which days a model learns from, and which day it is scored on."""
+"""How much each earlier day weighs for a model, and which day it is scored on."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatpulse.functions.epoch import DAY_MS, END_OF_YEAR_9999_MS, floor_to
+from chatpulse.functions.epoch import DAY_MS, END_OF_YEAR_9999_MS, floor_to, long_literal
 from chatpulse.operators.messages import countable
 
-LOOKBACK_DAYS = 14
+HALF_LIFE_DAYS = 2.0
 
 
 @dataclass(frozen=True)
@@ -29,13 +29,14 @@ def held_out_day(messages: DataFrame) -> int:
     return busy.where(F.col("day_ms") <= END_OF_YEAR_9999_MS).agg(F.max("day_ms")).first()[0] or 0
 
 
-def training_days(activity: DataFrame, before_ms: int) -> list[int]:
-    """The recent days before `before_ms` that `activity` (`day_ms`, `count`) really covers.
+def day_weights(history: DataFrame, half_life_days: float) -> tuple[Column, float]:
+    """The weight of each `day_ms` of `history`, and how many equal days the weights amount to.
 
-    A day with under a tenth of the busiest one's traffic holds only strays or was mostly lost, and
-    would pull every average down.
+    Every day counts. Weights sum to 1 and halve with each half-life of age, so stray dates from
+    broken clocks fade away, and a day's traffic has no say in what it weighs.
     """
-    since_ms = before_ms - LOOKBACK_DAYS * DAY_MS
-    recent = activity.where(F.col("day_ms").between(since_ms, before_ms - 1))
-    totals = dict(recent.groupBy("day_ms").agg(F.sum("count")).collect())
-    return sorted(day for day, total in totals.items() if total * 10 >= max(totals.values()))
+    newest_ms = history.agg(F.max("day_ms")).first()[0] or 0
+    recency = F.pow(0.5, (long_literal(newest_ms) - F.col("day_ms")) / (half_life_days * DAY_MS))
+    days = history.select("day_ms").distinct()
+    total, squares = days.agg(F.sum(recency), F.sum(recency * recency)).first()
+    return (recency / total, total**2 / squares) if total else (F.lit(0.0), 0.0)

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatpulse.functions.epoch import DAY_MS, HOUR_MS, floor_to, long_literal, whole_steps
-from chatpulse.models.holdout import LOOKBACK_DAYS, Evaluation, held_out_day, training_days
+from chatpulse.models.holdout import HALF_LIFE_DAYS, Evaluation, day_weights, held_out_day
 from chatpulse.operators.bursts import named
 from chatpulse.sources.workspace import materialize
 
-_LABELLED_DAYS = 2
+LABELLED_DAYS = 3
 
 
 def daily_activity(messages: DataFrame) -> DataFrame:
@@ -24,15 +24,21 @@ def daily_activity(messages: DataFrame) -> DataFrame:
     return days.agg(F.count("*").alias("count"), hours.alias("hours"))
 
 
-def predict_returns(activity: DataFrame, day_ms: int) -> DataFrame:
-    """Each known `sender`'s `probability` of being active on a day, from the activity before it.
+def predict_returns(
+    activity: DataFrame,
+    day_ms: int,
+    half_life_days: float = HALF_LIFE_DAYS,
+    labelled_days: int = LABELLED_DAYS,
+) -> DataFrame:
+    """Each known `sender`'s `probability` of being active on a day, from all activity before it.
 
-    The model learns by asking the same question of the last days before, whose answers are known.
+    The model learns by asking the same question of the last `labelled_days` days with activity,
+    whose answers are known. That bounds its labelled rows; their features cover all earlier days.
     """
     history = activity.where(F.col("day_ms") < day_ms)
-    days = training_days(history, day_ms)
-    candidates = _examples(history, days, day_ms)
-    labelled = [_examples(history, days, day) for day in days[1:][-_LABELLED_DAYS:]]
+    days = history.select("day_ms").distinct().orderBy(F.desc("day_ms")).take(labelled_days)
+    candidates = _examples(history, day_ms, half_life_days)
+    labelled = [_examples(history, day.day_ms, half_life_days) for day in days]
     training = materialize(reduce(DataFrame.unionByName, labelled, candidates.limit(0)))
 
     examples, returns = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
@@ -44,21 +50,20 @@ def predict_returns(activity: DataFrame, day_ms: int) -> DataFrame:
     return candidates.select("sender", F.lit((returns + 1) / (examples + 2)).alias("probability"))
 
 
-def _examples(activity: DataFrame, days: list[int], day_ms: int) -> DataFrame:
+def _examples(activity: DataFrame, day_ms: int, half_life_days: float) -> DataFrame:
     """Per sender known before `day_ms`, `features` from before it and the `label` on it."""
-    earlier_days = [day for day in days if day < day_ms]
+    days_ago = (long_literal(day_ms) - F.col("day_ms")) / DAY_MS
+    weight, _ = day_weights(activity.where(days_ago > 0), half_life_days)
 
     def daily_mean(value: Column) -> Column:
-        total = F.sum(F.when(F.col("day_ms").isin(earlier_days), value).otherwise(0))
-        return total / max(len(earlier_days), 1)
+        return F.sum(F.when(days_ago > 0, weight * value).otherwise(0))
 
-    days_ago = (long_literal(day_ms) - F.col("day_ms")) / DAY_MS
     days_absent = F.min(F.when(days_ago > 0, days_ago))
     features = F.array(
         daily_mean(F.lit(1)),
         F.log1p(daily_mean(F.col("hours"))),
         F.log1p(daily_mean(F.col("count"))),
-        F.log(F.least(days_absent, F.lit(LOOKBACK_DAYS))),
+        1 / days_absent,
     )
     return (
         activity.groupBy("sender")
@@ -72,14 +77,16 @@ def _examples(activity: DataFrame, days: list[int], day_ms: int) -> DataFrame:
     )
 
 
-def evaluate_returns(messages: DataFrame) -> Evaluation:
+def evaluate_returns(
+    messages: DataFrame, half_life_days: float = HALF_LIFE_DAYS, labelled_days: int = LABELLED_DAYS
+) -> Evaluation:
     """Predict the held-out day, and score that by the area under the ROC curve and Brier score."""
     day_ms = held_out_day(messages)
     activity = materialize(daily_activity(messages))
     that_day = activity.where(F.col("day_ms") == day_ms)
     active = that_day.select("sender", F.lit(True).alias("returned"))
     predictions = materialize(
-        predict_returns(activity, day_ms)
+        predict_returns(activity, day_ms, half_life_days, labelled_days)
         .join(active, "sender", "left")
         .fillna(False, "returned")
         .select("sender", "returned", "probability")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.models.forecast import evaluate_forecast
-from chatpulse.models.returns import evaluate_returns
+from chatpulse.models.holdout import HALF_LIFE_DAYS
+from chatpulse.models.returns import LABELLED_DAYS, evaluate_returns
 from chatpulse.models.segments import with_segments
 from chatpulse.operators import sketches
 from chatpulse.operators.codec import valid_messages
@@ -43,19 +44,33 @@ def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_activity_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
-    """Forecast each group's hourly mentions for a held-out day, and score it beside a baseline."""
-    evaluation = evaluate_forecast(ARCHIVE.read(spark, data_dir))
+    """Forecast each group's hourly mentions for a held-out day, and score it beside a baseline.
+
+    All earlier days count, with a weight that halves every `half_life_days`.
+    """
+    evaluation = evaluate_forecast(ARCHIVE.read(spark, data_dir), half_life_days)
     _report(spark, "group_activity_forecast", evaluation.scores, output_dir)
     return evaluation.predictions
 
 
 def sender_return_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    half_life_days: float = HALF_LIFE_DAYS,
+    labelled_days: int = LABELLED_DAYS,
 ) -> DataFrame:
-    """Predict which known senders are active on a held-out day, and score that prediction."""
-    evaluation = evaluate_returns(ARCHIVE.read(spark, data_dir))
+    """Predict which known senders are active on a held-out day, and score that prediction.
+
+    Features cover all earlier days, with a weight that halves every `half_life_days`. The
+    classifier is fitted on one row per known sender for each of the last `labelled_days` days.
+    """
+    evaluation = evaluate_returns(ARCHIVE.read(spark, data_dir), half_life_days, labelled_days)
     _report(spark, "sender_return_model", evaluation.scores, output_dir)
     return evaluation.predictions
 

@@ -102,8 +102,19 @@ def test_the_held_out_day_is_not_a_stray_date(spark):
     assert held_out_day(frame(spark, [*rows, message(100, "ann", 9 * DAY_MS)])) == T0 + DAY_MS
 
 
-def test_forecast_beats_the_mean_of_the_day_before(spark, larger_sample_dir):
-    messages, database = ARCHIVE.read(spark, larger_sample_dir), connect(larger_sample_dir)
+@pytest.fixture(scope="module", params=[0, 40_000], ids=["calm", "flooded"])
+def history_dir(request, spark, larger_sample_dir, tmp_path_factory):
+    """The sample archive, with or without one sender's flood three days before the held-out day."""
+    messages = ARCHIVE.read(spark, larger_sample_dir)
+    start_ms = held_out_day(messages) - 3 * DAY_MS - T0
+    times = enumerate(range(start_ms, start_ms + 2_000 * request.param, 2_000))
+    flood = [message(-number, "flooder", time, ["commons"]) for number, time in times]
+    rows = messages.collect() + flood
+    return write_tables(tmp_path_factory.mktemp("history"), chat_messages=rows)
+
+
+def test_forecast_beats_the_mean_of_the_day_before(spark, history_dir):
+    messages, database = ARCHIVE.read(spark, history_dir), connect(history_dir)
     evaluation, day = forecast.evaluate_forecast(messages), held_out_day(messages)
     database.register("predictions", evaluation.predictions.toArrow())
     mismatches, error, baseline_error = database.sql(f"""{MENTIONS},
@@ -127,10 +138,10 @@ def test_forecast_beats_the_mean_of_the_day_before(spark, larger_sample_dir):
     assert list(evaluation.scores.values()) == pytest.approx([error, baseline_error])
 
 
-def test_return_model_ranks_returners_higher(spark, larger_sample_dir):
-    messages = ARCHIVE.read(spark, larger_sample_dir)
+def test_return_model_ranks_returners_higher(spark, history_dir):
+    messages = ARCHIVE.read(spark, history_dir)
     evaluation, day = returns.evaluate_returns(messages), held_out_day(messages)
-    known = connect(larger_sample_dir).sql(f"""WITH {sql.MESSAGES}
+    known = connect(history_dir).sql(f"""WITH {sql.MESSAGES}
         SELECT sender, bool_or(timestamp_ms // {DAY_MS} = {day // DAY_MS}) FROM messages
         WHERE sender IS NOT NULL GROUP BY sender HAVING min(timestamp_ms) < {day}""").fetchall()
     assert bag(evaluation.predictions.select("sender", "returned")) == bag(known)
@@ -144,6 +155,14 @@ def test_return_model_ranks_returners_higher(spark, larger_sample_dir):
     assert evaluation.scores["roc_area"] == pytest.approx(area, abs=0.01)
 
 
+def test_a_day_long_ago_still_counts_for_a_forecast(spark):
+    rows = [message(1, "ann", 0, ["old"]), message(2, "ann", 30 * DAY_MS, ["new"])]
+    hourly = forecast.hourly_mentions(frame(spark, rows))
+    predicted = forecast.forecast_day(hourly, T0 + 31 * DAY_MS, half_life_days=30)
+    totals = predicted.groupBy("group_name").agg(F.sum("predicted"))
+    assert dict(totals.collect()) == pytest.approx({"old": 1 / 3, "new": 2 / 3})
+
+
 def test_models_do_not_see_the_day_they_predict(spark, sample_dir):
     messages = ARCHIVE.read(spark, sample_dir)
     day = held_out_day(messages)
