@@ -5,7 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from chatpulse.sources.workspace import MAX_BROADCAST_ROWS, cached, materialize, materialize_counted
+from chatpulse.sources.workspace import (
+    MAX_BROADCAST_BYTES,
+    cached,
+    materialize,
+    materialize_counted,
+    size_bytes,
+)
 
 _HOPS_PER_PASS = 3
 _STEPS_PER_CHECKPOINT = 6
@@ -61,12 +67,13 @@ def page_rank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_broadcast_nodes: int = MAX_BROADCAST_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """The weighted PageRank `score` of each `node`, for edges `source`, `target` and `weight`.
 
     Scores sum to 1, and a node without outgoing edges spreads its score over all nodes. Iterates
-    until a step changes the scores by less than `tolerance` in total.
+    until a step changes the scores by less than `tolerance` in total. The scores are broadcast if,
+    with the nodes' names, they take at most `max_broadcast_bytes`, and shuffled otherwise.
     """
     if not 0 <= damping < 1 or not 0 < tolerance < 1:
         raise ValueError("damping and tolerance must lie between 0 and 1")
@@ -76,7 +83,7 @@ def page_rank(
     if node_count == 0:
         return scores
 
-    is_small = node_count <= max_broadcast_nodes
+    is_small = size_bytes(scores) <= max_broadcast_bytes
     placement = ["target"] if is_small else ["node", "part"]
 
     # What each node gets regardless of its links only scales the result. Taking it to be 1 frees a

@@ -37,13 +37,13 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, star, pair]))
 
 
-@pytest.mark.parametrize("max_broadcast_nodes", [0, 100])
-def test_page_rank_with_a_sink_and_split_hubs(spark, monkeypatch, max_broadcast_nodes):
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6])
+def test_page_rank_with_a_sink_and_split_hubs(spark, monkeypatch, max_broadcast_bytes):
     monkeypatch.setattr("chatpulse.operators.graph._LINKS_PER_PART", 1)
     weights = {("a", "b"): 3, ("b", "a"): 1, ("a", "sink"): 2, ("b", "sink"): 4, ("source", "a"): 1}
     rows = [(*edge, weight) for edge, weight in weights.items()]
     edges = frame(spark, rows, "source string, target string, weight bigint")
-    scores = page_rank(edges, max_broadcast_nodes=max_broadcast_nodes)
+    scores = page_rank(edges, max_broadcast_bytes=max_broadcast_bytes)
     assert dict(scores.collect()) == pytest.approx(solved_page_rank(weights), abs=1e-9)
 
 
