@@ -2,14 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatpulse.functions.windows import Windows
 from chatpulse.operators.ordered import with_total_before
-from chatpulse.operators.windowed import in_windows, sum_windows
-
-MAX_EVENTS_PER_SORT = 100_000
+from chatpulse.operators.windowed import in_windows
 
 
 def count_changelog(
@@ -17,18 +15,12 @@ def count_changelog(
     windows: Windows,
     by: Sequence[str] = (),
     order_by: Sequence[str] = ("seq",),
-    max_events_per_sort: int = MAX_EVENTS_PER_SORT,
 ) -> DataFrame:
     """One row per event and window, with `count`: the window's events up to and including it.
 
     `order_by` starts with the arrival number; further columns order the events of one message.
-    While no window holds more than `max_events_per_sort` events, each is numbered in one sort.
-    Beyond that, windows are cut into ranges of arrival numbers, which takes more stages.
+    Windows are cut into ranges of arrival numbers, so a crowded one is numbered by many tasks.
     """
     updates, window = in_windows(events, windows), ["window_start_ms", *by]
-    sizes = sum_windows(events, windows, {"events": F.lit(1)})
-    if sizes.where(F.col("events") > max_events_per_sort).isEmpty():
-        number = F.row_number().over(Window.partitionBy(*window).orderBy(*order_by))
-        return updates.withColumn("count", number.cast("bigint"))
     numbered = with_total_before(updates, "count", "sum", F.lit(1), order_by, window)
     return numbered.withColumn("count", F.col("count") + 1)

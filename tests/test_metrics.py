@@ -4,6 +4,7 @@ import datetime
 import logging
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chatpulse.definitions import GROUP_TRENDS, MESSAGE_RATE, METRICS
@@ -115,11 +116,12 @@ def test_changelog_counts_up_in_arrival_order(chat):
     assert [row["count"] for row in updates if row.window_start_ms == T0] == list(range(1, 9))
 
 
-def test_changelog_of_crowded_windows_is_the_same(spark):
+def test_changelog_numbered_in_blocks_equals_one_sort_per_window(spark):
     events = mentions(frame(spark, odd_tables.messages(400, seed=3)))
-    arguments = (events, GROUP_TRENDS.windows, ["group_name"], ["seq", "position"])
-    in_blocks = count_changelog(*arguments, max_events_per_sort=1)
-    assert bag(in_blocks) == bag(count_changelog(*arguments))
+    in_blocks = count_changelog(events, GROUP_TRENDS.windows, ["group_name"], ["seq", "position"])
+    whole = Window.partitionBy("group_name", "window_start_ms").orderBy("seq", "position")
+    assert bag(in_blocks) == bag(in_blocks.withColumn("count", F.row_number().over(whole)))
+    assert in_blocks.count() == events.count()
 
 
 def test_event_time_skips_and_reports_unusable_times(spark, tmp_path, caplog):
