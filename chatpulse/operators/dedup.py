@@ -86,10 +86,33 @@ class Dedup:
         return self._uncontradicted(openers, neighbours, earlier).select(*messages.columns)
 
     def mark_repeats(self, messages: DataFrame) -> DataFrame:
-        """Add `is_repeat`: whether `drop_repeats` drops the message."""
-        firsts = self.drop_repeats(messages).select(*self._row_key, F.lit(False).alias("is_repeat"))
+        """Add `is_repeat`: whether `drop_repeats` drops the message.
+
+        The sightings alone tell which arrivals are new, so the messages are shuffled only once.
+        That is by arrival number, which is the one key that a flood cannot crowd.
+        """
+        seen, is_own = F.struct("_seen_at", "_seen_ms"), F.col("_step") == 0
+        cells = (
+            self._sightings(messages, None)
+            .withColumn("_step", F.explode(F.lit([-1, 0, 1])))
+            .groupBy(self.cell("_seen_ms") + F.col("_step"), *self._identity_key)
+            .agg(
+                F.min(F.when(is_own, seen)).alias("_opener"),
+                F.collect_list(F.when(~is_own, seen)).alias("_around"),
+            )
+        )
+
+        def contradicts(other: Column) -> Column:
+            distance = other["_seen_ms"] - F.col("_opener._seen_ms")
+            is_earlier = other["_seen_at"] < F.col("_opener._seen_at")
+            return is_earlier & distance.between(-self.back_ms, self.ahead_ms)
+
+        firsts = cells.where(F.isnotnull("_opener") & ~F.exists("_around", contradicts)).select(
+            *self.within, F.col("_opener._seen_at").alias(self.order_by), F.lit(True).alias("_new")
+        )
+        is_repeat = F.isnull("_new") & as_column(self.identity).isNotNull()
         marked = countable(messages).join(firsts.hint("merge"), self._row_key, "left")
-        return marked.fillna(True, "is_repeat")
+        return marked.withColumn("is_repeat", is_repeat).drop("_new")
 
     def drop_recent_repeats(
         self,
