@@ -5,6 +5,7 @@ stream time has passed the window's end by the grace period, and drops what arri
 The rule applies per window, so a message can count in some of its windows and miss the others.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,11 @@ from chatpulse.functions.epoch import floor_to, long_literal
 from chatpulse.functions.windows import Windows
 from chatpulse.operators.messages import countable
 from chatpulse.operators.ordered import LEVELS_FOR_ANY_BIGINT, levels_for, with_total_before
-from chatpulse.operators.windowed import WINDOW_BOUNDS, in_windows
-from chatpulse.sources.workspace import MAX_BROADCAST_ROWS, materialize_counted
+from chatpulse.operators.windowed import WINDOW_BOUNDS
+from chatpulse.sources.workspace import MAX_BROADCAST_ROWS, materialize, materialize_counted
+
+_MAX_CLOSER_BYTES = 256 * 2**20
+_SALTS = 16
 
 
 def with_stream_time(
@@ -46,45 +50,67 @@ def replay_counts(
 ) -> DataFrame:
     """Per window, the events that a live count fed in `seq` order accepts (`count`) and drops.
 
-    Events are never sorted: each is compared with the arrival that closes its window. That table
-    has one row per window, so it grows with the period covered and not with the traffic. It is
-    broadcast up to `max_broadcast_windows` rows, and joined by a shuffle beyond.
+    Events are never sorted or copied: each is compared with the arrivals that close the windows of
+    its pane. That table grows with the period covered and not with the traffic. It is broadcast up
+    to `max_broadcast_windows` rows if their bytes allow, and else joined on a salted key, which
+    spreads a crowded pane over tasks.
     """
     if grace_ms < 0:
         raise ValueError(f"the grace period must not be negative, got {grace_ms} ms")
-    closers, size = materialize_counted(_first_closers(events, windows, grace_ms))
-    is_small = size <= max_broadcast_windows
+    rows, key = countable(events).withColumn("pane", windows.pane("timestamp_ms")), ["pane"]
+    last_closed = floor_to(F.col("timestamp_ms") - windows.size_ms - grace_ms, windows.slide_ms)
+    panes, size = materialize_counted(
+        rows.groupBy("pane", last_closed.alias("last_closed")).agg(F.min("seq").alias("seq"))
+    )
+    values = size * (math.ceil(windows.size_ms / windows.slide_ms) + 4)
+    closers = materialize(_closers_by_pane(panes, windows, levels_for(values)))
+    if size <= max_broadcast_windows and 8 * values <= _MAX_CLOSER_BYTES:
+        closers = F.broadcast(closers)
+    else:
+        rows, key = rows.withColumn("salt", F.pmod(F.hash("seq"), F.lit(_SALTS))), ["pane", "salt"]
+        closers = closers.withColumn("salt", F.explode(F.lit(list(range(_SALTS))))).hint("merge")
+
+    missed = F.array_size(F.filter("closers", lambda closer: closer <= F.col("seq")))
+    judged = rows.join(closers, key, "left").withColumn("missed", F.coalesce(missed, F.lit(0)))
+    return accepted_and_dropped(judged, windows, by)
+
+
+def _closers_by_pane(panes: DataFrame, windows: Windows, levels: int) -> DataFrame:
+    """Per `pane`, `closers`: for each of its windows that ever closes, the `seq` that closes it.
+
+    `panes` has the first `seq` of each pane and `last_closed`, the newest window that it closes.
+    """
+    starts = F.concat(F.coalesce(windows.starts("pane"), F.array()), F.array("last_closed"))
+    closer = F.min(F.when(F.col("start") == F.col("last_closed"), F.col("seq"))).alias("closer")
+    holds = F.collect_set(F.when(F.col("start") != F.col("last_closed"), F.col("pane")))
+    by_window = panes.withColumn("start", F.explode(starts)).groupBy("start")
+    by_window = by_window.agg(closer, holds.alias("panes")).withColumn("backwards", -F.col("start"))
 
     # An event that closes a window closes all earlier ones too.
     closings = with_total_before(
-        closers.withColumn("backwards", -F.col("window_start_ms")),
-        "later_closer",
-        "min",
-        F.col("closer"),
-        order_by=["backwards"],
-        levels=levels_for(size),
-    ).select("window_start_ms", F.least("closer", "later_closer").alias("closed_by"))
-    dropped = F.count_if(F.col("seq") >= F.col("closed_by"))
-    return (
-        in_windows(events, windows)
-        .join(F.broadcast(closings) if is_small else closings, "window_start_ms", "left")
-        .groupBy(*by, *WINDOW_BOUNDS)
-        .agg((F.count("*") - dropped).alias("count"), dropped.alias("dropped"))
+        by_window, "later_closer", "min", F.col("closer"), ["backwards"], levels=levels
     )
+    closed_by = F.collect_list(F.least("closer", "later_closer")).alias("closers")
+    return closings.withColumn("pane", F.explode("panes")).groupBy("pane").agg(closed_by)
 
 
-def _first_closers(events: DataFrame, windows: Windows, grace_ms: int) -> DataFrame:
-    """Per window, `closer`: the first `seq`, if any, whose time closes it but no later window."""
-    last_closed = floor_to(F.col("timestamp_ms") - windows.size_ms - grace_ms, windows.slide_ms)
-    starts = F.concat(F.coalesce(windows.starts("pane"), F.array()), F.array("last_closed"))
-    closer = F.min(F.when(F.col("window_start_ms") == F.col("last_closed"), F.col("seq")))
+def accepted_and_dropped(events: DataFrame, windows: Windows, by: Sequence[str] = ()) -> DataFrame:
+    """Per window, the `count` of events that it takes and how many are `dropped`.
+
+    Each event says how many of its windows it has `missed`; those are always the earliest. Events
+    are summed per pane first, and only the sums are copied to the windows.
+    """
+    is_missed = F.col("place") < F.col("missed")
     return (
-        countable(events)
-        .groupBy(windows.pane("timestamp_ms").alias("pane"), last_closed.alias("last_closed"))
-        .agg(F.min("seq").alias("seq"))
-        .withColumn("window_start_ms", F.explode(starts))
-        .groupBy("window_start_ms")
-        .agg(closer.alias("closer"))
+        events.groupBy(*by, windows.pane("timestamp_ms").alias("pane"), "missed")
+        .agg(F.count("*").alias("events"))
+        .select("*", F.posexplode(windows.starts("pane")).alias("place", "window_start_ms"))
+        .withColumn("window_end_ms", windows.end("window_start_ms"))
+        .groupBy(*by, *WINDOW_BOUNDS)
+        .agg(
+            F.sum(F.when(is_missed, 0).otherwise(F.col("events"))).alias("count"),
+            F.sum(F.when(is_missed, F.col("events")).otherwise(0)).alias("dropped"),
+        )
     )
 
 
@@ -95,7 +121,7 @@ def late_messages(messages: DataFrame, windows: Windows, grace_ms: int) -> DataF
         .select(
             *messages.columns,
             (F.col("stream_time_ms") - F.col("timestamp_ms")).alias("lag_ms"),
-            _windows_missed(windows, grace_ms).alias("windows_missed"),
+            windows_missed(windows, grace_ms).alias("windows_missed"),
             windows.count_holding("timestamp_ms").alias("windows_total"),
         )
         .where(F.col("windows_missed") > 0)
@@ -123,7 +149,7 @@ def grace_sweep(messages: DataFrame, windows: Windows, graces_ms: Sequence[int])
         )
 
     graces_ms = sorted(set(graces_ms))
-    misses = [_windows_missed(windows, grace).alias(f"missed_{grace}") for grace in graces_ms]
+    misses = [windows_missed(windows, grace).alias(f"missed_{grace}") for grace in graces_ms]
     held = windows.count_holding("timestamp_ms").alias("held")
     patterns = with_stream_time(messages).groupBy(held, *misses).count()
     return patterns.agg(F.array(*map(losses, graces_ms)).alias("rows")).select(F.inline("rows"))
@@ -149,5 +175,6 @@ def time_jumps(messages: DataFrame, min_jump_ms: int) -> DataFrame:
     )
 
 
-def _windows_missed(windows: Windows, grace_ms: int) -> Column:
+def windows_missed(windows: Windows, grace_ms: int) -> Column:
+    """How many of an event's windows are closed as of its `stream_time_ms`."""
     return windows.count_holding("timestamp_ms", ended_by=F.col("stream_time_ms") - grace_ms)
