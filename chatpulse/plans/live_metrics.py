@@ -126,9 +126,9 @@ def stream_broker_changelogs(
 ) -> DataFrame:
     """Run all three metrics from log to log as in production, and return every published update.
 
-    Each message publishes a new running count for each of its windows, and windows close after the
-    default grace. Pass a Kafka `source` and `sink` to run between brokers; otherwise the logs are
-    files.
+    Each message publishes a new running count for each of its windows, unless its partition's
+    stream time has passed that window by the default grace. Batch cuts make no difference. Pass a
+    Kafka `source` and `sink` to run between brokers; otherwise the logs are files.
     """
     folder = job_folder(spark, "stream_broker_changelogs", output_dir)
     live = _live_metrics(folder, sink, DEFAULT_GRACES_MS, every_update=True)
@@ -202,9 +202,8 @@ def _log_in_order(
     """The caller's log, or else the stored one with each partition in the order of its offsets."""
     if source:
         return iter([source.stream(spark)])
-    return replay_table(
-        spark, RAW_LOG, data_dir, f"{folder}/replay", "record_offset", ["partition_id"], spread=True
-    )
+    path = f"{folder}/replay"
+    return replay_table(spark, RAW_LOG, data_dir, path, "record_offset", ["partition_id"])
 
 
 def _last_values(spark: SparkSession, sink: MetricSink, metrics: Sequence[Metric]) -> DataFrame:

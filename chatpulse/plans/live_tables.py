@@ -23,7 +23,8 @@ from chatpulse.streaming.dedup import start_dedup
 from chatpulse.streaming.replay import replay_table
 from chatpulse.streaming.runtime import Runtime, await_all
 from chatpulse.streaming.serving import AllTimeCounts, BurstTable, Leaderboard, MetricValues
-from chatpulse.streaming.surges import ALERT_SCHEMA, SurgeRule, surge_alerts
+from chatpulse.streaming.surges import SurgeAlerts, SurgeRule
+from chatpulse.streaming.touched import day_part
 
 
 def stream_ingest_messages(
@@ -114,14 +115,17 @@ def stream_learned_trend_alerts(
     data_dir: str,
     output_dir: str | None = None,
     min_score: float = SurgeRule.min_score,
+    grace_ms: int | None = None,
 ) -> DataFrame:
-    """Learn each group's normal 10-second count from the stream, and alert on surges above it."""
+    """Learn each group's normal 10-second count from the stream, and alert on surges above it.
+
+    With `grace_ms`, mentions that come later are logged and listed in the table `counts/dropped`.
+    """
     folder, runtime = _workspace(spark, "stream_learned_trend_alerts", output_dir)
-    table = KeyedTable(spark, f"{folder}/alerts", ALERT_SCHEMA, ["group_name", *WINDOW_BOUNDS])
     for messages in replay_table(spark, ARCHIVE, data_dir, f"{folder}/replay", "seq"):
-        alerts = surge_alerts(messages, SurgeRule(min_score=min_score))
-        await_all(runtime.upsert_into("alerts", alerts, table))
-    return table.read()
+        alerts = SurgeAlerts(messages, folder, SurgeRule(min_score=min_score, grace_ms=grace_ms))
+        await_all(alerts.start(runtime))
+    return alerts.read()
 
 
 def stream_flood_alerts(
@@ -168,7 +172,7 @@ def _catch_up(
     aggregate: DataFrame, runtime: Runtime, folder: str, name: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Upsert a windowed streaming aggregate into the table `name` until its input is used up."""
-    key = [*by, *WINDOW_BOUNDS]
-    table = KeyedTable(aggregate.sparkSession, f"{folder}/{name}", aggregate.schema, key)
+    spark, key, by_day = aggregate.sparkSession, [*by, *WINDOW_BOUNDS], day_part("window_start_ms")
+    table = KeyedTable(spark, f"{folder}/{name}", aggregate.schema, key, part=by_day)
     await_all(runtime.upsert_into(name, aggregate, table))
     return table.read()

@@ -1,8 +1,15 @@
 """Folder operations on whatever file system Spark is configured for (HDFS, object store, local)."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """A pattern, as Spark's readers take them, that matches only `path`."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder, reached through the session's Hadoop configuration."""
 
@@ -21,19 +28,35 @@ class Folder:
         """Create the folder and its parents if they are missing."""
         self._fs.mkdirs(self._root)
 
-    def names(self) -> list[str]:
-        """The names of the entries, sorted; none if the folder does not exist."""
-        if not self._fs.exists(self._root):
+    def names(self, relative_path: str = ".") -> list[str]:
+        """The sorted names of the entries, or of a sub-folder's; none if it does not exist."""
+        if not self.holds(relative_path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root))
+        entries = self._fs.listStatus(self._child(relative_path))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def holds(self, relative_path: str) -> bool:
         """Whether there is a file or folder at `relative_path`."""
         return self._fs.exists(self._child(relative_path))
 
-    def is_complete(self, name: str) -> bool:
-        """Whether the Spark job that wrote the entry `name` finished."""
-        return self.holds(f"{name}/_SUCCESS")
+    def write_text(self, relative_path: str, text: str) -> None:
+        """Write a small new file, which appears whole or not at all."""
+        stream = self._fs.create(self._child(f"{relative_path}.writing"))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(f"{relative_path}.writing", relative_path)
+
+    def read_text(self, relative_path: str) -> str | None:
+        """The contents of a small file, or None if there is none."""
+        if not self.holds(relative_path):
+            return None
+        stream = self._fs.open(self._child(relative_path))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
 
     def size_bytes(self) -> int:
         """The total size of all files below the folder."""

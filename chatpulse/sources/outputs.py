@@ -1,25 +1,37 @@
 """Output tables on plain Parquet, which can be replaced, appended to and upserted safely."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chatpulse.sources.versions import VersionedFolder, written_version
+from chatpulse.sources.versions import PART, VersionedFolder, written_version
 
 COMPACT_AFTER_WRITES = 24
 
+PartFilter = Callable[[str], bool]
+
 
 class Table:
     """A table that is appended to or replaced as a whole.
 
-    Streaming jobs pass their batch id as `version`, which makes each write idempotent.
+    Streaming jobs pass their batch id as `version`, which makes each write idempotent. With `part`,
+    an expression such as a row's day, each of its values is stored, read and compacted by itself.
+    A shuffle then `gather`s each part into few files, which is not worth it for two or three parts.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        part: Column | None = None,
+        gather: bool = True,
+    ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._part, self._gather = part, gather
         self._versions = VersionedFolder(spark, path)
 
     def exists(self, before: int | None = None) -> bool:
@@ -34,19 +46,55 @@ class Table:
         """Add `rows` to the table, and return them as read back."""
         return self._write(rows.select(*self._columns()), snapshot=False, version=version)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table, optionally as it stood before a version."""
-        return self._scan(self._versions.current(before), self.schema)
+    def rewrite(self, rows: DataFrame, parts: Collection[str], version: int) -> None:
+        """Drop all that `parts` hold and add `rows`, in one step. Other parts are not rewritten."""
+        self._versions.fold(self._writer(rows.select(*self._columns())), parts, version)
+
+    def next_version(self) -> int:
+        """The version after the last one that was written completely."""
+        return self._versions.last_version() + 1
+
+    def read(self, before: int | None = None, parts: PartFilter | None = None) -> DataFrame:
+        """The table, optionally as it stood before a version, or only some of its `parts`."""
+        stored = self._versions.parts(before)
+        return self._merge([paths for part, paths in stored.items() if not parts or parts(part)])
+
+    def compact_if_due(self, keep: Column | None = None) -> None:
+        """Rewrite each part that has had many writes as one, with only the rows to `keep`."""
+        stored = self._versions.parts()
+        due = {part: paths for part, paths in stored.items() if len(paths) > COMPACT_AFTER_WRITES}
+        if due:
+            rows = self._merge(list(due.values())).where(F.lit(True) if keep is None else keep)
+            self.rewrite(rows, due, self._versions.last_version())
+
+    def purge(self) -> list[str]:
+        """Remove what this object wrote and is no longer read; list such folders of other runs.
+
+        Earlier versions cannot be read afterwards.
+        """
+        return self._versions.purge()
+
+    def _merge(self, paths_by_part: list[list[str]]) -> DataFrame:
+        return self._scan(paths_by_part, self.schema)
 
     def _columns(self) -> Sequence[Column | str]:
         return self.schema.names
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self._part is None:
+            # One file per task, so that a row's index in its file follows the order of writing.
+            return rows.write.format("parquet").option("maxRecordsPerFile", 0)
+        rows = rows.withColumn(PART, self._part)
+        if self._gather:
+            rows = rows.hint("rebalance", PART)
+        return rows.write.format("parquet").partitionBy(PART)
+
     def _write(self, rows: DataFrame, *, snapshot: bool, version: int | None) -> DataFrame:
-        writer = rows.write.format("parquet")
-        path = self._versions.write(writer, snapshot=snapshot, version=version)
-        return self._scan([path], self.schema)
+        path = self._versions.write(self._writer(rows), snapshot=snapshot, version=version)
+        return self._scan([[path]], self.schema).select(*self.schema.names)
 
-    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, paths_by_part: list[list[str]], schema: StructType) -> DataFrame:
+        paths = [path for paths in paths_by_part for path in paths]
         rows = self.spark.read.schema(schema).parquet(*paths)
         return rows if paths else rows.where(F.lit(False))
 
@@ -56,7 +104,7 @@ class KeyedTable(Table):
 
     An upsert writes only the rows that changed; reading picks each key's newest row. That is the
     one written last, or with `newest_by` the one with the greatest value in that column. Filters
-    on key columns reach the Parquet scan.
+    on key columns reach the Parquet scan. A `part` must follow from the key.
     """
 
     def __init__(
@@ -66,8 +114,9 @@ class KeyedTable(Table):
         schema: StructType | str,
         key: Sequence[str],
         newest_by: str | None = None,
+        part: Column | None = None,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, part)
         self._key = list(key)
         self._newest_by = newest_by
 
@@ -79,23 +128,15 @@ class KeyedTable(Table):
         changes = rows.select(*self._columns(), deleted.alias("_deleted"))
         return self._write(changes, snapshot=False, version=version)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest row of each key, optionally as of before a version."""
-        paths = self._versions.current(before)
-        rows = self._scan(paths, StructType(list(self.schema)).add("_deleted", "boolean"))
-        if len(paths) > 1:
+    def _merge(self, paths_by_part: list[list[str]]) -> DataFrame:
+        rows = self._scan(paths_by_part, StructType(list(self.schema)).add("_deleted", "boolean"))
+        if any(len(paths) > 1 for paths in paths_by_part):
             values = [name for name in rows.columns if name not in self._key]
             recency = F.col(self._newest_by) if self._newest_by else written_version()
             newest = [F.max_by(name, "_recency").alias(name) for name in values]
             rows = rows.withColumn("_recency", recency).groupBy(*self._key).agg(*newest)
         return rows.where(~F.col("_deleted").eqNullSafe(True)).select(*self.schema.names)
 
-    def compact_if_due(self, keep: Column | None = None) -> None:
-        """Fold the upserts into one snapshot once there are many, with only the rows to `keep`."""
-        if len(self._versions.current()) > COMPACT_AFTER_WRITES:
-            rows = self.read() if keep is None else self.read().where(keep)
-            self.replace(rows, version=self._versions.last_version())
-
     def _columns(self) -> Sequence[Column | str]:
         """The first column's metadata tells `load` how to read the files."""
         first, *others = self.schema.names
@@ -108,16 +149,15 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return Table(rows.sparkSession, path, rows.schema).replace(rows)
 
 
-def load(spark: SparkSession, path: str) -> DataFrame:
-    """Read the current contents of any table that this module wrote."""
-    paths = VersionedFolder(spark, path).current()
-    if not paths:
-        raise FileNotFoundError(f"no table has been written to {path}")
-    last_write = spark.read.parquet(paths[-1])
-    if "_deleted" not in last_write.columns:
-        return Table(spark, path, last_write.schema).read()
-    schema = last_write.drop("_deleted").schema
-    return KeyedTable(spark, path, schema, **schema[0].metadata["keyed_table"]).read()
+def load(spark: SparkSession, path: str, part: str | None = None) -> DataFrame:
+    """Read the current contents, or one `part` of them, of any table that this module wrote."""
+    stored = VersionedFolder(spark, path).parts()
+    if not stored:
+        raise FileNotFoundError(f"no rows have been written to {path}")
+    schema = spark.read.parquet(next(iter(stored.values()))[-1]).drop("_deleted").schema
+    layout = schema[0].metadata.get("keyed_table")
+    table = KeyedTable(spark, path, schema, **layout) if layout else Table(spark, path, schema)
+    return table.read(parts=lambda name: part in (None, name))
 
 
 def store_lines(lines: DataFrame, path: str) -> str:

@@ -1,12 +1,17 @@
 """Output folders in which every write goes to a new, numbered sub-folder.
 
-A sub-folder counts once Spark has marked it complete. So a job that dies halfway leaves the output
-as it was, a micro-batch that is delivered again replaces its first attempt, and a job can read the
-output as it stood before the batch it is working on. Files of earlier runs are never touched.
+A sub-folder counts once its marker is written. So a job that dies halfway leaves the output as it
+was, a micro-batch that is delivered again replaces its first attempt, and a job can read the output
+as it stood before the batch it is working on. Files of earlier runs are never touched.
+
+A write may be partitioned by the column `PART`, for example into days. A *fold* then replaces the
+earlier writes of some parts and leaves the others alone.
 """
 
+import json
 import re
 import time
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrameWriter, SparkSession
@@ -14,8 +19,12 @@ from pyspark.sql import functions as F
 
 from chatpulse.sources.files import Folder
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-_NAME = re.compile(rf"v(-?\d+)_(\d+)_({_SNAPSHOT}|{_CHANGES})")
+PART = "part"
+WHOLE = ""
+
+_SNAPSHOT, _CHANGES, _FOLD = "snapshot", "changes", "fold"
+_NAME = re.compile(rf"v(-?\d+)_(\d+)_({_SNAPSHOT}|{_CHANGES}|{_FOLD})")
+_MARKER = "_COMPLETE"
 
 
 class _Write(NamedTuple):
@@ -27,57 +36,119 @@ class _Write(NamedTuple):
     def name(self) -> str:
         return f"v{self.version:08d}_{self.attempt}_{self.kind}"
 
+    def folder_of(self, part: str) -> str:
+        return self.name if part == WHOLE else f"{self.name}/{PART}={part}"
+
+
+class _Marker(NamedTuple):
+    holds: list[str]
+    replaces: list[str]
+
 
 class VersionedFolder:
-    """A folder whose contents are its last snapshot and all changes since. It has one writer."""
+    """A folder whose contents are its last snapshot and all changes since.
+
+    It has one writer, which lists the folder only until its own first write.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        self._own_writes: list[_Write] = []
+        self._complete: dict[_Write, _Marker] = {}
+        self._own_writes: set[_Write] = set()
 
     def write(self, writer: DataFrameWriter, *, snapshot: bool, version: int | None = None) -> str:
         """Save `writer` as `version`, by default the next one, and return the new sub-folder."""
         if version is None:
             version = self.last_version() + 1
-        write = _Write(version, time.time_ns(), _SNAPSHOT if snapshot else _CHANGES)
-        writer.save(self._path(write))
-        if snapshot:
-            self._remove_own_superseded_writes(version)
-        self._own_writes.append(write)
-        return self._path(write)
+        return self._save(writer, version, _SNAPSHOT if snapshot else _CHANGES, replaces=())
 
-    def current(self, before: int | None = None) -> list[str]:
-        """The sub-folders that make up the contents, oldest first, optionally as of a version."""
-        paths: dict[int, str] = {}
-        for write in sorted(self._writes(), reverse=True):
-            wanted = write.version not in paths and (before is None or write.version < before)
-            if wanted and self._folder.is_complete(write.name):
-                paths[write.version] = self._path(write)
-                if write.kind == _SNAPSHOT:
-                    break
-        return list(reversed(paths.values()))
+    def fold(self, writer: DataFrameWriter, parts: Collection[str], version: int) -> None:
+        """Save `writer` in place of all that has been written to `parts`, as part of `version`."""
+        self._save(writer, version, _FOLD, parts)
 
     def last_version(self) -> int:
-        """The newest version, or -1. A writer knows it, and need not list a long history."""
-        writes = self._own_writes[-1:] or self._writes()
-        return max((write.version for write in writes), default=-1)
+        """The newest complete version, or -1."""
+        return max((write.version for write in self._writes()), default=-1)
+
+    def purge(self) -> list[str]:
+        """Remove the superseded parts that this object wrote, and list those of other runs."""
+        needed, left = dict(self._needed(None)), []
+        for write, marker in self._writes().items():
+            for part in set(marker.holds) - needed.get(write, set()):
+                if write in self._own_writes:
+                    self._folder.remove(write.folder_of(part))
+                elif self._folder.holds(write.folder_of(part)):
+                    left.append(self._path(write, part))
+        return sorted(left)
+
+    def parts(self, before: int | None = None) -> dict[str, list[str]]:
+        """The folders that make up each part, oldest first, optionally as of before a version."""
+        paths: dict[str, list[str]] = {}
+        for write, parts in self._needed(before):
+            for part in parts:
+                paths.setdefault(part, []).insert(0, self._path(write, part))
+        return paths
+
+    def current(self, before: int | None = None) -> list[str]:
+        """The sub-folders that the contents are read from, oldest first."""
+        return [self._path(write) for write, _ in self._needed(before)][::-1]
+
+    def _needed(self, before: int | None) -> Iterator[tuple[_Write, set[str]]]:
+        """The writes that still matter, newest first, and which of their parts are read."""
+        writes, settled_versions, replaced = self._writes(), set(), set()
+        for write in sorted(writes, reverse=True):
+            is_too_new = before is not None and write.version >= before
+            if is_too_new or write.version in settled_versions:
+                continue
+            if write.kind != _FOLD:
+                settled_versions.add(write.version)
+            holds, replaces = (set(parts) - replaced for parts in writes[write])
+            if holds or replaces or write.kind == _SNAPSHOT:
+                yield write, holds
+            if write.kind == _SNAPSHOT:
+                return
+            replaced |= replaces
+
+    def _save(
+        self, writer: DataFrameWriter, version: int, kind: str, replaces: Collection[str]
+    ) -> str:
+        writes, write = self._writes(), _Write(version, time.time_ns(), kind)
+        writer.save(self._path(write))
+        entries = [name for name in self._folder.names(write.name) if name[0] not in "._"]
+        marker = _Marker(sorted({name.partition("=")[2] for name in entries}), sorted(replaces))
+        self._folder.write_text(f"{write.name}/{_MARKER}", json.dumps(marker._asdict()))
+        writes[write] = marker
+        self._own_writes.add(write)
+        self._remove_own_superseded_writes(version)
+        return self._path(write)
+
+    def _writes(self) -> dict[_Write, _Marker]:
+        """The complete writes. Markers never change, so each is read once."""
+        if not self._own_writes:
+            matches = filter(None, map(_NAME.fullmatch, self._folder.names()))
+            listed = (_Write(int(match[1]), int(match[2]), match[3]) for match in matches)
+            markers = {write: self._complete.get(write) or self._marker(write) for write in listed}
+            self._complete = {write: marker for write, marker in markers.items() if marker}
+        return self._complete
 
-    def _writes(self) -> list[_Write]:
-        matches = filter(None, map(_NAME.fullmatch, self._folder.names()))
-        return [_Write(int(match[1]), int(match[2]), match[3]) for match in matches]
+    def _marker(self, write: _Write) -> _Marker | None:
+        text = self._folder.read_text(f"{write.name}/{_MARKER}")
+        return None if text is None else _Marker(**json.loads(text))
 
-    def _path(self, write: _Write) -> str:
-        return f"{self._folder.path}/{write.name}"
+    def _path(self, write: _Write, part: str = WHOLE) -> str:
+        return f"{self._folder.path}/{write.folder_of(part)}"
 
     def _remove_own_superseded_writes(self, version: int) -> None:
         """Free this object's writes, except those that a second attempt at `version` would read."""
-        snapshots = [write.version for write in self._own_writes if write.kind == _SNAPSHOT]
-        earlier = [snapshot for snapshot in snapshots if snapshot < version]
-        while earlier and self._own_writes[0].version < earlier[-1]:
-            self._folder.remove(self._own_writes.pop(0).name)
+        needed = {write for write, _ in self._needed(before=version)}
+        for write in [own for own in self._own_writes - needed if own.version < version]:
+            self._folder.remove(write.name)
+            self._own_writes.remove(write)
+            del self._complete[write]
 
 
 def written_version() -> Column:
     """The version of the write that a row was read from."""
-    sub_folder = F.substring_index("_metadata.file_path", "/", -2)
+    folders = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
+    sub_folder = F.substring_index(F.substring_index(folders, f"/{PART}=", 1), "/", -1)
     return F.substr(F.substring_index(sub_folder, "_", 1), F.lit(2)).cast("bigint")

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from chatpulse.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -67,6 +69,21 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` as Parquet in a new shared folder, which is removed again afterwards.
+
+    Unlike with a checkpoint, each reader then pays only for the columns that it needs.
+    """
+    spark, name = rows.sparkSession, f"scratch-{uuid.uuid4().hex}"
+    folder = Folder(spark, f"{shared_folder(spark)}/chatpulse")
+    try:
+        rows.write.parquet(f"{folder.path}/{name}")
+        yield spark.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
+    finally:
+        folder.remove(name)
+
+
 def size_bytes(rows: DataFrame) -> int:
     """Measure how much memory `rows` take: eight bytes a value, plus text and nested values."""
     whole_row = _value_bytes(F.struct("*"), rows.schema)

@@ -1,46 +1,29 @@
 """Publishing every value that a streamed count passes through.
 
-Spark reports a count once per micro-batch. Each event raises it by one, so the values in between
-follow from the new total and from how much the batch added, without ordering any events.
+A count is known once per micro-batch. Each event raises it by one, so the values in between follow
+from the new total and from how much the batch added, without ordering any events.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatpulse.functions.epoch import long_literal
-from chatpulse.functions.windows import Windows
-from chatpulse.operators.windowed import WINDOW_BOUNDS, sum_windows
-
-UPDATES_PER_RUN = 100_000
+from chatpulse.operators.windowed import WINDOW_BOUNDS
 
 _KEY = ["series", *WINDOW_BOUNDS]
+_VALUES_PER_ARRAY = 65_536
 
 
-def totals_and_batch_counts(events: DataFrame, windows: Windows, grace_ms: int | None) -> DataFrame:
-    """Count a stream per `series` and window twice: in total, and for each micro-batch."""
-    scopes = F.explode(F.array(F.lit(None), "batch_time"))
-    twice = events.withColumn("batch_time", F.current_timestamp()).withColumn("scope", scopes)
-    return sum_windows(twice, windows, {"count": F.lit(1)}, ["series", "scope"], grace_ms)
-
-
-def with_added(batch: DataFrame) -> DataFrame:
-    """From one batch of `totals_and_batch_counts`, each window's `count` and what was `added`."""
-    return batch.groupBy(*_KEY).agg(F.max("count").alias("count"), F.min("count").alias("added"))
-
-
-def every_update(changed: DataFrame, run_length: int = UPDATES_PER_RUN) -> list[DataFrame]:
-    """Spell out each value that the `changed` counts passed through, as frames to publish in turn.
+def every_update(changed: DataFrame) -> DataFrame:
+    """Spell out each value up to its `count` that a window passed through as it was `added` to.
 
-    A key's values are published in rising order by one task, as long as a batch adds no more than
-    `run_length` to it. Beyond that, the earlier runs are spread over tasks and go first, so the
-    total is still the last value.
+    A log keeps order only within one writer, so a key's values come from one task, rising. Only
+    the totals are shuffled; the values are generated as they are written, in constant memory.
     """
-    length = long_literal(run_length)
     first = F.col("count") - F.col("added") + 1
-    runs = changed.withColumn("run_end", F.explode(F.sequence("count", first, -length)))
-    values = F.sequence(F.greatest(first, F.col("run_end") - length + 1), "run_end")
-    # The runs are few rows but much work, so adaptive execution must not merge their partitions.
-    runs = runs.repartition(changed.sparkSession.sparkContext.defaultParallelism, *_KEY, "run_end")
-    is_last = F.col("run_end") == F.col("count")
-    parts = [runs.where(~is_last), runs.where(is_last)]
-    return [part.select(*_KEY, F.explode(values).alias("count")) for part in parts]
+    run_starts = F.sequence(first, "count", long_literal(_VALUES_PER_ARRAY))
+    run = F.sequence("run_start", F.least("count", F.col("run_start") + _VALUES_PER_ARRAY - 1))
+    # The totals are few rows but much work, so adaptive execution must not merge their partitions.
+    spread = changed.repartition(changed.sparkSession.sparkContext.defaultParallelism, *_KEY)
+    runs = spread.withColumn("run_start", F.explode(run_starts))
+    return runs.select(*_KEY, F.explode(run).alias("count"))

@@ -1,34 +1,47 @@
 """Running counts kept in a table, for jobs that count inside a batch handler.
 
 Spark's own streaming aggregation cannot follow a batch handler or, in update mode, another
-aggregation. The table is read in every batch, which suits a metric with one series: it has one row
-per window, whatever the traffic.
+aggregation, and it cannot close a window in the middle of a batch. Both kinds of counts here are
+versioned by batch id, so that no batch is added twice. Their `add` takes a batch of events with a
+`series`, and returns the changed windows with their new `count` and what was `added`.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatpulse.operators.windowed import WINDOW_BOUNDS
-from chatpulse.sources.outputs import KeyedTable
+from chatpulse.functions.windows import Windows
+from chatpulse.operators.lateness import accepted_and_dropped, windows_missed
+from chatpulse.operators.messages import countable
+from chatpulse.operators.windowed import WINDOW_BOUNDS, windowed_count
+from chatpulse.sources.concurrency import run_together
+from chatpulse.sources.outputs import KeyedTable, Table
+from chatpulse.sources.workspace import cached
+from chatpulse.streaming.clock import StreamClock
+from chatpulse.streaming.touched import TouchedTimes, day_part
 
 _KEY = ["series", *WINDOW_BOUNDS]
-_SCHEMA = "series string, window_start_ms bigint, window_end_ms bigint, count bigint, added bigint"
+_KEY_SCHEMA = "series string, window_start_ms bigint, window_end_ms bigint"
+_SCHEMA = f"{_KEY_SCHEMA}, count bigint, added bigint"
+
+logger = logging.getLogger(__name__)
 
 
 class RunningCounts:
-    """The totals of one metric, versioned by batch id so that no batch is added twice.
+    """The totals of a metric with few series, whose table is read whole in every batch.
 
     With `grace_ms`, a window closes once an earlier batch has counted in a window that starts that
     long after its end. Closed windows take no more counts and are left out at compaction.
     """
 
-    def __init__(self, spark: SparkSession, path: str, grace_ms: int | None):
+    def __init__(self, spark: SparkSession, path: str, windows: Windows, grace_ms: int | None):
         self._table = KeyedTable(spark, path, _SCHEMA, _KEY)
-        self._grace_ms = grace_ms
+        self._windows, self._grace_ms = windows, grace_ms
         self._newest_start_ms = 0
 
-    def add(self, counts: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch's metric frame; return its windows' new `count`, and what was `added`."""
+    def add(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """Count a batch in the windows that were open when it began."""
         stored, is_open = self._table.read(before=batch_id), F.lit(True)
         if self._grace_ms is not None:
             # Only windows past the newest known one are read, which is none or few.
@@ -37,12 +50,67 @@ class RunningCounts:
             self._newest_start_ms = newest or self._newest_start_ms
             is_open = F.col("window_end_ms") > self._newest_start_ms - self._grace_ms
 
-        totals = (
-            counts.withColumnRenamed("count", "added")
-            .join(stored.drop("added"), _KEY, "left")
-            .where(is_open)
-            .withColumn("count", F.col("added") + F.coalesce("count", F.lit(0)))
-        )
-        changed = self._table.upsert(totals, batch_id)
+        counts = windowed_count(events, "series", self._windows)
+        changed = self._table.upsert(_raised(stored, counts).where(is_open), batch_id)
         self._table.compact_if_due(keep=is_open)
         return changed
+
+
+class ExactCounts:
+    """The totals of any number of series, which do not depend on where batches are cut.
+
+    With `grace_ms`, an event misses each window that ended that long before stream time as of its
+    own arrival. Totals are stored by day, and a batch reads and rewrites only the days it touches.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        windows: Windows,
+        grace_ms: int | None,
+        clock: StreamClock,
+    ):
+        by_day = day_part("window_start_ms")
+        self.totals = KeyedTable(spark, f"{path}/totals", _SCHEMA, _KEY, part=by_day)
+        self.dropped = Table(spark, f"{path}/dropped", f"{_KEY_SCHEMA}, dropped bigint", by_day)
+        self._batch = Table(spark, f"{path}/batch", f"{_KEY_SCHEMA}, count bigint, dropped bigint")
+        self._windows, self._grace_ms, self._clock = windows, grace_ms, clock
+
+    def add(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """Count a batch. What comes too late is logged, and appended to the table `dropped`."""
+        if self._grace_ms is None:
+            counts = self._count(countable(events).withColumn("missed", F.lit(0)), batch_id)
+        else:
+            counts = self._count_timely(events, batch_id)
+        stored = TouchedTimes.of(counts, "window_start_ms").read(self.totals, before=batch_id)
+        changed = self.totals.upsert(_raised(stored, counts), batch_id)
+        self.totals.compact_if_due()
+        return changed
+
+    def _count(self, judged: DataFrame, batch_id: int) -> DataFrame:
+        counts = accepted_and_dropped(judged, self._windows, ["series"])
+        return self._batch.replace(counts, batch_id)
+
+    def _count_timely(self, events: DataFrame, batch_id: int) -> DataFrame:
+        with cached(events):
+            stamped = self._clock.stamp(events, batch_id, events.count())
+            judged = stamped.withColumn("missed", windows_missed(self._windows, self._grace_ms))
+            counts, _ = run_together(
+                events.sparkSession,
+                lambda: self._count(judged, batch_id),
+                lambda: self._clock.advance(events, batch_id),
+            )
+        if lost := counts.agg(F.sum("dropped")).first()[0]:
+            logger.warning("batch %d: dropped %d window updates as late", batch_id, lost)
+            self.dropped.append(counts.where(F.col("dropped") > 0), batch_id)
+            self.dropped.compact_if_due()
+        return counts.where(F.col("count") > 0)
+
+
+def _raised(stored: DataFrame, counts: DataFrame) -> DataFrame:
+    return (
+        counts.withColumnRenamed("count", "added")
+        .join(stored.drop("added"), _KEY, "left")
+        .withColumn("count", F.col("added") + F.coalesce("count", F.lit(0)))
+    )

@@ -12,14 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from chatpulse.definitions import SENDER_RETENTION_MS
 from chatpulse.functions.epoch import as_column
 from chatpulse.operators.dedup import Dedup
-from chatpulse.operators.lateness import with_stream_time
 from chatpulse.operators.messages import countable
-from chatpulse.operators.ordered import levels_for
 from chatpulse.sources.concurrency import run_together
 from chatpulse.sources.outputs import Table
 from chatpulse.sources.workspace import cached
+from chatpulse.streaming.clock import StreamClock
 from chatpulse.streaming.runtime import BatchHandler, Runtime
-from chatpulse.streaming.touched import TouchedTimes
+from chatpulse.streaming.touched import TouchedTimes, day_part
 
 
 def start_dedup(
@@ -43,10 +42,10 @@ def start_dedup(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            size = batch.count()
+            firsts = memory.first_sightings(batch, batch_id, batch.count())
             run_together(
                 batch.sparkSession,
-                lambda: forward(memory.first_sightings(batch, batch_id, size), batch_id),
+                lambda: forward(firsts, batch_id),
                 lambda: memory.remember(batch, batch_id),
             )
 
@@ -57,21 +56,22 @@ class LastingMemory:
     """Remembers every sighting, for replays in which no message may be too late.
 
     Of each cell it stores only the first and last time: whatever a time between them is in reach
-    of, one of the two is in reach of as well.
+    of, one of the two is in reach of as well. They are stored by day, and a batch reads and
+    compacts only the days that it touches.
     """
 
     def __init__(self, messages: DataFrame, path: str, rule: Dedup):
         self._rule = rule
-        schema = _sightings(messages, rule).schema
-        self._sightings = Table(messages.sparkSession, f"{path}/sightings", schema)
+        schema, by_day = _sightings(messages, rule).schema, day_part("timestamp_ms")
+        self._sightings = Table(messages.sparkSession, f"{path}/sightings", schema, by_day)
 
     def first_sightings(self, batch: DataFrame, batch_id: int, _size: int) -> DataFrame:
         """The messages of `batch` that repeat none in it or in an earlier batch."""
         if not self._sightings.exists(before=batch_id):
             return self._rule.drop_repeats(batch)
-        touched = TouchedTimes.of(batch, "timestamp_ms")
-        in_reach = touched.meet("timestamp_ms", margin_ms=self._rule.ahead_ms)
-        return self._rule.drop_repeats(batch, self._sightings.read(before=batch_id).where(in_reach))
+        rule = self._rule
+        in_reach = TouchedTimes.of(batch, "timestamp_ms").widened(rule.back_ms, rule.ahead_ms)
+        return rule.drop_repeats(batch, in_reach.read(self._sightings, batch_id, "timestamp_ms"))
 
     def remember(self, batch: DataFrame, batch_id: int) -> None:
         """Add the sightings of `batch`, for later batches."""
@@ -80,6 +80,7 @@ class LastingMemory:
         ends = cells.agg(F.array(F.min("timestamp_ms"), F.max("timestamp_ms")).alias("ends"))
         times = ends.withColumn("timestamp_ms", F.explode(F.array_distinct("ends")))
         self._sightings.append(times, batch_id)
+        self._sightings.compact_if_due()
 
 
 class ExpiringMemory:
@@ -91,34 +92,21 @@ class ExpiringMemory:
         self._rule, self._retention_ms = rule, retention_ms
         spark = messages.sparkSession
         self._sightings = Table(spark, f"{path}/sightings", _sightings(messages, rule).schema)
-        self._clocks = Table(spark, f"{path}/clocks", self._readings(messages).schema)
+        self._clock = StreamClock(messages, f"{path}/clocks", rule.order_by, rule.within)
 
     def first_sightings(self, batch: DataFrame, batch_id: int, size: int) -> DataFrame:
         """Of the `size` messages in `batch`, those that repeat none that is still remembered."""
-        rule = self._rule
-        timed = with_stream_time(batch, rule.order_by, rule.within, levels_for(size))
-        timed = self._with_clock(timed, self._clocks.read(before=batch_id))
-        timed = timed.withColumn("stream_time_ms", F.greatest("stream_time_ms", "clock_ms"))
+        timed = self._clock.stamp(batch, batch_id, size)
         remembered = self._sightings.read(before=batch_id)
-        return rule.drop_recent_repeats(batch, self._retention_ms, remembered, timed)
+        return self._rule.drop_recent_repeats(batch, self._retention_ms, remembered, timed)
 
     def remember(self, batch: DataFrame, batch_id: int) -> None:
         """Store stream time as of the end of `batch`, and the sightings that have not expired."""
-        readings = self._clocks.read(before=batch_id).unionByName(self._readings(batch))
-        clocks = readings.groupBy(*self._rule.within).agg(F.max("clock_ms").alias("clock_ms"))
-        clocks = self._clocks.replace(clocks, batch_id)
-
+        self._clock.advance(batch, batch_id)
         seen = self._sightings.read(before=batch_id).unionByName(_sightings(batch, self._rule))
+        timed = self._clock.with_reading(seen, before=batch_id + 1)
         is_fresh = F.col("timestamp_ms") >= F.col("clock_ms") - self._retention_ms
-        self._sightings.replace(self._with_clock(seen, clocks).where(is_fresh).distinct(), batch_id)
-
-    def _readings(self, messages: DataFrame) -> DataFrame:
-        return messages.select(*self._rule.within, F.col("timestamp_ms").alias("clock_ms"))
-
-    def _with_clock(self, rows: DataFrame, clocks: DataFrame) -> DataFrame:
-        if self._rule.within:
-            return rows.join(clocks, list(self._rule.within), "left")
-        return rows.withColumn("clock_ms", clocks.scalar())
+        self._sightings.replace(timed.where(is_fresh).distinct(), batch_id)
 
 
 def _sightings(messages: DataFrame, rule: Dedup) -> DataFrame:

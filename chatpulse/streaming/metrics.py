@@ -25,8 +25,9 @@ from chatpulse.sources.logs import MetricSink
 from chatpulse.sources.versions import VersionedFolder
 from chatpulse.sources.workspace import cached
 from chatpulse.streaming.aggregates import without_resends
-from chatpulse.streaming.changelog import every_update, totals_and_batch_counts, with_added
-from chatpulse.streaming.counts import RunningCounts
+from chatpulse.streaming.changelog import every_update
+from chatpulse.streaming.clock import StreamClock
+from chatpulse.streaming.counts import ExactCounts, RunningCounts
 from chatpulse.streaming.dedup import start_dedup
 from chatpulse.streaming.ingest import start_ingest, start_quarantine, stream_landed_messages
 from chatpulse.streaming.runtime import BatchHandler, Runtime, await_all
@@ -56,8 +57,9 @@ class LiveMetrics:
         runtime: where the jobs keep their positions, counts and sightings.
         graces_ms: per topic, how long past its end a window takes late messages. A topic that has
             none takes them forever, and its state keeps growing.
-        every_update: publish each value that a count passes through, and not only its value at the
-            end of each micro-batch.
+        every_update: work record by record. Each value that a count passes through is published,
+            and windows close by the stream time of each record's own log partition, in the arrival
+            order that `dedup` names. Otherwise both happen once per micro-batch.
         tap: is shown the group records that are published.
         dedup: the rule that decides which messages count as active users.
         retention_ms: how long that rule remembers a message; None for ever.
@@ -101,14 +103,14 @@ class LiveMetrics:
         """Start one metric on a stream of decoded messages."""
         if metric.topic == ACTIVE_USERS.topic:
             return self._start_active_users(metric, messages)
-        events, grace_ms = _events(metric, messages), self.graces_ms.get(metric.topic)
         if self.every_update:
-            counts = totals_and_batch_counts(events, metric.windows, grace_ms)
-        else:
-            counts = windowed_count(events, "series", metric.windows, grace_ms)
+            count = self._count_in_table(metric, messages)
+            return self.runtime.for_each_batch(metric.topic, messages, count)
+        events, grace_ms = _events(metric, messages), self.graces_ms.get(metric.topic)
+        counts = windowed_count(events, "series", metric.windows, grace_ms)
 
         def publish(changed: DataFrame, _batch_id: int) -> None:
-            self._publish(metric, with_added(changed) if self.every_update else changed)
+            self._publish(metric, changed)
 
         return self.runtime.for_each_batch(metric.topic, counts, publish)
 
@@ -117,7 +119,7 @@ class LiveMetrics:
         metric = RATE_WITHOUT_RESENDS
         grace_ms = self.graces_ms.get(metric.topic)
         memory_ms = None if grace_ms is None else metric.windows.size_ms + grace_ms
-        count = self._count_in_table(metric, messages.sparkSession)
+        count = self._count_in_table(metric, messages)
         different = without_resends(messages, memory_ms)
         return self.runtime.for_each_batch(metric.topic, different, count)
 
@@ -125,28 +127,27 @@ class LiveMetrics:
         identity = as_column(self.dedup.identity).alias("identity")
         rule = replace(self.dedup, identity="identity")
         senders = messages.select(*rule.within, rule.order_by, identity, "timestamp_ms")
-        count = self._count_in_table(metric, messages.sparkSession)
+        count = self._count_in_table(metric, senders)
         return start_dedup(metric.topic, senders, self.runtime, count, rule, self.retention_ms)
 
-    def _count_in_table(self, metric: Metric, spark: SparkSession) -> BatchHandler:
-        path = self.runtime.folder(metric.topic, "counts")
-        totals = RunningCounts(spark, path, self.graces_ms.get(metric.topic))
+    def _count_in_table(self, metric: Metric, messages: DataFrame) -> BatchHandler:
+        spark, grace_ms = messages.sparkSession, self.graces_ms.get(metric.topic)
+        path, columns = self.runtime.folder(metric.topic, "counts"), ["series", "timestamp_ms"]
+        if self.every_update and metric != RATE_WITHOUT_RESENDS:
+            order_by, within = self.dedup.order_by, self.dedup.within
+            clock = StreamClock(messages, f"{path}/clocks", order_by, within)
+            totals = ExactCounts(spark, path, metric.windows, grace_ms, clock)
+            columns += [*within, order_by]
+        else:
+            totals = RunningCounts(spark, path, metric.windows, grace_ms)
 
         def count_and_publish(batch: DataFrame, batch_id: int) -> None:
-            counts = windowed_count(_events(metric, batch), "series", metric.windows)
-            self._publish(metric, totals.add(counts, batch_id))
+            self._publish(metric, totals.add(_events(metric, batch).select(*columns), batch_id))
 
         return count_and_publish
 
     def _publish(self, metric: Metric, changed: DataFrame) -> None:
-        if not self.every_update:
-            self._send(metric, to_records(changed))
-            return
-        with cached(changed):
-            for counts in every_update(changed):
-                self._send(metric, to_records(counts))
-
-    def _send(self, metric: Metric, records: DataFrame) -> None:
+        records = to_records(every_update(changed) if self.every_update else changed)
         if self.tap is None or metric.topic != GROUP_TRENDS.topic:
             self.sink.publish(metric.topic, records)
             return

@@ -1,21 +1,27 @@
 """Feed a stored table to streaming jobs in a given order.
 
 The files of a table hold its rows in no particular order, and a file stream takes whole files. So
-the table is rewritten once as consecutive slices, each of many files, and these are put into the
-stream's folder one at a time.
+the table is *staged*: rewritten as consecutive slices, which are put into the stream's folder one
+at a time. Every attempt at staging has a folder of its own, and counts once it holds the list of
+the files that it took. A later replay stages only the files that are on no such list.
 """
 
+import json
 import math
+import time
 from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatpulse.sources.files import Folder
+from chatpulse.functions.search import count_below
+from chatpulse.sources.files import Folder, escape_glob
 from chatpulse.sources.inputs import InputTable, batch_bytes
 from chatpulse.sources.workspace import lookup_table
 
 _MIN_SLICES = 2
+_MANIFEST = "_INPUTS"
 
 
 def replay_table(
@@ -25,41 +31,70 @@ def replay_table(
     path: str,
     order_by: str,
     within: Sequence[str] = (),
-    spread: bool = False,
+    slices: int | None = None,
 ) -> Iterator[DataFrame]:
-    """`replay` an input table, in slices of a size that suits the cluster."""
-    slices = max(math.ceil(table.size_bytes(spark, data_dir) / batch_bytes(spark)), _MIN_SLICES)
-    return replay(table.read(spark, data_dir, spread), path, slices, order_by, within)
-
-
-def replay(
-    rows: DataFrame, path: str, slices: int, order_by: str, within: Sequence[str] = ()
-) -> Iterator[DataFrame]:
-    """Yield a stream of `rows` once per slice, each time with one more slice available.
+    """Yield a stream of the table once per slice, each time with one more slice available.
 
     Run the jobs until they have caught up before asking for the next; they then resume from their
     checkpoints. No row comes in an earlier batch than one with a lower `order_by` and the same
-    `within` values. A replay that was broken off continues when given the same `path`.
+    `within` values. By default the `slices` have a size that suits the cluster.
+
+    Given the same `path` again, a replay goes on where it was broken off, and then with the files
+    that have been added to the table. As in any file stream, a file must not change once it is in.
     """
-    folder = Folder(rows.sparkSession, path)
-    if not folder.is_complete("waiting"):
-        if folder.holds("waiting"):
-            raise FileExistsError(f"{path} holds half-written slices; replay into a new folder")
-        sliced = _with_slice(rows, slices, order_by, within)
-        sliced.write.partitionBy("slice").parquet(f"{path}/waiting")
-    Folder(rows.sparkSession, f"{path}/released").create()
-
-    reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+    folder = Folder(spark, path)
+    _stage_new_files(spark, table, data_dir, folder, order_by, within, slices)
+    Folder(spark, f"{path}/released").create()
+
+    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
     stream = reader.parquet(f"{path}/released")
-    waiting = Folder(rows.sparkSession, f"{path}/waiting").names()
-    numbers = sorted(int(name.split("=")[1]) for name in waiting if name.startswith("slice="))
-    for number in numbers:
-        folder.move(f"waiting/slice={number}", f"released/slice-{number}")
+    waiting = sorted(
+        (staging, int(name.removeprefix("slice=")))
+        for staging in _manifests(folder)
+        for name in folder.names(f"staged/{staging}")
+        if name.startswith("slice=")
+    )
+    for staging, number in waiting:
+        folder.move(f"staged/{staging}/slice={number}", f"released/{staging}-{number}")
         yield stream
-    if not numbers:
+    if not waiting:
         yield stream
 
 
+def _manifests(folder: Folder) -> dict[str, dict]:
+    """For each complete staging, the `files` that it took and their `bytes`."""
+    stagings = folder.names("staged")
+    texts = {name: folder.read_text(f"staged/{name}/{_MANIFEST}") for name in stagings}
+    return {name: json.loads(text) for name, text in texts.items() if text is not None}
+
+
+def _stage_new_files(
+    spark: SparkSession,
+    table: InputTable,
+    data_dir: str,
+    folder: Folder,
+    order_by: str,
+    within: Sequence[str],
+    slices: int | None,
+) -> None:
+    earlier = _manifests(folder).values()
+    taken = {file for manifest in earlier for file in manifest["files"]}
+    files = sorted(set(table.read(spark, data_dir).inputFiles()) - taken)
+    if not files:
+        return
+    size = table.size_bytes(spark, data_dir) - sum(manifest["bytes"] for manifest in earlier)
+    slices = slices or max(math.ceil(size / batch_bytes(spark)), _MIN_SLICES)
+    rows = spark.read.schema(table.schema).parquet(*(escape_glob(unquote(uri)) for uri in files))
+
+    # A slice gets at most one file per core, however many tasks hold rows of it.
+    cores = spark.sparkContext.defaultParallelism
+    lane = F.pmod(F.xxhash64(*rows.columns), F.lit(cores))
+    sliced = _with_slice(rows, slices, order_by, within).repartition(slices * cores, "slice", lane)
+    staging = f"staged/{len(earlier):08d}_{time.time_ns()}"
+    sliced.write.partitionBy("slice").parquet(f"{folder.path}/{staging}")
+    folder.write_text(f"{staging}/{_MANIFEST}", json.dumps({"files": files, "bytes": size}))
+
+
 def _with_slice(rows: DataFrame, slices: int, order_by: str, within: Sequence[str]) -> DataFrame:
     """Number the slices by cutting `order_by` at its quantiles."""
     shares = [number / slices for number in range(1, slices + 1)]
@@ -68,5 +103,5 @@ def _with_slice(rows: DataFrame, slices: int, order_by: str, within: Sequence[st
         with_cuts = rows.join(lookup_table(cuts), list(within))
     else:
         with_cuts = rows.withColumn("_cuts", cuts.scalar())
-    passed = F.filter("_cuts", lambda cut: cut < F.col(order_by))
-    return with_cuts.select(*rows.columns, F.array_size(passed).alias("slice"))
+    number = F.least(count_below(F.col("_cuts"), F.col(order_by), slices), F.lit(slices - 1))
+    return with_cuts.select(*rows.columns, number.alias("slice"))

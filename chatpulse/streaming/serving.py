@@ -1,7 +1,8 @@
 """Tables that a stream keeps current: leaderboards, bursts, metric values and all-time counts.
 
 Each class owns one table. `start` runs the job, `apply` is its step for one micro-batch, which can
-be repeated without effect, and `read` returns the table as it stands.
+be repeated without effect, and `read` returns the table as it stands. The tables are stored by day,
+so a batch neither reads nor rewrites the days that it does not touch.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatpulse.definitions import BURST_GAP_MS
-from chatpulse.functions.epoch import HOUR_MS
+from chatpulse.functions.epoch import DAY_MS, HOUR_MS
+from chatpulse.functions.metric_keys import key_start_ms
 from chatpulse.functions.windows import Windows
 from chatpulse.operators.bursts import burst_pieces, join_pieces, named
 from chatpulse.operators.groups import mention_counts
@@ -25,7 +27,7 @@ from chatpulse.sources.inputs import UPDATE_SCHEMA
 from chatpulse.sources.outputs import KeyedTable, Table
 from chatpulse.sources.workspace import cached
 from chatpulse.streaming.runtime import Runtime
-from chatpulse.streaming.touched import TouchedTimes
+from chatpulse.streaming.touched import TouchedTimes, day_part
 
 
 class Leaderboard:
@@ -33,7 +35,8 @@ class Leaderboard:
 
     def __init__(self, spark: SparkSession, path: str, size: int):
         schema = "hour_start_ms bigint, rank int, group_name string, count bigint"
-        self._table = KeyedTable(spark, path, schema, ["hour_start_ms", "rank"])
+        by_day = day_part("hour_start_ms")
+        self._table = KeyedTable(spark, path, schema, ["hour_start_ms", "rank"], part=by_day)
         self._size = size
 
     def start(
@@ -48,7 +51,9 @@ class Leaderboard:
         """Counts only rise, so a new board needs just the old one and the counts that changed."""
         with cached(changed):
             hours = changed.select("hour_start_ms").distinct()
-            boards = self._table.read(before=batch_id).join(hours, "hour_start_ms", "left_semi")
+            touched = TouchedTimes.of(changed, "hour_start_ms")
+            near = touched.read(self._table, batch_id, "hour_start_ms")
+            boards = near.join(hours, "hour_start_ms", "left_semi")
             contenders = (
                 changed.unionByName(boards.drop("rank"))
                 .groupBy("hour_start_ms", "group_name")
@@ -69,7 +74,9 @@ class BurstTable:
     def __init__(self, spark: SparkSession, path: str, gap_ms: int = BURST_GAP_MS):
         schema = "sender string, start_ms bigint, end_ms bigint, messages bigint"
         self._key = ["sender", "start_ms", "end_ms"]
-        self._table = KeyedTable(spark, path, schema, self._key)
+        # The rare burst of over a day is stored apart, so that others are found by their start.
+        start = F.when(F.col("end_ms") - F.col("start_ms") <= DAY_MS, F.col("start_ms"))
+        self._table = KeyedTable(spark, path, schema, self._key, part=day_part(start))
         self._gap_ms = gap_ms
 
     def start(self, messages: DataFrame, runtime: Runtime) -> StreamingQuery:
@@ -93,8 +100,9 @@ class BurstTable:
         return self._table.read()
 
     def _stored_near(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        near = TouchedTimes.of(batch, "timestamp_ms").meet("start_ms", "end_ms", self._gap_ms)
-        stored = self._table.read(before=batch_id).where(near)
+        near = TouchedTimes.of(batch, "timestamp_ms").widened(self._gap_ms, self._gap_ms)
+        stored = self._table.read(batch_id, near.widened(DAY_MS, 0).days())
+        stored = stored.where(near.meet("start_ms", "end_ms"))
         return stored.join(batch.select("sender").distinct(), "sender", "left_semi")
 
     def _changes(self, pieces: DataFrame) -> DataFrame:
@@ -127,10 +135,12 @@ class MetricValues:
             "metric_topic string, record_key string, count bigint, "
             "update_seq bigint, updated_ms bigint"
         )
+        by_day = day_part(key_start_ms("record_key"))
         self._table = KeyedTable(
-            spark, f"{path}/values", schema, UPDATE_KEY, newest_by="update_seq"
+            spark, f"{path}/values", schema, UPDATE_KEY, newest_by="update_seq", part=by_day
         )
-        self.quarantine = Table(spark, f"{path}/quarantine", UPDATE_SCHEMA)
+        by_arrival = day_part(F.unix_millis("broker_time"))
+        self.quarantine = Table(spark, f"{path}/quarantine", UPDATE_SCHEMA, by_arrival)
 
     def start(self, updates: DataFrame, runtime: Runtime) -> StreamingQuery:
         """Upsert updates as they come, in any order."""
@@ -142,6 +152,7 @@ class MetricValues:
             self._table.upsert(latest_updates(batch), batch_id)
             self.quarantine.append(malformed_updates(batch), batch_id)
         self._table.compact_if_due()
+        self.quarantine.compact_if_due()
 
     def read(self) -> DataFrame:
         """`metric_topic`, `record_key`, `count`, `update_seq` and `updated_ms`."""
@@ -152,14 +163,14 @@ class AllTimeCounts:
     """Message and group counts over an archive and the live messages that follow it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._archived = Table(spark, f"{path}/archived", METRIC_SCHEMA)
-        self._table = KeyedTable(spark, f"{path}/metrics", METRIC_SCHEMA, METRIC_KEY)
+        by_day = day_part("window_start_ms")
+        self._archived = Table(spark, f"{path}/archived", METRIC_SCHEMA, by_day)
+        self._table = KeyedTable(spark, f"{path}/metrics", METRIC_SCHEMA, METRIC_KEY, part=by_day)
 
     def start(self, archive: DataFrame, messages: DataFrame, runtime: Runtime) -> StreamingQuery:
         """Load the archive's counts, unless an earlier run has, and add the stream's to them."""
         if not self._table.exists():
-            counts = additive_metrics(archive).sortWithinPartitions("window_start_ms")
-            self._table.replace(self._archived.replace(counts))
+            self._table.replace(self._archived.replace(additive_metrics(archive)))
         live = additive_updates(messages).groupBy(*METRIC_KEY).agg(F.count("*").alias("live"))
         return runtime.for_each_batch("all-time-counts", live, self.apply)
 
@@ -169,8 +180,8 @@ class AllTimeCounts:
         Only the archived counts of touched times are read: hardly any, once the handover is past.
         """
         with cached(changed):
-            touched = TouchedTimes.of(changed, "window_start_ms").meet("window_start_ms")
-            merged = changed.join(self._archived.read().where(touched), list(METRIC_KEY), "left")
+            archived = TouchedTimes.of(changed, "window_start_ms").read(self._archived)
+            merged = changed.join(archived, list(METRIC_KEY), "left")
             total = F.coalesce("count", F.lit(0)) + F.col("live")
             self._table.upsert(merged.withColumn("count", total))
         self._table.compact_if_due()

@@ -1,36 +1,33 @@
 """Alerts on groups whose running count is far above what is normal for them.
 
-Each group keeps its recent window counts as streaming state. What is normal for a window is learned
-from the hours before it, so a late or future-dated message affects only its own time.
+What is normal for a window is learned from the stored counts of the hours before it. A late message
+changes its own window and the history of the later ones, so all of those are scored again, and an
+alert that no longer holds is withdrawn. The alerts thus do not depend on where batches are cut.
 """
 
-import itertools
-import sys
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from chatpulse.definitions import GROUP_TRENDS
-from chatpulse.functions.epoch import END_OF_YEAR_9999_MS, HOUR_MS, MINUTE_MS, to_instant
+from chatpulse.functions.epoch import HOUR_MS, MINUTE_MS
 from chatpulse.functions.windows import Windows
-from chatpulse.operators.messages import has_calendar_time, mentions
-from chatpulse.operators.windowed import in_windows
+from chatpulse.operators.messages import mentions
+from chatpulse.operators.windowed import WINDOW_BOUNDS
+from chatpulse.sources.outputs import KeyedTable
+from chatpulse.streaming.clock import StreamClock
+from chatpulse.streaming.counts import ExactCounts
+from chatpulse.streaming.runtime import Runtime
+from chatpulse.streaming.touched import TouchedTimes, day_part
 
 ALERT_SCHEMA = (
     "group_name string, window_start_ms bigint, window_end_ms bigint, count bigint, "
     "expected double, score double"
 )
 
-_BATCHES_PER_COUNT = 200
-
-# Send this module's code along with the tasks, so that executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_KEY = ["group_name", *WINDOW_BOUNDS]
 
 
 @dataclass(frozen=True)
@@ -44,94 +41,72 @@ class SurgeRule:
         warm_up_ms: how long ago that first mention must be for the level to be trusted.
         min_score: how many standard deviations above the mean make a surge. The variance is taken
             to be at least the mean, as for random arrivals, and at least 1.
-        grace_ms: how late a message may be. It should exceed the lead of the fastest clocks.
+        grace_ms: how long past its end a window takes late mentions; None for ever.
     """
 
     window_ms: int = GROUP_TRENDS.windows.size_ms
     history_ms: int = 6 * HOUR_MS
     warm_up_ms: int = 5 * MINUTE_MS
     min_score: float = 5.0
-    grace_ms: int = 2 * HOUR_MS
-
-
-def surge_alerts(messages: DataFrame, rule: SurgeRule = SurgeRule()) -> DataFrame:
-    """A stream of `ALERT_SCHEMA` rows: one in every batch that adds to a surging window."""
-
-    def update_group(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
-        return _update_group(rule, key[0], chunks, state)
-
-    windows = Windows.tumbling(rule.window_ms)
-    return (
-        in_windows(mentions(messages.where(has_calendar_time())), windows)
-        .select("group_name", "window_end_ms")
-        .mapInArrow(_count_locally, "group_name string, window_end_ms bigint, count bigint")
-        .withColumn("window_end", to_instant("window_end_ms"))
-        .withWatermark("window_end", f"{rule.window_ms + rule.grace_ms} milliseconds")
-        .groupBy("group_name")
-        .applyInPandasWithState(
-            update_group,
-            outputStructType=ALERT_SCHEMA,
-            stateStructType="window_ends_ms array<bigint>, counts array<bigint>",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-
-
-def _count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count before the shuffle, so that a popular group's task gets counts and not mentions."""
-    while chunk := list(itertools.islice(batches, _BATCHES_PER_COUNT)):
-        table = pa.Table.from_batches(chunk)
-        groups = table.group_by(table.column_names, use_threads=False)
-        counts = groups.aggregate([([], "count_all")])
-        yield from counts.rename_columns({"count_all": "count"}).to_batches()
-
-
-def _update_group(
-    rule: SurgeRule, group_name: str, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-
-    ends, counts = (np.array(part, np.int64) for part in (state.get if state.exists else ([], [])))
-    changed = np.array([], np.int64)
-    for chunk in chunks:
-        new_ends, new_counts = chunk["window_end_ms"].to_numpy(), chunk["count"].to_numpy()
-        ends, slots = np.unique(np.concatenate([ends, new_ends]), return_inverse=True)
-        counts = np.bincount(slots, np.concatenate([counts, new_counts])).astype(np.int64)
-        changed = np.union1d(changed, new_ends)
-
-    expected, scores = _scores(rule, ends, counts)
-    surging = (scores >= rule.min_score) & np.isin(ends, changed)
-    needed = ends >= state.getCurrentWatermarkMs() - rule.history_ms
-    state.update((ends[needed].tolist(), counts[needed].tolist()))
-    idle_at_ms = min(int(ends[-1]), END_OF_YEAR_9999_MS) + rule.history_ms
-    state.setTimeoutTimestamp(max(idle_at_ms, state.getCurrentWatermarkMs() + 1))
-    if surging.any():
-        yield pd.DataFrame(
-            {
-                "group_name": group_name,
-                "window_start_ms": ends[surging] - rule.window_ms,
-                "window_end_ms": ends[surging],
-                "count": counts[surging],
-                "expected": expected[surging],
-                "score": scores[surging],
-            }
-        )
-
-
-def _scores(rule: SurgeRule, ends: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each non-empty window, in time order, the mean before it and its standard score."""
-    first = np.searchsorted(ends, ends - rule.history_ms)
-    observed_ms = ends - ends[first]
-    observed_windows = np.maximum(observed_ms // rule.window_ms, 1)
-
-    def trailing_mean(values: np.ndarray) -> np.ndarray:
-        total_before = np.cumsum(values) - values
-        return (total_before - total_before[first]) / observed_windows
-
-    mean = trailing_mean(counts)
-    variance = trailing_mean(counts.astype(np.float64) ** 2) - mean**2
-    scores = (counts - mean) / np.sqrt(np.maximum(variance, np.maximum(mean, 1.0)))
-    return mean, np.where(observed_ms >= rule.warm_up_ms, scores, 0.0)
+    grace_ms: int | None = None
+
+
+class SurgeAlerts:
+    """The table `alerts` below `path`, kept current from a stream of messages in `seq` order."""
+
+    def __init__(self, messages: DataFrame, path: str, rule: SurgeRule = SurgeRule()):
+        spark, windows = messages.sparkSession, Windows.tumbling(rule.window_ms)
+        series = F.col("group_name").alias("series")
+        self._rule, self._mentions = rule, mentions(messages).select("seq", series, "timestamp_ms")
+        clock = StreamClock(self._mentions, f"{path}/clock", "seq")
+        self._counts = ExactCounts(spark, f"{path}/counts", windows, rule.grace_ms, clock)
+        by_day = day_part("window_start_ms")
+        self._alerts = KeyedTable(spark, f"{path}/alerts", ALERT_SCHEMA, _KEY, part=by_day)
+
+    def start(self, runtime: Runtime) -> StreamingQuery:
+        """Count each batch of mentions, and revise the alerts that it bears on."""
+        return runtime.for_each_batch("alerts", self._mentions, self.apply)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Only the touched groups are scored, from their counts within reach of a change."""
+        reach_ms = self._rule.history_ms
+        changed = self._counts.add(batch, batch_id)
+        touched = TouchedTimes.of(changed, "window_start_ms")
+        counts = touched.widened(reach_ms, reach_ms).read(self._counts.totals, before=batch_id + 1)
+        counts = counts.join(changed.select("series").distinct(), "series", "left_semi")
+
+        affected = touched.widened(0, reach_ms)
+        scored = with_scores(counts.withColumnRenamed("series", "group_name"), self._rule)
+        raised = affected.read(self._alerts, batch_id).select(*_KEY, F.lit(True).alias("was"))
+        is_surge = F.coalesce(F.col("score") >= self._rule.min_score, F.lit(False))
+        revised = scored.where(affected.meet("window_start_ms")).join(raised, _KEY, "left")
+        self._alerts.upsert(revised.where(is_surge | F.col("was")), batch_id, delete=~is_surge)
+        self._alerts.compact_if_due()
+
+    def read(self) -> DataFrame:
+        """The alerts that stand, as rows of `ALERT_SCHEMA`."""
+        return self._alerts.read()
+
+    def dropped(self) -> DataFrame:
+        """Per group and window, the mentions that were `dropped` for missing the grace period."""
+        late = self._counts.dropped.read().withColumnRenamed("series", "group_name")
+        return late.groupBy(*_KEY).agg(F.sum("dropped").alias("dropped"))
+
+
+def with_scores(counts: DataFrame, rule: SurgeRule) -> DataFrame:
+    """Add each window's `expected` count, and its standard `score`; null while a group warms up.
+
+    A group has one row per window, so a task's work is bound by time and not by traffic.
+    """
+    start, count = F.col("window_start_ms"), F.col("count").cast("double")
+    history = Window.partitionBy("group_name").orderBy(start).rangeBetween(-rule.history_ms, -1)
+    sums = {
+        "observed_ms": start - F.min(start).over(history),
+        "total": F.sum(count).over(history),
+        "squares": F.sum(count * count).over(history),
+    }
+    windows = F.col("observed_ms") / rule.window_ms
+    mean = F.col("total") / windows
+    variance = F.greatest(F.col("squares") / windows - mean * mean, mean, F.lit(1.0))
+    score = F.when(F.col("observed_ms") >= rule.warm_up_ms, (count - mean) / F.sqrt(variance))
+    return counts.withColumns(sums).withColumns({"expected": mean, "score": score}).drop(*sums)

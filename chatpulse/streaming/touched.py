@@ -7,32 +7,54 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatpulse.functions.epoch import DAY_MS, LONG_MAX, floor_to
+from chatpulse.functions.epoch import DAY_MS, LONG_MAX, as_column, whole_steps
+from chatpulse.sources.outputs import PartFilter, Table
 
-_MAX_RANGES = 16
+_MAX_RANGES = 64
+# Broken clocks can name any day, so all days from the year 2100 on share one part.
+_LAST_DAY = 47_482
+_ANY_DAY = -1
+
+
+def day_part(ms: Column | str) -> Column:
+    """The part of a table stored by day that holds a time. That of null is read with every day."""
+    day = F.least(whole_steps(ms, DAY_MS), F.lit(_LAST_DAY))
+    return F.when(as_column(ms).isNull(), _ANY_DAY).otherwise(day)
 
 
 @dataclass(frozen=True)
 class TouchedTimes:
-    """A few inclusive ranges of non-negative times, newest first."""
+    """A few inclusive ranges of times, newest first."""
 
     ranges: list[tuple[int, int]]
 
     @classmethod
     def of(cls, rows: DataFrame, time_column: str) -> "TouchedTimes":
-        """Ranges that cover all times in a column: one per day, the last for all older days."""
-        days = rows.groupBy(floor_to(time_column, DAY_MS).alias("day_ms"))
-        spans = days.agg(F.min(time_column), F.max(time_column)).orderBy(F.desc("day_ms"))
+        """Ranges that cover a column's non-negative times: one per day, the last for all older."""
+        days = rows.groupBy(day_part(time_column).alias("day"))
+        spans = days.agg(F.min(time_column), F.max(time_column)).orderBy(F.desc("day"))
         ranges = [(first, last) for _, first, last in spans.take(_MAX_RANGES)]
         if len(ranges) == _MAX_RANGES:
             ranges[-1] = (0, ranges[-1][1])
         return cls(ranges)
 
-    def meet(self, start_column: str, end_column: str | None = None, margin_ms: int = 0) -> Column:
-        """A filter, which Parquet can apply, for times or spans within `margin_ms` of a range."""
+    def widened(self, back_ms: int, ahead_ms: int) -> "TouchedTimes":
+        """The ranges with a margin before and after each."""
+        return TouchedTimes([(a - back_ms, min(b + ahead_ms, LONG_MAX)) for a, b in self.ranges])
+
+    def meet(self, start_column: str, end_column: str | None = None) -> Column:
+        """A filter, which Parquet can apply, for times in a range or spans that overlap one."""
         start, end = F.col(start_column), F.col(end_column or start_column)
-        tests = [
-            (end >= first - margin_ms) & (start <= min(last + margin_ms, LONG_MAX))
-            for first, last in self.ranges
-        ]
+        tests = [(end >= first) & (start <= last) for first, last in self.ranges]
         return reduce(or_, tests, F.lit(False))
+
+    def days(self) -> PartFilter:
+        """Selects the parts that `day_part` gives to times in a range."""
+        spans = [[min(ms // DAY_MS, _LAST_DAY) for ms in bounds] for bounds in self.ranges]
+        return lambda part: int(part) == _ANY_DAY or any(a <= int(part) <= b for a, b in spans)
+
+    def read(
+        self, table: Table, before: int | None = None, time_column: str = "window_start_ms"
+    ) -> DataFrame:
+        """The rows in a range, of a table stored by the `day_part` of `time_column`."""
+        return table.read(before, self.days()).where(self.meet(time_column))

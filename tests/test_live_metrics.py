@@ -1,9 +1,10 @@
 """The continuous metrics across batch cuts, restarts, failures and late data."""
 
 import logging
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import replace
 from functools import partial
+from itertools import batched
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +18,13 @@ from chatpulse.definitions import (
 )
 from chatpulse.functions.epoch import DAY_MS
 from chatpulse.operators.dedup import Dedup
-from chatpulse.operators.metrics import from_records, group_trends, message_rate, stack_metrics
+from chatpulse.operators.metrics import (
+    from_records,
+    group_trends,
+    message_rate,
+    stack_metrics,
+    to_records,
+)
 from chatpulse.plans import lateness_sql, live_metrics
 from chatpulse.sources import outputs
 from chatpulse.sources.inputs import MESSAGE_SCHEMA, RECORD_SCHEMA
@@ -208,12 +215,40 @@ def test_changelogs_hold_every_value_of_every_count(spark, tmp_path):
     }
 
 
-def test_a_large_rise_is_spelled_out_in_runs_that_end_with_the_total(spark):
-    bounds = "window_start_ms bigint, window_end_ms bigint"
+def test_a_large_rise_is_published_in_order(spark, tmp_path):
+    bounds, total = "window_start_ms bigint, window_end_ms bigint", 650_000
     schema = f"series string, {bounds}, count bigint, added bigint"
-    earlier, last = every_update(frame(spark, [("a", 0, 1, 30, 23)], schema), run_length=10)
-    assert column(earlier, "count") == list(range(8, 21))
-    assert [row["count"] for row in last.collect()] == list(range(21, 31))
+    sink = FileSink(str(tmp_path))
+    for count, added in ((7, 7), (total, total - 7)):
+        changed = frame(spark, [("a", 0, 1, count, added)], schema)
+        sink.publish("topic", to_records(every_update(changed)))
+
+    log = sink.read(spark, "topic").toArrow().sort_by("log_position")
+    assert log["record_value"].to_pylist() == [str(value) for value in range(1, total + 1)]
+    assert len(log["log_position"].unique()) == total
+
+
+@pytest.mark.parametrize("batch_size", [120, 40])
+def test_windows_close_record_by_record_wherever_batches_are_cut(spark, tmp_path, live, batch_size):
+    rows, grace_ms = odd_tables.messages(240, seed=16), 20_000
+    clocks, accepted, dropped = Counter(), Counter(), 0
+    for offset, row in enumerate(rows):
+        clocks[offset % 2] = max(clocks[offset % 2], row.timestamp_ms)
+        for start in brute_force.window_starts(row.timestamp_ms):
+            is_open = start + 60_000 + grace_ms > clocks[offset % 2]
+            accepted[f"message@{start}->{start + 60_000}"] += is_open
+            dropped += not is_open
+
+    graces_ms = {MESSAGE_RATE.topic: grace_ms}
+    live = replace(live, graces_ms=graces_ms, every_update=True, dedup=PER_PARTITION)
+    records = [record(offset, row, partition=offset % 2) for offset, row in enumerate(rows)]
+    Feed(spark, tmp_path / "log", RECORD_SCHEMA).run(
+        lambda log: live.start_on_log(log, None, [MESSAGE_RATE])[0], *batched(records, batch_size)
+    )
+    expected = {key: list(range(1, count + 1)) for key, count in accepted.items() if count}
+    assert values_by_key(live.sink.read(spark, MESSAGE_RATE.topic)) == expected
+    reported = load(spark, live.runtime.folder(MESSAGE_RATE.topic, "counts/dropped"))
+    assert 0 < dropped == sum(column(reported, "dropped"))
 
 
 def test_rate_with_grace_counts_all_timely_messages_and_reports_the_rest(spark, odd_dir, caplog):

@@ -14,15 +14,26 @@ from chatpulse.operators.bursts import sender_bursts
 from chatpulse.operators.metrics import additive_metrics, group_trends
 from chatpulse.operators.sketches import estimated_senders
 from chatpulse.plans import live_tables
-from chatpulse.sources.inputs import RECORD_SCHEMA, UPDATE_SCHEMA
+from chatpulse.sources.inputs import RAW_LOG, RECORD_SCHEMA, UPDATE_SCHEMA
 from chatpulse.sources.outputs import KeyedTable, load_lines
 from chatpulse.streaming import aggregates, ingest
-from chatpulse.streaming.replay import replay
-from chatpulse.streaming.runtime import await_all, state_report
+from chatpulse.streaming.replay import replay_table
+from chatpulse.streaming.runtime import await_all
 from chatpulse.streaming.serving import AllTimeCounts, BurstTable, Leaderboard, MetricValues
-from chatpulse.streaming.surges import SurgeRule, surge_alerts
+from chatpulse.streaming.surges import SurgeAlerts, SurgeRule
 from tests import odd_tables
-from tests.support import T0, Feed, bag, column, forget_last_commit, frame, instant, message, record
+from tests.support import (
+    T0,
+    Feed,
+    bag,
+    column,
+    forget_last_commit,
+    frame,
+    instant,
+    message,
+    record,
+    write_tables,
+)
 
 WINDOWS = MESSAGE_RATE.windows
 
@@ -42,8 +53,9 @@ def keep_current(spark, tmp_path, feed, runtime):
 
 def test_replay_keeps_each_partitions_order_and_can_be_broken_off(spark, tmp_path, runtime):
     rows, batches = odd_tables.records(90, seed=1), []
-    records = frame(spark, random.Random(1).sample(rows, len(rows)), RECORD_SCHEMA)
-    slices = partial(replay, records, f"{tmp_path}/replay", 3, "record_offset", ["partition_id"])
+    data_dir = write_tables(tmp_path, chat_records=random.Random(1).sample(rows, len(rows)))
+    order = ("record_offset", ["partition_id"])
+    slices = partial(replay_table, spark, RAW_LOG, data_dir, f"{tmp_path}/replay", *order, slices=3)
     for stream in itertools.chain(itertools.islice(slices(), 1), slices(), slices()):
         query = runtime.for_each_batch("job", stream, lambda new, _: batches.append(new.collect()))
         await_all(query)
@@ -145,26 +157,31 @@ def test_replaying_an_export_again_takes_no_file_twice(spark, tmp_path, odd_dir)
     assert len(load_lines(spark, f"{tmp_path}/export").inputFiles()) > 1
 
 
-def test_a_surge_is_judged_by_each_groups_own_level(feed, keep_current):
+def test_a_surge_is_judged_by_its_groups_level_as_it_becomes_known(tmp_path, feed, runtime):
     steady = [message(n, "ann", n * 10_000, ["quiet"] + ["busy"] * (27 + n % 7)) for n in range(60)]
     surge = message(60, "ann", 600_000, ["quiet", "busy", "brand-new"] * 15)
-    surges = surge_alerts(feed.stream)
-
-    alerts, _ = keep_current(surges, steady, [surge, surge])
-    assert alerts.collect() == [("quiet", T0 + 600_000, T0 + 610_000, 30, 1.0, 29.0)]
-    _, query = keep_current(surges, [message(61, "ann", DAY_MS, ["busy"])])
-    assert state_report(query)["held"] == 1
-
-
-def test_surges_equal_scoring_each_window_from_its_history(feed, keep_current):
-    rule = SurgeRule(history_ms=3 * MINUTE_MS, warm_up_ms=MINUTE_MS, min_score=1.51)
-    rows = sorted(odd_tables.messages(600, seed=15), key=lambda row: row.timestamp_ms)
-    counts = Counter(
-        (name, row.timestamp_ms // 10_000)
-        for row in rows
-        for name in row.topics or []
-        if name is not None and row.timestamp_ms >= 0
-    )
+    alerts = SurgeAlerts(feed.stream, str(tmp_path))
+
+    feed.run(lambda _: alerts.start(runtime), steady, [surge, surge])
+    assert alerts.read().collect() == [("quiet", T0 + 600_000, T0 + 610_000, 30, 1.0, 29.0)]
+
+    forget_last_commit(runtime, "alerts")
+    feed.run(lambda _: alerts.start(runtime), [message(61, "ann", 0, ["quiet"] * 100)])
+    assert alerts.read().collect() == []
+
+
+@pytest.mark.parametrize(("batches", "grace_ms"), [(2, None), (6, None), (3, 20_000)])
+def test_surges_equal_scoring_each_window_from_its_history(
+    tmp_path, feed, runtime, batches, grace_ms
+):
+    rule = SurgeRule(10_000, 3 * MINUTE_MS, MINUTE_MS, min_score=1.51, grace_ms=grace_ms)
+    rows, clock, counts, dropped = odd_tables.messages(600, seed=15), 0, Counter(), Counter()
+    for row in rows:
+        for name in row.topics or []:
+            if name is not None and row.timestamp_ms >= 0:
+                clock, window = max(clock, row.timestamp_ms), row.timestamp_ms // 10_000
+                is_open = grace_ms is None or (window + 1) * 10_000 + grace_ms > clock
+                (counts if is_open else dropped)[name, window] += 1
     expected = {}
     for (name, window), count in counts.items():
         history = np.trim_zeros([counts[name, window - back] for back in range(18, 0, -1)], "f")
@@ -172,7 +189,9 @@ def test_surges_equal_scoring_each_window_from_its_history(feed, keep_current):
             score = (count - np.mean(history)) / max(np.var(history), np.mean(history), 1) ** 0.5
             expected |= {(name, window * 10_000): score} if score >= rule.min_score else {}
 
-    cut = rows[300].timestamp_ms // 10_000 * 10_000
-    halves = [list(half) for _, half in itertools.groupby(rows, lambda row: row.timestamp_ms < cut)]
-    alerts, _ = keep_current(surge_alerts(feed.stream, rule), *halves)
-    assert expected and {row[:2]: row.score for row in alerts.collect()} == pytest.approx(expected)
+    alerts = SurgeAlerts(feed.stream, str(tmp_path), rule)
+    feed.run(lambda _: alerts.start(runtime), *itertools.batched(rows, len(rows) // batches))
+    assert expected
+    assert {row[:2]: row.score for row in alerts.read().collect()} == pytest.approx(expected)
+    reported = alerts.dropped().collect()
+    assert {(row[0], row[1] // 10_000): row.dropped for row in reported} == dropped

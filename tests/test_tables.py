@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +51,24 @@ def test_upserts_deletes_and_compaction(spark, tmp_path, monkeypatch):
     assert dict(table.read(before=1).collect()) == {"a": 1, "b": 5, "c": 5, "d": 1}
 
 
+def test_parts_are_read_and_compacted_by_themselves(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "COMPACT_AFTER_WRITES", 2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], part=F.substring("key", 1, 1))
+    table.upsert(pairs(spark, a1=0, b1=0, c1=0), version=0)
+    table.upsert(pairs(spark, a1=1, c1=1), version=1)
+    table.upsert(pairs(spark, a2=2, b1=2, c1=-1), version=2, delete=F.col("value") < 0)
+    files_of_b = table.read(parts=lambda part: part == "b").inputFiles()
+    table.compact_if_due()
+
+    assert sorted(table.read(parts=lambda part: part == "b").inputFiles()) == sorted(files_of_b)
+    assert len(table.read(parts=lambda part: part == "a").inputFiles()) == 1
+    assert dict(outputs.load(spark, str(tmp_path)).collect()) == {"a1": 1, "a2": 2, "b1": 2}
+    assert outputs.load(spark, str(tmp_path), part="b").collect() == [("b1", 2)]
+
+    table.upsert(pairs(spark, a3=3), version=2)
+    assert dict(table.read().collect()) == {"a1": 1, "a3": 3, "b1": 0, "c1": 1}
+
+
 def test_only_own_superseded_writes_are_removed(spark, tmp_path):
     Table(spark, str(tmp_path), SCHEMA).replace(pairs(spark, a=0), version=0)
     (tmp_path / "notes.txt").touch()
@@ -66,6 +85,13 @@ def test_jobs_write_below_the_sessions_checkpoint_folder():
     assert workspace.job_folder(cluster, "job").startswith("hdfs:///shared/chatpulse/job-")
 
 
+def test_a_scratch_table_is_removed_after_use(spark):
+    with workspace.scratch_table(pairs(spark, a=1)) as table:
+        folder = Path(urlparse(table.inputFiles()[0]).path).parent
+        assert table.collect() == [("a", 1)] and folder.exists()
+    assert not folder.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn"))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
