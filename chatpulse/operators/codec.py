@@ -7,7 +7,7 @@ values or nulls. `timestamp` takes a number, cut toward zero, or quoted digits;
 and defaults to 0.
 """
 
-from functools import lru_cache
+from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,19 +15,23 @@ from pyspark.sql import functions as F
 from chatpulse.functions import payloads
 
 MESSAGE_COLUMNS = ("sender", "content", "timestamp_ms", "topics", "topic")
+MESSAGES, QUARANTINE = "messages", "quarantine"
 
 _TEXT_FIELDS = ("sender", "content", "topic")
 
 
-def decode_records(records: DataFrame, fail_on_error: bool = False) -> DataFrame:
+def decode_records(
+    records: DataFrame, fail_on_error: bool = False, repair: bool = False
+) -> DataFrame:
     """Decode the binary `payload` column, adding `error`, the message columns and `time_form`.
 
     `error` is the first that applies of `empty`, `malformed`, `unknown_field` and `wrong_type`;
     with an error, the other new columns are null. `time_form` says how the timestamp was given:
     `number`, `quoted` or `absent`. With `fail_on_error`, an invalid record fails the query instead,
-    naming its `partition_id` and `record_offset`.
+    naming its `partition_id` and `record_offset`. With `repair`, unknown fields are ignored and a
+    string for `topics` is taken as a list of one.
     """
-    decoded = _decoded_text(records.sparkSession)
+    decoded = _decoded_text(records.sparkSession, repair)
     if fail_on_error:
         decoded = F.transform(decoded, _valid_or_fail)
     # Filters are not pushed through a generator, so later ones cannot repeat or skip the parsing.
@@ -51,6 +55,17 @@ def invalid_records(records: DataFrame) -> DataFrame:
     return invalid.select(*records.columns, "error")
 
 
+def sort_records(records: DataFrame, repair: bool = False) -> DataFrame:
+    """Every record, checked once: as message columns, or with its `error` and original payload."""
+    decoded = decode_records(records, repair=repair).drop("time_form")
+    return decoded.withColumn("payload", F.when(F.isnotnull("error"), F.col("payload")))
+
+
+def destination() -> Column:
+    """Where a row of `sort_records` belongs: in `MESSAGES` or in `QUARANTINE`."""
+    return F.when(F.isnull("error"), MESSAGES).otherwise(QUARANTINE)
+
+
 def encode_messages(messages: DataFrame) -> DataFrame:
     """Replace the message columns by `payload`: compact JSON text that spells out nulls."""
     fields = [F.col(column).alias(name) for column, name in zip(MESSAGE_COLUMNS, payloads.FIELDS)]
@@ -58,8 +73,8 @@ def encode_messages(messages: DataFrame) -> DataFrame:
     return messages.withColumn("payload", payload).drop(*MESSAGE_COLUMNS)
 
 
-@lru_cache(maxsize=1)
-def _decoded_text(_spark: SparkSession) -> Column:
+@lru_cache(maxsize=2)
+def _decoded_text(_spark: SparkSession, repair: bool) -> Column:
     """The decoding of `_text` as an array of one struct; large, so it is built once per session.
 
     Each `transform` over that one element names an intermediate result, which is then computed
@@ -68,7 +83,7 @@ def _decoded_text(_spark: SparkSession) -> Column:
     text = F.col("_text")
     plain = F.transform(F.array(payloads.parse_plain(text)), _plain_message)
     checked = F.array(payloads.tag_scalars(text))
-    for step in (_parse, _convert, _checked_message):
+    for step in (_parse, partial(_convert, repair), _checked_message):
         checked = F.transform(checked, step)
     return (
         F.when(payloads.is_plain(text), plain)
@@ -106,14 +121,19 @@ def _parse(tagged: Column) -> Column:
     )
 
 
-def _convert(payload: Column) -> Column:
+def _convert(repair: bool, payload: Column) -> Column:
     fields = {name: payloads.field(payload["parsed"], name) for name in payloads.FIELDS}
+    topics, has_unknown_field = fields["topics"], payload["has_unknown_field"]
+    elements = payloads.as_list(topics)
+    if repair:
+        elements = F.when(payloads.is_string(topics), F.array(topics)).otherwise(elements)
+        has_unknown_field = F.lit(False)
     return F.struct(
         *(value.alias(name) for name, value in fields.items()),
-        payloads.as_list(fields["topics"]).alias("elements"),
+        elements.alias("elements"),
         payloads.as_bigint(fields["timestamp"]).alias("timestamp_ms"),
         payloads.is_one_object(payload["parsed"]).alias("is_one_object"),
-        payload["has_unknown_field"].alias("has_unknown_field"),
+        has_unknown_field.alias("has_unknown_field"),
     )
 
 

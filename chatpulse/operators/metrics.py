@@ -67,9 +67,24 @@ def additive_metrics(messages: DataFrame) -> DataFrame:
 
 
 def all_metrics(messages: DataFrame) -> DataFrame:
-    """All three metrics over a batch of messages."""
-    users = stack_metrics({ACTIVE_USERS: active_users(messages)})
-    return additive_metrics(messages).unionByName(users)
+    """All three metrics over a batch of messages.
+
+    Active users count every anonymous message, so the message rate is that metric over the same
+    messages without their senders. One scan feeds both.
+    """
+
+    def view(metric: Metric, sender: Column, time: Column) -> Column:
+        labels = F.lit(metric.topic).alias("metric_topic"), F.lit(metric.series).alias("series")
+        return F.struct(*labels, sender.alias("sender"), time.alias("timestamp_ms"))
+
+    windows, labels = ACTIVE_USERS.windows, ["metric_topic", "series"]
+    views = F.array(
+        view(ACTIVE_USERS, F.col("sender"), F.col("timestamp_ms")),
+        view(MESSAGE_RATE, F.lit(None), windows.pane("timestamp_ms")),
+    )
+    starts = burst_starts(countable(messages).select(F.inline(views)), by=labels)
+    sliding = sum_windows(starts, windows, {"count": F.col("starts")}, labels)
+    return sliding.unionByName(stack_metrics({GROUP_TRENDS: group_trends(messages)}))
 
 
 def additive_updates(messages: DataFrame) -> DataFrame:

@@ -4,29 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatpulse.functions.epoch import DAY_MS, MINUTE_MS
 from chatpulse.operators import log_quality
-from chatpulse.operators.codec import encode_messages, invalid_records, valid_messages
-from chatpulse.sources.concurrency import run_together
+from chatpulse.operators.codec import (
+    MESSAGE_COLUMNS,
+    destination,
+    encode_messages,
+    sort_records,
+    valid_messages,
+)
 from chatpulse.sources.inputs import ARCHIVE, RAW_LOG
-from chatpulse.sources.outputs import store, store_lines
+from chatpulse.sources.outputs import Table, store, store_lines
 from chatpulse.sources.workspace import job_folder, lookup_table
 
 _POSITION = ("partition_id", "record_offset")
 
 
 def ingest_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Decode the raw log into the table `messages`, and set bad records aside in `quarantine`.
+    """Decode the raw log into typed messages, and set bad records aside with their bytes.
 
-    Quarantined records keep their bytes and get an `error`. A rerun replaces both tables. Returns
-    one row per record, read back from the two.
+    Each payload is checked once. One write fills the parts `messages` and `quarantine` of the table
+    `records`, and a rerun replaces both. Returns one row per record, read back from the two.
     """
     folder = job_folder(spark, "ingest_messages", output_dir)
-    records = RAW_LOG.read(spark, data_dir, spread=True)
-    messages, quarantine = run_together(
-        spark,
-        lambda: store(valid_messages(records.select(*_POSITION, "payload")), f"{folder}/messages"),
-        lambda: store(invalid_records(records), f"{folder}/quarantine"),
-    )
-    return quarantine.select(*_POSITION, "error").unionByName(messages, allowMissingColumns=True)
+    checked = sort_records(RAW_LOG.read(spark, data_dir, spread=True))
+    table = Table(spark, f"{folder}/records", checked.schema, destination(), gather=False)
+    return table.replace(checked).select(*_POSITION, "error", *MESSAGE_COLUMNS)
 
 
 def ingest_until_first_error(

@@ -17,7 +17,7 @@ from chatpulse.operators.windowed import WINDOW_BOUNDS, windowed_count
 from chatpulse.sources.concurrency import run_together
 from chatpulse.sources.inputs import ARCHIVE
 from chatpulse.sources.logs import FileSink, MetricSink
-from chatpulse.sources.outputs import store, store_lines
+from chatpulse.sources.outputs import Table, store, store_lines
 from chatpulse.sources.workspace import job_folder
 
 logger = logging.getLogger(__name__)
@@ -51,10 +51,12 @@ def backfill_all_metrics(
     """
     folder = job_folder(spark, "backfill_all_metrics", output_dir)
     sink = sink or FileSink(f"{folder}/logs")
-    counts = store(metrics.all_metrics(ARCHIVE.read(spark, data_dir)), f"{folder}/metrics")
+    by_topic = F.col("metric_topic")
+    table = Table(spark, f"{folder}/metrics", metrics.METRIC_SCHEMA, by_topic, gather=False)
+    counts = table.replace(metrics.all_metrics(ARCHIVE.read(spark, data_dir)))
 
     def publish(topic: str) -> None:
-        sink.replace(topic, metrics.to_records(counts.where(F.col("metric_topic") == topic)))
+        sink.replace(topic, metrics.to_records(table.read(parts=lambda part: part == topic)))
 
     run_together(spark, *(partial(publish, metric.topic) for metric in METRICS))
     return counts.withColumn("record_key", format_key("series", *WINDOW_BOUNDS))

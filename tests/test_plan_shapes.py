@@ -1,14 +1,17 @@
 """Properties of the physical plans that decide how jobs behave on large, skewed input."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from chatpulse.definitions import MESSAGE_RATE
-from chatpulse.operators import bursts, metrics, senders
+from chatpulse.operators import bursts, lateness, metrics, senders
+from chatpulse.operators.codec import destination, sort_records
 from chatpulse.operators.dedup import Dedup
 from chatpulse.plans.catalog import JOBS
+from chatpulse.sources.inputs import ARCHIVE, RAW_LOG
 from tests.support import T0, bag
 
 CROWD_SIZE = 300_000
@@ -46,6 +49,9 @@ def crowd(spark):
         ("distinct_senders", {"timestamp_ms", "sender"}, 1, 2),
         ("top_groups", {"timestamp_ms", "topics"}, 1, 3),
         ("late_replay_message_rate", {"timestamp_ms", "seq"}, 1, 2),
+        ("dedup_arrival_order", {"timestamp_ms", "seq", "sender"}, 2, 4),
+        ("dedup_with_expiry", {"timestamp_ms", "seq", "sender"}, 4, 11),
+        ("message_rate_changelog", {"timestamp_ms", "seq"}, 2, 7),
     ],
 )
 def test_scans_are_pruned_and_shuffles_few(
@@ -68,7 +74,9 @@ def test_the_dedup_thins_out_a_cell_before_the_shuffle(crowd, final_plan):
     assert re.search(r"WindowGroupLimit .* 1, Partial", final_plan(Dedup().drop_repeats(crowd)))
 
 
-def test_a_crowd_of_searches_is_split_among_tasks(spark, final_plan):
+@pytest.fixture
+def session(spark):
+    """A session in which a few hundred kilobytes already make a partition too large."""
     session = spark.newSession()
     for setting in (
         "advisoryPartitionSizeInBytes",
@@ -76,6 +84,35 @@ def test_a_crowd_of_searches_is_split_among_tasks(spark, final_plan):
         "skewJoin.skewedPartitionThresholdInBytes",
     ):
         session.conf.set(f"spark.sql.adaptive.{setting}", "64k")
+    return session
+
+
+def test_a_crowded_window_of_a_late_replay_is_split_among_tasks(session, monkeypatch):
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    time = f"if(id % 100 = 50, {T0} + 1000 * id, {T0}) AS timestamp_ms"
+    events, joined = session.range(CROWD_SIZE).selectExpr("id AS seq", time), []
+    replay = partial(lateness.replay_counts, events, MESSAGE_RATE.windows, grace_ms=0)
+    assert bag(replay(max_broadcast_windows=0)) == bag(replay())
+
+    monkeypatch.setattr(lateness, "accepted_and_dropped", lambda rows, *_: joined.append(rows))
+    replay(max_broadcast_windows=0)
+    tasks = joined[0].groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("missed")).collect()
+    assert sum(task[1] for task in tasks) == CROWD_SIZE
+    assert max(task[1] for task in tasks) < CROWD_SIZE / 4
+
+
+def test_all_metrics_share_a_scan_between_the_sliding_ones(spark, sample_dir, final_plan):
+    plan = final_plan(metrics.all_metrics(ARCHIVE.read(spark, sample_dir)))
+    assert plan.count("FileScan parquet") == 2
+
+
+def test_ingest_checks_each_payload_once(spark, sample_dir, final_plan):
+    plan = final_plan(sort_records(RAW_LOG.read(spark, sample_dir)).withColumn("to", destination()))
+    assert plan.count("FileScan parquet") == 1
+    assert len([line for line in plan.splitlines() if "from_json" in line]) == 1
+
+
+def test_a_crowd_of_searches_is_split_among_tasks(session, final_plan):
     copies = session.range(CROWD_SIZE).selectExpr(
         "id * 1000 AS seq", "'bot' AS sender", f"{T0} AS timestamp_ms"
     )
