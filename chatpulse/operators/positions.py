@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatpulse.functions.epoch import HOUR_MS, floor_to
 from chatpulse.operators.codec import valid_messages
 from chatpulse.operators.metrics import METRIC_KEY, additive_updates
-from chatpulse.sources.workspace import lookup_table
+from chatpulse.operators.ordered import block_of, levels_for, with_previous, with_total_before
+from chatpulse.sources.workspace import lookup_table, materialize, materialize_counted
 
 POSITION_KEY = ("metric_topic", "partition_id")
 POSITION_SCHEMA = "metric_topic string, partition_id bigint, next_offset bigint"
@@ -50,6 +52,65 @@ def lag(records: DataFrame, positions: DataFrame, jobs: Sequence[str]) -> DataFr
     )
 
 
+def commit_delays(records: DataFrame, commits: DataFrame, jobs: Sequence[str]) -> DataFrame:
+    """Per job and hour of broker time, how long records waited for the first commit past them.
+
+    `reopenings` counts how often a commit set a job back to or before a record that it had passed,
+    which exposes the record to being counted twice.
+
+    Records are not paired with commits. Both are merged by falling offset, in blocks, and each
+    record takes the summary of the nearest committed offset above it.
+    """
+    summary = F.struct("next_offset", "committed_ms", "reopenings").alias("summary")
+    marks = _commit_summaries(commits, jobs).select(*POSITION_KEY, "falling", summary)
+    per_job = records.select(
+        F.explode(F.lit(list(jobs))).alias("metric_topic"),
+        "partition_id",
+        F.bitwise_not("record_offset").alias("falling"),
+        F.unix_millis("broker_time").alias("broker_ms"),
+    )
+    merged = per_job.unionByName(marks, allowMissingColumns=True)
+    merged = merged.withColumn("is_commit", F.isnotnull("summary"))
+    order, wait_ms = ["falling", "is_commit"], F.col("above.committed_ms") - F.col("broker_ms")
+    return (
+        with_total_before(merged, "above", "min", F.col("summary"), order, POSITION_KEY)
+        .where(~F.col("is_commit"))
+        .groupBy("metric_topic", floor_to("broker_ms", HOUR_MS).alias("hour_start_ms"))
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(wait_ms.isNull()).alias("never_committed"),
+            F.coalesce(F.sum("above.reopenings"), F.lit(0)).alias("reopenings"),
+            F.avg(wait_ms).alias("mean_wait_ms"),
+            F.max(wait_ms).alias("max_wait_ms"),
+        )
+    )
+
+
+def _commit_summaries(commits: DataFrame, jobs: Sequence[str]) -> DataFrame:
+    """For the records just below each committed offset: first `committed_ms`, and `reopenings`."""
+    own = commits.where(F.col("metric_topic").isin(*jobs))
+    blocks = [[block_of("commit_seq")], [block_of("commit_seq", level=2)]]
+    linked = with_previous(own, "previous", "next_offset", ["commit_seq"], POSITION_KEY, blocks)
+
+    # Seen from above, a setback starts to reopen records at its old offset and ends at its new one.
+    is_setback = F.coalesce(F.col("previous") > F.col("next_offset"), F.lit(False))
+    commit = F.struct("commit_seq", F.unix_millis("committed_at").alias("ms")).alias("commit")
+    step = (-is_setback.cast("int")).alias("step")
+    ends = linked.select(*POSITION_KEY, "next_offset", commit, step)
+    starts = linked.where(is_setback).select(*POSITION_KEY, "previous", F.lit(None), F.lit(1))
+    offsets, count = materialize_counted(
+        ends.union(starts)
+        .groupBy(*POSITION_KEY, "next_offset")
+        .agg(F.min("commit").alias("commit"), F.sum("step").alias("step"))
+        .withColumn("falling", F.bitwise_not("next_offset"))
+    )
+    from_above = {"order_by": ["falling"], "within": POSITION_KEY, "levels": levels_for(count)}
+    offsets = with_total_before(offsets, "first", "min", F.col("commit"), **from_above)
+    offsets = with_total_before(offsets, "open", "sum", F.col("step"), **from_above)
+    first_ms, reopenings = F.least("commit", "first")["ms"], F.col("open") + F.col("step")
+    return materialize(offsets.withColumns({"committed_ms": first_ms, "reopenings": reopenings}))
+
+
 def counts_changed_by_unread(records: DataFrame, positions: DataFrame) -> DataFrame:
     """The message and group counts that unread records raise, by `added`, to a total of `count`."""
     return (

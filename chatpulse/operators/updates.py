@@ -7,8 +7,15 @@ with the same `update_seq` are copies and count once.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatpulse.functions.metric_keys import is_well_formed, key_end_ms, key_series, key_start_ms
+from chatpulse.functions.metric_keys import (
+    format_key,
+    is_well_formed,
+    key_end_ms,
+    key_series,
+    key_start_ms,
+)
 from chatpulse.operators.ordered import block_of, with_previous
+from chatpulse.operators.windowed import WINDOW_BOUNDS
 
 UPDATE_KEY = ("metric_topic", "record_key")
 
@@ -80,3 +87,26 @@ def audit_updates(updates: DataFrame) -> DataFrame:
         F.max("count").alias("peak_count"),
         (F.max_by("updated_ms", "update_seq") - key_end_ms("record_key")).alias("settle_ms"),
     )
+
+
+def discrepancies(updates: DataFrame, recount: DataFrame) -> DataFrame:
+    """The keys whose last `published` value differs from what was `recounted`, and their `status`.
+
+    That is `missing` if nothing was published, `unexpected` if nothing was counted, and else `high`
+    or `low`. Both sides meet in one aggregation, which thins out a busy key before the shuffle.
+    """
+    key = format_key("series", *WINDOW_BOUNDS).alias("record_key")
+    counted = recount.select("metric_topic", key, F.col("count").alias("recounted"))
+    published, recounted = F.col("published"), F.col("recounted")
+    status = F.when(published.isNull(), "missing").when(recounted == 0, "unexpected")
+    return (
+        parse_updates(updates)
+        .unionByName(counted, allowMissingColumns=True)
+        .groupBy(*UPDATE_KEY)
+        .agg(
+            F.max_by("count", "update_seq").alias("published"),
+            F.coalesce(F.max("recounted"), F.lit(0)).alias("recounted"),
+        )
+        .where(~published.eqNullSafe(recounted))
+        .withColumn("status", status.when(published > recounted, "high").otherwise("low"))
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from chatpulse.plans import (
     backfill,
     consumers,
+    corrections,
     dedup,
     estimates,
     groups,
@@ -28,6 +29,7 @@ _MODULES = (
     lateness,
     consumers,
     backfill,
+    corrections,
     traffic,
     groups,
     estimates,

@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from chatpulse.definitions import GROUP_TRENDS, MESSAGE_RATE, METRICS
 from chatpulse.operators import positions, updates
-from chatpulse.operators.metrics import to_records
+from chatpulse.operators.metrics import all_metrics, to_records
 from chatpulse.sources.concurrency import run_together
-from chatpulse.sources.inputs import METRIC_UPDATES, OFFSET_COMMITS, RAW_LOG
+from chatpulse.sources.inputs import (
+    AUDIT_MESSAGES,
+    AUDIT_UPDATES,
+    METRIC_UPDATES,
+    OFFSET_COMMITS,
+    RAW_LOG,
+)
 from chatpulse.sources.logs import FileSink, MetricSink
 from chatpulse.sources.outputs import Table, store
 from chatpulse.sources.workspace import job_folder
@@ -20,6 +26,12 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.lag(RAW_LOG.read(spark, data_dir), committed, jobs)
 
 
+def commit_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per job and hour how long records waited for a commit, and how often it was undone."""
+    records, commits = RAW_LOG.read(spark, data_dir), OFFSET_COMMITS.read(spark, data_dir)
+    return positions.commit_delays(records, commits, [metric.topic for metric in METRICS])
+
+
 def resume_from_commits(
     spark: SparkSession,
     data_dir: str,
@@ -63,3 +75,9 @@ def compact_metric_updates(
 def metric_update_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each published key for lost, repeated and falling updates, and time its settling."""
     return updates.audit_updates(METRIC_UPDATES.read(spark, data_dir))
+
+
+def reconcile_published_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the keys whose last published value differs from a recount of the audited messages."""
+    recount = all_metrics(AUDIT_MESSAGES.read(spark, data_dir))
+    return updates.discrepancies(AUDIT_UPDATES.read(spark, data_dir), recount)

@@ -75,3 +75,5 @@ BACKFILL = InputTable("chat_backfill", MESSAGE_SCHEMA)
 RAW_LOG = InputTable("chat_records", RECORD_SCHEMA)
 METRIC_UPDATES = InputTable("metric_updates", UPDATE_SCHEMA)
 OFFSET_COMMITS = InputTable("offset_commits", COMMIT_SCHEMA)
+AUDIT_MESSAGES = InputTable("audit_messages", MESSAGE_SCHEMA)
+AUDIT_UPDATES = InputTable("audit_updates", UPDATE_SCHEMA)

@@ -85,7 +85,7 @@ def updates(count: int, seed: int) -> list[tuple]:
 
 
 def write_all(folder: Path, seed: int = 1) -> str:
-    """Write all five input tables, their rows shuffled."""
+    """Write all input tables, their rows shuffled."""
     chance = random.Random(seed)
     everything = messages(700, seed)
     missed = chance.sample(everything, 90)
@@ -103,6 +103,8 @@ def write_all(folder: Path, seed: int = 1) -> str:
         "chat_records": log,
         "metric_updates": updates(400, seed),
         "offset_commits": commits,
+        "audit_messages": everything,
+        "audit_updates": updates(400, seed + 1),
     }
     shuffled = {name: chance.sample(rows, len(rows)) for name, rows in tables.items()}
     return write_tables(folder, **shuffled)

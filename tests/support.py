@@ -12,6 +12,8 @@ import pyarrow.parquet as pq
 
 from chatpulse.sources.inputs import (
     ARCHIVE,
+    AUDIT_MESSAGES,
+    AUDIT_UPDATES,
     BACKFILL,
     METRIC_UPDATES,
     OFFSET_COMMITS,
@@ -20,7 +22,15 @@ from chatpulse.sources.inputs import (
 from chatpulse.streaming.runtime import await_all
 
 T0 = 1_704_067_200_000
-INPUT_TABLES = (ARCHIVE, BACKFILL, RAW_LOG, METRIC_UPDATES, OFFSET_COMMITS)
+INPUT_TABLES = (
+    ARCHIVE,
+    BACKFILL,
+    RAW_LOG,
+    METRIC_UPDATES,
+    OFFSET_COMMITS,
+    AUDIT_MESSAGES,
+    AUDIT_UPDATES,
+)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
