@@ -178,7 +178,9 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     return formatted.withColumns({"turns": F.transform(bodies, turn_of), "loss_text": loss_text})
 
 
-def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def conversation_digests(
+    formatted: DataFrame, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
     """Summarise what can be read back of each conversation, to check an export against its source.
 
     `turns_sha256` covers role, line feed, text, line feed of each of the `n_turns` turns, and

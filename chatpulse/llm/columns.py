@@ -32,7 +32,7 @@ def hash_of(*values: Column | str) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, computing `value` once per row even where `body` reads it per array element."""
+    """`body(value)`, computing `value` once per row even if `body` reads it per array element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -9,7 +9,7 @@ trees are broadcast to the other shards of the bucket. No link is lost either wa
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +56,8 @@ def bucket_masks(count: int, radius: int) -> list[int]:
         and math.comb(blocks + 1, radius) <= _MAX_BUCKETINGS
     ):
         blocks += 1
-    bits = [2 ** (64 * (block + 1) // blocks) - 2 ** (64 * block // blocks) for block in range(blocks)]
+    borders = [2 ** (64 * block // blocks) for block in range(blocks + 1)]
+    bits = [upper - lower for lower, upper in pairwise(borders)]
     return [sum(chosen) for chosen in combinations(bits, blocks - radius)]
 
 
@@ -79,7 +80,8 @@ def _shards(fingerprints: DataFrame, masks: list[int], shard_size: int) -> DataF
 
 def _visits_between_shards(trees: DataFrame) -> DataFrame:
     """Each tree of a split bucket, beside the members (`probes`) of each earlier shard of it."""
-    hosts = trees.where(F.col("shards") > 1).select("bucket", "shard", F.col("nodes").alias("probes"))
+    members = F.col("nodes").alias("probes")
+    hosts = trees.where(F.col("shards") > 1).select("bucket", "shard", members)
     earlier = F.explode(F.sequence(F.lit(0), F.col("shard") - 1)).alias("shard")
     sent = trees.where(F.col("shard") > 0).select("bucket", earlier, "nodes", "parents")
     visits = hosts.join(broadcast_if_small(sent), ["bucket", "shard"])

@@ -118,4 +118,5 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = DOCUMENTS.read(spark, data_dir, spread=True)
     model = train_quality_model(docs, LABELS.read(spark, data_dir).where(~held_out))
     predicted = (F.col("score") >= MIN_GOOD_SCORE).cast("int").alias("predicted")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

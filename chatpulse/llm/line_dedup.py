@@ -70,7 +70,8 @@ def later_matches(
     threshold = Fraction(min_similarity).limit_denominator(10_000)
     if not 0 < threshold <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
-    texts = docs.withColumns(_document_key()).select("doc", "text_hash", or_empty("text").alias("text"))
+    keyed = docs.withColumns(_document_key())
+    texts = keyed.select("doc", "text_hash", or_empty("text").alias("text"))
     lines = materialize(_signed_lines(texts, threshold, frequency_bits, tile_size))
 
     # Only the first of equal lines enters the join.
@@ -150,7 +151,8 @@ def _verified(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> D
         united = F.size(sets[0]) + F.size(sets[1]) - shared
         return shared * threshold.denominator >= united * threshold.numerator
 
-    word_sets = F.array(*(F.array_distinct(words_of(side)) for side in ("content", "match_content")))
+    sides = ("content", "match_content")
+    word_sets = F.array(*(F.array_distinct(words_of(side)) for side in sides))
     return (
         candidates.join(lines, ["doc", "line"])
         .join(matches, ["match_doc", "match_line"])

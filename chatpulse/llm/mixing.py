@@ -65,7 +65,8 @@ def mix_sources(
     quotas = _quotas(_sized(docs, seed), weights, budget_share, max_epochs)
     whole = F.array_repeat(F.lit(2**_DRAW_BITS), F.col("epochs").cast("int"))
     limit = unused_name(docs)
-    passes = quotas.select("source", F.explode(F.array_append(whole, F.col("threshold"))).alias(limit))
+    limits = F.array_append(whole, F.col("threshold"))
+    passes = quotas.select("source", F.explode(limits).alias(limit))
     repeated = attach(docs, lookup_table(passes), _BY_SOURCE, "inner")
     return repeated.where(_draw(seed) < F.col(limit)).drop(limit)
 
@@ -76,10 +77,13 @@ def _draw(seed: int) -> Column:
 
 def _sized(docs: DataFrame, seed: int) -> DataFrame:
     size = F.size(words_of("text")).cast("bigint")
-    return materialize(docs.select("doc_id", "source", size.alias("size"), _draw(seed).alias("draw")))
+    draw = _draw(seed).alias("draw")
+    return materialize(docs.select("doc_id", "source", size.alias("size"), draw))
 
 
-def _quotas(sized: DataFrame, weights: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
+def _quotas(
+    sized: DataFrame, weights: DataFrame, budget_share: float, max_epochs: int
+) -> DataFrame:
     """Each source's `source_size`, `target`, whole `epochs` and `threshold` for the rest."""
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("the budget cannot be negative, and max_epochs must be at least 1")
@@ -91,13 +95,13 @@ def _quotas(sized: DataFrame, weights: DataFrame, budget_share: float, max_epoch
     target = _capped_share(sources, budget_share, max_epochs)
     words, epoch = F.round(target).cast("bigint"), F.greatest("source_size", F.lit(1))
     epochs = F.call_function("div", words, epoch)
-    targets = sources.select("source", "source_size", target.alias("target"), epochs.alias("epochs"))
+    targets = sources.withColumns({"target": target, "epochs": epochs}).drop("weight")
     thresholds = _thresholds(sized, sources.select("source", (words % epoch).alias("wanted")))
     return attach(targets, thresholds, _BY_SOURCE).fillna(0, "threshold")
 
 
 def _capped_share(sources: DataFrame, budget_share: float, max_epochs: int) -> Column:
-    """Raise the words per unit of weight until the uncapped sources absorb what the others cannot."""
+    """Raise the words per unit of weight until uncapped sources absorb what the others cannot."""
     cap, weight = F.col("source_size") * max_epochs, F.col("weight")
     level = 0.0
     while True:
@@ -120,7 +124,10 @@ def _thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
         boundaries = materialize(
             attach(sized, broadcast_if_small(searching), in_boundary, "inner")
             .groupBy("source", "wanted", F.shiftright("draw", shift).alias("bucket"))
-            .agg(F.sum("size").alias("words"), (F.min("draw") < F.max("draw")).alias("is_divisible"))
+            .agg(
+                F.sum("size").alias("words"),
+                (F.min("draw") < F.max("draw")).alias("is_divisible"),
+            )
             .withColumn("wanted", wanted - words_before)
             .where((wanted > 0) & (wanted <= words))
         )

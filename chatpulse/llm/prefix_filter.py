@@ -185,7 +185,8 @@ def _candidates(
         overlap = _ceil_times(total, overlap_share)
         passes = (different <= total - 2 * overlap) & (tokens_left[other] >= overlap)
         passes &= (role[other] & _INDEXED > 0) & (other != probe)
-        passes &= np.where(doc[other] == doc[probe], line[other] <= line[probe], doc[other] < doc[probe])
+        is_not_below = (doc[other] == doc[probe]) & (line[other] <= line[probe])
+        passes &= (doc[other] < doc[probe]) | is_not_below
         return probe[passes], other[passes], different[passes]
 
     stride = _FIRST_STRIDE

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatpulse.functions.search import count_below
 from chatpulse.llm.columns import cell_count
 
 _PUSH, _PROBE, _POP = 1, 0, -1
@@ -68,12 +69,4 @@ def _cell_finder(keys: DataFrame) -> Callable[[Column], Column]:
     sample = keys.where(is_cut).select(F.substring("key", 1, _CUT_CHARS)).take(2 * cells)
     ordered = sorted({row[0] for row in sample})
     cuts = F.from_json(F.lit(json.dumps(ordered)), "array<string>").cast("array<binary>")
-    strides = F.lit([2**power for power in range(len(ordered).bit_length(), -1, -1)])
-
-    def cell_of(key: Column) -> Column:
-        def advance(cell: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, cell + stride - 1) <= key, cell + stride).otherwise(cell)
-
-        return F.aggregate(strides, F.lit(0), advance)
-
-    return cell_of
+    return lambda key: count_below(cuts, key, len(ordered))

@@ -120,7 +120,10 @@ def judge_quality(
     its own. Repeated rows count and are judged each time. Other columns are ignored.
     """
     counted = docs.select(
-        "doc_id", *_GROUP, hash_of("text").alias("text_hash"), F.inline(F.array(text_counts("text")))
+        "doc_id",
+        *_GROUP,
+        hash_of("text").alias("text_hash"),
+        F.inline(F.array(text_counts("text"))),
     )
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)

@@ -32,6 +32,8 @@ _MULTIPLIER = 0x9E37_79B9_7F4A_7C15
 _SIEVE_BITS = 22
 _WINDOWS_PER_STEP = 2**19
 
+Shingles = tuple[np.ndarray, np.ndarray]
+
 
 class Passages(NamedTuple):
     """Texts as the `hashes` and character `lengths` of their words, cut by `offsets`."""
@@ -49,7 +51,7 @@ class Passages(NamedTuple):
         lengths = pc.utf8_length(words.vocabulary).to_numpy()
         return cls(words.offsets, hash_strings(words.vocabulary)[words.ids], lengths[words.ids])
 
-    def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+    def shingles(self, width: int) -> Shingles:
         """The hash and weight of the shingle at each word, including those that span two texts."""
         count = max(len(self.hashes) - width + 1, 0)
         hashes, weights = self.hashes[:count].copy(), self.lengths[:count].copy()
@@ -70,6 +72,12 @@ class Match(NamedTuple):
     distance: int
     similarity: float
 
+    def beats(self, rival: "Match | None") -> bool:
+        """Whether this window is more similar than the rival, or as similar and earlier."""
+        if rival is None:
+            return True
+        return (self.similarity, rival.first_word) > (rival.similarity, self.first_word)
+
 
 class HammingIndex:
     """Fingerprints in numbered groups, looked up by group and Hamming distance.
@@ -114,7 +122,8 @@ class ItemIndex:
         self._offsets, self._shingles = items.offsets, items.shingles(shingle_words)
         starts, sizes = items.offsets[:-1], np.diff(items.offsets)
         self._sizes = np.unique(sizes)
-        self._hamming = HammingIndex(majority_bits(items.hashes, starts, starts + sizes), sizes, radius)
+        fingerprints = majority_bits(items.hashes, starts, starts + sizes)
+        self._hamming = HammingIndex(fingerprints, sizes, radius)
 
         _, inside = expand_ranges(starts, sizes - shingle_words + 1)
         self._known = np.unique(self._shingles[0][inside])
@@ -124,22 +133,23 @@ class ItemIndex:
     def search(self, texts: Passages) -> list[Match]:
         """The best window for each text and item that match; of equally good ones the first."""
         shingles, best = texts.shingles(self._width), {}
+        for text, item, start, end, distance in self._candidates(texts, shingles):
+            origin, rival = int(texts.offsets[text]), best.get((text, item))
+            match = Match(text, item, start - origin, end - origin, distance, similarity=1.0)
+            if match.beats(rival):
+                match = match._replace(similarity=self._similarity(shingles, start, end, item))
+                if match.similarity >= self._min_similarity and match.beats(rival):
+                    best[text, item] = match
+        return list(best.values())
+
+    def _candidates(self, texts: Passages, shingles: Shingles) -> Iterator[list[int]]:
+        """The text, item, start, end and distance of each window that is near an item."""
         for text, start, end, size in self._windows(texts, *shingles):
             fingerprints = _window_fingerprints(texts.hashes, start, end)
             for pairs in self._hamming.near(fingerprints, size):
-                for distance, window, item in sorted(pairs.tolist()):
-                    key = int(text[window]), item
-                    first, last = int(start[window]), int(end[window])
-                    rival = best.get(key, (self._min_similarity, -np.inf))
-                    if (1.0, -first) > rival[:2]:
-                        score = self._similarity(shingles, first, last, item), -first
-                        if score > rival[:2]:
-                            best[key] = (*score, last, distance)
-        return [
-            Match(text, item, -minus_first - origin, last - origin, distance, similarity)
-            for (text, item), (similarity, minus_first, last, distance) in best.items()
-            for origin in [int(texts.offsets[text])]
-        ]
+                distance, window, item = pairs[np.argsort(pairs[:, 0], kind="stable")].T
+                found = np.column_stack([text[window], item, start[window], end[window], distance])
+                yield from found.tolist()
 
     def _windows(
         self, texts: Passages, hashes: np.ndarray, weights: np.ndarray
@@ -169,14 +179,15 @@ class ItemIndex:
             if len(row):
                 yield text[row, 0], start[row, 0], end[row, column], self._sizes[column]
 
-    def _similarity(self, shingles: tuple[np.ndarray, ...], start: int, end: int, item: int) -> float:
+    def _similarity(self, shingles: Shingles, start: int, end: int, item: int) -> float:
         window = self._bag(shingles, start, end)
         wanted = self._bag(self._shingles, *self._offsets[item : item + 2])
         return (window & wanted).total() / (window | wanted).total()
 
-    def _bag(self, shingles: tuple[np.ndarray, ...], start: int, end: int) -> Counter:
+    def _bag(self, shingles: Shingles, start: int, end: int) -> Counter:
         bag = Counter()
-        for shingle, weight in zip(*(part[start : end - self._width + 1].tolist() for part in shingles)):
+        hashes, weights = (part[start : end - self._width + 1].tolist() for part in shingles)
+        for shingle, weight in zip(hashes, weights):
             bag[shingle] += weight
         return bag
 

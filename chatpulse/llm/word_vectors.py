@@ -28,7 +28,8 @@ def learn_contexts(docs: DataFrame, slot_bits: int = SLOT_BITS) -> np.ndarray:
     """The context vectors of all words in `text`: one column of unit length for each slot."""
     sums = count_over_texts(docs.select("text"), slot_bits + _DIMENSION_BITS, _add_neighbours)
     vectors = sums.reshape(-1, _DIMENSIONS).T
-    return np.ascontiguousarray(vectors / np.maximum(np.linalg.norm(vectors, axis=0), 1), np.float32)
+    lengths = np.maximum(np.linalg.norm(vectors, axis=0), 1)
+    return np.ascontiguousarray(vectors / lengths, np.float32)
 
 
 def pool(texts: pa.Array, contexts: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from chatpulse.llm.tables import CONVERSATIONS
 from tests.llm.corpus import table, with_clashes
 from tests.support import bag
 
-PIECES = ["<turn>", "</turn>", "<sep>", "<|end|>", "\\", "<\\", "<", "turn>", "\n", "\U0001f680", "$1"]
+PIECES = [*r"<turn> </turn> <sep> <|end|> \ <\ < turn> $1".split(), "\n", "\U0001f680"]
 
 
 def hostile_turns(count, seed):
@@ -49,7 +49,8 @@ def test_the_layout_and_mask_of_a_conversation(spark):
 
 
 @pytest.mark.parametrize(
-    ("template", "max_turns"), [(ChatTemplate(), 512), (ChatTemplate("<|go|>", "<|s|>", "<|end|>"), 3)]
+    ("template", "max_turns"),
+    [(ChatTemplate(), 512), (ChatTemplate("<|go|>", "<|s|>", "<|end|>"), 3)],
 )
 def test_hostile_turns_survive_the_round_trip(spark, template, max_turns):
     rows = hostile_turns(200, seed=1)
@@ -68,14 +69,14 @@ def test_hostile_turns_survive_the_round_trip(spark, template, max_turns):
     def digests(conv_id, own):
         whole = "".join(f"{role}\n{text}\n" for role, text in own)
         loss = "".join(text for role, text in own if role == "assistant")
-        whole_hash, loss_hash = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss))
+        whole_hash, loss_hash = (hashlib.sha256(t.encode()).hexdigest() for t in (whole, loss))
         return conv_id, len(own), whole_hash, len(loss), loss_hash
 
     summary = conversation_digests(formatted, template).drop("formatted_chars")
     assert bag(summary) == bag(digests(*pair) for pair in expected.items())
 
 
-@pytest.mark.parametrize(("rows", "lengths"), [([], []), ([(None, None, None, None)], [(None, 18)])])
+@pytest.mark.parametrize(("rows", "lengths"), [([], []), ([(None,) * 4], [(None, 18)])])
 def test_empty_input_and_empty_turns(spark, rows, lengths):
     summary = conversation_digests(format_conversations(table(spark, rows, CONVERSATIONS.schema)))
     assert summary.select("conv_id", "formatted_chars").collect() == lengths

@@ -44,7 +44,8 @@ def drifting_texts(seed):
         words = list(chance.choice(lines)) if number % 4 else fresh
         for _ in range(chance.randrange(2 + len(words) // 5)):
             place = chance.randrange(len(words) + 1)
-            words[place : place + chance.randrange(2)] = chance.choices(fresh, k=chance.randrange(2))
+            inserted = chance.choices(fresh, k=chance.randrange(2))
+            words[place : place + chance.randrange(2)] = inserted
         lines.append(words)
     chance.shuffle(lines)
     return ["\n".join(map(" ".join, lines[first::60])) for first in range(60)]
@@ -60,7 +61,8 @@ def test_the_job_equals_comparing_all_lines(spark, corpus_dir):
         return doc, text and "\n".join(kept), len(removed), removed
 
     assert repeated
-    assert bag(jobs.deduplicated_lines(spark, corpus_dir)) == bag(cleaned(*p) for p in texts.items())
+    expected = bag(cleaned(doc, text) for doc, text in texts.items())
+    assert bag(jobs.deduplicated_lines(spark, corpus_dir)) == expected
 
 
 @pytest.mark.parametrize(
@@ -72,7 +74,7 @@ def test_the_filters_lose_no_match(spark, threshold, frequency_bits, tile_size):
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 97)
     matches = later_matches(documents(session, texts), float(threshold), frequency_bits, tile_size)
     found, lines = matches.collect(), word_sets(dict(enumerate(texts)))
-    assert sorted(row[:2] for row in found) == sorted(repeated_lines(dict(enumerate(texts)), threshold))
+    assert bag(row[:2] for row in found) == bag(repeated_lines(dict(enumerate(texts)), threshold))
     for row in found:
         assert row[3:] < row[:2] and is_similar(lines[row[:2]], lines[row[3:]], threshold)
 
@@ -91,7 +93,7 @@ def test_a_family_of_similar_lines_is_not_expanded_into_pairs(spark, monkeypatch
 
 
 def test_repeated_rows_shared_ids_and_very_many_lines(spark):
-    rows = [(1, "a\nb\na"), (1, "a\nb\na"), (2, "b"), (3, "x y"), (3, "y x"), (None, "z\n" * 50_000)]
+    rows = [(1, "a\nb\na")] * 2 + [(2, "b"), (3, "x y"), (3, "y x"), (None, "z\n" * 50_000)]
     docs = with_clashes(table(spark, rows), "doc", "line", "removed_lines")
     cleaned = dedup_lines(docs, frequency_bits=8).collect()
     assert all(row.doc == row.line == row["a.b"] == "mine" for row in cleaned)

@@ -65,7 +65,7 @@ def test_a_smaller_mix_is_part_of_a_larger_one(spark, skewed):
 
 
 def test_the_mix_repeats_rows_as_planned_and_keeps_their_columns(spark):
-    rows = [(1, "a b", None, "x"), (1, "a b", None, "x"), (None, None, None, "x"), (2, "c", None, "y")]
+    rows = [(1, "a b", None, "x")] * 2 + [(None, None, None, "x"), (2, "c", None, "y")]
     docs = with_clashes(table(spark, rows), "size", "draw", "threshold", "weight")
     shares = weights(spark, ("x", 1), ("x", 1), ("y", None), ("absent", 5))
     mixed = mix_sources(docs, shares, budget_share=100)

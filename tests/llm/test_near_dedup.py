@@ -43,7 +43,8 @@ def clustered(count, seed):
 
 
 def test_the_job_equals_comparing_all_pairs(spark, corpus_dir):
-    prints = {row.doc_id: fingerprint(row.text) for row in DOCUMENTS.read(spark, corpus_dir).collect()}
+    docs = DOCUMENTS.read(spark, corpus_dir).collect()
+    prints = {row.doc_id: fingerprint(row.text) for row in docs}
     links = [(a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= 4]
     components = smallest_reachable(prints, links)
     expected = [(doc, f"{prints[doc]:016x}", components[doc]) for doc in prints]
@@ -52,7 +53,8 @@ def test_the_job_equals_comparing_all_pairs(spark, corpus_dir):
 
 
 def test_a_short_text_is_one_shingle_with_sparks_own_hash(spark):
-    hashes = documents(spark, [" A\n\u00c9 "]).select(simhash("text"), F.xxhash64(F.lit("a \u00c9")))
+    docs = documents(spark, [" A\nÉ "])
+    hashes = docs.select(simhash("text"), F.xxhash64(F.lit("a É")))
     assert len(set(hashes.first())) == 1
 
 
@@ -61,7 +63,7 @@ def test_a_tree_returns_exactly_the_nodes_within_the_radius(radius):
     nodes = np.array(clustered(400, seed=1), np.uint64)
     forest = Forest.grow(np.array([0, 1, 150, len(nodes)]), nodes)
     trees = np.arange(len(nodes)) % 3
-    found = [pair for probe, node in forest.search(nodes, trees, radius) for pair in zip(probe, node)]
+    found = [pair for portion in forest.search(nodes, trees, radius) for pair in zip(*portion)]
     assert sorted(found) == [
         (probe, node)
         for probe, tree in enumerate(trees)
@@ -82,7 +84,8 @@ def test_close_fingerprints_share_a_bucket_at_any_corpus_size(count, masks):
 def test_split_buckets_lose_no_link(spark):
     values = np.array(clustered(500, seed=2), np.uint64).view(np.int64).tolist()
     links = {(a, b) for a in values for b in values if ((a ^ b) % 2**64).bit_count() <= 4}
-    found = hamming_links(table(spark, zip(values), "fingerprint bigint"), 4, shard_size=8).collect()
+    fingerprints = table(spark, zip(values), "fingerprint bigint")
+    found = hamming_links(fingerprints, 4, shard_size=8).collect()
     assert smallest_reachable(values, found) == smallest_reachable(values, links)
 
 

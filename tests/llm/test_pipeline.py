@@ -25,10 +25,11 @@ JVM_ONLY = [
 def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     item = prose(25, 500)
     clean = [(n, prose(100, n), "en", ["a", "b", None][n % 3]) for n in range(90)]
-    junk = [(100 + n, text) for n, text in enumerate([*ODD_TEXTS, prose(90, 1).replace(" ", " | ")])]
+    junk = list(enumerate([*ODD_TEXTS, prose(90, 1).replace(" ", " | ")], start=100))
     copies = [clean[0], (200, *clean[1][1:]), (None, *clean[2][1:])]
     leaks = [(300, f"{prose(60, 501)} {item}", "en", "a")]
-    data_dir = write_tables(tmp_path, documents=clean + junk + copies + leaks, benchmark=[(1, item)])
+    rows = clean + junk + copies + leaks
+    data_dir = write_tables(tmp_path, documents=rows, benchmark=[(1, item)])
 
     docs = with_clashes(DOCUMENTS.read(spark, data_dir), "kept", "fingerprint", "matches", "draw")
     columns, results = docs.columns, []

@@ -24,7 +24,8 @@ def test_overlapping_repeated_windows_count_each_word_once(spark):
 
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values = np.random.default_rng(1).lognormal(0, 3, 3_000)
-    rows = table(spark, [(n % 7, v) for n, v in enumerate([*values, None])], "part int, value double")
+    parts = [(number % 7, value) for number, value in enumerate([*values, None])]
+    rows = table(spark, parts, "part int, value double")
     merged = quantiles.merge(quantiles.sketch(rows, ["part"], "value"), [])
     count, *found = quantiles.quantiles(merged, [], {"low": 0.01, "mid": 0.5, "top": 1.0}).first()
     exact = np.quantile(values, [0.01, 0.5, 1.0], method="inverted_cdf")

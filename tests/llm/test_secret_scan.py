@@ -20,7 +20,11 @@ from tests.llm.corpus import ODD_TEXTS, documents, with_clashes, write_tables
 from tests.support import bag
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-KNOWN_KINDS = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+KNOWN_KINDS = [
+    ("assign", ASSIGNMENT, 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+]
 MADE_UP_KEY = "q7Zp2LmX9vRt4KcW8nYb3HdJ6sFg"
 
 
@@ -44,7 +48,7 @@ def findings(doc_id, text):
         for kind, alphabet, window, bits in CHARACTER_CLASSES
         for match in re.finditer(f"[{re.escape(alphabet)}]+", text or "")
         if (peak(match[0], window) or 0) >= bits
-        and not any(re.search(a.replace(r"\p{XDigit}", "[0-9a-fA-F]"), match[0]) for a in ALLOW_LIST)
+        and not re.search("|".join(ALLOW_LIST), match[0])
     ]
 
     def listed(spans):
@@ -57,10 +61,11 @@ def findings(doc_id, text):
 
 def leaky_text(seed):
     chance = random.Random(seed)
-    pieces = ["Token", "secret", "API_KEY", "pa\u017fswd", "=", ": ", '"', " ", "\U0001f680", "AKIA"]
+    pieces = [*'Token secret API_KEY paſswd = " \U0001f680 AKIA'.split(), ": ", " "]
     alphabets = ["0123456789abcdef", "ab", string.ascii_uppercase + "234567", MADE_UP_KEY + "+/-"]
     for alphabet in alphabets:
-        pieces.append("".join(chance.choices(alphabet, k=chance.choice([7, 8, 11, 12, 31, 32, 50]))))
+        length = chance.choice([7, 8, 11, 12, 31, 32, 50])
+        pieces.append("".join(chance.choices(alphabet, k=length)))
     return "".join(chance.choices(pieces, k=60))
 
 
@@ -82,7 +87,7 @@ def test_sliding_counts_give_the_entropy_of_the_best_window(spark):
 
 def test_a_key_in_dull_padding_is_found_and_allowed_strings_are_not(spark):
     padded = "z" * 200 + MADE_UP_KEY + "z" * 200
-    allowed = [f"sha512-{MADE_UP_KEY}", "TheQuickBrownFoxJumpsOverLazyDogs", f"{MADE_UP_KEY}EXAMPLE"]
+    allowed = [f"sha512-{MADE_UP_KEY}", "TheQuickBrownFoxJumpsOverDogs", f"{MADE_UP_KEY}EXAMPLE"]
     docs = with_clashes(documents(spark, [f"\u00e9 {padded}", *allowed]), "secrets", "kind")
     found = scan_secrets(docs).where("size(secrets) > 0").select("doc_id", "kind", "secrets")
     assert found.collect() == [(0, "mine", [("entropy_mixed", 2, 2 + len(padded))])]

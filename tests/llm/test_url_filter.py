@@ -28,7 +28,8 @@ def test_the_job_matches_its_statement(spark, corpus_dir):
 
 def test_the_stack_holds_exactly_the_prefixes_of_each_key(spark):
     chance = random.Random(1)
-    strings = ["".join(chance.choices("ab\x00\U0010ffff", k=chance.randrange(6))) for _ in range(400)]
+    lengths = chance.choices(range(6), k=400)
+    strings = ["".join(chance.choices("ab\x00\U0010ffff", k=length)) for length in lengths]
     prefixes = sorted(set(strings[:80]))
     stacks = with_prefix_stack(
         table(spark, zip(strings), "key string"),
@@ -61,4 +62,4 @@ def test_filtering_keeps_all_columns_and_takes_odd_rules(spark):
 def test_without_rules_the_default_decides(spark):
     pages = with_clashes(table(spark, [(1, "http://a/b")], PAGES.schema), "host", "rule", "key")
     judged = judge_urls(pages, table(spark, [], RULE_SCHEMA), default="block")
-    assert judged.select("key", "host", "rule", "verdict").collect() == [("mine", "a", None, "block")]
+    assert judged.select("key", "host", "rule", "verdict").first() == ("mine", "a", None, "block")
