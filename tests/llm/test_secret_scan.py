@@ -38,7 +38,7 @@ def peak(text, window):
 
 def findings(doc_id, text):
     known = [
-        (kind, *match.span())
+        (kind, *match.span(group))
         for kind, regex, group, least in KNOWN_KINDS
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= least
@@ -97,4 +97,5 @@ def test_a_key_in_dull_padding_is_found_and_allowed_strings_are_not(spark):
 def test_a_very_long_text_full_of_secrets(spark):
     line = "\u00e9 password=made-up-1\n"
     found = scan_secrets(documents(spark, [line * 50_000])).first().secrets
-    assert found == [("assign", n * len(line) + 2, (n + 1) * len(line) - 1) for n in range(50_000)]
+    line_ends = range(len(line) - 1, 50_000 * len(line), len(line))
+    assert found == [("assign", end - len("made-up-1"), end) for end in line_ends]
