@@ -57,6 +57,7 @@ def erase_senders(
     lowered = _corrected(metrics.read(before=version), retracted, "removed", sign=-1)
     metrics.upsert(lowered, version, delete=F.col("count") == 0)
     messages.rewrite(concerned.where(~is_erased), buckets, version)
+    metrics.compact_if_due()
     if left := messages.purge():
         logger.warning("delete these folders of earlier runs to complete the erasure: %s", left)
     return metrics.read()
@@ -90,6 +91,7 @@ def redrive_quarantine(
     raised = _corrected(metrics.read(before=version), recovered, "recovered", sign=1)
     metrics.upsert(raised, version)
     records.rewrite(retried, [QUARANTINE], version)
+    metrics.compact_if_due()
     return metrics.read().where(F.col("recovered") > 0)
 
 

@@ -55,6 +55,7 @@ class VersionedFolder:
         self._folder = Folder(spark, path)
         self._complete: dict[_Write, _Marker] = {}
         self._own_writes: set[_Write] = set()
+        self._last_kind = _CHANGES
 
     def write(self, writer: DataFrameWriter, *, snapshot: bool, version: int | None = None) -> str:
         """Save `writer` as `version`, by default the next one, and return the new sub-folder."""
@@ -119,7 +120,9 @@ class VersionedFolder:
         self._folder.write_text(f"{write.name}/{_MARKER}", json.dumps(marker._asdict()))
         writes[write] = marker
         self._own_writes.add(write)
-        self._remove_own_superseded_writes(version)
+        if kind != _CHANGES or self._last_kind != _CHANGES:
+            self._remove_own_superseded_writes(version)
+        self._last_kind = kind
         return self._path(write)
 
     def _writes(self) -> dict[_Write, _Marker]:

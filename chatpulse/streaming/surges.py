@@ -7,7 +7,7 @@ alert that no longer holds is withdrawn. The alerts thus do not depend on where
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -96,16 +96,24 @@ class SurgeAlerts:
 def with_scores(counts: DataFrame, rule: SurgeRule) -> DataFrame:
     """Add each window's `expected` count, and its standard `score`; null while a group warms up.
 
-    A group has one row per window, so a task's work is bound by time and not by traffic.
+    A group has one row per window, so a task's work is bound by time and not by traffic. Spark sums
+    a sliding frame anew for each row, so the history is the difference of two growing frames.
     """
     start, count = F.col("window_start_ms"), F.col("count").cast("double")
-    history = Window.partitionBy("group_name").orderBy(start).rangeBetween(-rule.history_ms, -1)
+    group, ever = Window.partitionBy("group_name"), Window.unboundedPreceding
+
+    def over_history(value: Column) -> Column:
+        frames = (group.orderBy(start).rangeBetween(ever, -ms) for ms in (1, rule.history_ms + 1))
+        earlier, too_old = (F.coalesce(F.sum(value).over(frame), F.lit(0)) for frame in frames)
+        return earlier - too_old
+
+    from_newest = group.orderBy(start.desc()).rangeBetween(ever, rule.history_ms)
     sums = {
-        "observed_ms": start - F.min(start).over(history),
-        "total": F.sum(count).over(history),
-        "squares": F.sum(count * count).over(history),
+        "observed_ms": start - F.min(start).over(from_newest),
+        "total": over_history(count),
+        "squares": over_history(count * count),
     }
-    windows = F.col("observed_ms") / rule.window_ms
+    windows = F.nullifzero("observed_ms") / rule.window_ms
     mean = F.col("total") / windows
     variance = F.greatest(F.col("squares") / windows - mean * mean, mean, F.lit(1.0))
     score = F.when(F.col("observed_ms") >= rule.warm_up_ms, (count - mean) / F.sqrt(variance))
