@@ -14,6 +14,8 @@ from chatpulse.functions.epoch import whole_steps
 from chatpulse.llm.columns import attach, cell_count, hash_of, unused_name
 from chatpulse.sources.workspace import lookup_table, materialize, materialize_counted
 
+_COPIES_PER_TASK = 100_000
+
 
 def assign_shards(
     rows: DataFrame, shards: int, seed: int = 0, source_col: str = "source"
@@ -31,8 +33,17 @@ def assign_shards(
     key = unused_name(rows)
     keyed = rows.withColumn(key, _content_key(rows))
     contents = keyed.groupBy(F.col(key).alias("key"), hash_of(source_col).alias("stratum")).count()
-    places = _places(contents, shards, seed)
-    return attach(keyed.dropDuplicates([key]), places, {"key": key}, "inner").drop(key)
+    contents, distinct = materialize(contents), keyed.dropDuplicates([key])
+    places, is_surplus = _places(contents, shards, seed), F.col("copy") > _COPIES_PER_TASK
+    placed = attach(distinct, places.where(~is_surplus).drop("copy"), {"key": key}, "inner")
+
+    # A row with very many copies goes to its further places, rather than all of those to one task.
+    crowded = contents.where(F.col("count") > _COPIES_PER_TASK).select("key")
+    if not crowded.isEmpty():
+        originals = lookup_table(attach(distinct, crowded, {"key": key}, "left_semi"))
+        further = places.where(is_surplus).drop("copy")
+        placed = placed.union(attach(originals, further, {"key": key}, "inner"))
+    return placed.drop(key)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -52,8 +63,11 @@ def _content_key(rows: DataFrame) -> Column:
 
 
 def _places(contents: DataFrame, shards: int, seed: int) -> DataFrame:
-    """A `shard` and `slot` for each of the `count` rows of every `key`."""
-    copies = contents.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    """A `shard` and `slot` for every `key` and `copy`, from 1 to the key's `count`."""
+    run_starts = F.sequence(F.lit(1), "count", F.lit(_COPIES_PER_TASK))
+    run = F.sequence("first", F.least("count", F.col("first") + _COPIES_PER_TASK - 1))
+    runs = contents.withColumn("first", F.explode(run_starts)).repartition("key", "first")
+    copies = runs.withColumn("copy", F.explode(run))
     tickets, total = materialize_counted(
         copies.select("key", "stratum", "copy", _uniform(seed, "key", "copy").alias("fraction"))
     )
@@ -63,9 +77,8 @@ def _places(contents: DataFrame, shards: int, seed: int) -> DataFrame:
 
     shard = whole_steps(F.col("rank") * shards, max(total, 1))
     first_rank = whole_steps(shard * total + shards - 1, shards)
-    return _ranked(materialize(spaced), within=[]).select(
-        "key", shard.cast("int").alias("shard"), (F.col("rank") - first_rank).alias("slot")
-    )
+    place = shard.cast("int").alias("shard"), (F.col("rank") - first_rank).alias("slot")
+    return _ranked(materialize(spaced), within=[]).select("key", "copy", *place)
 
 
 def _uniform(seed: int, *values: str) -> Column:

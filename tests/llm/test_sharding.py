@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from chatpulse.llm import jobs
+from chatpulse.llm import jobs, sharding
 from chatpulse.llm.sharding import assign_shards, write_shards
 from chatpulse.llm.tables import DOCUMENTS
 from tests.llm.corpus import table, with_clashes
@@ -64,6 +64,13 @@ def test_repeated_and_null_rows_each_get_a_slot(spark):
     assert bag(sharded.drop("shard", "slot")) == bag(docs.drop("shard", "tags"))
 
 
+def test_splitting_a_row_with_very_many_copies_changes_no_place(skewed, monkeypatch):
+    copies = skewed.select("source")
+    expected = bag(assign_shards(copies, 4))
+    monkeypatch.setattr(sharding, "_COPIES_PER_TASK", 300)
+    assert bag(assign_shards(copies, 4)) == expected and expected.total() == 4_003
+
+
 def test_written_shards_hold_their_rows_in_slot_order(skewed, tmp_path):
     write_shards(assign_shards(skewed, 2), f"{tmp_path}/shards")
     files = sorted(tmp_path.glob("shards/shard=1/*.parquet"))
