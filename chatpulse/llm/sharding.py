@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatpulse.functions.epoch import whole_steps
-from chatpulse.llm.columns import attach, cell_count, hash_of, unused_name
+from chatpulse.llm.columns import cell_count, hash_of, unused_name
 from chatpulse.sources.workspace import lookup_table, materialize, materialize_counted
 
 _COPIES_PER_TASK = 100_000
@@ -34,15 +34,15 @@ def assign_shards(
     keyed = rows.withColumn(key, _content_key(rows))
     contents = keyed.groupBy(F.col(key).alias("key"), hash_of(source_col).alias("stratum")).count()
     contents, distinct = materialize(contents), keyed.dropDuplicates([key])
-    places, is_surplus = _places(contents, shards, seed), F.col("copy") > _COPIES_PER_TASK
-    placed = attach(distinct, places.where(~is_surplus).drop("copy"), {"key": key}, "inner")
+    places = _places(contents, shards, seed).withColumnRenamed("key", key)
+    is_surplus = F.col("copy") > _COPIES_PER_TASK
+    placed = distinct.join(places.where(~is_surplus).drop("copy"), key)
 
     # A row with very many copies goes to its further places, rather than all of those to one task.
-    crowded = contents.where(F.col("count") > _COPIES_PER_TASK).select("key")
+    crowded = contents.where(F.col("count") > _COPIES_PER_TASK).select(F.col("key").alias(key))
     if not crowded.isEmpty():
-        originals = lookup_table(attach(distinct, crowded, {"key": key}, "left_semi"))
-        further = places.where(is_surplus).drop("copy")
-        placed = placed.union(attach(originals, further, {"key": key}, "inner"))
+        originals = lookup_table(distinct.join(crowded, key, "left_semi"))
+        placed = placed.union(originals.join(places.where(is_surplus).drop("copy"), key))
     return placed.drop(key)
 
 

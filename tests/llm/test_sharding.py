@@ -71,6 +71,14 @@ def test_splitting_a_row_with_very_many_copies_changes_no_place(skewed, monkeypa
     assert bag(assign_shards(copies, 4)) == expected and expected.total() == 4_003
 
 
+def test_whole_rows_are_shuffled_only_once(spark, sample_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    assign_shards(DOCUMENTS.read(session, sample_dir), 4).explain()
+    above_the_scan = capsys.readouterr().out.split("FileScan")[0]
+    assert above_the_scan.count("Exchange") == 1
+
+
 def test_written_shards_hold_their_rows_in_slot_order(skewed, tmp_path):
     write_shards(assign_shards(skewed, 2), f"{tmp_path}/shards")
     files = sorted(tmp_path.glob("shards/shard=1/*.parquet"))
