@@ -48,7 +48,10 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     neighbours = edges.union(edges.select("b", "a")).toDF("node", "peer")
     offers = neighbours.withColumn("best", ranked("peer"))
     for _ in range(_HOPS_PER_PASS):
-        best = offers.groupBy("node").agg(F.least(F.min("best"), ranked("node")).alias("best"))
+        # Grouping by more than the join's key gives the join shuffles of its own on both sides.
+        # Only then can adaptive execution split the neighbours of a hub among tasks.
+        lowest = offers.groupBy(ranked("node").alias("own")).agg(F.min("best").alias("best"))
+        best = lowest.select("own.node", F.least("best", "own").alias("best"))
         offers = neighbours.join(best.toDF("peer", "best"), "peer")
     return best.select("node", F.col("best.node").alias("target"))
 
