@@ -12,7 +12,7 @@ from chatpulse.llm.arrays import majority_bits, offsets_of, text_slices
 from chatpulse.llm.columns import attach, hash_of, or_empty
 from chatpulse.llm.hamming_links import hamming_links
 from chatpulse.operators.graph import connected_components
-from chatpulse.sources.workspace import broadcast_if_small, lookup_table, materialize
+from chatpulse.sources.workspace import broadcast_if_small, materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -70,13 +70,17 @@ def drop_near_duplicates(
     The groups are those of `near_duplicate_groups`. A hash of the text breaks ties between equal
     or null ids, and of repeated rows one stays.
     """
-    grouped = _with_groups(docs, shingle_words, max_distance)
-    firsts = grouped.where(F.col("first") == _precedence())
-    keepers = materialize(firsts.groupBy("doc_id", "text_hash").count())
-    key = {"doc_id": F.col("doc_id"), "text_hash": hash_of("text")}
-    kept = attach(docs, broadcast_if_small(keepers.drop("count")), key, "left_semi")
-    has_repeats = not keepers.where(F.col("count") > 1).isEmpty()
-    return kept.dropDuplicates(["doc_id", "text"]) if has_repeats else kept
+    key = {"doc_id": "doc_id", "text_hash": hash_of("text")}
+    surplus = materialize(
+        _with_groups(docs, shingle_words, max_distance)
+        .groupBy(*key, (F.col("first") == _precedence()).alias("is_first"))
+        .count()
+        .where(~F.col("is_first") | (F.col("count") > 1))
+    )
+    losers = broadcast_if_small(surplus.where(~F.col("is_first")).select(*key))
+    kept = attach(docs, losers, key, "left_anti")
+    has_repeated_rows = not surplus.where("is_first").isEmpty()
+    return kept.dropDuplicates(["doc_id", "text"]) if has_repeated_rows else kept
 
 
 def _precedence() -> Column:
@@ -93,9 +97,10 @@ def _with_groups(docs: DataFrame, shingle_words: int, max_distance: int) -> Data
     links = hamming_links(classes.select("fingerprint"), max_distance)
     components = connected_components(links).toDF("fingerprint", "component")
     linked = materialize(classes.join(components, "fingerprint"))
-    leaders = lookup_table(linked.groupBy("component").agg(F.min("first").alias("leader")))
+    leaders = materialize(linked.groupBy("component").agg(F.min("first").alias("leader")))
     led = linked.join(leaders, "component").select("fingerprint", "leader")
     firsts = classes.join(led, "fingerprint", "left").select(
         "fingerprint", F.coalesce("leader", "first").alias("first")
     )
-    return prints.join(lookup_table(firsts), "fingerprint")
+    # With both sides stored, adaptive execution can split a crowded fingerprint among tasks.
+    return prints.join(materialize(firsts), "fingerprint")
