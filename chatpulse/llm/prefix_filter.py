@@ -91,7 +91,8 @@ class PrefixIndex:
         self._lines, self._threshold, self._tile_size = lines, threshold, tile_size
         frequent = F.slice("prefix", F.col("n_rare") + 1, F.size("prefix"))
         self._frequent_uses = lines.select("doc", "line", F.explode(frequent).alias("token"))
-        self._split = lookup_table(self._tiles_for(self._frequent_uses, "tiles").where("tiles > 1"))
+        tiles = self._frequent_uses.groupBy("token").agg(self._tile_count().alias("tiles"))
+        self._split = lookup_table(tiles.where(F.col("tiles") > 1))
 
     def first_candidates(self) -> DataFrame:
         """At most one candidate for each line and token, from the line's own tile."""
@@ -106,11 +107,18 @@ class PrefixIndex:
     def all_candidates(self, probes: DataFrame) -> DataFrame:
         """Every candidate of the given lines: each tile of a token meets each of its probes."""
         asking = self._entries(probes)
-        probe_tiles = lookup_table(self._tiles_for(asking, "probe_tiles"))
+        wanted = lookup_table(
+            asking.groupBy("token").agg(
+                self._tile_count().alias("probe_tiles"),
+                F.floor(F.min("size") * float(self._threshold)).alias("smallest"),
+                F.ceil(F.max("size") / float(self._threshold)).alias("largest"),
+            )
+        )
 
         def copied_to(entries: DataFrame, tiles: str) -> DataFrame:
             every_tile = F.explode(F.sequence(F.lit(0), F.col(tiles) - 1))
-            return entries.join(probe_tiles, "token").withColumn("other", every_tile)
+            fits = F.col("size").between(F.col("smallest"), F.col("largest"))
+            return entries.join(wanted, "token").where(fits).withColumn("other", every_tile)
 
         indexed = copied_to(self._entries(self._lines), "probe_tiles")
         indexed = indexed.select(_tiled(_own_tile("tiles"), F.col("other"), _INDEXED))
@@ -118,8 +126,8 @@ class PrefixIndex:
         probing = probing.select(_tiled(F.col("other"), _own_tile("probe_tiles"), _PROBING))
         return self._search(indexed.union(probing), stop_early=False)
 
-    def _tiles_for(self, uses: DataFrame, name: str) -> DataFrame:
-        return uses.groupBy("token").agg(F.ceil(F.count("*") / self._tile_size).alias(name))
+    def _tile_count(self) -> Column:
+        return F.ceil(F.count("*") / self._tile_size)
 
     def _entries(self, lines: DataFrame) -> DataFrame:
         entries = lines.select("*", F.posexplode("prefix").alias("place", "token"))
