@@ -9,6 +9,9 @@ import pyarrow.compute as pc
 import xxhash
 
 CHUNK_BYTES = 2 * 2**20
+GOLDEN_RATIO = 0x9E37_79B9_7F4A_7C15
+
+_SHORT_WORD_BYTES = 32
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -83,6 +86,56 @@ def split_words(texts: pa.Array) -> Words:
     return Words(offsets, np.delete(ids, blanks), encoded.dictionary)
 
 
+def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and the UTF-8 bytes of strings that are not null, without copying the bytes."""
+    strings = strings.cast(pa.large_string())
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[strings.offset :][: len(strings) + 1]
+    return bounds - bounds[0], np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words in each text, and a 64-bit hash of every word, straight from the bytes.
+
+    The words are those of `split_words`; this is several times faster where no strings are needed.
+    """
+    bounds, data = string_bytes(texts.fill_null(""))
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    continues = np.zeros(len(data) + 1, bool)
+    continues[1:-1] = in_word[1:] & in_word[:-1]
+    continues[bounds] = False
+    starts = np.flatnonzero(in_word & ~continues[:-1])
+    ends = np.flatnonzero(in_word & ~continues[1:]) + 1
+    return np.diff(np.searchsorted(starts, bounds)), _hash_spans(data, starts, ends - starts)
+
+
+def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash all spans together, eight bytes at a time, and the few long ones one by one."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eight_bytes_from = np.ndarray(len(data), "<u8", padded, strides=(1,))
+
+    def block(spans: np.ndarray | slice, done: int) -> np.ndarray:
+        surplus_bits = 64 - 8 * np.minimum(lengths[spans] - done, 8)
+        return eight_bytes_from[starts[spans] + done] << surplus_bits.view(np.uint64)
+
+    hashes = _scramble(block(slice(None), 0) ^ (lengths.view(np.uint64) * GOLDEN_RATIO))
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        longer = np.flatnonzero(lengths > done)
+        hashes[longer] = _scramble(hashes[longer] ^ block(longer, done))
+    for span in np.flatnonzero(lengths > _SHORT_WORD_BYTES):
+        hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] :][: lengths[span]])
+    return hashes
+
+
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64 (Steele et al., OOPSLA 2014), applied in place."""
+    for shift, factor in ((30, 0xBF58_476D_1CE4_E5B9), (27, 0x94D0_49BB_1331_11EB)):
+        values ^= values >> shift
+        values *= factor
+    values ^= values >> 31
+    return values
+
+
 def majority_bits(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The SimHash of each range of `hashes`: the bits that are set in over half of them."""
     halves = ((ends - starts) // 2).astype(np.uint64)

@@ -16,10 +16,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatpulse.llm.arrays import expand_ranges, hash_strings, list_offsets, split_words, text_slices
+from chatpulse.llm.arrays import expand_ranges, hash_words, list_offsets, text_slices
 from chatpulse.llm.columns import attach, hash_of, let, or_empty, words_of
 from chatpulse.llm.counters import count_over_texts
-from chatpulse.llm.prefix_filter import SIGNATURE_SCHEMA, TILE_SIZE, PrefixIndex, signatures
+from chatpulse.llm.prefix_filter import (
+    LINES_PER_SORT,
+    SIGNATURE_SCHEMA,
+    TILE_SIZE,
+    PrefixIndex,
+    rarity_levels,
+    signatures,
+)
 from chatpulse.sources.workspace import lookup_table, materialize
 
 MIN_SIMILARITY = 0.8
@@ -103,9 +110,8 @@ def _document_key() -> dict[str, Column]:
 
 
 def _count_words(counters: np.ndarray, texts: pa.Array) -> None:
-    words = split_words(texts)
-    slots = (hash_strings(words.vocabulary) % len(counters)).astype(np.int64)
-    np.add.at(counters, slots, np.bincount(words.ids, minlength=len(slots)))
+    _, hashes = hash_words(texts)
+    np.add.at(counters, hashes.view(np.int64) & (len(counters) - 1), 1)
 
 
 def _signed_lines(
@@ -113,26 +119,33 @@ def _signed_lines(
 ) -> DataFrame:
     """The position, `digest` and signature of each line that has a word."""
     counts = count_over_texts(texts.select("text"), frequency_bits, _count_words)
-    frequencies = texts.sparkSession.sparkContext.broadcast(counts)
+    levels = texts.sparkSession.sparkContext.broadcast(rarity_levels(counts))
+
+    def signed(lines: pa.RecordBatch) -> pa.RecordBatch:
+        digests = map(xxhash.xxh3_128_digest, lines["content"].cast(pa.large_binary()).to_pylist())
+        return pa.record_batch(
+            {name: lines[name] for name in _POSITION}
+            | {"digest": pa.array(digests, pa.binary())}
+            | signatures(lines["content"], levels.value, threshold, tile_size)
+        )
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
-            split = pc.split_pattern(chunk["text"], "\n")
-            lines, line_counts = split.flatten(), np.diff(list_offsets(split))
-            owners, numbers = expand_ranges(np.zeros_like(line_counts), line_counts)
-            digests = map(xxhash.xxh3_128_digest, lines.cast(pa.large_binary()).to_pylist())
-            columns = {
-                "doc": chunk["doc"].take(owners),
-                "line": numbers.astype(np.int32),
-                "text_hash": chunk["text_hash"].take(owners),
-                "digest": pa.array(digests, pa.binary()),
-                **signatures(split_words(lines), frequencies.value, threshold, tile_size),
-            }
-            yield pa.record_batch(columns).filter(pa.array(columns["size"] > 0))
+        for docs in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+            runs = _lines_of(docs).to_batches(LINES_PER_SORT)
+            lines = pa.concat_batches([signed(run) for run in runs])
+            yield lines.filter(pc.greater(lines["size"], 0))
 
     return texts.mapInArrow(sign, _LINE_SCHEMA)
 
 
+def _lines_of(docs: pa.RecordBatch) -> pa.Table:
+    split = pc.split_pattern(docs["text"], "\n")
+    counts = np.diff(list_offsets(split))
+    owners, numbers = expand_ranges(np.zeros_like(counts), counts)
+    keys = {name: docs[name].take(owners) for name in ("doc", "text_hash")}
+    return pa.table(keys | {"line": numbers.astype(np.int32), "content": split.flatten()})
+
+
 def _verified(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
     """Fetch the candidates' lines, and keep for each line the earliest that truly matches."""
     ends = candidates.select("doc", "line").union(candidates.select("match_doc", "match_line"))

@@ -15,18 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatpulse.llm.arrays import (
-    Words,
-    expand_ranges,
-    hash_strings,
-    list_array,
-    offsets_of,
-    slices_within,
-)
+from chatpulse.llm.arrays import expand_ranges, hash_words, list_array, offsets_of, slices_within
 from chatpulse.sources.workspace import lookup_table
 
 TILE_SIZE = 20_000
 
+# A line's number, a token's rarity and the token's hash are packed into one key for sorting.
+_LINE_BITS, _RARITY_BITS, _HASH_BITS = 10, 7, 46
+LINES_PER_SORT = 2**_LINE_BITS
+
 SIGNATURE_SCHEMA = "size int, low bigint, high bigint, n_unique int, n_rare int, prefix array<int>"
 
 _PAIR_SCHEMA = "doc bigint, line int, match_doc bigint, match_line int"
@@ -35,48 +32,50 @@ _FIRST_STRIDE, _LAST_STRIDE = 32, 4096
 _PAIRS_PER_STEP = 2**18
 
 
+def rarity_levels(counts: np.ndarray | int) -> np.ndarray:
+    """Word counts on a logarithmic scale, on which 0 means at most once."""
+    levels = 3 * np.log2(np.maximum(counts, 1))
+    return np.minimum(levels, 2**_RARITY_BITS - 1).astype(np.uint8)
+
+
 def signatures(
-    lines: Words, frequencies: np.ndarray, threshold: Fraction, tile_size: int
+    lines: pa.Array, levels: np.ndarray, threshold: Fraction, tile_size: int
 ) -> dict[str, np.ndarray | pa.Array]:
-    """The columns of `SIGNATURE_SCHEMA` for each line; `frequencies` are hashed word counts.
+    """The columns of `SIGNATURE_SCHEMA` for up to `LINES_PER_SORT` lines.
 
-    `size` is the number of different tokens. The first `n_unique` occur nowhere else and are left
-    out of `prefix`, whose first `n_rare` tokens are too rare to overfill a tile.
+    `levels` are the `rarity_levels` of hashed word counts. `size` is the number of different
+    tokens. The first `n_unique` occur nowhere else and are left out of `prefix`, whose first
+    `n_rare` tokens are too rare to overfill a tile.
     """
-    hashes = hash_strings(lines.vocabulary)
-    counts = frequencies[hashes % len(frequencies)]
-    by_rarity = np.lexsort((hashes, counts))
-    ranks = np.empty_like(by_rarity)
-    ranks[by_rarity] = np.arange(len(ranks))
-    hashes, counts = hashes[by_rarity], counts[by_rarity]
-
-    keys = np.sort(lines.owners() << 32 | ranks[lines.ids])
-    keys = keys[np.diff(keys, prepend=-1) != 0]
-    tokens, sizes = keys & 0xFFFF_FFFF, np.bincount(keys >> 32, minlength=len(lines.counts))
-    offsets = offsets_of(sizes)
-
-    def bitmap(half: int) -> np.ndarray:
-        bits = ((hashes >> 57 & 1) == half).astype(np.uint64) << (hashes >> 58)
-        flipped = np.zeros(len(tokens) + 1, np.uint64)
-        np.bitwise_xor.accumulate(bits[tokens], out=flipped[1:])
-        return (flipped[offsets[1:]] ^ flipped[offsets[:-1]]).view(np.int64)
+    counts, hashes = hash_words(lines)
+    line_keys = np.arange(len(lines)) << (_RARITY_BITS + _HASH_BITS)
+    keys = levels[hashes.view(np.int64) & (len(levels) - 1)].astype(np.int64) << _HASH_BITS
+    keys |= np.repeat(line_keys, counts) | (hashes >> (64 - _HASH_BITS)).view(np.int64)
+    keys.sort()
+    tokens = keys[np.diff(keys, prepend=-1) != 0]
+    offsets = np.append(np.searchsorted(tokens, line_keys), len(tokens))
+    sizes = np.diff(offsets)
+
+    def bitmap(is_in_half: np.ndarray) -> np.ndarray:
+        flipped = np.zeros(len(tokens) + 1, np.int64)
+        np.bitwise_xor.accumulate(is_in_half << (tokens & 63), out=flipped[1:])
+        return flipped[offsets[1:]] ^ flipped[offsets[:-1]]
 
     prefix_sizes = np.minimum(sizes, sizes - _ceil_times(sizes, threshold) + 1)
     owners, places = expand_ranges(offsets[:-1], prefix_sizes)
-    prefixes = tokens[places]
-    is_shared = counts[prefixes] > 1
+    prefixes, is_high = tokens[places], tokens >> 6 & 1
+    level = prefixes >> _HASH_BITS & (2**_RARITY_BITS - 1)
 
     def per_line(is_counted: np.ndarray) -> np.ndarray:
         return np.bincount(owners[is_counted], minlength=len(sizes)).astype(np.int32)
 
-    shared = hashes[prefixes[is_shared]].astype(np.int32)
     return {
         "size": sizes.astype(np.int32),
-        "low": bitmap(0),
-        "high": bitmap(1),
-        "n_unique": per_line(~is_shared),
-        "n_rare": per_line(is_shared & (counts[prefixes] <= tile_size)),
-        "prefix": list_array(offsets_of(per_line(is_shared)), shared),
+        "low": bitmap(1 - is_high),
+        "high": bitmap(is_high),
+        "n_unique": per_line(level == 0),
+        "n_rare": per_line((level > 0) & (level < rarity_levels(tile_size))),
+        "prefix": list_array(offsets_of(per_line(level > 0)), prefixes[level > 0].astype(np.int32)),
     }
 
 
