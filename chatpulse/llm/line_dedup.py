@@ -27,7 +27,7 @@ from chatpulse.llm.prefix_filter import (
     rarity_levels,
     signatures,
 )
-from chatpulse.sources.workspace import lookup_table, materialize
+from chatpulse.sources.workspace import lookup_table, materialize, scratch_table
 
 MIN_SIMILARITY = 0.8
 FREQUENCY_BITS = 22
@@ -79,8 +79,11 @@ def later_matches(
         raise ValueError("min_similarity must be above 0 and at most 1")
     keyed = docs.withColumns(_document_key())
     texts = keyed.select("doc", "text_hash", or_empty("text").alias("text"))
-    lines = materialize(_signed_lines(texts, threshold, frequency_bits, tile_size))
+    with scratch_table(_signed_lines(texts, threshold, frequency_bits, tile_size)) as lines:
+        return materialize(_join(lines, texts, threshold, tile_size))
 
+
+def _join(lines: DataFrame, texts: DataFrame, threshold: Fraction, tile_size: int) -> DataFrame:
     # Only the first of equal lines enters the join.
     position = F.struct(*_POSITION)
     extremes = lines.groupBy("digest").agg(F.min(position).alias("first"), F.count("*").alias("n"))
