@@ -14,9 +14,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from chatpulse.llm.arrays import expand_ranges, hash_words, list_array, offsets_of, slices_within
-from chatpulse.sources.workspace import lookup_table
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from chatpulse.llm.arrays import (
+    expand_ranges,
+    hash_words,
+    list_array,
+    list_offsets,
+    offsets_of,
+    slices_within,
+)
+from chatpulse.llm.columns import cell_count
+from chatpulse.sources.workspace import lookup_table, materialize_counted
 
 TILE_SIZE = 20_000
 
@@ -26,7 +35,12 @@ LINES_PER_SORT = 2**_LINE_BITS
 
 SIGNATURE_SCHEMA = "size int, low bigint, high bigint, n_unique int, n_rare int, prefix array<int>"
 
-_PAIR_SCHEMA = "doc bigint, line int, match_doc bigint, match_line int"
+_PAIRS = pa.schema(
+    {"doc": pa.int64(), "line": pa.int32(), "match_doc": pa.int64(), "match_line": pa.int32()}
+)
+_LINE_FIELDS = {"doc": "<i8", "low": "<i8", "high": "<i8", "line": "<i4", "size": "<i4"}
+_ENTRY = np.dtype([*_LINE_FIELDS.items(), ("position", "<i4"), ("tile", "<i4"), ("role", "i1")])
+_ENTRIES_PER_LANE = 250_000
 _INDEXED, _PROBING = 1, 2
 _FIRST_STRIDE, _LAST_STRIDE = 32, 4096
 _PAIRS_PER_STEP = 2**18
@@ -88,24 +102,28 @@ class PrefixIndex:
 
     def __init__(self, lines: DataFrame, threshold: Fraction, tile_size: int = TILE_SIZE):
         self._lines, self._threshold, self._tile_size = lines, threshold, tile_size
-        frequent = F.slice("prefix", F.col("n_rare") + 1, F.size("prefix"))
-        self._frequent_uses = lines.select("doc", "line", F.explode(frequent).alias("token"))
+        self._frequent_uses = _uses(lines, skipped=F.col("n_rare"))
         tiles = self._frequent_uses.groupBy("token").agg(self._tile_count().alias("tiles"))
         self._split = lookup_table(tiles.where(F.col("tiles") > 1))
 
     def first_candidates(self) -> DataFrame:
         """At most one candidate for each line and token, from the line's own tile."""
-        entries = self._entries(self._lines)
-        tiled = entries.select(_tiled(_own_tile("tiles"), F.lit(0), _INDEXED | _PROBING))
-        return self._search(tiled, stop_early=True)
+        role = _INDEXED | _PROBING
+        rare = self._lines.withColumn("position", F.col("n_unique"))
+        rare = rare.select(_filed(F.slice("prefix", 1, F.col("n_rare")), role))
+        frequent = self._with_tiles(self._frequent_uses)
+        frequent = frequent.select(_filed(_tile(_own_tile("tiles"), F.lit(0)), role))
+        at_most = F.sum(F.ceil(F.col("size") * float(1 - self._threshold)) + 1)
+        entries = self._lines.agg(at_most).first()[0] or 0
+        return self._search(rare.union(frequent), entries, stop_early=True)
 
     def split_lines(self) -> DataFrame:
         """The `doc` and `line` of those lines that `first_candidates` compares only in part."""
-        return self._frequent_uses.join(self._split, "token", "left_semi").drop("token")
+        return self._frequent_uses.join(self._split, "token", "left_semi").select("doc", "line")
 
     def all_candidates(self, probes: DataFrame) -> DataFrame:
         """Every candidate of the given lines: each tile of a token meets each of its probes."""
-        asking = self._entries(probes)
+        asking = self._with_tiles(_uses(probes, skipped=F.lit(0)))
         wanted = lookup_table(
             asking.groupBy("token").agg(
                 self._tile_count().alias("probe_tiles"),
@@ -119,62 +137,87 @@ class PrefixIndex:
             fits = F.col("size").between(F.col("smallest"), F.col("largest"))
             return entries.join(wanted, "token").where(fits).withColumn("other", every_tile)
 
-        indexed = copied_to(self._entries(self._lines), "probe_tiles")
-        indexed = indexed.select(_tiled(_own_tile("tiles"), F.col("other"), _INDEXED))
+        indexed = copied_to(self._with_tiles(_uses(self._lines, skipped=F.lit(0))), "probe_tiles")
+        indexed = indexed.select(_filed(_tile(_own_tile("tiles"), F.col("other")), _INDEXED))
         probing = copied_to(asking, "tiles")
-        probing = probing.select(_tiled(F.col("other"), _own_tile("probe_tiles"), _PROBING))
-        return self._search(indexed.union(probing), stop_early=False)
+        probing = probing.select(_filed(_tile(F.col("other"), _own_tile("probe_tiles")), _PROBING))
+        return self._search(*materialize_counted(indexed.union(probing)), stop_early=False)
 
     def _tile_count(self) -> Column:
         return F.ceil(F.count("*") / self._tile_size)
 
-    def _entries(self, lines: DataFrame) -> DataFrame:
-        entries = lines.select("*", F.posexplode("prefix").alias("place", "token"))
-        return entries.join(self._split, "token", "left").fillna(1, "tiles")
+    def _with_tiles(self, uses: DataFrame) -> DataFrame:
+        return uses.join(self._split, "token", "left").fillna(1, "tiles")
+
+    def _search(self, filed: DataFrame, entries: int, stop_early: bool) -> DataFrame:
+        """Deal the tiles of so many `entries` into lanes of bounded size, and search each lane.
+
+        An entry is only a few numbers, so those of a batch and lane cross the shuffle as one row.
+        """
+        lanes = max(entries // _ENTRIES_PER_LANE, cell_count(filed.sparkSession))
+        parcels = filed.mapInArrow(partial(_pack, lanes), "lane bigint, entries binary")
+        threshold = self._threshold
+
+        def search(lane: pa.Table) -> pa.Table:
+            unpacked = np.frombuffer(b"".join(lane["entries"].to_pylist()), _ENTRY)
+            return pa.Table.from_batches(_candidates(unpacked, threshold, stop_early), _PAIRS)
+
+        return parcels.groupBy("lane").applyInArrow(search, from_arrow_schema(_PAIRS)).distinct()
 
-    def _search(self, tiled: DataFrame, stop_early: bool) -> DataFrame:
-        in_order = tiled.repartition(F.shiftright("key", 32)).sortWithinPartitions("key")
-        search = partial(_search_tiles, self._threshold, stop_early)
-        return in_order.mapInArrow(search, _PAIR_SCHEMA).distinct()
+
+def _uses(lines: DataFrame, skipped: Column) -> DataFrame:
+    """One row per prefix `token` after the `skipped` ones, with its `position` in the line."""
+    tokens = F.posexplode(F.slice("prefix", skipped + 1, F.size("prefix"))).alias("place", "token")
+    position = F.col("n_unique") + skipped + F.col("place")
+    return lines.select("*", tokens).withColumn("position", position)
 
 
 def _own_tile(tiles: str) -> Column:
     return F.pmod(F.xxhash64("doc", "line", "low"), tiles)
 
 
-def _tiled(index_tile: Column, probe_tile: Column, role: int) -> list[Column | str]:
-    """An entry as it is shuffled. Its `key` sorts by tile, then by size."""
-    tile = F.hash("token", index_tile.cast("bigint"), probe_tile.cast("bigint")).cast("bigint")
-    key = (F.shiftleft(tile, 32) + F.col("size")).alias("key")
-    position = (F.col("n_unique") + F.col("place")).alias("position")
-    return [F.lit(role).alias("role"), position, "line", key, "low", "high", "doc"]
+def _tile(index_tile: Column, probe_tile: Column) -> Column:
+    return F.array(F.hash("token", index_tile.cast("bigint"), probe_tile.cast("bigint")))
+
+
+def _filed(tiles: Column, role: int) -> list[Column | str]:
+    """A line with the `tiles` that it enters, for its tokens from `position` on."""
+    return [*_LINE_FIELDS, "position", F.lit(role).alias("role"), tiles.alias("tiles")]
 
 
 def _ceil_times(values: np.ndarray, factor: Fraction) -> np.ndarray:
     return -(-values * factor.numerator // factor.denominator)
 
 
-def _search_tiles(
-    threshold: Fraction, stop_early: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Search each tile once it is complete; the last of a batch may go on in the next."""
-    held = None
+def _pack(lanes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        held = batch if held is None else pa.concat_batches([held, batch])
-        tiles = held["key"].to_numpy() >> 32
-        complete = int(np.searchsorted(tiles, tiles[-1]))
-        yield from _candidates(held[:complete], threshold, stop_early)
-        held = held[complete:]
-    if held is not None:
-        yield from _candidates(held, threshold, stop_early)
+        counts = np.diff(list_offsets(batch["tiles"]))
+        owners, places = expand_ranges(np.zeros_like(counts), counts)
+        tiles = batch["tiles"].flatten().to_numpy()
+        order = np.argsort(tiles % lanes)
+        owners, entries = owners[order], np.empty(len(order), _ENTRY)
+        for name in (*_LINE_FIELDS, "position", "role"):
+            entries[name] = batch[name].to_numpy()[owners]
+        entries["position"] += places[order]
+        entries["tile"] = tiles[order]
+
+        used, starts = np.unique(entries["tile"] % lanes, return_index=True)
+        parcels = [parcel.tobytes() for parcel in np.split(entries, starts)[1:]]
+        yield pa.record_batch(
+            {"lane": pa.array(used, pa.int64()), "entries": pa.array(parcels, pa.binary())}
+        )
 
 
 def _candidates(
-    entries: pa.RecordBatch, threshold: Fraction, stop_early: bool
+    entries: np.ndarray, threshold: Fraction, stop_early: bool
 ) -> Iterator[pa.RecordBatch]:
     """Let each probe scan the entries of fitting size in its tile, in ever longer strides."""
-    role, position, line, key, low, high, doc = (column.to_numpy() for column in entries.columns)
-    low, high, size = low.view(np.uint64), high.view(np.uint64), key & 0xFFFF_FFFF
+    key = entries["tile"].astype(np.int64) << 32 | entries["size"]
+    order = np.argsort(key)
+    doc, line, position, role = (entries[n][order] for n in ("doc", "line", "position", "role"))
+    low, high = (entries[half][order].view(np.uint64) for half in ("low", "high"))
+    key = key[order]
+    size = key & 0xFFFF_FFFF
     overlap_share, tokens_left = threshold / (1 + threshold), size - position
 
     largest = tokens_left * overlap_share.denominator // overlap_share.numerator - size
@@ -209,6 +252,6 @@ def _candidates(
                 stop[probe] = 0
             if len(probe):
                 pairs = (doc[probe], line[probe], doc[other], line[other])
-                yield pa.record_batch(list(pairs), ["doc", "line", "match_doc", "match_line"])
+                yield pa.record_batch(list(pairs), schema=_PAIRS)
         start[scanning] += lengths
         stride = min(4 * stride, _LAST_STRIDE)
