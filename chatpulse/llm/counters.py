@@ -6,12 +6,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chatpulse.llm.arrays import list_array, text_slices
+from chatpulse.llm.arrays import list_array, offsets_of, text_slices
 
 MAX_COUNTER_BITS = 24
 
-_STRIPE = 256
-_STRIPES_SCHEMA = "stripe bigint, counts array<bigint>"
+_STRIPE = 1024
+_STRIPES_SCHEMA = "stripe bigint, slots array<smallint>, counts array<bigint>"
 
 
 def count_over_texts(
@@ -19,8 +19,8 @@ def count_over_texts(
 ) -> np.ndarray:
     """Sum `2**bits` counters over a column of texts, which `add(counters, some_texts)` raises.
 
-    Each task counts its own rows. The tasks' tables are then cut into stripes and summed by a
-    shuffle, so the result, which is all that is collected, arrives once.
+    Each task counts its own rows. The tasks' tables are then cut into stripes, whose non-zero
+    counters a shuffle sums, so the result, which is all that is collected, arrives once.
     """
     if not 8 <= bits <= MAX_COUNTER_BITS:
         raise ValueError(f"a table must have between 2**8 and 2**{MAX_COUNTER_BITS} counters")
@@ -41,15 +41,22 @@ def count_over_texts(
 
 
 def _to_stripes(counters: np.ndarray) -> pa.RecordBatch:
-    stripes = counters.reshape(-1, _STRIPE)
-    used = np.flatnonzero(stripes.any(axis=1))
-    counts = list_array(np.arange(len(used) + 1) * _STRIPE, stripes[used].ravel())
-    return pa.record_batch({"stripe": used, "counts": counts})
+    slots = np.flatnonzero(counters)
+    stripes, sizes = np.unique(slots // _STRIPE, return_counts=True)
+    offsets = offsets_of(sizes)
+    return pa.record_batch(
+        {
+            "stripe": stripes,
+            "slots": list_array(offsets, (slots % _STRIPE).astype(np.int16)),
+            "counts": list_array(offsets, counters[slots]),
+        }
+    )
 
 
 def _sum_stripes(batches: Iterator[pa.RecordBatch], bits: int) -> np.ndarray:
     counters = np.zeros(2**bits, np.int64)
     for batch in batches:
-        places = batch["stripe"].to_numpy()[:, None] * _STRIPE + np.arange(_STRIPE)
-        np.add.at(counters, places.ravel(), batch["counts"].flatten().to_numpy())
+        starts = np.repeat(batch["stripe"].to_numpy() * _STRIPE, batch["slots"].value_lengths())
+        slots, counts = (batch[name].flatten().to_numpy() for name in ("slots", "counts"))
+        np.add.at(counters, starts + slots, counts)
     return counters
