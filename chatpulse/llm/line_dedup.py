@@ -7,16 +7,17 @@ candidates of the lines that are still undecided.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatpulse.llm.arrays import expand_ranges, hash_words, list_offsets, text_slices
+from chatpulse.llm.arrays import CHUNK_BYTES, expand_ranges, hash_words, list_offsets, text_slices
 from chatpulse.llm.columns import attach, hash_of, let, or_empty, words_of
 from chatpulse.llm.counters import count_over_texts
 from chatpulse.llm.prefix_filter import (
@@ -32,6 +33,7 @@ from chatpulse.sources.workspace import lookup_table, materialize, scratch_table
 MIN_SIMILARITY = 0.8
 FREQUENCY_BITS = 22
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _POSITION = ["doc", "line", "text_hash"]
 _LINE_SCHEMA = f"doc bigint, line int, text_hash bigint, digest binary, {SIGNATURE_SCHEMA}"
 
@@ -79,8 +81,22 @@ def later_matches(
         raise ValueError("min_similarity must be above 0 and at most 1")
     keyed = docs.withColumns(_document_key())
     texts = keyed.select("doc", "text_hash", or_empty("text").alias("text"))
-    with scratch_table(_signed_lines(texts, threshold, frequency_bits, tile_size)) as lines:
-        return materialize(_join(lines, texts, threshold, tile_size))
+    with _small_arrow_batches(docs.sparkSession):
+        with scratch_table(_signed_lines(texts, threshold, frequency_bits, tile_size)) as lines:
+            return materialize(_join(lines, texts, threshold, tile_size))
+
+
+@contextmanager
+def _small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Unless the session says otherwise, send texts to Python in the portions that it works on."""
+    is_unset = spark.conf.get(_BATCH_BYTES_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES // 2)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_BATCH_BYTES_SETTING)
 
 
 def _join(lines: DataFrame, texts: DataFrame, threshold: Fraction, tile_size: int) -> DataFrame:
