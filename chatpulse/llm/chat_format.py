@@ -25,6 +25,7 @@ from chatpulse.llm.arrays import (
     list_offsets,
     offsets_of,
     slices_within,
+    string_bytes,
     text_slices,
 )
 from chatpulse.llm.columns import attach, or_empty
@@ -152,10 +153,8 @@ def _assemble(conversations: pa.Array, markers: tuple[str, str, str]) -> pa.Stru
 
 def _scatter(strings: pa.Array, targets: np.ndarray, output: np.ndarray) -> None:
     """Copy the bytes of each string to its target offset in `output`."""
-    strings = strings.cast(pa.large_string())
-    _, offsets, data = strings.buffers()
-    sources = np.frombuffer(offsets, np.int64)[strings.offset :][: len(strings) + 1]
-    lengths, content = np.diff(sources), np.frombuffer(data, np.uint8)
+    sources, content = string_bytes(strings)
+    lengths = np.diff(sources)
     for rows in slices_within(lengths, CHUNK_BYTES):
         first, last = sources[rows.start], sources[rows.stop]
         shifts = np.repeat(targets[rows] - sources[rows], lengths[rows])

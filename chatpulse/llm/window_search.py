@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from chatpulse.llm.arrays import (
+    GOLDEN_RATIO,
     expand_ranges,
     hash_strings,
     majority_bits,
@@ -28,7 +29,6 @@ from chatpulse.llm.arrays import (
 )
 
 _NOT_IN_WORDS = re.compile(r"[^\w ]+")
-_MULTIPLIER = 0x9E37_79B9_7F4A_7C15
 _SIEVE_BITS = 22
 _WINDOWS_PER_STEP = 2**19
 
@@ -56,7 +56,7 @@ class Passages(NamedTuple):
         count = max(len(self.hashes) - width + 1, 0)
         hashes, weights = self.hashes[:count].copy(), self.lengths[:count].copy()
         for shift in range(1, width):
-            hashes *= _MULTIPLIER
+            hashes *= GOLDEN_RATIO
             hashes += self.hashes[shift : shift + count]
             weights += self.lengths[shift : shift + count]
         return hashes, weights
@@ -98,7 +98,7 @@ class HammingIndex:
 
     @staticmethod
     def _keys(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
-        return values ^ (groups.astype(np.uint64) * _MULTIPLIER)
+        return values ^ (groups.astype(np.uint64) * GOLDEN_RATIO)
 
     def near(self, probes: np.ndarray, groups: np.ndarray) -> Iterator[np.ndarray]:
         """Yield rows of distance, probe number and entry number; a pair may come more than once."""
