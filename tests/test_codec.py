@@ -126,8 +126,9 @@ def test_ingest_twice_leaves_each_record_once(spark, tmp_path):
     data_dir, output = write_tables(tmp_path, chat_records=LOG), f"{tmp_path}/out"
     for _ in range(2):
         ingest.ingest_messages(spark, data_dir, output)
-    assert column(load(spark, f"{output}/messages"), "sender") == ["ann", "bob", "cy"]
-    quarantined = load(spark, f"{output}/quarantine").select("record_offset", "payload", "error")
+    assert column(load(spark, f"{output}/records", "messages"), "sender") == ["ann", "bob", "cy"]
+    quarantine = load(spark, f"{output}/records", "quarantine")
+    quarantined = quarantine.select("record_offset", "payload", "error")
     assert quarantined.collect() == [(2, b"{oops", "malformed")]
 
 
