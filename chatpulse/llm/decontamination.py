@@ -1,6 +1,7 @@
 """Find and remove the documents that contain an item of an evaluation benchmark."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chatpulse.llm.arrays import text_slices
 from chatpulse.llm.columns import hash_of, or_empty, unused_name
+from chatpulse.llm.sparse_join import attach_sparse
 from chatpulse.llm.window_search import ItemIndex, Passages
 from chatpulse.sources.workspace import materialize, size_bytes
 
@@ -46,8 +48,8 @@ def with_benchmark_matches(
     reaches `min_similarity`; see `window_search`. Case and punctuation are ignored. Each match has
     the `item_id` and its best window's `first_word`, `end_word`, `distance` and `similarity`.
 
-    The documents are not shuffled. The benchmark is broadcast in blocks of about `block_bytes`, and
-    each block after the first costs one more pass over a checkpoint of the documents.
+    The benchmark is broadcast in blocks of about `block_bytes`. With one block nothing is shuffled.
+    Each further one costs a pass over the texts, of which only the matches are stored.
 
     An item shorter than a shingle must occur as it is. Null and wordless texts and items match
     nothing. Repeated items count once, repeated documents get equal lists, and a column named
@@ -57,17 +59,18 @@ def with_benchmark_matches(
         raise ValueError("shingle_words, min_similarity or max_distance is out of range")
     items = benchmark.select("item_id", or_empty("text").alias("text")).distinct()
     blocks = size_bytes(items) // block_bytes + 1
-    found = F.array().cast(_MATCHES_TYPE)
-    for block in range(blocks):
+
+    def share(block: int) -> Broadcast:
         own = items.where(F.pmod(hash_of("item_id", "text"), blocks) == block).toArrow()
         indexes = _indexes(own, shingle_words, max_distance, min_similarity)
-        shared = docs.sparkSession.sparkContext.broadcast(indexes)
-        docs = docs.withColumn(output_col, F.sort_array(F.concat(found, _matches(shared))))
-        found = F.col(output_col)
-        if block + 1 < blocks:
-            docs = materialize(docs)
-            shared.destroy()
-    return docs
+        return docs.sparkSession.sparkContext.broadcast(indexes)
+
+    found = F.array().cast(_MATCHES_TYPE)
+    if blocks > 1:
+        docs = _with_stored_matches(docs, map(share, range(1, blocks)), output_col)
+        found = F.coalesce(output_col, found)
+    matches = F.sort_array(F.concat(found, _matches(share(0))))
+    return docs.withColumn(output_col, matches)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -77,6 +80,17 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
     return matched.where(F.size(matches) == 0).drop(matches)
 
 
+def _with_stored_matches(docs: DataFrame, blocks: Iterable[Broadcast], name: str) -> DataFrame:
+    """Add the matches in all `blocks`, or null. Executors hold one block at a time."""
+    digest, key, hits = F.sha2("text", 256), f"{name}_digest", []
+    for shared in blocks:
+        found = docs.select(digest.alias(key), F.explode(_matches(shared)).alias("match"))
+        hits.append(materialize(found.distinct()))
+        shared.destroy()
+    lists = reduce(DataFrame.union, hits).groupBy(key).agg(F.collect_list("match").alias(name))
+    return attach_sparse(docs, lists, {key: digest})
+
+
 def _indexes(items: pa.Table, shingle_words: int, radius: int, min_similarity: float) -> bytes:
     """The item ids and the index for each shingle width that the items need, serialised."""
     widths = np.minimum(np.diff(Passages.of(items["text"].to_pylist()).offsets), shingle_words)
