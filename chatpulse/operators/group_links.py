@@ -7,20 +7,24 @@ from chatpulse.operators.bursts import named
 from chatpulse.operators.graph import connected_components, page_rank
 from chatpulse.operators.messages import countable, named_groups
 from chatpulse.operators.ordered import block_of, with_previous
+from chatpulse.sources.workspace import lookup_table
 
 _NAMES_PER_TILE = 256
 
 
-def co_mentions(messages: DataFrame) -> DataFrame:
-    """One row per two groups that a message names together, `group_a` before `group_b`.
+def co_mentions(messages: DataFrame, min_together: int = 1) -> DataFrame:
+    """One row per two groups that share `min_together` messages, `group_a` before `group_b`.
 
     `together` counts the messages that name both, `messages_a` and `messages_b` those that name
     each, and `overlap` is `together` as a share of those that name either.
     """
-    sizes = _messages_per_group(messages)
+    sizes, lists = _messages_per_group(messages), _group_lists(messages)
+    if min_together > 1:
+        lists = _restricted(lists, sizes.where(F.col("count") >= min_together))
     either = F.col("messages_a") + F.col("messages_b") - F.col("together")
     return (
-        _pair_counts(messages)
+        _pair_counts(lists)
+        .where(F.col("together") >= min_together)
         .join(sizes.toDF("group_a", "messages_a"), "group_a")
         .join(sizes.toDF("group_b", "messages_b"), "group_b")
         .withColumn("overlap", F.col("together") / either)
@@ -33,9 +37,7 @@ def clusters(messages: DataFrame, min_together: int, min_overlap: float) -> Data
 
     Every group gets the first name in its cluster as `cluster_name`, and the `cluster_size`.
     """
-    links = co_mentions(messages).where(
-        (F.col("together") >= min_together) & (F.col("overlap") >= min_overlap)
-    )
+    links = co_mentions(messages, min_together).where(F.col("overlap") >= min_overlap)
     members = connected_components(links.select("group_a", "group_b").toDF("a", "b"))
     summaries = members.groupBy("component").agg(
         F.min("node").alias("cluster_name"), F.count("*").alias("cluster_size")
@@ -82,7 +84,31 @@ def _messages_per_group(messages: DataFrame) -> DataFrame:
     return posts.groupBy("group_name").count()
 
 
-def _pair_counts(messages: DataFrame) -> DataFrame:
+def _group_lists(messages: DataFrame) -> DataFrame:
+    """The sorted `names` of each message that has several, with a `count` of 1."""
+    return (
+        countable(messages)
+        .where(F.array_size("topics") > 1)
+        .select(F.sort_array(named_groups()).alias("names"), F.lit(1).alias("count"))
+        .where(F.array_size("names") > 1)
+    )
+
+
+def _restricted(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """Take all but `groups` out of the lists: linear work, where pairing them is quadratic."""
+    return (
+        lists.groupBy("names")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("list", F.unhex(F.sha2(F.to_json("names"), 256)))
+        .select("list", "count", F.explode("names").alias("group_name"))
+        .join(lookup_table(groups.select("group_name")), "group_name", "left_semi")
+        .groupBy("list", "count")
+        .agg(F.sort_array(F.collect_list("group_name")).alias("names"))
+        .where(F.array_size("names") > 1)
+    )
+
+
+def _pair_counts(lists: DataFrame) -> DataFrame:
     """Count the pairs of names within messages' lists. Messages are never paired with each other.
 
     Equal lists are counted first and paired once. A long list is cut into tiles, which that same
@@ -97,14 +123,10 @@ def _pair_counts(messages: DataFrame) -> DataFrame:
 
     other_tile = F.when(F.col("column") > F.col("row"), tile("column"))
     return (
-        countable(messages)
-        .where(F.array_size("topics") > 1)
-        .select(F.sort_array(named_groups()).alias("names"))
-        .where(F.array_size("names") > 1)
-        .withColumn("row", tiles_from(F.lit(1)))
+        lists.withColumn("row", tiles_from(F.lit(1)))
         .withColumn("column", tiles_from(F.col("row")))
         .groupBy(tile("row").alias("names"), other_tile.alias("later_names"))
-        .count()
+        .agg(F.sum("count").alias("count"))
         .withColumn("group_a", F.explode("names"))
         .withColumn("group_b", F.explode(F.coalesce("later_names", "names")))
         .where(F.col("group_a") < F.col("group_b"))

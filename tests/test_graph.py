@@ -67,3 +67,14 @@ def test_a_list_longer_than_a_tile_gives_every_pair_once(spark):
 
     assert pairs.where("group_a < group_b").distinct().count() == pairs.count() == 600 * 599 // 2
     assert pairs.where("together > 1").collect() == [("g000", "g599", 2, 2, 2, 1.0)]
+
+
+def test_rare_groups_are_left_out_before_pairing(spark):
+    once = [f"g{number}" for number in range(100_000)]
+    lists = [[*once, "a", "b"], ["b", "a", "c"], ["b", "a", "c"], ["c", "d"], ["d", None], None]
+    rows = [message(seq, "ann", 0, names) for seq, names in enumerate(lists)]
+    assert sorted(group_links.co_mentions(frame(spark, rows), min_together=2).collect()) == [
+        ("a", "b", 3, 3, 3, 1.0),
+        ("a", "c", 2, 3, 3, 0.5),
+        ("b", "c", 2, 3, 3, 0.5),
+    ]
