@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from chatpulse.llm.columns import attach, lower_ascii, or_empty
 from chatpulse.llm.prefix_sweep import with_prefix_stack
-from chatpulse.sources.workspace import lookup_table, materialize
+from chatpulse.llm.sparse_join import attach_sparse
+from chatpulse.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -29,8 +30,9 @@ def judge_urls(
 
     The host runs from the first `://` to the next `/`, `?` or `#`, with A-Z lower-cased, and the
     path from there to `?` or `#`. Both are empty for a null URL or one without `://`. In a rule, a
-    null or empty host or path fits all, and any verdict but `allow` blocks. Repeated pages stay
-    repeated, repeated rules count once, and input columns named like the added ones are replaced.
+    null or empty host or path fits all, one with a character that would end it fits none, and any
+    verdict but `allow` blocks. Repeated pages stay repeated, repeated rules count once, and input
+    columns named like the added ones are replaced.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict must be {ALLOW} or {BLOCK}")
@@ -45,7 +47,7 @@ def drop_blocked(pages: DataFrame, rules: DataFrame, url_col: str = "url") -> Da
     address = _address_of(url_col)
     winners = _winning_rules(pages.withColumns(address).select("host", "path"), rules)
     blocked = winners.where(F.col("verdict") == BLOCK).select("host", "path")
-    return attach(pages, lookup_table(blocked), address, "left_anti")
+    return attach_sparse(pages, blocked, address, "left_anti")
 
 
 def _address_of(url_col: str) -> dict[str, Column]:
@@ -63,9 +65,10 @@ def _winning_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     zones = rules.select(F.col("zone").alias("prefix"), F.col("zone").alias("entry")).distinct()
     in_zones = with_prefix_stack(by_host, zones).withColumn("zone", F.explode("stack"))
 
-    zone_and_path = F.concat_ws("#", "zone", "path")
-    by_path = materialize(in_zones.select("host", "path", zone_and_path.alias("key")))
-    paths = rules.select(zone_and_path.alias("prefix"), "entry")
+    # Here the host at the end spreads a path that very many hosts share, such as `/`.
+    key = F.concat_ws("#", "zone", "path", "host").alias("key")
+    by_path = materialize(in_zones.select("host", "path", key))
+    paths = rules.select(F.concat_ws("#", "zone", "path").alias("prefix"), "entry")
     return (
         with_prefix_stack(by_path, paths)
         .where(F.size("stack") > 0)
@@ -78,6 +81,7 @@ def _winning_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 def _canonical(rules: DataFrame) -> DataFrame:
     """One row per reversed host (`zone`) and `path`, with an `entry` that sorts by precedence."""
     host, path = lower_ascii(or_empty("host")).alias("host"), or_empty("path").alias("path")
+    rules = rules.where(~host.rlike("[/?#]") & ~path.rlike("[?#]"))
     allows = F.bool_and(F.col("verdict").eqNullSafe(ALLOW))
     merged = rules.groupBy(host, path).agg(F.when(allows, ALLOW).otherwise(BLOCK).alias("verdict"))
     name = F.concat("host", "path")

@@ -2,7 +2,7 @@
 
 import random
 
-from chatpulse.llm import jobs, jobs_sql
+from chatpulse.llm import jobs, jobs_sql, prefix_sweep
 from chatpulse.llm.prefix_sweep import with_prefix_stack
 from chatpulse.llm.tables import PAGES
 from chatpulse.llm.url_filter import drop_blocked, judge_urls
@@ -63,3 +63,26 @@ def test_without_rules_the_default_decides(spark):
     pages = with_clashes(table(spark, [(1, "http://a/b")], PAGES.schema), "host", "rule", "key")
     judged = judge_urls(pages, table(spark, [], RULE_SCHEMA), default="block")
     assert judged.select("key", "host", "rule", "verdict").first() == ("mine", "a", None, "block")
+
+
+def test_a_path_that_all_hosts_share_is_swept_in_many_cells(spark, monkeypatch):
+    largest_cells, cell_finder = [], prefix_sweep._cell_finder
+
+    def measuring(keys):
+        cell_of = cell_finder(keys)
+        sizes = keys.select(cell_of(keys.key.cast("binary")).alias("cell")).groupBy("cell").count()
+        largest_cells.append(max(size for _, size in sizes.collect()))
+        return cell_of
+
+    monkeypatch.setattr(prefix_sweep, "_cell_finder", measuring)
+    pages = spark.range(6_000).selectExpr("concat('http://site', id, '.net/') AS url")
+    rules = table(spark, [("net", "/", "block")], RULE_SCHEMA)
+    assert bag(judge_urls(pages, rules).select("rule", "verdict")) == {("net/", "block"): 6_000}
+    assert len(largest_cells) == 2 and max(largest_cells) < 2_000
+
+
+def test_a_rule_that_spans_the_end_of_a_host_or_path_fits_nothing(spark):
+    pages = table(spark, [("http://net/b.c",), ("http://a.net/#a.net",)], "url string")
+    odd_rules = [("/b.net", "", "block"), ("net", "/#", "block"), ("net", "/#a.net", "block")]
+    rules = table(spark, odd_rules, RULE_SCHEMA)
+    assert bag(judge_urls(pages, rules).select("rule", "verdict")) == {(None, "allow"): 2}
