@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatpulse.llm.arrays import majority_bits, offsets_of, text_slices
-from chatpulse.llm.columns import attach, hash_of, or_empty
+from chatpulse.llm.columns import hash_of, or_empty
 from chatpulse.llm.hamming_links import hamming_links
+from chatpulse.llm.sparse_join import attach_sparse
 from chatpulse.operators.graph import connected_components
-from chatpulse.sources.workspace import broadcast_if_small, materialize
+from chatpulse.sources.workspace import materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -77,8 +78,8 @@ def drop_near_duplicates(
         .count()
         .where(~F.col("is_first") | (F.col("count") > 1))
     )
-    losers = broadcast_if_small(surplus.where(~F.col("is_first")).select(*key))
-    kept = attach(docs, losers, key, "left_anti")
+    losers = surplus.where(~F.col("is_first")).select(*key)
+    kept = attach_sparse(docs, losers, key, "left_anti")
     has_repeated_rows = not surplus.where("is_first").isEmpty()
     return kept.dropDuplicates(["doc_id", "text"]) if has_repeated_rows else kept
 

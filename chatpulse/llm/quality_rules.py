@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chatpulse.llm import quantiles
 from chatpulse.llm.columns import WORD, attach, hash_of, let, or_empty, words_of
+from chatpulse.llm.sparse_join import attach_sparse
 from chatpulse.sources.workspace import lookup_table, materialize
 
 MIN_WORDS = 50
@@ -149,7 +150,7 @@ def drop_low_quality(docs: DataFrame, **settings) -> DataFrame:
     """The documents, with their own columns, that `judge_quality` keeps with these settings."""
     key = {"doc_id": "doc_id", "lang": "lang", "source": "source", "text_hash": hash_of("text")}
     rejected = judge_quality(docs, **settings).where(~F.col("kept")).select(*key)
-    return attach(docs, lookup_table(rejected), key, "left_anti")
+    return attach_sparse(docs, rejected.distinct(), key, "left_anti")
 
 
 def adaptive_limits(
