@@ -39,3 +39,17 @@ def odd_corpus_dir(tmp_path_factory):
 def corpus_dir(request):
     """The provided sample, then the odd tables."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def crowded_session(spark):
+    """A session that broadcasts nothing unasked, and in which 64 kB make a partition too large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for setting in (
+        "advisoryPartitionSizeInBytes",
+        "coalescePartitions.minPartitionSize",
+        "skewJoin.skewedPartitionThresholdInBytes",
+    ):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "64k")
+    return session

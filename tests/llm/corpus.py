@@ -54,6 +54,29 @@ def with_clashes(rows, *names: str):
     return rows.selectExpr("*", *(f"'mine' AS `{name}`" for name in (*names, "count", "a.b", "__")))
 
 
+def shuffled_rows(result) -> int:
+    """Run `result`, and count the rows that the shuffles of its last plan wrote."""
+    result.collect()
+
+    def written(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return written(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(node.plan())
+        below = sum(written(node.children().apply(n)) for n in range(node.children().size()))
+        if kind == "ShuffleExchangeExec":
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    return written(result._jdf.queryExecution().executedPlan())
+
+
+def stored_documents(spark, folder: Path, rows):
+    """`rows` as a Parquet table, so that reading them takes no shuffle."""
+    return DOCUMENTS.read(spark, write_tables(folder, documents=rows))
+
+
 def write_tables(folder: Path, **rows_by_table) -> str:
     """Write all corpus tables to `folder`; those not given are empty."""
     for stored in TABLES:
