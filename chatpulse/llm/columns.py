@@ -31,6 +31,13 @@ def hash_of(*values: Column | str) -> Column:
     return F.xxhash64(*values, *(F.isnull(value) for value in values))
 
 
+def content_key(rows: DataFrame) -> Column:
+    """128 bits that stand for a whole row. Spark hashes maps only as text."""
+    quoted = [(F.col(f"`{name.replace('`', '``')}`"), kind) for name, kind in rows.dtypes]
+    values = [value.cast("string") if "map<" in kind else value for value, kind in quoted]
+    return F.struct(*(hash_of(F.lit(half), *values).alias(half) for half in ("high", "low")))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, computing `value` once per row even if `body` reads it per array element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

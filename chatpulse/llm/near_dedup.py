@@ -5,11 +5,11 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatpulse.llm.arrays import majority_bits, offsets_of, text_slices
-from chatpulse.llm.columns import hash_of, or_empty
+from chatpulse.llm.columns import content_key, hash_of, or_empty, unused_name
 from chatpulse.llm.hamming_links import hamming_links
 from chatpulse.llm.sparse_join import attach_sparse
 from chatpulse.operators.graph import connected_components
@@ -69,7 +69,8 @@ def drop_near_duplicates(
     """Keep, with all its columns, the one document with the smallest id of each group.
 
     The groups are those of `near_duplicate_groups`. A hash of the text breaks ties between equal
-    or null ids, and of repeated rows one stays.
+    or null ids, and a hash of the whole row those between equal texts as well. Of repeated rows one
+    stays.
     """
     key = {"doc_id": "doc_id", "text_hash": hash_of("text")}
     surplus = materialize(
@@ -78,10 +79,18 @@ def drop_near_duplicates(
         .count()
         .where(~F.col("is_first") | (F.col("count") > 1))
     )
-    losers = surplus.where(~F.col("is_first")).select(*key)
-    kept = attach_sparse(docs, losers, key, "left_anti")
-    has_repeated_rows = not surplus.where("is_first").isEmpty()
-    return kept.dropDuplicates(["doc_id", "text"]) if has_repeated_rows else kept
+    kept = attach_sparse(docs, surplus.select(*key), key, "left_anti")
+    tied = surplus.where("is_first").select(*key)
+    if tied.isEmpty():
+        return kept
+    return kept.union(_one_of_each(attach_sparse(docs, tied, key, "inner"), *key.values()))
+
+
+def _one_of_each(rows: DataFrame, *key: Column | str) -> DataFrame:
+    """Each key's row with the smallest hash. A task sends only its own smallest to the shuffle."""
+    place = unused_name(rows)
+    number = F.row_number().over(Window.partitionBy(*key).orderBy(content_key(rows)))
+    return rows.withColumn(place, number).where(F.col(place) == 1).drop(place)
 
 
 def _precedence() -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatpulse.functions.epoch import whole_steps
-from chatpulse.llm.columns import cell_count, hash_of, unused_name
+from chatpulse.llm.columns import cell_count, content_key, hash_of, unused_name
 from chatpulse.sources.workspace import lookup_table, materialize, materialize_counted
 
 _COPIES_PER_TASK = 100_000
@@ -31,7 +31,7 @@ def assign_shards(
         raise ValueError("there must be at least one shard")
     rows = rows.drop("shard", "slot")
     key = unused_name(rows)
-    keyed = rows.withColumn(key, _content_key(rows))
+    keyed = rows.withColumn(key, content_key(rows))
     contents = keyed.groupBy(F.col(key).alias("key"), hash_of(source_col).alias("stratum")).count()
     contents, distinct = materialize(contents), keyed.dropDuplicates([key])
     places = _places(contents, shards, seed).withColumnRenamed("key", key)
@@ -55,13 +55,6 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     in_order.write.partitionBy("shard").parquet(path)
 
 
-def _content_key(rows: DataFrame) -> Column:
-    """128 bits that stand for a whole row. Spark hashes maps only as text."""
-    quoted = [(F.col(f"`{name.replace('`', '``')}`"), kind) for name, kind in rows.dtypes]
-    values = [value.cast("string") if "map<" in kind else value for value, kind in quoted]
-    return F.struct(*(hash_of(F.lit(half), *values).alias(half) for half in ("high", "low")))
-
-
 def _places(contents: DataFrame, shards: int, seed: int) -> DataFrame:
     """A `shard` and `slot` for every `key` and `copy`, from 1 to the key's `count`."""
     run_starts = F.sequence(F.lit(1), "count", F.lit(_COPIES_PER_TASK))

@@ -13,7 +13,7 @@ from chatpulse.llm.bk_forest import Forest
 from chatpulse.llm.hamming_links import bucket_masks, hamming_links
 from chatpulse.llm.near_dedup import drop_near_duplicates, simhash
 from chatpulse.llm.tables import DOCUMENTS
-from tests.llm.corpus import documents, prose, table, with_clashes
+from tests.llm.corpus import documents, prose, shuffled_rows, stored_documents, table, with_clashes
 from tests.support import bag
 
 
@@ -103,3 +103,19 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     clashes = ("fingerprint", "text_hash", "first")
     kept = drop_near_duplicates(with_clashes(table(spark, goes + stays), *clashes))
     assert bag(kept) == bag(with_clashes(table(spark, stays), *clashes))
+
+
+def test_a_repeated_row_does_not_get_the_other_texts_shuffled(spark, tmp_path):
+    rows = [(number, prose(20, number)) for number in range(300)]
+    kept = drop_near_duplicates(stored_documents(spark, tmp_path, rows + rows[:1] * 200))
+    assert shuffled_rows(kept) < 10
+    assert bag(kept.select("doc_id", "text")) == bag(rows)
+
+
+def test_the_survivor_of_equal_ids_and_texts_does_not_depend_on_row_order(spark, tmp_path_factory):
+    rows = [(1, prose(20, 1), "en", source) for source in ("web", None, "books")]
+    forwards, backwards = (
+        drop_near_duplicates(stored_documents(spark, tmp_path_factory.mktemp("ties"), ordered))
+        for ordered in (rows, rows[::-1])
+    )
+    assert forwards.collect() == backwards.collect() and forwards.count() == 1
