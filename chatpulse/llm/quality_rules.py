@@ -5,7 +5,7 @@ cutoffs either pass junk or remove whole sources. Here each signal's limits lie
 interquartile ranges beyond its quartiles. A group without junk loses nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,7 @@ MIN_GROUP_SIZE = 100
 _SYMBOL = r"[#*$%&|<>]"
 _CAPITAL = r"\p{Lu}"
 _WINDOW_WORDS = 3
+_START_BITS = 31
 _GROUP = ("lang", "source")
 _QUARTILES = {"q1": 0.25, "q3": 0.75}
 
@@ -82,28 +83,45 @@ def text_counts(text: Column | str) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sort the windows so that equal ones meet, then measure the union of the repeated ones."""
+    """Sort the windows so that equal ones meet, then measure the union of the repeated ones.
 
-    def window_at(start: Column) -> Column:
-        window = F.concat_ws(" ", *(words[start + shift] for shift in range(_WINDOW_WORDS)))
-        return F.struct(window.alias("window"), start.alias("start"))
+    Numbers sort far faster than strings. So each window is first one number, its hash above its
+    start, and only the windows that share a hash are then sorted and compared by their words.
+    """
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(own: Column, i: Column) -> Column:
-            before, after = (F.get(ordered, i + shift)["window"] for shift in (-1, 1))
-            return own["window"].eqNullSafe(before) | own["window"].eqNullSafe(after)
+    def words_at(start: Column) -> list[Column]:
+        return [words[start], *(words[start + shift] for shift in range(1, _WINDOW_WORDS))]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*words_at(start)), _START_BITS).bitwiseOR(start)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled_out(number: Column) -> Column:
+        start = number.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *words_at(start)).alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda start, i: F.get(starts, i + 1) - start)
         return F.aggregate(gaps, F.lit(0), lambda n, gap: n + F.least(gap, F.lit(_WINDOW_WORDS)))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), window_at)
-    total = let(let(F.sort_array(windows), repeated_starts), covered)
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), hashed)
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, _START_BITS))
+    repeated = _with_twins(F.transform(suspects, spelled_out), lambda entry: entry["window"])
+    total = let(F.sort_array(repeated["start"]), covered)
     return F.when(F.size(words) > _WINDOW_WORDS, total).otherwise(0)
 
 
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements whose `key` another one shares. Sorting them must bring equal keys together."""
+
+    def twins_in(ordered: Column) -> Column:
+        def has_twin(own: Column, i: Column) -> Column:
+            return key(own).isin(*(key(F.get(ordered, i + shift)) for shift in (-1, 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), twins_in)
+
+
 def judge_quality(
     docs: DataFrame,
     signals: Sequence[Signal] = SIGNALS,

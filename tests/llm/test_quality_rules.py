@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from chatpulse.llm import jobs, jobs_sql, quantiles
+from chatpulse.llm import jobs, jobs_sql, quality_rules, quantiles
 from chatpulse.llm.quality_rules import drop_low_quality, judge_quality, text_counts
 from chatpulse.llm.tables import LABELS
 from tests.llm.corpus import documents, prose, run_sql, table, with_clashes
@@ -54,3 +54,11 @@ def test_filtering_judges_each_row_and_keeps_its_columns(spark):
     bad, clashes = [(1, "short"), (None, None), (3, "")], ("kept", "text_hash", "n_words")
     kept = drop_low_quality(with_clashes(table(spark, good + bad), *clashes))
     assert bag(kept) == bag(with_clashes(table(spark, good), *clashes))
+
+
+def test_windows_that_only_share_a_hash_are_not_repeats(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "_START_BITS", 62)
+    different = " ".join(f"w{number}" for number in range(200))
+    texts = [different, f"a b c {different} a b c", "ab c d a bc d", "x x x x"]
+    repeats = text_counts("text")["n_repeat_words"]
+    assert bag(documents(spark, texts).select("doc_id", repeats)) == bag(enumerate([0, 6, 0, 4]))
