@@ -9,7 +9,7 @@ Neither the URLs nor the rules have to fit in one machine.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatpulse.llm.columns import attach, lower_ascii, or_empty
+from chatpulse.llm.columns import lower_ascii, or_empty
 from chatpulse.llm.prefix_sweep import with_prefix_stack
 from chatpulse.llm.sparse_join import attach_sparse
 from chatpulse.sources.workspace import materialize
@@ -38,7 +38,7 @@ def judge_urls(
         raise ValueError(f"the default verdict must be {ALLOW} or {BLOCK}")
     located = pages.withColumns(_address_of(url_col))
     winners = _winning_rules(located.select("host", "path"), rules)
-    judged = attach(located, winners, {"host": "host", "path": "path"})
+    judged = attach_sparse(located, winners, {"host": "host", "path": "path"})
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 

@@ -2,7 +2,9 @@
 
 import random
 
-from chatpulse.llm import jobs, jobs_sql, prefix_sweep
+from pyspark.sql import functions as F
+
+from chatpulse.llm import jobs, jobs_sql, prefix_sweep, sparse_join
 from chatpulse.llm.prefix_sweep import with_prefix_stack
 from chatpulse.llm.tables import PAGES
 from chatpulse.llm.url_filter import drop_blocked, judge_urls
@@ -86,3 +88,13 @@ def test_a_rule_that_spans_the_end_of_a_host_or_path_fits_nothing(spark):
     odd_rules = [("/b.net", "", "block"), ("net", "/#", "block"), ("net", "/#a.net", "block")]
     rules = table(spark, odd_rules, RULE_SCHEMA)
     assert bag(judge_urls(pages, rules).select("rule", "verdict")) == {(None, "allow"): 2}
+
+
+def test_a_crowded_url_is_judged_by_several_tasks(crowded_session, monkeypatch):
+    monkeypatch.setattr(sparse_join, "MAX_BROADCAST_BYTES", 0)
+    url = "concat('http://site', if(id % 100 = 0, id, 1), '.net/') AS url"
+    pages = crowded_session.range(0, 60_000, numPartitions=8).selectExpr("id", url)
+    judged = judge_urls(pages, table(crowded_session, [("net", "/", "block")], RULE_SCHEMA))
+    placed = judged.select("id", "verdict", F.spark_partition_id().alias("task")).collect()
+    assert bag((row.verdict,) for row in placed) == {("block",): 60_000}
+    assert max(bag((row.task,) for row in placed).values()) < 20_000
