@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.llm.arrays import CHUNK_BYTES, expand_ranges, hash_words, list_offsets, text_slices
-from chatpulse.llm.columns import attach, hash_of, let, or_empty, words_of
+from chatpulse.llm.columns import hash_of, let, or_empty, words_of
 from chatpulse.llm.counters import count_over_texts
 from chatpulse.llm.prefix_filter import (
     LINES_PER_SORT,
@@ -28,6 +28,7 @@ from chatpulse.llm.prefix_filter import (
     rarity_levels,
     signatures,
 )
+from chatpulse.llm.sparse_join import attach_sparse
 from chatpulse.sources.workspace import lookup_table, materialize, scratch_table
 
 MIN_SIMILARITY = 0.8
@@ -52,7 +53,7 @@ def dedup_lines(docs: DataFrame, **settings) -> DataFrame:
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
     shortened = let(F.split("text", "\n"), remaining)
-    return attach(docs, lookup_table(removals), _document_key()).withColumns(
+    return attach_sparse(docs, removals, _document_key()).withColumns(
         {
             "text": F.when(F.isnotnull("removed_lines"), shortened).otherwise(F.col("text")),
             "removed_lines": F.coalesce("removed_lines", F.array()),
@@ -168,13 +169,14 @@ def _lines_of(docs: pa.RecordBatch) -> pa.Table:
 def _verified(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
     """Fetch the candidates' lines, and keep for each line the earliest that truly matches."""
     ends = candidates.select("doc", "line").union(candidates.select("match_doc", "match_line"))
-    wanted = lookup_table(ends.groupBy("doc").agg(F.collect_set("line").alias("wanted")))
+    wanted = ends.groupBy("doc").agg(F.collect_set("line").alias("wanted"))
+    owners = attach_sparse(texts, wanted, {"doc": "doc"}, "inner")
 
     def picked(lines: Column) -> Column:
         return F.transform("wanted", lambda n: F.struct(n.alias("line"), lines[n].alias("content")))
 
     fetch = F.inline(let(F.split("text", "\n"), picked))
-    lines = materialize(texts.join(wanted, "doc").select("doc", "text_hash", fetch))
+    lines = materialize(owners.select("doc", "text_hash", fetch))
     matches = lines.toDF(*(f"match_{name}" for name in lines.columns))
     match_position = F.struct(*(F.col(f"match_{name}").alias(name) for name in _POSITION))
 

@@ -6,10 +6,10 @@ from fractions import Fraction
 
 import pytest
 
-from chatpulse.llm import jobs, line_dedup
+from chatpulse.llm import jobs, line_dedup, sparse_join
 from chatpulse.llm.line_dedup import dedup_lines, later_matches
 from chatpulse.llm.tables import DOCUMENTS
-from tests.llm.corpus import documents, prose, table, with_clashes
+from tests.llm.corpus import documents, prose, shuffled_rows, stored_documents, table, with_clashes
 from tests.support import bag
 
 
@@ -100,3 +100,15 @@ def test_repeated_rows_shared_ids_and_very_many_lines(spark):
     assert bag((row.doc_id, len(row.text), len(row.removed_lines)) for row in cleaned) == bag(
         [(1, 3, 1), (1, 3, 1), (2, 0, 1), (3, 3, 0), (3, 0, 1), (None, 2, 49_999)]
     )
+
+
+def test_untouched_texts_stay_put_when_the_lists_outgrow_a_broadcast(
+    crowded_session, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(sparse_join, "MAX_BROADCAST_BYTES", 1_000)
+    texts = dict(enumerate(drifting_texts(seed=5) + [prose(12, -n) for n in range(1, 1_000)]))
+    docs = stored_documents(crowded_session, tmp_path, texts.items())
+    cleaned = dedup_lines(docs, frequency_bits=16)
+    assert 0 < shuffled_rows(cleaned) < len(texts) / 5
+    removed = [(row.doc_id, line) for row in cleaned.collect() for line in row.removed_lines]
+    assert bag(removed) == bag(repeated_lines(texts)) and cleaned.count() == len(texts)
