@@ -38,7 +38,7 @@ def peak(text, window):
 
 def findings(doc_id, text):
     known = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, regex, group, least in KNOWN_KINDS
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= least
@@ -78,6 +78,13 @@ def test_the_job_equals_scanning_in_python(spark, tmp_path, sample_dir):
     assert len(set(re.findall("[a-z_]+", "".join(row[-1] for row in expected)))) == 6
 
 
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(spark, tmp_path):
+    text = f'\U0001f680 password=1234567 Token = "{"a" * 32}"'
+    found = jobs.secret_findings(spark, write_tables(tmp_path, documents=[(1, text)]))
+    spans = "assign:19:60,hex:28:60"
+    assert found.collect() == [(1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)]
+
+
 def test_sliding_counts_give_the_entropy_of_the_best_window(spark):
     chance = random.Random(1)
     texts = ["".join(chance.choices("abcdefgh", range(1, 9), k=n)) for n in (5, 6, 7, 40, 3_000)]
@@ -98,4 +105,4 @@ def test_a_very_long_text_full_of_secrets(spark):
     line = "\u00e9 password=made-up-1\n"
     found = scan_secrets(documents(spark, [line * 50_000])).first().secrets
     line_ends = range(len(line) - 1, 50_000 * len(line), len(line))
-    assert found == [("assign", end - len("made-up-1"), end) for end in line_ends]
+    assert found == [("assign", end - len("password=made-up-1"), end) for end in line_ends]
