@@ -1,5 +1,6 @@
 """Iterative graph algorithms as joins and aggregations, checkpointed as they go."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Row
@@ -75,25 +76,31 @@ def page_rank(
     """The weighted PageRank `score` of each `node`, for edges `source`, `target` and `weight`.
 
     Scores sum to 1, and a node without outgoing edges spreads its score over all nodes. Iterates
-    until a step changes the scores by less than `tolerance` in total. The scores are broadcast if,
-    with the nodes' names, they take at most `max_broadcast_bytes`, and shuffled otherwise.
+    until a step changes the scores by less than `tolerance` in total.
+
+    A broadcast takes the scores through the driver anew in every step. So they are broadcast only
+    if, with the nodes' names, those of all steps together fit `max_broadcast_bytes`. Otherwise they
+    are shuffled, and the driver sees just their totals.
     """
     if not 0 <= damping < 1 or not 0 < tolerance < 1:
         raise ValueError("damping and tolerance must lie between 0 and 1")
-    edges = materialize(edges)
+    edges, edge_count = materialize_counted(edges)
     nodes, node_count = materialize_counted(_nodes(edges))
     scores = nodes.select("node", "parts", F.lit(1.0).alias("score"))
     if node_count == 0:
         return scores
 
-    is_small = size_bytes(scores) <= max_broadcast_bytes
+    is_small = size_bytes(scores) * _most_steps(damping, tolerance) <= max_broadcast_bytes
     placement = ["target"] if is_small else ["node", "part"]
+    # Every task of every step reports to the driver, so their number follows the graph's size.
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    partitions = max(cores, math.ceil((edge_count + node_count) / _LINKS_PER_PART))
 
     # What each node gets regardless of its links only scales the result. Taking it to be 1 frees a
     # step from knowing any total, so that several run as one query. Between queries, `scale` brings
     # the scores to the total that fits that choice.
     scale, change = 1 / (1 - damping), 1.0
-    with cached(_links(edges, nodes).repartition(*placement)) as links:
+    with cached(_links(edges, nodes).repartition(partitions, *placement)) as links:
         step = _step(links, damping, broadcast_scores=is_small)
         while change >= tolerance:
             scores = scores.withColumn("score", F.col("score") * scale)
@@ -105,6 +112,12 @@ def page_rank(
     return scores.select("node", (F.col("score") / total).alias("score"))
 
 
+def _most_steps(damping: float, tolerance: float) -> int:
+    """The steps to allow for: in a slow graph, each shrinks the change only by `damping`."""
+    steps = math.ceil(math.log(tolerance, damping)) if damping else 0
+    return steps + _STEPS_PER_CHECKPOINT
+
+
 def _nodes(edges: DataFrame) -> DataFrame:
     """Each node's `outgoing` weight, and into how many `parts` its links are split."""
     ends = edges.select(F.posexplode(F.array("source", "target")).alias("end", "node"), "weight")

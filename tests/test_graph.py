@@ -10,6 +10,7 @@ import pytest
 from chatpulse.operators import group_links
 from chatpulse.operators.graph import connected_components, page_rank
 from chatpulse.plans.groups import group_influence
+from chatpulse.sources.workspace import materialize
 from tests import odd_tables
 from tests.support import frame, message, write_tables
 
@@ -47,6 +48,27 @@ def test_page_rank_with_a_sink_and_split_hubs(spark, monkeypatch, max_broadcast_
     assert dict(scores.collect()) == pytest.approx(solved_page_rank(weights), abs=1e-9)
 
 
+@pytest.mark.parametrize(("max_broadcast_bytes", "broadcast"), [(1_000, False), (100_000, True)])
+def test_scores_are_broadcast_only_if_those_of_all_steps_fit(
+    spark, monkeypatch, max_broadcast_bytes, broadcast
+):
+    plans = []
+
+    def materialize_and_record(rows):
+        stored = materialize(rows)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stored
+
+    monkeypatch.setattr("chatpulse.operators.graph.materialize", materialize_and_record)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    ring = [(source, target, 1) for source, target in itertools.pairwise("abcda")]
+    edges = frame(session, ring, "source string, target string, weight bigint")
+    scores = page_rank(edges, max_broadcast_bytes=max_broadcast_bytes)
+    assert dict(scores.collect()) == pytest.approx(dict.fromkeys("abcd", 0.25), abs=1e-9)
+    assert any("BroadcastExchange" in plan for plan in plans) == broadcast
+
+
 def test_influence_equals_page_rank_of_moves_counted_one_by_one(spark, tmp_path):
     rows, last_group, moves = odd_tables.messages(700, seed=8), {}, Counter()
     for row in sorted(rows, key=lambda row: (row.timestamp_ms, row.seq)):
