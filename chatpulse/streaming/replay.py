@@ -86,15 +86,23 @@ def _stage_new_files(
     slices = slices or max(math.ceil(size / batch_bytes(spark)), _MIN_SLICES)
     rows = spark.read.schema(table.schema).parquet(*(escape_glob(unquote(uri)) for uri in files))
 
-    # A slice gets at most one file per core, however many tasks hold rows of it.
-    cores = spark.sparkContext.defaultParallelism
-    lane = F.pmod(F.xxhash64(*rows.columns), F.lit(cores))
-    sliced = _with_slice(rows, slices, order_by, within).repartition(slices * cores, "slice", lane)
+    sliced = _gathered(_with_slice(rows, slices, order_by, within), slices)
     staging = f"staged/{len(earlier):08d}_{time.time_ns()}"
     sliced.write.partitionBy("slice").parquet(f"{folder.path}/{staging}")
     folder.write_text(f"{staging}/{_MANIFEST}", json.dumps({"files": files, "bytes": size}))
 
 
+def _gathered(sliced: DataFrame, slices: int) -> DataFrame:
+    """Shuffle each slice into one lane per core, so that it is written as few files.
+
+    Lanes grow with the table, and several can hash to one partition. Rebalancing lets adaptive
+    execution split each partition that is over Spark's advisory size among several tasks.
+    """
+    cores = sliced.sparkSession.sparkContext.defaultParallelism
+    lanes = sliced.withColumn("_lane", F.pmod(F.xxhash64(*sliced.columns), F.lit(cores)))
+    return lanes.hint("rebalance", slices * cores, "slice", "_lane").drop("_lane")
+
+
 def _with_slice(rows: DataFrame, slices: int, order_by: str, within: Sequence[str]) -> DataFrame:
     """Number the slices by cutting `order_by` at its quantiles."""
     shares = [number / slices for number in range(1, slices + 1)]

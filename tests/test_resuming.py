@@ -1,5 +1,7 @@
 """Jobs that are called again on their earlier output: after new input, a stop, or many batches."""
 
+import random
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -20,6 +22,7 @@ from tests.support import T0, arrow_table, bag, connect, frame, message, write_t
 from tests.test_jobs_against_sql import statement_for
 
 ROWS = {ARCHIVE: odd_tables.messages(120, seed=21), RAW_LOG: odd_tables.records(120, seed=22)}
+BULKY_ROWS = 4_000
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +39,39 @@ def unmarked(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def bulky_dir(tmp_path_factory):
+    """An archive of 40 files. Its made-up texts are random, so that they do not compress."""
+    data_dir, chance = str(tmp_path_factory.mktemp("bulky")), random.Random(23)
+    folder = Path(ARCHIVE.path(data_dir))
+    folder.mkdir()
+    for file in range(40):
+        rows = [
+            message(n, f"sender-{n % 10}", 1_000 * n, content=chance.randbytes(250).hex())
+            for n in range(file, BULKY_ROWS, 40)
+        ]
+        pq.write_table(arrow_table(rows, ARCHIVE.schema), folder / f"{file}.parquet")
+    return data_dir
+
+
+@pytest.fixture
+def small_tasks(spark):
+    """A session in which a task is meant to take about a hundred of the bulky rows."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    return session
+
+
+def assert_staged_by_small_tasks(output_dir: Path) -> None:
+    rows_by_task = Counter()
+    for file in (output_dir / "replay/released").rglob("*.parquet"):
+        rows_by_task[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    assert rows_by_task.total() == BULKY_ROWS
+    assert max(rows_by_task.values()) <= 200
+
+
 def deliver(data_dir: Path, name: str, rows: slice) -> None:
     for table in ROWS:
         folder = Path(table.path(str(data_dir)))
@@ -83,6 +119,12 @@ def test_a_slice_has_at_most_one_file_per_core(spark, tmp_path):
         assert 0 < len(list(released.glob("*.parquet"))) <= spark.sparkContext.defaultParallelism
 
 
+def test_trend_alerts_stage_a_large_archive_in_small_tasks(small_tasks, tmp_path, bulky_dir):
+    alerts = JOBS["stream_learned_trend_alerts"](small_tasks, bulky_dir, str(tmp_path))
+    assert alerts.collect() == []
+    assert_staged_by_small_tasks(tmp_path)
+
+
 def test_many_batches_neither_read_nor_rewrite_untouched_days(spark, tmp_path):
     history = frame(spark, [message(0, "ann", -5 * DAY_MS)])
     bursts = BurstTable(spark, f"{tmp_path}/bursts")
