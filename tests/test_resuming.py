@@ -125,6 +125,14 @@ def test_trend_alerts_stage_a_large_archive_in_small_tasks(small_tasks, tmp_path
     assert_staged_by_small_tasks(tmp_path)
 
 
+def test_the_rate_with_grace_stages_a_large_archive_in_small_tasks(
+    small_tasks, tmp_path, bulky_dir
+):
+    counts = JOBS["stream_message_rate_with_grace"](small_tasks, bulky_dir, str(tmp_path))
+    assert sum(row["count"] for row in counts.collect()) == 6 * BULKY_ROWS
+    assert_staged_by_small_tasks(tmp_path)
+
+
 def test_many_batches_neither_read_nor_rewrite_untouched_days(spark, tmp_path):
     history = frame(spark, [message(0, "ann", -5 * DAY_MS)])
     bursts = BurstTable(spark, f"{tmp_path}/bursts")
