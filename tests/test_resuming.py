@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -133,6 +134,19 @@ def test_the_rate_with_grace_stages_a_large_archive_in_small_tasks(
     assert_staged_by_small_tasks(tmp_path)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "stream_restart_recovery",
+    ],
+)
+def test_a_large_archive_is_staged_in_small_tasks(small_tasks, tmp_path, bulky_dir, job):
+    result, database = JOBS[job](small_tasks, bulky_dir, str(tmp_path)), duckdb.connect()
+    database.read_parquet(f"{ARCHIVE.path(bulky_dir)}/*.parquet").create_view(ARCHIVE.name)
+    assert bag(result) == bag(database.sql(statement_for(job)).fetchall()) != {}
+    assert_staged_by_small_tasks(tmp_path)
+
+
 def test_many_batches_neither_read_nor_rewrite_untouched_days(spark, tmp_path):
     history = frame(spark, [message(0, "ann", -5 * DAY_MS)])
     bursts = BurstTable(spark, f"{tmp_path}/bursts")
