@@ -138,6 +138,7 @@ def test_the_rate_with_grace_stages_a_large_archive_in_small_tasks(
     "job",
     [
         "stream_restart_recovery",
+        "stream_sender_bursts",
     ],
 )
 def test_a_large_archive_is_staged_in_small_tasks(small_tasks, tmp_path, bulky_dir, job):
