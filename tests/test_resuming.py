@@ -139,6 +139,7 @@ def test_the_rate_with_grace_stages_a_large_archive_in_small_tasks(
     [
         "stream_restart_recovery",
         "stream_sender_bursts",
+        "stream_sender_dedup",
     ],
 )
 def test_a_large_archive_is_staged_in_small_tasks(small_tasks, tmp_path, bulky_dir, job):
