@@ -42,13 +42,13 @@ def unmarked(spark):
 
 @pytest.fixture(scope="module")
 def bulky_dir(tmp_path_factory):
-    """An archive of 40 files. Its made-up texts are random, so that they do not compress."""
+    """Over a day of messages in 40 files. The made-up texts are random, so as not to compress."""
     data_dir, chance = str(tmp_path_factory.mktemp("bulky")), random.Random(23)
     folder = Path(ARCHIVE.path(data_dir))
     folder.mkdir()
     for file in range(40):
         rows = [
-            message(n, f"sender-{n % 10}", 1_000 * n, content=chance.randbytes(250).hex())
+            message(n, f"sender-{n // 7 % 10}", 25_000 * n, content=chance.randbytes(250).hex())
             for n in range(file, BULKY_ROWS, 40)
         ]
         pq.write_table(arrow_table(rows, ARCHIVE.schema), folder / f"{file}.parquet")
@@ -140,6 +140,7 @@ def test_the_rate_with_grace_stages_a_large_archive_in_small_tasks(
         "stream_restart_recovery",
         "stream_sender_bursts",
         "stream_sender_dedup",
+        "stream_final_group_counts",
     ],
 )
 def test_a_large_archive_is_staged_in_small_tasks(small_tasks, tmp_path, bulky_dir, job):
