@@ -15,11 +15,15 @@ from chatpulse.operators.dedup import Dedup
 from chatpulse.operators.messages import countable
 from chatpulse.sources.concurrency import run_together
 from chatpulse.sources.outputs import Table
-from chatpulse.sources.workspace import cached
+from chatpulse.sources.workspace import cached, size_bytes
 from chatpulse.streaming.clock import StreamClock
 from chatpulse.streaming.runtime import BatchHandler, Runtime
+from chatpulse.streaming.shuffles import shuffles_sized_for
 from chatpulse.streaming.touched import TouchedTimes, day_part
 
+# A row is shuffled to its own cell of time and to the two beside it.
+_SHUFFLED_COPIES = 3
+
 
 def start_dedup(
     job: str,
@@ -41,10 +45,11 @@ def start_dedup(
         memory = ExpiringMemory(messages, path, rule, retention_ms)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        spark = batch.sparkSession
+        with cached(batch), shuffles_sized_for(spark, _SHUFFLED_COPIES * size_bytes(batch)):
             firsts = memory.first_sightings(batch, batch_id, batch.count())
             run_together(
-                batch.sparkSession,
+                spark,
                 lambda: forward(firsts, batch_id),
                 lambda: memory.remember(batch, batch_id),
             )

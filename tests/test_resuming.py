@@ -150,6 +150,13 @@ def test_a_large_archive_is_staged_in_small_tasks(small_tasks, tmp_path, bulky_d
     assert_staged_by_small_tasks(tmp_path)
 
 
+def test_a_large_batch_is_deduplicated_in_small_tasks(small_tasks, tmp_path, bulky_dir):
+    forwarded = JOBS["stream_sender_dedup"](small_tasks, bulky_dir, str(tmp_path))
+    assert sorted(row.seq for row in forwarded.collect()) == list(range(0, BULKY_ROWS, 7))
+    one_per_task = (tmp_path / "forwarded").rglob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in one_per_task) <= 40
+
+
 def test_many_batches_neither_read_nor_rewrite_untouched_days(spark, tmp_path):
     history = frame(spark, [message(0, "ann", -5 * DAY_MS)])
     bursts = BurstTable(spark, f"{tmp_path}/bursts")
