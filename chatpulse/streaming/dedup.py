@@ -46,13 +46,16 @@ def start_dedup(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        with cached(batch), shuffles_sized_for(spark, _SHUFFLED_COPIES * size_bytes(batch)):
-            firsts = memory.first_sightings(batch, batch_id, batch.count())
-            run_together(
-                spark,
-                lambda: forward(firsts, batch_id),
-                lambda: memory.remember(batch, batch_id),
-            )
+        with cached(batch):
+            remembered = memory.recall(batch, batch_id)
+            judged_bytes = sum(size_bytes(rows) for rows in (batch, remembered) if rows is not None)
+            with shuffles_sized_for(spark, _SHUFFLED_COPIES * judged_bytes):
+                firsts = memory.first_sightings(batch, batch_id, batch.count(), remembered)
+                run_together(
+                    spark,
+                    lambda: forward(firsts, batch_id),
+                    lambda: memory.remember(batch, batch_id),
+                )
 
     return runtime.for_each_batch(job, messages, handle)
 
@@ -70,13 +73,24 @@ class LastingMemory:
         schema, by_day = _sightings(messages, rule).schema, day_part("timestamp_ms")
         self._sightings = Table(messages.sparkSession, f"{path}/sightings", schema, by_day)
 
-    def first_sightings(self, batch: DataFrame, batch_id: int, _size: int) -> DataFrame:
-        """The messages of `batch` that repeat none in it or in an earlier batch."""
+    def recall(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        """The sightings of earlier batches at the times that `batch` reaches; None at first."""
         if not self._sightings.exists(before=batch_id):
-            return self._rule.drop_repeats(batch)
+            return None
         rule = self._rule
         in_reach = TouchedTimes.of(batch, "timestamp_ms").widened(rule.back_ms, rule.ahead_ms)
-        return rule.drop_repeats(batch, in_reach.read(self._sightings, batch_id, "timestamp_ms"))
+        return in_reach.read(self._sightings, batch_id, "timestamp_ms")
+
+    def first_sightings(
+        self, batch: DataFrame, batch_id: int, _size: int, remembered: DataFrame | None = None
+    ) -> DataFrame:
+        """The messages of `batch` that repeat none in it or in an earlier batch.
+
+        A caller that has the result of `recall` already can pass it as `remembered`.
+        """
+        if remembered is None:
+            remembered = self.recall(batch, batch_id)
+        return self._rule.drop_repeats(batch, remembered)
 
     def remember(self, batch: DataFrame, batch_id: int) -> None:
         """Add the sightings of `batch`, for later batches."""
@@ -99,10 +113,17 @@ class ExpiringMemory:
         self._sightings = Table(spark, f"{path}/sightings", _sightings(messages, rule).schema)
         self._clock = StreamClock(messages, f"{path}/clocks", rule.order_by, rule.within)
 
-    def first_sightings(self, batch: DataFrame, batch_id: int, size: int) -> DataFrame:
+    def recall(self, _batch: DataFrame, batch_id: int) -> DataFrame:
+        """The sightings that had not expired when the previous batch ended."""
+        return self._sightings.read(before=batch_id)
+
+    def first_sightings(
+        self, batch: DataFrame, batch_id: int, size: int, remembered: DataFrame | None = None
+    ) -> DataFrame:
         """Of the `size` messages in `batch`, those that repeat none that is still remembered."""
         timed = self._clock.stamp(batch, batch_id, size)
-        remembered = self._sightings.read(before=batch_id)
+        if remembered is None:
+            remembered = self.recall(batch, batch_id)
         return self._rule.drop_recent_repeats(batch, self._retention_ms, remembered, timed)
 
     def remember(self, batch: DataFrame, batch_id: int) -> None:

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from chatpulse.functions.epoch import DAY_MS
 from chatpulse.operators.dedup import Dedup
@@ -15,11 +16,11 @@ from chatpulse.sources.concurrency import run_together
 from chatpulse.sources.files import Folder
 from chatpulse.sources.inputs import ARCHIVE, RAW_LOG
 from chatpulse.sources.outputs import COMPACT_AFTER_WRITES
-from chatpulse.streaming.dedup import LastingMemory
+from chatpulse.streaming.dedup import LastingMemory, start_dedup
 from chatpulse.streaming.replay import replay_table
 from chatpulse.streaming.serving import BurstTable
 from tests import odd_tables
-from tests.support import T0, arrow_table, bag, connect, frame, message, write_tables
+from tests.support import T0, Feed, arrow_table, bag, connect, frame, message, write_tables
 from tests.test_jobs_against_sql import statement_for
 
 ROWS = {ARCHIVE: odd_tables.messages(120, seed=21), RAW_LOG: odd_tables.records(120, seed=22)}
@@ -157,6 +158,28 @@ def test_a_large_batch_is_deduplicated_in_small_tasks(small_tasks, tmp_path, bul
     assert max(pq.read_metadata(file).num_rows for file in one_per_task) <= 40
 
 
+@pytest.mark.parametrize("retention_ms", [None, 60_000])
+def test_a_restart_with_many_sightings_judges_a_small_batch_in_small_tasks(
+    small_tasks, tmp_path, runtime, retention_ms
+):
+    def forward(firsts, _batch_id):
+        by_task.append(firsts.groupBy(F.spark_partition_id()).agg(F.collect_list("seq")).collect())
+
+    def start(stream):
+        return start_dedup("job", stream, runtime, forward, retention_ms=retention_ms)
+
+    # The made-up names are long and random, so that the sightings are bulky.
+    by_task, chance = [], random.Random(24)
+    senders = [chance.randbytes(250).hex() for _ in range(2_060)]
+    history = [message(n, sender, 0) for n, sender in enumerate(senders[:2_000])]
+    news = [message(2_000 + n, sender, 1_000) for n, sender in enumerate(senders[1_990:])]
+    Feed(small_tasks, tmp_path / "feed").run(start, history, news)
+
+    after_restart = [seqs for _, seqs in by_task[1]]
+    assert sorted(seq for seqs in after_restart for seq in seqs) == list(range(2_010, 2_070))
+    assert max(map(len, after_restart)) <= 10
+
+
 def test_many_batches_neither_read_nor_rewrite_untouched_days(spark, tmp_path):
     history = frame(spark, [message(0, "ann", -5 * DAY_MS)])
     bursts = BurstTable(spark, f"{tmp_path}/bursts")
