@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatpulse.definitions import SENDER_RETENTION_MS
-from chatpulse.functions.epoch import as_column
+from chatpulse.functions.epoch import as_column, whole_steps
 from chatpulse.operators.dedup import Dedup
 from chatpulse.operators.messages import countable
 from chatpulse.sources.concurrency import run_together
@@ -63,9 +63,9 @@ def start_dedup(
 class LastingMemory:
     """Remembers every sighting, for replays in which no message may be too late.
 
-    Of each cell it stores only the first and last time: whatever a time between them is in reach
-    of, one of the two is in reach of as well. They are stored by day, and a batch reads and
-    compacts only the days that it touches.
+    Of each stretch of one horizon it stores only an identity's first and last time. Their reaches
+    meet, so whatever a time between them is in reach of, one of the two is in reach of as well.
+    They are stored by day, and a batch reads and compacts only the days that it touches.
     """
 
     def __init__(self, messages: DataFrame, path: str, rule: Dedup):
@@ -95,8 +95,9 @@ class LastingMemory:
     def remember(self, batch: DataFrame, batch_id: int) -> None:
         """Add the sightings of `batch`, for later batches."""
         rule = self._rule
-        cells = _sightings(batch, rule).groupBy(*rule.within, "identity", rule.cell("timestamp_ms"))
-        ends = cells.agg(F.array(F.min("timestamp_ms"), F.max("timestamp_ms")).alias("ends"))
+        stretch = whole_steps("timestamp_ms", rule.horizon_ms)
+        stretches = _sightings(batch, rule).groupBy(*rule.within, "identity", stretch)
+        ends = stretches.agg(F.array(F.min("timestamp_ms"), F.max("timestamp_ms")).alias("ends"))
         times = ends.withColumn("timestamp_ms", F.explode(F.array_distinct("ends")))
         self._sightings.append(times, batch_id)
         self._sightings.compact_if_due()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chatpulse.functions.epoch import DAY_MS
 from chatpulse.operators.dedup import Dedup
+from chatpulse.operators.messages import countable
 from chatpulse.plans.catalog import JOBS
 from chatpulse.sources.concurrency import run_together
 from chatpulse.sources.files import Folder
@@ -19,7 +20,7 @@ from chatpulse.sources.outputs import COMPACT_AFTER_WRITES
 from chatpulse.streaming.dedup import LastingMemory, start_dedup
 from chatpulse.streaming.replay import replay_table
 from chatpulse.streaming.serving import BurstTable
-from tests import odd_tables
+from tests import brute_force, odd_tables
 from tests.support import T0, Feed, arrow_table, bag, connect, frame, message, write_tables
 from tests.test_jobs_against_sql import statement_for
 
@@ -180,6 +181,31 @@ def test_a_restart_with_many_sightings_judges_a_small_batch_in_small_tasks(
     assert max(map(len, after_restart)) <= 10
 
 
+def test_a_restart_reads_two_sightings_per_sender_and_minute(spark, tmp_path):
+    history = frame(spark, [message(n, "ann", 1_000 * n) for n in range(600)])
+    LastingMemory(history, str(tmp_path), Dedup()).remember(history, 0)
+    restarted = LastingMemory(history, str(tmp_path), Dedup())
+    assert restarted.recall(history, 1).count() == 20
+
+
+@pytest.mark.parametrize("horizon_ms", [1, 2, 5, 6])
+def test_the_stored_sightings_reach_as_far_as_all_of_them(spark, tmp_path, horizon_ms):
+    # Made-up senders: each has four messages, all delivered twice, and one more after the stop.
+    chance = random.Random(horizon_ms)
+    senders = [None, "", *(f"sender-{n}" for n in range(600))]
+    rows = [
+        message(seq, sender, chance.randint(-2, 5 * horizon_ms) - T0)
+        for seq, sender in enumerate(5 * senders)
+    ]
+    history, batch = rows[: -len(senders)], rows[-len(senders) :]
+    memory = LastingMemory(frame(spark, rows), str(tmp_path), Dedup(horizon_ms=horizon_ms))
+    memory.remember(countable(frame(spark, 2 * history)), 0)
+    memory.remember(frame(spark, []), 1)
+
+    firsts = memory.first_sightings(countable(frame(spark, batch)), 2, len(batch))
+    assert bag(firsts) == bag(brute_force.survivors(rows, horizon=horizon_ms)) & bag(batch) != {}
+
+
 def test_many_batches_neither_read_nor_rewrite_untouched_days(spark, tmp_path):
     history = frame(spark, [message(0, "ann", -5 * DAY_MS)])
     bursts = BurstTable(spark, f"{tmp_path}/bursts")
