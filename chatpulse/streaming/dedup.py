@@ -50,7 +50,7 @@ def start_dedup(
             remembered = memory.recall(batch, batch_id)
             judged_bytes = sum(size_bytes(rows) for rows in (batch, remembered) if rows is not None)
             with shuffles_sized_for(spark, _SHUFFLED_COPIES * judged_bytes):
-                firsts = memory.first_sightings(batch, batch_id, batch.count(), remembered)
+                firsts = memory.first_sightings(batch, batch_id, remembered=remembered)
                 run_together(
                     spark,
                     lambda: forward(firsts, batch_id),
@@ -82,7 +82,11 @@ class LastingMemory:
         return in_reach.read(self._sightings, batch_id, "timestamp_ms")
 
     def first_sightings(
-        self, batch: DataFrame, batch_id: int, _size: int, remembered: DataFrame | None = None
+        self,
+        batch: DataFrame,
+        batch_id: int,
+        _size: int | None = None,
+        remembered: DataFrame | None = None,
     ) -> DataFrame:
         """The messages of `batch` that repeat none in it or in an earlier batch.
 
@@ -119,10 +123,17 @@ class ExpiringMemory:
         return self._sightings.read(before=batch_id)
 
     def first_sightings(
-        self, batch: DataFrame, batch_id: int, size: int, remembered: DataFrame | None = None
+        self,
+        batch: DataFrame,
+        batch_id: int,
+        size: int | None = None,
+        remembered: DataFrame | None = None,
     ) -> DataFrame:
-        """Of the `size` messages in `batch`, those that repeat none that is still remembered."""
-        timed = self._clock.stamp(batch, batch_id, size)
+        """The messages of `batch` that repeat none that is still remembered.
+
+        Stream time needs their number, so they are counted unless the caller gives it as `size`.
+        """
+        timed = self._clock.stamp(batch, batch_id, batch.count() if size is None else size)
         if remembered is None:
             remembered = self.recall(batch, batch_id)
         return self._rule.drop_recent_repeats(batch, self._retention_ms, remembered, timed)

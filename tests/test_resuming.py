@@ -181,6 +181,17 @@ def test_a_restart_with_many_sightings_judges_a_small_batch_in_small_tasks(
     assert max(map(len, after_restart)) <= 10
 
 
+def test_a_dedup_without_retention_makes_no_pass_to_count_its_batches(
+    spark, tmp_path, whole_dir, monkeypatch
+):
+    def count(_rows):
+        raise AssertionError("a batch was scanned only to be counted")
+
+    monkeypatch.setattr(type(spark.range(0)), "count", count)
+    forwarded = JOBS["stream_sender_dedup"](spark, whole_dir, str(tmp_path))
+    assert bag(forwarded) == bag(brute_force.survivors(ROWS[ARCHIVE]))
+
+
 def test_a_restart_reads_two_sightings_per_sender_and_minute(spark, tmp_path):
     history = frame(spark, [message(n, "ann", 1_000 * n) for n in range(600)])
     LastingMemory(history, str(tmp_path), Dedup()).remember(history, 0)
