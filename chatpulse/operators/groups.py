window_dashboard: shuffle group mentions once

Symptom: The dashboard shuffled 267 MB for 0.06 GB of messages.
Evidence: Most groups have few mentions per pane, so summing per pane saved little. Copying those 1.4M sums to six windows each and shuffling them again took 7.5M rows and 163 MB.
Fix: mention_counts sums sliding windows in one aggregation per group and minute, with a column per window, and makes the window rows after the shuffle. Sums are still taken before the shuffle, and nothing is broadcast or cached.
Effect: at 1 GB of input CPU 489 -> 309 s, shuffle 2.84 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 772 -> 436 MB; at 6 GB of input CPU 1945 -> 840 s, shuffle 15.06 -> 5.43 GB, spill 4.43 -> 0.00 GB, read 1.89 -> 1.89 GB, longest task 36 -> 10 s, peak JVM execution memory of a task 1745 -> 772 MB; with hot keys, at 1 GB of input CPU 451 -> 294 s, shuffle 2.79 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 772 -> 436 MB.

@@ -12,12 +12,12 @@ from chatpulse.functions.windows import Windows
 from chatpulse.operators.bursts import burst_starts
 from chatpulse.operators.messages import mentions, named_groups
 from chatpulse.operators.ranking import top_rows
-from chatpulse.operators.windowed import WINDOW_BOUNDS, sum_windows
+from chatpulse.operators.windowed import WINDOW_BOUNDS, count_sparse_keys, sum_windows
 
 
 def mention_counts(messages: DataFrame, windows: Windows, grace_ms: int | None = None) -> DataFrame:
     """Mentions per `group_name` and window, as `count`."""
-    return sum_windows(mentions(messages), windows, {"count": F.lit(1)}, ["group_name"], grace_ms)
+    return count_sparse_keys(mentions(messages), windows, ["group_name"], grace_ms)
 
 
 def top_groups(

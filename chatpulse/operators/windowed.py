@@ -9,12 +9,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatpulse.functions.epoch import as_column, floor_to, to_instant
+from chatpulse.functions.epoch import as_column, floor_to, later_by, to_instant
 from chatpulse.functions.windows import Windows
 from chatpulse.operators.messages import countable
 
 WINDOW_BOUNDS = ("window_start_ms", "window_end_ms")
 
+# Spark generates no fast code for an aggregation with very many columns.
+_MAX_WINDOWS_PER_ROW = 24
+
 
 def in_windows(events: DataFrame, windows: Windows) -> DataFrame:
     """One row per event and window that holds it, with the window's bounds."""
@@ -69,6 +72,45 @@ def sum_windows(
     return aggregate_windows(events, windows, sums, by, grace_ms)
 
 
+def count_sparse_keys(
+    events: DataFrame, windows: Windows, by: Sequence[str], grace_ms: int | None = None
+) -> DataFrame:
+    """The `count` per window and value of the columns `by`, where most values have few events.
+
+    Sums per pane are then nearly as many as events, and `sum_windows` shuffles each again for every
+    window that overlaps there. Here time is cut into stretches of about one window, and a single
+    shuffled row has a column for each window that starts in its stretch.
+    """
+    starts = range(0, windows.size_ms, windows.slide_ms)
+    if events.isStreaming or not 1 < len(starts) <= _MAX_WINDOWS_PER_ROW:
+        return sum_windows(events, windows, {"count": F.lit(1)}, by, grace_ms)
+
+    # An event's windows start in its own stretch or in the one before.
+    stretch_ms, time, back = len(starts) * windows.slide_ms, F.col("timestamp_ms"), F.col("_back")
+    copies = (
+        countable(events)
+        .withColumn("_back", F.explode(F.lit([0, stretch_ms])))
+        .withColumns({"timestamp_ms": time - back, "_offset": F.pmod(time, stretch_ms) + back})
+        .where(F.col("_offset") < starts[-1] + windows.size_ms)
+    )
+    in_window = {
+        f"_from_{start}": F.col("_offset").between(start, start + windows.size_ms - 1).cast("int")
+        for start in starts
+    }
+    stretches = sum_windows(copies, Windows.tumbling(stretch_ms), in_window, by, grace_ms)
+
+    counts = [
+        F.struct(later_by("window_start_ms", start).alias("start"), F.col(name).alias("count"))
+        for start, name in zip(starts, in_window)
+    ]
+    return (
+        stretches.select(*by, F.inline(F.array(*counts)).alias("window_start_ms", "count"))
+        .where(F.col("count") > 0)
+        .withColumn("window_end_ms", windows.end("window_start_ms"))
+        .select(*by, *WINDOW_BOUNDS, "count")
+    )
+
+
 def windowed_count(
     events: DataFrame, series: Column | str, windows: Windows, grace_ms: int | None = None
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime
 import logging
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -12,8 +13,10 @@ from chatpulse.functions.epoch import END_OF_YEAR_9999_MS, LONG_MAX, LONG_MIN
 from chatpulse.functions.windows import Windows
 from chatpulse.operators import metrics
 from chatpulse.operators.changelog import count_changelog
+from chatpulse.operators.groups import mention_counts
 from chatpulse.operators.messages import mentions
 from chatpulse.operators.senders import distinct_senders
+from chatpulse.operators.traffic import dashboard
 from chatpulse.operators.windowed import windowed_count
 from chatpulse.plans import metrics as jobs
 from chatpulse.sources.logs import FileSink
@@ -103,6 +106,33 @@ def test_extreme_times_do_not_overflow(spark):
     assert {row.window_end_ms for row in counts} == {LONG_MAX}
 
 
+@pytest.mark.parametrize(("size", "slide"), [(60, 10), (25, 10), (11, 10), (4, 10), (90, 1)])
+def test_mention_counts_of_odd_rows_in_windows_of_any_size_and_slide(spark, size, slide):
+    # Made-up rows, each delivered twice, with null, empty and repeated groups.
+    times = [LONG_MIN, *range(-2, 200), LONG_MAX - size, LONG_MAX]
+    odd = odd_tables.messages(2 * len(times), seed=size)
+    rows = 2 * [row._replace(timestamp_ms=time) for row, time in zip(odd, 2 * times)]
+    expected = Counter(
+        (name, start, min(start + size, LONG_MAX))
+        for row in rows
+        for name in row.topics or []
+        for start in brute_force.window_starts(row.timestamp_ms, size, slide)
+        if name is not None
+    )
+    counts = mention_counts(frame(spark, rows), Windows(size, slide))
+    assert bag(counts) == bag((*key, count) for key, count in expected.items())
+
+
+def test_the_dashboard_takes_extreme_times_and_windows_without_mentions(spark):
+    rows = [
+        message(1, "ann", LONG_MIN - T0),
+        message(2, None, -T0, [None]),
+        message(3, "ann", LONG_MAX - T0, ["b", "a", None, "b", "a", ""]),
+    ]
+    last = [(start, LONG_MAX, 1, 1, 5, "a", 2) for start in brute_force.window_starts(LONG_MAX)]
+    assert bag(dashboard(frame(spark, rows))) == bag([(0, 60_000, 1, 1, 0, None, 0), *last])
+
+
 def test_bad_window_arguments_are_rejected(chat):
     with pytest.raises(ValueError, match="at least 1 ms"):
         Windows(60_000, 0)

@@ -70,6 +70,11 @@ def test_a_payload_is_decoded_once_however_the_messages_are_filtered(spark, samp
     assert len([line for line in plan.splitlines() if "from_json" in line]) == 1
 
 
+def test_the_dashboard_shuffles_by_group_only_once(spark, sample_dir, final_plan):
+    plan = final_plan(JOBS["window_dashboard"](spark, sample_dir))
+    assert plan.count("Exchange hashpartitioning(group_name") == 1
+
+
 def test_the_dedup_thins_out_a_cell_before_the_shuffle(crowd, final_plan):
     assert re.search(r"WindowGroupLimit .* 1, Partial", final_plan(Dedup().drop_repeats(crowd)))
 
